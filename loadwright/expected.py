@@ -1,2 +1,11 @@
-def expected_sql():
-    return {}
+"""The DuckDB statements that say, independently of Spark, what the queries should return."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def expected_sql() -> dict[str, str]:
+    """The text of each `.sql` file in the package, by the name of the query that lies beside it."""
+    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}

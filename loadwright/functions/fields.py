@@ -36,16 +36,16 @@ def first_line(text: str) -> str:
 
 
 def multiline_records(text: str, layout: FileLayout) -> str:
-    """The array of non-empty records after the header, where quoted fields may hold line ends.
+    """The lines after the header, where only a line end outside a quoted field ends one.
 
     A quote that never closes takes the rest of the text into its record.
     """
     mark = re.escape(layout.delimiter)
     field = rf'(?:{_OPEN_QUOTED}"?)?+[^{mark}\r\n]*+'
-    record = rf"(?=[^\r\n]){field}(?:{mark}{field})*+"
+    record = rf"(?!\z)({field}(?:{mark}{field})*+){_LINE_END}"
     header = rf"\A(?:[^\r\n]*+{_LINE_END}){{{layout.header_lines}}}+"
     body = f"regexp_replace({text}, {literal(header)}, '')"
-    return f"regexp_extract_all({body}, {literal(record)}, 0)"
+    return f"regexp_extract_all({body}, {literal(record)}, 1)"
 
 
 def tokens(record: str, delimiter: str) -> str:

@@ -41,6 +41,6 @@ def mapped(key: str, mapping: Mapping[Constant, Constant]) -> Column:
 def constant_rows(
     spark: SparkSession, rows: Iterable[Sequence[Constant]], *names: str
 ) -> DataFrame:
-    """A small table of declarations as a VALUES list, which needs no Python worker to read."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"VALUES {values}").toDF(*names)
+    """A small table of declarations as SQL constants: one partition, and no Python worker."""
+    values = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
+    return spark.sql(f"SELECT inline(array({values}))").toDF(*names)

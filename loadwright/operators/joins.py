@@ -65,7 +65,7 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         )
         # Equal rows are counted first, so that copies of one row do not all fall into one shard.
         distinct = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        parts = F.least("_copies", own)
+        parts = F.least("_copies", own).cast("int")
         return (
             distinct.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
             .withColumn(f"_shard_{side}", F.pmod(F.hash(*rows.columns) + F.col("_part"), own))
@@ -85,7 +85,7 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumns({key: F.coalesce(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def _shards_of_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:

@@ -7,8 +7,8 @@ that the history names has taken effect exactly once, and any other not at all.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ from loadwright.operators.validation import (
 from loadwright.sources.lines import data_files, landed_lines, text_files
 from loadwright.sources.tables import LOAD_ERRORS
 from loadwright.specs import FileLayout, TableSpec, required
+from loadwright.storage.registry import commit_and_register
 from loadwright.storage.scratch import materialize, materialize_counted
-from loadwright.storage.warehouse import Warehouse
+from loadwright.storage.warehouse import Changes, Warehouse
 
 # One row per attempt to load a file. Only a replay of rejects makes a second attempt.
 LOAD_HISTORY = TableSpec(
@@ -52,7 +53,7 @@ ERROR_LOG = LOAD_ERRORS.extended(LOAD_ERRORS.name, *required(raw_line="STRING",
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_number")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Load:
     """Validated files that have not been written to any table yet.
 
@@ -112,15 +113,26 @@ class Load:
     def tables(self) -> dict[TableSpec, DataFrame]:
         return {layout.table: self.rows(layout) for layout in self.layouts}
 
-    def audit_trail(self, only: str = "true") -> dict[TableSpec, DataFrame]:
-        """What a commit that uses these files must append too, for the outcomes `only` admits."""
-        reported = replace(self, outcomes=self.outcomes.where(only))
-        return {LOAD_HISTORY: reported.outcomes, ERROR_LOG: reported.rejects()}
+    def commit(
+        self,
+        warehouse: Warehouse,
+        append: Changes | None = None,
+        replace: Changes | None = None,
+        record: str = "true",
+    ) -> None:
+        """Commit changes made from these files, together with their history and their rejects.
+
+        The SQL condition `record` can limit that to some of the outcomes.
+        """
+        recorded = dataclasses.replace(self, outcomes=self.outcomes.where(record))
+        audit = {LOAD_HISTORY: recorded.outcomes, ERROR_LOG: recorded.rejects()}
+        tables = [layout.table for layout in self.layouts]
+        commit_and_register(warehouse, tables, {**(append or {}), **audit}, replace)
 
     def append_to(self, warehouse: Warehouse) -> None:
-        """Append the loaded rows to their tables, together with the audit trail."""
+        """Append the loaded rows to their tables. Without files, nothing is committed."""
         if self.file_count:
-            warehouse.commit(append=self.tables() | self.audit_trail())
+            self.commit(warehouse, append=self.tables())
 
 
 def tally(files: DataFrame, records: DataFrame, layouts: Layouts, *extra: str) -> DataFrame:

@@ -46,7 +46,7 @@ def export_sales_incremental(
     export_appended(warehouse, SALES, folder)
     for files in (landed.where(early), landed.where(~early)):
         load = validate_new(warehouse, files, [SALES_FILE])
-        warehouse.commit(append=load.tables() | load.audit_trail())
+        load.commit(warehouse, append=load.tables())
         export_appended(warehouse, SALES, folder)
     export_appended(warehouse, SALES, folder)
     return read_export(spark, folder, warehouse.read(SALES).schema).drop("through_commit")

@@ -63,10 +63,8 @@ def load_deliveries(
     )
     open_deliveries = gaps.join(verdicts, "folder", "left").fillna(0).withColumn("status", status)
     news = "earlier_status IS NULL OR earlier_status = 'held' AND status = 'loaded'"
-    warehouse.commit(
-        append=load.tables() | load.audit_trail(only=news),
-        replace={DELIVERIES: done.unionByName(open_deliveries)},
-    )
+    standing = {DELIVERIES: done.unionByName(open_deliveries)}
+    load.commit(warehouse, append=load.tables(), replace=standing, record=news)
     return warehouse.read(DELIVERIES)
 
 

@@ -21,6 +21,7 @@ from loadwright.operators.validation import Layouts
 from loadwright.plans import trial
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.specs import FileLayout
+from loadwright.storage.registry import commit_and_register
 from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import (
     CALENDAR_FILE,
@@ -64,7 +65,8 @@ def log_rejects(warehouse: Warehouse, landed: DataFrame, layouts: Layouts = LAYO
     if warehouse.has_rows(ERROR_LOG):
         logged = warehouse.read(ERROR_LOG).selectExpr("query AS file_id").distinct()
         landed = only_files(landed, landed.select("file_id").join(logged, "file_id", "anti"))
-    warehouse.commit(append={ERROR_LOG: validate_landed(landed, layouts).rejects()})
+    rejects = validate_landed(landed, layouts).rejects()
+    commit_and_register(warehouse, [layout.table for layout in layouts], {ERROR_LOG: rejects})
     return warehouse.read(ERROR_LOG)
 
 

@@ -41,7 +41,7 @@ def upsert(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
         changes = changes.where(F.isnull("merged") | (arrival > F.col("merged"))).drop("merged")
     changes, change_count = materialize_counted(changes)
     if not change_count:
-        warehouse.commit(append=load.audit_trail())
+        load.commit(warehouse)
         return
 
     current, changed_ids = warehouse.read(table), changes.select(key)
@@ -52,7 +52,7 @@ def upsert(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
     known = current.join(changed_ids, key, "semi").selectExpr(key, "'updated' AS action").distinct()
     actions = changes.join(known, key, "left").fillna({"action": "inserted"})
     rows = current.join(changed_ids, key, "anti").unionByName(changes.select(*table.names))
-    warehouse.commit(append={log: actions} | load.audit_trail(), replace={table: rows})
+    load.commit(warehouse, append={log: actions}, replace={table: rows})
 
 
 def with_last_merge(warehouse: Warehouse, table: TableSpec) -> DataFrame:
@@ -70,7 +70,7 @@ def insert_new(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> D
     new = candidates.join(warehouse.read(table).select(key).distinct(), key, "anti")
     new = materialize(new.select(*table.names, "file_id"))
     if load.file_count:
-        warehouse.commit(append={table: new} | load.audit_trail())
+        load.commit(warehouse, append={table: new})
     return new
 
 

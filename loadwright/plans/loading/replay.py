@@ -47,7 +47,7 @@ def replay(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataF
         overrule=_keep_loaded,
     )
     progress = "status != earlier_status OR rejects != earlier_rejects"
-    warehouse.commit(append=load.tables() | load.audit_trail(only=progress))
+    load.commit(warehouse, append=load.tables(), record=progress)
     return load.rows(layout, "file_id", "line_number").select("file_id", "line_number", *table.names)
 
 

@@ -1,0 +1,2 @@
+-- Listing rows per seller.
+SELECT sellerid, count(*) AS rows_count FROM listings GROUP BY ALL

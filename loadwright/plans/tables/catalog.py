@@ -13,6 +13,7 @@ from loadwright.operators.joins import union_all
 from loadwright.plans import trial
 from loadwright.sources.tables import TABLE_REGISTRY, read_tables
 from loadwright.specs import TableSpec
+from loadwright.storage.registry import commit_and_register
 from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import EVENTS, TABLES
 
@@ -26,18 +27,12 @@ def fitting_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.where(" AND ".join(checks) or "true").withColumns(resized)
 
 
-def registry_rows(warehouse: Warehouse, tables: Iterable[TableSpec]) -> DataFrame:
-    """The warehouse's registry with `tables` added to it."""
-    added = constant_rows(warehouse.spark, [(t.table_id, t.name) for t in tables], "id", "name")
-    return warehouse.read(TABLE_REGISTRY).unionByName(added).distinct()
-
-
 def import_tables(warehouse: Warehouse, sources: Mapping[TableSpec, DataFrame]) -> None:
     """Create, fill and register the tables. One that has been filled before is left alone."""
     warehouse.create(*sources)
     new = {t: fitting_rows(rows, t) for t, rows in sources.items() if not warehouse.has_rows(t)}
     if new:
-        warehouse.commit(append=new, replace={TABLE_REGISTRY: registry_rows(warehouse, sources)})
+        commit_and_register(warehouse, sources, new)
 
 
 def registered_tables(warehouse: Warehouse, tables: Iterable[TableSpec]) -> DataFrame:

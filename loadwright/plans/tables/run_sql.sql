@@ -1,0 +1,2 @@
+-- Listings without a sale.
+SELECT * FROM listings ANTI JOIN ticket_sales USING (listid)

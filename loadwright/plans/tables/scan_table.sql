@@ -1,0 +1,2 @@
+-- All listings.
+SELECT * FROM listings

@@ -1,0 +1,2 @@
+-- The loads that rejected a record.
+SELECT tbl, query, starttime FROM load_errors GROUP BY ALL

@@ -40,7 +40,7 @@ def landed_lines(landed: DataFrame, layouts: Layouts) -> DataFrame:
 
     def pieces(layout: FileLayout) -> str:
         if layout.multiline:
-            return fields.multiline_records("content", layout)
+            return f"array_remove({fields.multiline_records('content', layout)}, '')"
         return fields.lines("content")
 
     first = per_layout(layouts, lambda layout: layout.header_lines + 1 if layout.multiline else 1)

@@ -14,7 +14,7 @@ after it, the next `Warehouse` opened on the same root finishes the work.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +127,11 @@ class Warehouse:
         self,
         append: Changes | None = None,
         replace: Changes | None = None,
-        label: str | None = None,
+        labels: Iterable[str] = (),
     ) -> int:
         """Append to some tables and replace the rows of others, all or nothing.
 
-        The rows may be derived from the tables they change. With a `label`, `has_committed` can
+        The rows may be derived from the tables they change. By its `labels`, `has_committed` can
         tell a retry that the work is already done. Returns the number of the commit.
         """
         changes = {"append": append or {}, "replace": replace or {}}
@@ -143,7 +143,7 @@ class Warehouse:
         number = self.last_commit + 1
         with (self.root / f"_commits/{number:012d}").published() as draft:
             concurrently(self.spark, lambda part: self._write(draft, *part), parts)
-            if label is not None:
+            for label in labels:
                 require_plain_name(label)
                 (draft / f"labels/{label}").create()
         self._publish(number)

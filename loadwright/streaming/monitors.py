@@ -72,7 +72,7 @@ def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -
             .agg(F.sum("errors").alias("errors"), F.countDistinct("query").alias("loads"))
         )
         windows = warehouse.read(ERROR_WINDOWS).join(touched, _WINDOW, "anti").unionByName(recounted)
-        warehouse.commit(append={WINDOW_LOADS: added}, replace={ERROR_WINDOWS: windows}, label=label)
+        warehouse.commit(append={WINDOW_LOADS: added}, replace={ERROR_WINDOWS: windows}, labels=[label])
 
     identities = trimmed(errors).select("tbl", "query", "starttime", "input", "line_number")
     follow_state(warehouse, ERROR_WINDOWS.name, sightings(identities), commit, "update")

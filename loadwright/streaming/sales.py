@@ -67,7 +67,7 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
         warehouse,
         QUICK_SALES.name,
         matches.where(f"saletime >= listtime AND saletime <= {deadline}"),
-        lambda batch, label: warehouse.commit(append={QUICK_SALES: batch}, label=label),
+        lambda batch, label: warehouse.commit(append={QUICK_SALES: batch}, labels=[label]),
     )
 
 
