@@ -1 +1,23 @@
 """Validated loads, audits and exports of delimited data on Apache Spark."""
+
+from loadwright.operators.loader import file_status, load_landed, load_paths, quarantine
+from loadwright.specs import ColumnSpec, FileLayout, TableSpec, columns, required
+from loadwright.storage.exports import export_rows, read_export
+from loadwright.storage.results import ResultStore
+from loadwright.storage.warehouse import Warehouse
+
+__all__ = [
+    "ColumnSpec",
+    "FileLayout",
+    "ResultStore",
+    "TableSpec",
+    "Warehouse",
+    "columns",
+    "export_rows",
+    "file_status",
+    "load_landed",
+    "load_paths",
+    "quarantine",
+    "read_export",
+    "required",
+]

@@ -1,0 +1,205 @@
+"""The command line: one subcommand per scheduled job, and `query` for everything else."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loadwright.operators.loader import load_paths
+from loadwright.plans.errorlog.causes import publish_error_view
+from loadwright.plans.exporting.incremental import export_appended
+from loadwright.plans.exporting.tables import export_table
+from loadwright.plans.intake.archives import run_chain, set_up
+from loadwright.plans.loading.deliveries import load_deliveries
+from loadwright.plans.loading.loads import control_totals, load_released
+from loadwright.plans.loading.merges import insert_new, upsert
+from loadwright.plans.loading.replay import replay
+from loadwright.plans.profiling.keys import submit_profile
+from loadwright.plans.tables.catalog import open_ticket_warehouse
+from loadwright.plans.tables.layout import compact
+from loadwright.queries import all_queries
+from loadwright.session import get_session
+from loadwright.sources.archives import read_archives
+from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES, ZIP_ARCHIVES, read_table
+from loadwright.specs import FileLayout
+from loadwright.storage.results import ResultStore
+from loadwright.storage.warehouse import Warehouse
+from loadwright.streaming.loads import load_arrivals
+from loadwright.streaming.runner import stream_table
+from loadwright.tickets import LAYOUTS
+
+_LAYOUTS = {layout.table.name: layout for layout in LAYOUTS}
+
+_OPTIONS = {
+    "name": {"help": "a name that `list` shows"},
+    "statement": {"help": "a Spark SQL query; tables need no database in front"},
+    "statement_id": {"help": "the id that `sql` or `profile` printed"},
+    "table": {"choices": list(_LAYOUTS)},
+    "paths": {"nargs": "+", "help": "text files, folders or patterns"},
+    "folder": {"help": "where the files go"},
+    "column": {"help": "a column of the table"},
+    "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
+    "--archives": {"required": True, "help": "a folder of ZIP files, or zip_archives.parquet"},
+    "--warehouse": {"required": True, "help": "the root folder of the stored tables"},
+    "--output": {"help": "write the whole result here as Parquet instead of showing it"},
+    "--page": {"type": int, "help": "fetch one page of 1,000 rows"},
+    "--run": {"default": "load", "help": "under the same name no file loads twice"},
+    "--time-format": {"action": "append", "default": [], "help": "another accepted form of times"},
+    "--max-errors": {"type": int, "help": "an error budget in place of the table's own"},
+    "--header": {"action": "store_true", "help": "start each file with the column names"},
+}
+
+
+class Commands:
+    """Each public method is a subcommand. It returns rows to show, or nothing."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
+        self.spark = spark
+        self.options = options
+
+    def query(self) -> DataFrame | None:
+        """Run a named query on a data folder."""
+        rows = all_queries()[self.options.name](self.spark, self.options.data)
+        return rows if self.options.output is None else rows.write.parquet(self.options.output)
+
+    def setup(self) -> DataFrame:
+        """Unpack archives into <folder>/stage and create the tables."""
+        return set_up(self._warehouse(), self._archives(), self.options.folder)
+
+    def chain(self) -> DataFrame:
+        """Unpack archives, load them, and export the sales to <folder>/export."""
+        return run_chain(self._warehouse(), self._archives(), self.options.folder)
+
+    def load(self) -> DataFrame:
+        """Load the landed files of every folder that has its events file."""
+        return load_released(self._warehouse(), self._landed())
+
+    def load_deliveries(self) -> DataFrame:
+        """Load only the deliveries that are complete and pass."""
+        expected = read_table(self.spark, self.options.data, EXPECTED_FILES)
+        return load_deliveries(self._warehouse(), expected, self._landed())
+
+    def load_files(self) -> DataFrame:
+        """Load text files from a file system into one table."""
+        load = load_paths(self._warehouse(), self.options.paths, self._layout(), self.options.run)
+        return load.outcomes.select("filename", "status", "rejects", "loaded_rows")
+
+    def follow(self) -> DataFrame:
+        """Load what has landed since the last call, as a stream."""
+        warehouse = self._warehouse()
+        load_arrivals(warehouse, stream_table(self.spark, self.options.data, LANDED_FILES))
+        return control_totals(warehouse)
+
+    def upsert(self) -> None:
+        """Merge landed files into a table, replacing the rows of known ids."""
+        upsert(self._warehouse(), self._landed(), self._layout())
+
+    def insert_new(self) -> DataFrame:
+        """Load only the ids that a table lacks."""
+        return insert_new(self._warehouse(), self._landed(), self._layout())
+
+    def replay(self) -> DataFrame:
+        """Try a table's rejects again under more lenient rules."""
+        return replay(self._warehouse(), self._landed(), self._layout())
+
+    def compact(self) -> DataFrame:
+        """Keep one row per id of a table: the last by a column."""
+        return compact(self._warehouse(), _LAYOUTS[self.options.table].table, self.options.column)
+
+    def export(self) -> DataFrame:
+        """Write a table as pipe-delimited text to a new folder."""
+        table_name = self._warehouse().qualified(self.options.table)
+        return export_table(self.spark, table_name, self.options.folder, self.options.header)
+
+    def export_new(self) -> None:
+        """Export what was appended to a table since the last export to this folder."""
+        table = _LAYOUTS[self.options.table].table
+        run = export_appended(self._warehouse(), table, self.options.folder)
+        print("nothing new" if run is None else f"run {run}")
+
+    def errors(self) -> DataFrame:
+        """Publish the view of rejected records and read it."""
+        return publish_error_view(self._warehouse())
+
+    def profile(self) -> None:
+        """Store the duplicate profile of a column and print its statement id."""
+        table_name = self._warehouse().qualified(self.options.table)
+        print(submit_profile(self._results(), table_name, self.options.column))
+
+    def sql(self) -> None:
+        """Store the result of a SQL query and print its statement id."""
+        database = self._warehouse().database
+        print(self._results().execute(self.options.statement, database))
+
+    def fetch(self) -> DataFrame:
+        """Read a stored result."""
+        return self._results().fetch_pages(self.options.statement_id, self.options.page)
+
+    def _warehouse(self) -> Warehouse:
+        return open_ticket_warehouse(self.spark, self.options.database, self.options.warehouse)
+
+    def _results(self) -> ResultStore:
+        return ResultStore(self.spark, f"{self.options.warehouse}/_results")
+
+    def _landed(self) -> DataFrame:
+        return read_table(self.spark, self.options.data, LANDED_FILES)
+
+    def _archives(self) -> DataFrame:
+        if self.options.archives.rstrip("/").endswith(".parquet"):
+            return self.spark.read.schema(ZIP_ARCHIVES.schema).parquet(self.options.archives)
+        return read_archives(self.spark, self.options.archives)
+
+    def _layout(self) -> FileLayout:
+        layout, budget = _LAYOUTS[self.options.table], self.options.max_errors
+        return replace(
+            layout,
+            time_formats=(*layout.time_formats, *self.options.time_format),
+            max_errors=layout.max_errors if budget is None else budget,
+        )
+
+
+_RULES = ("--time-format", "--max-errors")
+_ARGUMENTS = {
+    Commands.query: ("name", "--data", "--output"),
+    Commands.setup: ("folder", "--archives", "--warehouse"),
+    Commands.chain: ("folder", "--archives", "--warehouse"),
+    Commands.load: ("--data", "--warehouse"),
+    Commands.load_deliveries: ("--data", "--warehouse"),
+    Commands.load_files: ("table", "paths", "--warehouse", "--run", *_RULES),
+    Commands.follow: ("--data", "--warehouse"),
+    Commands.upsert: ("table", "--data", "--warehouse", *_RULES),
+    Commands.insert_new: ("table", "--data", "--warehouse", *_RULES),
+    Commands.replay: ("table", "--data", "--warehouse", *_RULES),
+    Commands.compact: ("table", "column", "--warehouse"),
+    Commands.export: ("table", "folder", "--warehouse", "--header"),
+    Commands.export_new: ("table", "folder", "--warehouse"),
+    Commands.errors: ("--warehouse",),
+    Commands.profile: ("table", "column", "--warehouse"),
+    Commands.sql: ("statement", "--warehouse"),
+    Commands.fetch: ("statement_id", "--warehouse", "--page"),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="loadwright", description=__doc__)
+    parser.add_argument("--database", default="tickets", help="the database of the stored tables")
+    parser.add_argument("--show", type=int, default=20, help="how many rows of a result to print")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    subcommands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    for command, names in _ARGUMENTS.items():
+        subparser = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        subparser.set_defaults(command=command)
+        for name in names:
+            subparser.add_argument(name, **_OPTIONS[name])
+    options = parser.parse_args(arguments)
+
+    if options.command is None:
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+    elif options.command is Commands.query and options.name not in all_queries():
+        parser.error(f"there is no query named {options.name}")
+    elif (rows := options.command(Commands(get_session(), options))) is not None:
+        rows.show(options.show, truncate=False)

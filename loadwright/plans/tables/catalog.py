@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.sqltext import constant_rows
 from loadwright.functions.values import converted
 from loadwright.operators.joins import union_all
+from loadwright.operators.loader import ERROR_LOG, LOAD_HISTORY
 from loadwright.plans import trial
 from loadwright.sources.tables import TABLE_REGISTRY, read_tables
 from loadwright.specs import TableSpec
@@ -18,6 +19,13 @@ from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import EVENTS, TABLES
 
 
+def open_ticket_warehouse(spark: SparkSession, database: str, root: str) -> Warehouse:
+    """Open a warehouse with the ticket tables and the loader's own tables in the catalog."""
+    warehouse = Warehouse(spark, database, root)
+    warehouse.create(*TABLES, ERROR_LOG, LOAD_HISTORY, TABLE_REGISTRY)
+    return warehouse
+
+
 def fitting_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The rows that the declared widths and NOT NULLs admit, with text cut or padded to width."""
     sized = [column for column in table.columns if column.width is not None]

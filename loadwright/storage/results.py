@@ -29,11 +29,20 @@ class ResultStore:
         self.spark = spark
         self.root = Folder(spark, root)
 
-    def execute(self, statement: str) -> str:
-        """Run a query, store its whole result in the order it states, and return the new id."""
+    def execute(self, statement: str, database: str | None = None) -> str:
+        """Run a query, store its whole result in the order it states, and return the new id.
+
+        Unqualified table names are looked up in `database`, or else in the session's current one.
+        """
+        current = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(database or current)
+        try:
+            rows = self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(current)
         statement_id = uuid.uuid4().hex
         with (self.root / statement_id).published() as draft:
-            self.spark.sql(statement).write.parquet(f"{draft.path}/rows")
+            rows.write.parquet(f"{draft.path}/rows")
         return statement_id
 
     def fetch(self, statement_id: str) -> DataFrame:
