@@ -24,6 +24,7 @@ _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 def lines(text: str) -> str:
     """The array of lines, which end in LF, CRLF or CR. A final line end starts no new line."""
     unified = rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+    unified = rf"IF(contains({text}, '\r'), {unified}, {text})"
     ending = rf"IF({text} = '' OR endswith({text}, '\n') OR endswith({text}, '\r'), '', '\n')"
     # No CR is left in the text, so one can stand for what follows the last line end.
     return rf"array_remove(split(concat({unified}, {ending}, '\r'), '\n'), '\r')"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import literal
-from loadwright.operators.joins import broadcast_if_small, lookup
+from loadwright.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from loadwright.operators.validation import (
     Layouts,
     classify_records,
@@ -191,10 +191,18 @@ def file_details(landed: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def only_files(landed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The landed files whose ids are `chosen`. Contents are shuffled only if the ids are many."""
+    """The rows of `landed` whose `file_id` is among the `chosen`.
+
+    Contents are shuffled only if both the chosen ids and the other ids are too many to broadcast.
+    """
     ids, id_count = materialize_counted(chosen.select("file_id"))
     if not id_count:
         return landed.limit(0)
+    if id_count > BROADCAST_ROWS:
+        others = landed.select("file_id").distinct().join(ids, "file_id", "anti")
+        others, other_count = materialize_counted(others)
+        if other_count <= BROADCAST_ROWS:
+            return landed.join(F.broadcast(others), "file_id", "anti")
     return landed.join(broadcast_if_small(ids, id_count), "file_id", "semi")
 
 

@@ -7,16 +7,17 @@ total of those before. The cuts affect only the balance of the work, never the r
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from loadwright.storage.scratch import materialize
 
-SLICE_ROWS = 500_000
+SLICE_ROWS = 200_000
 MAX_CUTS = 10_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -73,8 +74,9 @@ def running(
     """
     rows = materialize(rows)
     place = F.struct(*keys, *order)
-    cuts, cut_count = _sample_cuts(rows, place)
-    sliced = rows.withColumn("_slice", _cuts_up_to(place, cuts, cut_count))
+    cuts = _sample_cuts(rows, keys, place)
+    place_type = rows.select(*keys, *order).schema
+    sliced = _with_slices(rows, place, cuts, place_type)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     result = sliced.withColumns(
         {
@@ -84,57 +86,52 @@ def running(
             for name, how in aggregates.items()
         }
     )
-    if not cut_count:
+    if not cuts:
         return result.drop("_slice")
 
-    # Only a group with a cut in it spans slices, so there are at most two totals per cut.
-    group = F.struct(*keys, "_slice")
-    group_of_cut = [
-        F.struct(*(F.get(cuts, index)[key].alias(key) for key in keys), "_slice")
-        for index in (F.col("_slice") - 1, F.col("_slice"))
-    ]
+    # Only a group with a cut in it spans slices, so both broadcasts hold at most two rows per cut.
+    group, piece = F.struct(F.lit(0), *keys), F.struct(*keys, "_slice")
+    cut_groups = rows.sparkSession.range(1).select(F.inline(_constant(cuts, place_type)))
     totals = (
-        sliced.where((group == group_of_cut[0]) | (group == group_of_cut[1]))
+        sliced.join(F.broadcast(cut_groups.select(group.alias("_cut"))), group == F.col("_cut"), "semi")
         .groupBy(*keys, "_slice")
         .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in aggregates.items()))
     )
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        group.alias("_group"),
-        F.struct(
-            *(how.fold(F.col(name)).over(before).alias(name) for name, how in aggregates.items())
-        ).alias("_earlier"),
-    )
+    earlier = (how.fold(F.col(name)).over(before).alias(name) for name, how in aggregates.items())
+    carried = totals.select(piece.alias("_piece"), F.struct(*earlier).alias("_earlier"))
     continued = {
         name: how.continued(F.col("_earlier")[name], F.col(name))
         for name, how in aggregates.items()
     }
     return (
-        result.join(F.broadcast(carried), group == F.col("_group"), "left")
+        result.join(F.broadcast(carried), piece == F.col("_piece"), "left")
         .withColumns(continued)
-        .drop("_slice", "_group", "_earlier")
+        .drop("_slice", "_piece", "_earlier")
     )
 
 
-def _sample_cuts(rows: DataFrame, place: Column) -> tuple[Column, int]:
-    """A sorted constant array with the place of about one row in SLICE_ROWS, and its length."""
-    places = rows.select(place.alias("place"))
-    draw = F.xxhash64("place")
-    sampled = places.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0).orderBy(draw).limit(MAX_CUTS)
-    cuts = [cut for (cut,) in sampled.select(F.to_json("place", _EXACT_JSON)).collect()]
-    cuts_type = ArrayType(places.schema["place"].dataType)
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_JSON)), len(cuts)
-
-
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before `place`, by binary search."""
-    if not cut_count:
-        return F.lit(0)
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(cuts, passed + step - 1) <= place, passed + step
-        ).otherwise(passed),
-    )
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> list[str]:
+    """The places, in order and as JSON, of about one row in SLICE_ROWS of each large group."""
+    draw = F.xxhash64(place)
+    sampled = rows.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0).orderBy(draw).limit(MAX_CUTS)
+    hits = sampled.orderBy(place).select(F.xxhash64(F.lit(0), *keys), F.to_json(place, _EXACT_JSON))
+    hits = hits.collect()
+    # A group that the sample hits only once is small enough for one task.
+    hits_per_group = Counter(group for group, _ in hits)
+    return [cut for group, cut in hits if hits_per_group[group] > 1]
+
+
+def _with_slices(rows: DataFrame, place: Column, cuts: list[str], place_type: StructType) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before each row, by a binary search of unrolled steps."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        step = 2**power
+        probes = _constant(cuts[step - 1 :: 2 * step], place_type)
+        passed = F.get(probes, F.shiftright("_slice", power + 1)) <= place
+        rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
+    return rows
+
+
+def _constant(places: list[str], place_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(place_type), _EXACT_JSON)

@@ -7,7 +7,7 @@ takes place in the buyer's home state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import lookup, union_all
@@ -39,7 +39,7 @@ def recommend(
     such list, plus as many as they have already bought, and only those ranks are looked up.
     """
     now = F.lit(as_of).cast("timestamp_ntz")
-    events = greatest_rows(events, "venueid", "catid", "eventname", "starttime")
+    events = greatest_rows(events, "venueid", "catid", "starttime")
     events = materialize(lookup(events, greatest_rows(venues, "venuestate"), "venueid"))
     users = materialize(greatest_rows(users, "state", *TASTES).withColumnRenamed("userid", "buyerid"))
     purchases = sales.where(F.col("saletime") < now).select("buyerid", "eventid").distinct()
@@ -53,25 +53,24 @@ def recommend(
         )
     )
 
-    ranks = _affinities(purchases).selectExpr(
-        "*", f"explode(sequence(1, {count:d} + coming_bought)) AS rank"
-    )
+    ranked = _ranked_events(events.where(F.col("starttime") >= now), purchases)
+    lists = _affinities(purchases).withColumn("area", _areas("state"))
+    lift = F.when(F.col("area") == _ANYWHERE, 1.0).otherwise(_home_lift(purchases))
+    lists = lists.withColumns({"weight": lift * F.col("affinity"), "depth": count + F.col("bought")})
     candidates = (
-        ranks.withColumn("area", F.explode(F.array_compact(F.array(F.lit(_ANYWHERE), "state"))))
-        .join(_ranked_events(events.where(F.col("starttime") >= now), purchases), ["catid", "area", "rank"])
+        _promising(lists, ranked)
+        .withColumn("rank", F.expr("explode(sequence(1, depth))"))
+        .join(ranked, ["catid", "area", "rank"])
         .withColumn("in_home_state", F.expr("coalesce(venuestate = state, false)"))
         .where((F.col("area") != _ANYWHERE) | ~F.col("in_home_state"))
         .join(purchases.where("is_coming"), ["buyerid", "eventid"], "anti")
     )
-    lift = F.when(F.col("in_home_state"), _home_lift(purchases)).otherwise(1.0)
     best_first = Window.partitionBy("buyerid").orderBy(F.desc("score"), "starttime", "eventid")
     return (
-        candidates.withColumn("score", F.col("affinity") * F.col("demand_share") * lift)
+        candidates.withColumn("score", F.expr("weight * demand_share"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .select(
-            "buyerid", "position", "eventid", "eventname", "starttime", "catid", "in_home_state", "score"
-        )
+        .select("buyerid", "position", "eventid", "starttime", "catid", "in_home_state", "score")
     )
 
 
@@ -80,6 +79,24 @@ def recommend_events(spark: SparkSession, data_dir: str, as_of: str = "2008-10-0
     return recommend(*read_tables(spark, data_dir, (SALES, USERS, EVENTS, VENUES)).values(), as_of)
 
 
+def _areas(state: str) -> Column:
+    """The lists that a buyer or an event belongs to: that of everywhere, and that of its state."""
+    return F.expr(f"explode(IF({state} IS NULL, array('{_ANYWHERE}'), array('{_ANYWHERE}', {state})))")
+
+
+def _promising(lists: DataFrame, ranked: DataFrame) -> DataFrame:
+    """A buyer's lists, less those whose first event scores below the last needed one of another."""
+    firsts = ranked.where("rank = 1").selectExpr("catid", "area", "demand_share AS first_share")
+    lasts = ranked.selectExpr("catid", "area", "rank AS depth", "demand_share AS last_share")
+    assured = F.max(F.expr("weight * coalesce(last_share, 0)")).over(Window.partitionBy("buyerid"))
+    return (
+        lists.join(firsts, ["catid", "area"])
+        .join(lasts, ["catid", "area", "depth"], "left")
+        .withColumn("assured", assured)
+        .where("weight * first_share >= assured")
+    )
+
+
 def _affinities(purchases: DataFrame) -> DataFrame:
     """Per buyer and category: the `affinity`, and how many coming events the buyer has bought.
 
@@ -103,7 +120,7 @@ def _affinities(purchases: DataFrame) -> DataFrame:
     return (
         union_all([from_tastes, from_purchases])
         .groupBy("buyerid", "state", "catid")
-        .agg(F.round(F.sum("weight"), 9).alias("affinity"), F.count_if("is_coming").alias("coming_bought"))
+        .agg(F.round(F.sum("weight"), 9).alias("affinity"), F.count_if("is_coming").alias("bought"))
     )
 
 
@@ -113,10 +130,10 @@ def _ranked_events(coming: DataFrame, purchases: DataFrame) -> DataFrame:
     demand = coming.join(buyers, "eventid", "left").withColumn("demand", F.expr("coalesce(count, 0) + 1"))
     totals = demand.groupBy("catid").agg(F.sum("demand").alias("total"))
     listed = lookup(demand, totals, "catid").select(
-        *("eventid", "eventname", "starttime", "catid", "venuestate"),
+        *("eventid", "starttime", "catid", "venuestate"),
         F.expr("demand / total AS demand_share"),
         F.expr("-demand AS lack_of_demand"),
-        F.explode(F.array_compact(F.array(F.lit(_ANYWHERE), "venuestate"))).alias("area"),
+        _areas("venuestate").alias("area"),
     )
     order = ["lack_of_demand", "starttime", "eventid"]
     return materialize(running(listed, ["catid", "area"], order, rank=Total(F.lit(1))))

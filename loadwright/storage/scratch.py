@@ -17,6 +17,12 @@ from loadwright.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Rows that are read once or twice by their writer repay neither dictionaries nor a success marker.
+_SHORT_LIVED = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -40,7 +46,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, as Parquet, and read them back (in the session `reader`, if given)."""
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**_SHORT_LIVED).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -64,7 +70,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loadwright-"))
     return context.getCheckpointDir()

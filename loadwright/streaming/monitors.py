@@ -13,7 +13,7 @@ from loadwright.specs import TableSpec, columns, required
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.distinct import sightings, unseen
-from loadwright.streaming.runner import catch_up, checkpoint_of, follow_state, stream_table
+from loadwright.streaming.runner import catch_up, checkpoint_of, follow_once, stream_table
 from loadwright.tickets import LISTINGS
 
 _WINDOW_COLUMNS = required(
@@ -75,7 +75,7 @@ def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -
         warehouse.commit(append={WINDOW_LOADS: added}, replace={ERROR_WINDOWS: windows}, labels=[label])
 
     identities = trimmed(errors).select("tbl", "query", "starttime", "input", "line_number")
-    follow_state(warehouse, ERROR_WINDOWS.name, sightings(identities), commit, "update")
+    follow_once(warehouse, ERROR_WINDOWS.name, sightings(identities), commit, "update")
 
 
 def stream_duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

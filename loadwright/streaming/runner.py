@@ -66,17 +66,17 @@ def follow_files(
     catch_up(files, checkpoint_of(warehouse, name), on_batch)
 
 
-def follow_state(
+def follow_once(
     warehouse: Warehouse,
     name: str,
     changes: DataFrame,
     commit: Callable[[DataFrame, str], object],
     output_mode: str = "append",
 ) -> None:
-    """Have `commit` write each batch of a stateful stream once, under the label that it is given."""
+    """Have `commit` write each batch of a stream once, under the label that it is given."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # A repeated batch is still computed, for that is what brings the stream's state up to date.
+        # A repeated batch is still computed, for that is what brings a stream's state up to date.
         rows = materialize(batch, warehouse.spark)
         if not warehouse.has_committed(f"{name}_{number}"):
             commit(rows, f"{name}_{number}")

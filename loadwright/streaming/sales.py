@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadwright.operators.joins import union_all
 from loadwright.specs import TableSpec, columns
 from loadwright.storage.exports import export_rows, read_export
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.distinct import sightings, unseen
-from loadwright.streaming.runner import catch_up, follow_state, stream_table
+from loadwright.streaming.runner import catch_up, follow_once, stream_table
 from loadwright.tickets import LISTINGS, SALES
 
 QUICK_SALES = TableSpec(
@@ -25,8 +27,26 @@ QUICK_SALES = TableSpec(
     ),
 )
 
-# The waiting rows of one listing are kept in separate slots of this many hours.
-SLOT_HOURS = 24
+# Listings and sales are matched within slots of this many hours.
+SLOT_HOURS = 6
+
+# The rows that wait for partners. None ever stops waiting, since a partner may be late by any time.
+WAITING_LISTINGS = TableSpec(
+    "quick_sale_listings",
+    columns(
+        listid="BIGINT",
+        slot="BIGINT",
+        sellerid="BIGINT",
+        priceperticket="DECIMAL(8,2)",
+        listtime="TIMESTAMP_NTZ",
+    ),
+)
+WAITING_SALES = TableSpec(
+    "quick_sale_sales",
+    columns(listid="BIGINT", slot="BIGINT", salesid="BIGINT", saletime="TIMESTAMP_NTZ"),
+)
+
+_DEADLINE = "listtime + INTERVAL 1 HOUR"
 
 
 def export_distinct(rows: DataFrame, folder: str) -> None:
@@ -50,25 +70,39 @@ def export_distinct(rows: DataFrame, folder: str) -> None:
 def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFrame) -> None:
     """Append to `quick_sales` each pair of a listing and a sale of it within the next hour.
 
-    Either row may arrive first, so both wait in the state of a stream-stream join. The join key is
-    the listing id and a slot of time: that spreads a much-sold listing over many tasks, and keeps
-    rows that are far apart from being compared. A listing waits in each slot its hour reaches into.
+    A batch adds the pairs of which it brings at least one row. Rows wait in tables rather than in
+    the state of a stream-stream join, which would keep all sales of one listing in a single task for
+    good. Joining on a slot of time as well keeps rows that are far apart from being compared, and
+    lets a batch skip the stored rows outside its own span of slots.
     """
-    deadline = "listtime + INTERVAL 1 HOUR"
-    offers = listings.where("listtime IS NOT NULL").selectExpr(
-        *("listid", "sellerid", "priceperticket", "listtime"),
-        f"explode(sequence({_slot('listtime')}, {_slot(deadline)})) AS slot",
-    )
-    purchases = sales.where("saletime IS NOT NULL").selectExpr(
-        "listid", "salesid", "saletime", f"{_slot('saletime')} AS slot"
-    )
-    matches = offers.join(purchases, ["listid", "slot"])
-    follow_state(
-        warehouse,
-        QUICK_SALES.name,
-        matches.where(f"saletime >= listtime AND saletime <= {deadline}"),
-        lambda batch, label: warehouse.commit(append={QUICK_SALES: batch}, labels=[label]),
+
+    def commit(batch: DataFrame, label: str) -> None:
+        first, last = batch.agg(F.min("slot"), F.max("slot")).first()
+        in_span = F.col("slot").between(F.lit(first), F.lit(last))
+        new_listings = batch.where("listtime IS NOT NULL").select(*WAITING_LISTINGS.names)
+        new_sales = batch.where("saletime IS NOT NULL").select(*WAITING_SALES.names)
+        old_listings, old_sales = (
+            warehouse.read(table).where(in_span) for table in (WAITING_LISTINGS, WAITING_SALES)
+        )
+        sides = [(new_listings, old_sales.unionByName(new_sales))]
+        if warehouse.has_rows(WAITING_LISTINGS):
+            sides.append((old_listings, new_sales))
+        pairs = union_all(left.join(right, ["listid", "slot"]) for left, right in sides)
+        matches = pairs.where(f"saletime >= listtime AND saletime <= {_DEADLINE}")
+        warehouse.commit(
+            append={QUICK_SALES: matches, WAITING_LISTINGS: new_listings, WAITING_SALES: new_sales},
+            labels=[label],
+        )
+
+    # A listing waits in each slot that its hour reaches into.
+    slots = F.expr(f"explode(sequence({_slot('listtime')}, {_slot(_DEADLINE)}))")
+    arrivals = union_all(
+        [
+            listings.withColumn("slot", slots).select(*WAITING_LISTINGS.names),
+            sales.withColumn("slot", F.expr(_slot("saletime"))).select(*WAITING_SALES.names),
+        ]
     )
+    follow_once(warehouse, QUICK_SALES.name, arrivals, commit)
 
 
 def stream_export_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
