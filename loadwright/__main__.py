@@ -1,3 +1,8 @@
+"""Lets the package be run as `python -m loadwright`, or be given to spark-submit."""
+
+import sys
+
 from loadwright.cli import main
 
-main()
+if __name__ == "__main__":
+    sys.exit(main())

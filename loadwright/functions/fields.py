@@ -12,9 +12,10 @@ possessive, which keeps Java's matcher from recursing once per character of a lo
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from loadwright.functions.sqltext import case, literal, matches
-from loadwright.functions.values import value_pattern
+from loadwright.functions.values import plain_value_pattern, value_pattern
 from loadwright.specs import ColumnSpec, FileLayout
 
 _LINE_END = r"(?:\r\n?|\n|\z)"
@@ -36,6 +37,11 @@ def first_line(text: str) -> str:
     return rf"regexp_replace({line}, '^\uFEFF', '')"
 
 
+def unended_line(text: str) -> str:
+    """What follows the last line end, found without splitting the rest."""
+    return rf"substring_index(substring_index({text}, '\n', -1), '\r', -1)"
+
+
 def multiline_records(text: str, layout: FileLayout) -> str:
     """The lines after the header, where only a line end outside a quoted field ends one.
 
@@ -43,28 +49,32 @@ def multiline_records(text: str, layout: FileLayout) -> str:
     """
     mark = re.escape(layout.delimiter)
     field = rf'(?:{_OPEN_QUOTED}"?)?+[^{mark}\r\n]*+'
-    record = rf"(?!\z)({field}(?:{mark}{field})*+){_LINE_END}"
+    without_quotes = r'[^"\r\n]*+'
+    record = rf"(?!\z)({without_quotes}|{field}(?:{mark}{field})*+){_LINE_END}"
     header = rf"\A(?:[^\r\n]*+{_LINE_END}){{{layout.header_lines}}}+"
     body = f"regexp_replace({text}, {literal(header)}, '')"
     return f"regexp_extract_all({body}, {literal(record)}, 1)"
 
 
-def tokens(record: str, delimiter: str) -> str:
-    """The array of a record's tokens; null if its quoting is broken."""
+def tokens(record: str, delimiter: str, check_quoting: bool = True) -> str:
+    """The array of a record's tokens; null if `check_quoting` finds its quoting broken."""
     mark = re.escape(delimiter)
     token = _any_token(delimiter)
     terminated = f"concat({record}, {literal(delimiter)})"
+    well_quoted = matches(record, f"{token}(?:{mark}{token})*+") if check_quoting else "true"
     return case(
         [
             (f"NOT contains({record}, '\"')", f"split({record}, {literal(mark)})"),
-            (
-                matches(record, f"{token}(?:{mark}{token})*+"),
-                f"regexp_extract_all({terminated}, {literal(f'({token}){mark}')}, 1)",
-            ),
+            (well_quoted, f"regexp_extract_all({terminated}, {literal(f'({token}){mark}')}, 1)"),
         ]
     )
 
 
+def quoted(text: str) -> str:
+    """The token that writes `text` in quotes."""
+    return f"""concat('"', replace({text}, '"', '""'), '"')"""
+
+
 def unquoted(token: str) -> str:
     """The text of one token. An empty token is null, and a quoted empty one the empty string."""
     inner = f"substring({token}, 2, length({token}) - 2)"
@@ -76,26 +86,34 @@ def unquoted(token: str) -> str:
     )
 
 
+def accepted_text(token: str, column: ColumnSpec) -> str:
+    """`unquoted` for a token that `column` accepts. Only text can have a quote within its value."""
+    if column.is_text:
+        return unquoted(token)
+    text = f"replace({token}, '\"', '')"
+    return text if column.required else f"nullif({text}, '')"
+
+
 def token_pattern(column: ColumnSpec, layout: FileLayout) -> str:
     """A pattern for the tokens that a column accepts. Only spaces may exceed a declared width."""
     if column.is_text:
         width = column.width or ""
-        plain = f'(?!")[^{re.escape(layout.delimiter)}]{{1,{width}}}+ *+'
-        quoted = f'(?:[^"]|""){{0,{width}}}+ *+'
+        bare = f'(?!")[^{re.escape(layout.delimiter)}]{{1,{width}}}+ *+'
+        in_quotes = f'(?:[^"]|""){{0,{width}}}+ *+'
     else:
-        plain = quoted = value_pattern(column, layout.time_formats)
-    return f'(?:{plain}|"{quoted}"{"" if column.required else "|"})'
+        bare = in_quotes = value_pattern(column, layout.time_formats)
+    return f'(?:{bare}|"{in_quotes}"{"" if column.required else "|"})'
 
 
-def record_pattern(layout: FileLayout) -> str:
-    """A pattern for exactly the sound records of a layout."""
-    first, *others = layout.table.columns
-    rest, may_end = "", layout.fill_missing
-    for column in reversed(others):
-        may_end = may_end and not column.required
-        rest = re.escape(layout.delimiter) + token_pattern(column, layout) + rest
-        rest = f"(?:{rest})?" if may_end else rest
-    return token_pattern(first, layout) + rest
+def is_sound_record(record: str, layout: FileLayout) -> str:
+    """Whether a record has no fault under a layout.
+
+    Most records are written plainly, and a pattern for only those runs about three times as fast
+    as the exact one. So the exact pattern sees just the records that the quick one leaves.
+    """
+    plain = matches(record, _record_pattern(layout, _plain_token_pattern))
+    exact = matches(record, _record_pattern(layout, token_pattern))
+    return f"({plain} OR {exact})"
 
 
 def accepted_fields(record: str, layout: FileLayout) -> str:
@@ -109,5 +127,25 @@ def accepted_fields(record: str, layout: FileLayout) -> str:
     return f"regexp_count({start}, {literal(_any_token(layout.delimiter) + mark)})"
 
 
+def _plain_token_pattern(column: ColumnSpec, layout: FileLayout) -> str:
+    """A pattern for those tokens of `token_pattern` that are written in the plainest way."""
+    if column.is_text:
+        lengths = f"{int(column.required)},{column.width or ''}"
+        return f'[^"{re.escape(layout.delimiter)}]{{{lengths}}}+'
+    value = plain_value_pattern(column, layout.time_formats)
+    return value if column.required else f"(?:{value})?+"
+
+
+def _record_pattern(layout: FileLayout, token: Callable[[ColumnSpec, FileLayout], str]) -> str:
+    """A pattern for the records made of each column's `token`, short ones too where allowed."""
+    first, *others = layout.table.columns
+    rest, may_end = "", layout.fill_missing
+    for column in reversed(others):
+        may_end = may_end and not column.required
+        rest = re.escape(layout.delimiter) + token(column, layout) + rest
+        rest = f"(?:{rest})?" if may_end else rest
+    return token(first, layout) + rest
+
+
 def _any_token(delimiter: str) -> str:
     return rf'(?:{_OPEN_QUOTED}"|(?!")[^{re.escape(delimiter)}]*+)'

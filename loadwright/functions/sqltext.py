@@ -21,6 +21,19 @@ def literal(value: Constant) -> str:
     return f"'{escaped}'"
 
 
+def array_of(values: Iterable[Constant]) -> str:
+    """The SQL array of some Python constants."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def computed_once(expression: str) -> str:
+    """A costly expression, selected so that later filters and columns do not each repeat it.
+
+    Spark substitutes a plain column into the filters above it, but not the output of a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def case(branches: Iterable[tuple[str, object]], otherwise: str = "NULL") -> str:
     """A CASE expression over (condition, result) pairs; the first true condition wins."""
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

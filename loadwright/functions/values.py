@@ -11,9 +11,7 @@ import re
 from collections.abc import Sequence
 
 from loadwright.functions.sqltext import case, literal, matches
-from loadwright.specs import ISO_DATE, ISO_TIME, ColumnSpec
-
-_INTEGER_BITS = {"TINYINT": 8, "SMALLINT": 16, "INT": 32, "BIGINT": 64}
+from loadwright.specs import INTEGER_LIMITS, ISO_DATE, ISO_TIME, ColumnSpec
 
 # The words that mean true or false, in any case.
 _BOOLEAN = "(?i:true|false|yes|no|t|f|y|n|1|0)"
@@ -34,9 +32,9 @@ _FORMAT_PART = re.compile(r"(yyyy|MM?|dd?|HH?|mm?|ss?|S{1,6})|'([^']+)'|([^A-Za-
 
 def value_pattern(column: ColumnSpec, time_formats: Sequence[str]) -> str:
     """A pattern for exactly the texts that are values of a column that does not hold text."""
-    if column.kind in _INTEGER_BITS:
-        limit = 2 ** (_INTEGER_BITS[column.kind] - 1)
-        return rf" *+(?:\+?{_up_to(limit - 1)}|-{_up_to(limit)}) *+"
+    if column.kind in INTEGER_LIMITS:
+        limit = INTEGER_LIMITS[column.kind]
+        return rf" *+(?:\+?{_up_to(limit)}|-{_up_to(limit + 1)}) *+"
     if column.kind == "DECIMAL":
         return f" *+{_decimal(column.precision, column.scale)} *+"
     if column.kind == "BOOLEAN":
@@ -48,6 +46,17 @@ def value_pattern(column: ColumnSpec, time_formats: Sequence[str]) -> str:
     raise ValueError(f"column {column.name}: {column.sql_type} cannot be loaded from text")
 
 
+def plain_value_pattern(column: ColumnSpec, time_formats: Sequence[str]) -> str:
+    """A quicker pattern for most values: unsigned, unpadded, and too short to be out of range."""
+    if column.kind in INTEGER_LIMITS:
+        safe_digits = len(str(INTEGER_LIMITS[column.kind])) - 1
+        return f"[0-9]{{1,{safe_digits}}}+"
+    if column.kind == "DECIMAL" and 0 < column.scale < column.precision:
+        whole = f"[0-9]{{1,{column.precision - column.scale}}}+"
+        return rf"{whole}(?:\.[0-9]{{1,{column.scale}}}+)?+"
+    return _BOOLEAN if column.kind == "BOOLEAN" else value_pattern(column, time_formats)
+
+
 def time_pattern(time_format: str) -> str:
     """A pattern for the existing times in a Spark datetime format such as 'M/d/yyyy H:mm:ss'."""
     parts = _FORMAT_PART.findall(time_format)

@@ -20,12 +20,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def is_small(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; else they are shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(row_count) else rows
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows`, however skewed, to an aggregate `other` that has one row per key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
@@ -38,10 +45,20 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 
 
 def unbucket_if_skewed(table: DataFrame, key: str) -> DataFrame:
-    """A table bucketed on `key`, read in even splits instead if some key is too hot for one task."""
+    """A table bucketed on `key`, read in even splits instead if a key is too hot for one task."""
     return _forget_partitioning(table, [key]) if _shards_of_hot_keys(table, key) else table
 
 
+def split_by_keys(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table that match one column of distinct `keys`, and all the others."""
+    (key,) = keys.columns
+    if is_small(key_count):
+        keys = F.broadcast(keys)
+    else:
+        table = unbucket_if_skewed(table, key)
+    return table.join(keys, key, "semi"), table.join(keys, key, "anti")
+
+
 def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join of two tables bucketed alike on `key`, with no shuffle for ordinary keys.
 

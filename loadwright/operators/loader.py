@@ -1,37 +1,47 @@
 """The validating loader: each file is one load, which adds all its sound records or nothing.
 
-`validate` reads the files once and keeps every record with its verdict in scratch space. The rows,
-the rejects and the history entries of a `Load` then go into a warehouse in one commit, so a file
-that the history names has taken effect exactly once, and any other not at all.
+A load takes three steps:
+
+1. `store_records` reads the files once and keeps every record with its verdict in scratch space.
+2. `decide` counts each file's rejects against its error budget, and returns a `Load`.
+3. `Load.commit` writes the rows, the rejects and the history entries in one commit.
+
+So a file that the history names has taken effect exactly once, and any other not at all.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadwright.functions.sqltext import literal
-from loadwright.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
+from loadwright.functions.sqltext import case
+from loadwright.operators.joins import broadcast_if_small, lookup
 from loadwright.operators.validation import (
     Layouts,
-    classify_records,
+    diagnose,
+    is_record,
+    judge,
     line_tokens,
     over_budget,
     per_layout,
     reason_for,
     typed_rows,
 )
-from loadwright.sources.lines import data_files, landed_lines, text_files
+from loadwright.sources.lines import file_details, landed_lines, only_files
 from loadwright.sources.tables import LOAD_ERRORS
+from loadwright.sources.text_files import TextFiles, numbered
 from loadwright.specs import FileLayout, TableSpec, required
 from loadwright.storage.registry import commit_and_register
-from loadwright.storage.scratch import materialize, materialize_counted
+from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Changes, Warehouse
 
-# One row per attempt to load a file. Only a replay of rejects makes a second attempt.
+logger = logging.getLogger(__name__)
+
+# One row per attempt on a file. Replaying its rejects, or backing it out, is a further attempt.
 LOAD_HISTORY = TableSpec(
     "load_history",
     required(
@@ -52,15 +62,22 @@ ERROR_LOG = LOAD_ERRORS.extended(LOAD_ERRORS.name, *required(raw_line="STRING",
 # The order in which delivered records take effect.
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_number")
 
+# A rule that looks beyond one file. It takes the outcomes and may change their `status`.
+Overrule = Callable[[DataFrame], DataFrame]
+
+_REJECT_BIN = -1
+
 
 @dataclasses.dataclass(frozen=True)
 class Load:
     """Validated files that have not been written to any table yet.
 
     Attributes:
-        records: Every record, with its `err_code` and `colname`.
+        records: Every record, as `store_records` keeps it.
         outcomes: One row per file, with its `status`, `rejects` and `loaded_rows`.
-        withheld_count: How many of the `file_count` files add no rows.
+        withheld_count: How many of the `file_count` files have another status than 'loaded'.
+        reject_count: The rejected records of all files.
+        row_counts: The rows that each table gains, by its name.
     """
 
     layouts: Layouts
@@ -68,50 +85,50 @@ class Load:
     outcomes: DataFrame
     file_count: int
     withheld_count: int
+    reject_count: int
+    row_counts: Mapping[str, int]
 
     def rows(self, layout: FileLayout, *lineage: str) -> DataFrame:
         """The typed rows that loaded files give a table, followed by columns of ARRIVAL_ORDER."""
         table = layout.table
-        of_table = F.col("table_name") == table.name
-        sound = self.records.where(of_table).where("err_code IS NULL")
-        rows = typed_rows(sound, layout, "file_id", "line_number")
         defaults = {
             column.name: F.expr(f"IF(max_fields > {position}, `{column.name}`, {column.default})")
             for position, column in enumerate(table.columns)
             if column.default is not None
         }
+        files = self.outcomes.where(F.col("table_name") == table.name)
+        records = self._bin(self.layouts.index(layout))
         if defaults or "landed_at" in lineage:
-            loaded = self.outcomes.where(of_table).where("status = 'loaded'")
-            loaded = loaded.select("file_id", "landed_at", "max_fields")
-            rows = rows.join(broadcast_if_small(loaded, self.file_count), "file_id")
+            loaded = files.where("status = 'loaded'").select("file_id", "landed_at", "max_fields")
+            records = records.join(broadcast_if_small(loaded, self.file_count), "file_id")
         elif self.withheld_count:
-            withheld = self.outcomes.where(of_table).where("status != 'loaded'").select("file_id")
-            rows = rows.join(broadcast_if_small(withheld, self.withheld_count), "file_id", "anti")
+            withheld = files.where("status != 'loaded'").select("file_id")
+            withheld = broadcast_if_small(withheld, self.withheld_count)
+            records = records.join(withheld, "file_id", "anti")
+        rows = typed_rows(records, layout, *records.drop("line").columns)
         return rows.withColumns(defaults).select(*table.names, *lineage)
 
     def rejects(self) -> DataFrame:
         """The rows for the error log, those of failed files included."""
-        files = self.outcomes.select("file_id", "attempt", "filename", "landed_at")
-        table_id = per_layout(self.layouts, lambda layout: layout.table.table_id)
-        return (
-            self.records.where("err_code IS NOT NULL")
-            .join(files, "file_id")
-            .select(
-                F.expr(table_id).alias("tbl"),
-                F.col("file_id").alias("query"),
-                F.col("landed_at").alias("starttime"),
-                "filename",
-                "line_number",
-                "colname",
-                "err_code",
-                reason_for("err_code").alias("err_reason"),
-                F.col("line").alias("raw_line"),
-                "attempt",
-            )
+        files = self.outcomes.select("file_id", "table_name", "attempt", "filename", "landed_at")
+        rejected = self._bin(_REJECT_BIN).withColumn("sound", F.lit(False))
+        return diagnose(rejected.join(files, "file_id"), self.layouts).select(
+            F.expr(per_layout(self.layouts, lambda layout: layout.table.table_id)).alias("tbl"),
+            F.col("file_id").alias("query"),
+            F.col("landed_at").alias("starttime"),
+            "filename",
+            "line_number",
+            "colname",
+            "err_code",
+            reason_for("err_code").alias("err_reason"),
+            F.col("line").alias("raw_line"),
+            "attempt",
         )
 
     def tables(self) -> dict[TableSpec, DataFrame]:
-        return {layout.table: self.rows(layout) for layout in self.layouts}
+        """The `rows` of each table that gains any."""
+        gaining = (layout for layout in self.layouts if self.row_counts[layout.table.name])
+        return {layout.table: self.rows(layout) for layout in gaining}
 
     def commit(
         self,
@@ -125,8 +142,11 @@ class Load:
         The SQL condition `record` can limit that to some of the outcomes.
         """
         recorded = dataclasses.replace(self, outcomes=self.outcomes.where(record))
-        audit = {LOAD_HISTORY: recorded.outcomes, ERROR_LOG: recorded.rejects()}
+        audit = {LOAD_HISTORY: recorded.outcomes}
+        if self.reject_count:
+            audit[ERROR_LOG] = recorded.rejects()
         tables = [layout.table for layout in self.layouts]
+        warehouse.create(*tables, ERROR_LOG)
         commit_and_register(warehouse, tables, {**(append or {}), **audit}, replace)
 
     def append_to(self, warehouse: Warehouse) -> None:
@@ -134,13 +154,39 @@ class Load:
         if self.file_count:
             self.commit(warehouse, append=self.tables())
 
+    def _bin(self, number: int) -> DataFrame:
+        return self.records.where(F.col("bin") == number).select("file_id", "line_number", "line")
+
+
+def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Judge the lines and keep them in scratch space, with `sound`, `bin` and `field_count`.
+
+    The bin of a sound record is the index of its layout, and all rejects share one of their own.
+    Records of several layouts are stored bin by bin, so that Parquet skips the bins not asked for.
+    """
+
+    def field_count(layout: FileLayout) -> str:
+        # A column's default applies to the files in which no record is long enough to reach it.
+        has_defaults = any(column.default is not None for column in layout.table.columns)
+        return f"array_size({line_tokens([layout])})" if has_defaults else "int(NULL)"
+
+    bins = [("sound", per_layout(layouts, layouts.index)), ("NOT sound", _REJECT_BIN)]
+    records = judge(lines, layouts).selectExpr(
+        "* EXCEPT (table_name)",
+        f"{case(bins)} AS bin",
+        f"{per_layout(layouts, field_count)} AS field_count",
+    )
+    return materialize(records.sortWithinPartitions("bin") if len(layouts) > 1 else records)
+
 
 def tally(files: DataFrame, records: DataFrame, layouts: Layouts, *extra: str) -> DataFrame:
-    """`files` with the counts `sound_records` and `rejects`, the `status` that its budget gives
-    each, and any `extra` SQL aggregates over its classified records."""
+    """Add to `files` their `sound_records`, their `rejects` and the `status` that these earn.
+
+    `extra` are further SQL aggregates over a file's judged records.
+    """
     counts = records.groupBy("file_id").agg(
-        F.expr("count_if(err_code IS NULL) AS sound_records"),
-        F.expr("count(err_code) AS rejects"),
+        F.expr("count_if(sound) AS sound_records"),
+        F.expr("count_if(NOT sound) AS rejects"),
         *map(F.expr, extra),
     )
     budget = F.expr(per_layout(layouts, lambda layout: layout.max_errors))
@@ -149,61 +195,48 @@ def tally(files: DataFrame, records: DataFrame, layouts: Layouts, *extra: str) -
     return tallied.withColumn("status", status)
 
 
-def validate(
-    files: DataFrame,
-    lines: DataFrame,
-    layouts: Layouts,
-    overrule: Callable[[DataFrame], DataFrame] = lambda outcomes: outcomes,
+def decide(
+    files: DataFrame, records: DataFrame, layouts: Layouts, overrule: Overrule | None = None
 ) -> Load:
-    """Classify all `lines` and decide which files load.
+    """Settle which `files` load, given what `store_records` made of their lines.
 
-    Args:
-        files: One row per file: `file_id`, `table_name`, `filename`, `landed_at`, and any other
-            columns that the outcomes should keep.
-        lines: The numbered lines of those files.
-        overrule: May change the `status` of files, for rules that look beyond one file.
+    `files` has `file_id`, `table_name`, `filename` and `landed_at`. Its other columns stay in the
+    outcomes, and an `attempt` among them marks a file that has been tried before.
     """
-    # A column's default applies to the files in which no record is long enough to reach it.
-    with_defaults = [lay for lay in layouts if any(c.default for c in lay.table.columns)]
-    field_count = "int(NULL)"
-    if with_defaults:
-        names = ", ".join(literal(layout.table.name) for layout in with_defaults)
-        field_count = f"IF(table_name IN ({names}), size({line_tokens(with_defaults)}), NULL)"
-    records = classify_records(lines, layouts).selectExpr("*", f"{field_count} AS field_count")
-    # Stored in table order, the records of other tables are skipped by Parquet's statistics.
-    records = materialize(records.sortWithinPartitions("table_name") if layouts[1:] else records)
-
     if "attempt" not in files.columns:
         files = files.withColumn("attempt", F.lit(1))
-    totals = Observation()
-    outcomes = materialize(
-        overrule(tally(files, records, layouts, "max(field_count) AS max_fields"))
-        .selectExpr("*", "IF(status = 'loaded', sound_records, 0) AS loaded_rows")
-        .observe(totals, F.expr("count(*) AS files"), F.expr("count_if(status != 'loaded') AS held"))
+    outcomes = tally(files, records, layouts, "max(field_count) AS max_fields")
+    if overrule is not None:
+        outcomes = overrule(outcomes)
+    outcomes = outcomes.selectExpr("*", "IF(status = 'loaded', sound_records, 0) AS loaded_rows")
+
+    names = [layout.table.name for layout in layouts]
+    measures = (
+        "count(*) AS files",
+        "count_if(status != 'loaded') AS withheld",
+        "sum(rejects) AS rejects",
+        *(f"sum(IF(table_name = '{name}', loaded_rows, 0)) AS rows_{name}" for name in names),
+    )
+    observed = Observation()
+    outcomes = materialize(outcomes.observe(observed, *map(F.expr, measures)))
+    totals = {measure: value or 0 for measure, value in observed.get.items()}
+    logger.info("Validated %(files)d files: %(withheld)d withheld, %(rejects)d rejects", totals)
+    return Load(
+        layouts,
+        records,
+        outcomes,
+        file_count=totals["files"],
+        withheld_count=totals["withheld"],
+        reject_count=totals["rejects"],
+        row_counts={name: totals[f"rows_{name}"] for name in names},
     )
-    return Load(layouts, records, outcomes, totals.get["files"], totals.get["held"])
-
-
-def file_details(landed: DataFrame, layouts: Layouts) -> DataFrame:
-    """The landed data files without their content, as `validate` takes them."""
-    files = data_files(landed, layouts).drop("content")
-    return files.withColumn("filename", F.concat_ws("/", "folder", "file_name"))
-
 
-def only_files(landed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `landed` whose `file_id` is among the `chosen`.
 
-    Contents are shuffled only if both the chosen ids and the other ids are too many to broadcast.
-    """
-    ids, id_count = materialize_counted(chosen.select("file_id"))
-    if not id_count:
-        return landed.limit(0)
-    if id_count > BROADCAST_ROWS:
-        others = landed.select("file_id").distinct().join(ids, "file_id", "anti")
-        others, other_count = materialize_counted(others)
-        if other_count <= BROADCAST_ROWS:
-            return landed.join(F.broadcast(others), "file_id", "anti")
-    return landed.join(broadcast_if_small(ids, id_count), "file_id", "semi")
+def validate(
+    files: DataFrame, lines: DataFrame, layouts: Layouts, overrule: Overrule | None = None
+) -> Load:
+    """Store the records among the numbered `lines`, and `decide` which of the `files` load."""
+    return decide(files, store_records(lines.where(is_record(layouts)), layouts), layouts, overrule)
 
 
 def validate_landed(landed: DataFrame, layouts: Layouts) -> Load:
@@ -211,11 +244,23 @@ def validate_landed(landed: DataFrame, layouts: Layouts) -> Load:
     return validate(file_details(landed, layouts), landed_lines(landed, layouts), layouts)
 
 
+def new_files(warehouse: Warehouse, landed: DataFrame, layouts: Layouts) -> DataFrame:
+    """`landed` without the data files that the warehouse's load history names."""
+    if not warehouse.has_rows(LOAD_HISTORY):
+        return landed
+    return only_files(landed, untried(warehouse, file_details(landed, layouts)))
+
+
+def untried(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The rows of `files`, which should carry no contents, that the load history does not name."""
+    if not warehouse.has_rows(LOAD_HISTORY):
+        return files
+    return files.join(warehouse.read(LOAD_HISTORY).select("file_id"), "file_id", "anti")
+
+
 def validate_new(warehouse: Warehouse, landed: DataFrame, layouts: Layouts) -> Load:
-    """`validate` the landed data files that the warehouse's load history does not name."""
-    if warehouse.has_rows(LOAD_HISTORY):
-        landed = only_files(landed, _untried(warehouse, file_details(landed, layouts)))
-    return validate_landed(landed, layouts)
+    """`validate` the landed data files that have not been tried yet."""
+    return validate_landed(new_files(warehouse, landed, layouts), layouts)
 
 
 def load_landed(warehouse: Warehouse, landed: DataFrame, layouts: Layouts) -> Load:
@@ -228,13 +273,18 @@ def load_landed(warehouse: Warehouse, landed: DataFrame, layouts: Layouts) -> Lo
 def load_paths(
     warehouse: Warehouse, paths: Sequence[str], layout: FileLayout, run_name: str = "load"
 ) -> Load:
-    """Load text files of any name and size from a file system.
+    """Load text files of any name and size from a file system, and return what was done.
 
     Repeating a run loads only the files that are new. Under another `run_name` all load again.
+    Files of a multi-line layout cannot be split, so each is read whole by one task.
     """
-    files, lines = text_files(warehouse.spark, paths, layout, run_name)
-    files = _untried(warehouse, files)
-    load = validate(files, only_files(lines, files), [layout])
+    source = TextFiles(warehouse.spark, paths, layout, run_name)
+    files = untried(warehouse, source.details())
+    if layout.multiline:
+        load = validate(files, landed_lines(source.contents(files), [layout]), [layout])
+    else:
+        lines = numbered(store_records(source.unnumbered_lines(files), [layout]))
+        load = decide(files, lines.where(F.col("line_number") > layout.header_lines), [layout])
     load.append_to(warehouse)
     return load
 
@@ -254,7 +304,3 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
     """The entries of the error log that still stand: those of each file's last attempt."""
     last_attempts = file_status(warehouse).selectExpr("file_id AS query", "attempt")
     return lookup(warehouse.read(ERROR_LOG), last_attempts, ["query", "attempt"], "semi")
-
-
-def _untried(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    return files.join(warehouse.read(LOAD_HISTORY).select("file_id"), "file_id", "anti")

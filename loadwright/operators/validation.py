@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import fields
-from loadwright.functions.sqltext import Constant, case, literal, mapped, matches
+from loadwright.functions.sqltext import (
+    Constant,
+    array_of,
+    case,
+    computed_once,
+    literal,
+    mapped,
+    matches,
+)
 from loadwright.functions.values import converted
 from loadwright.specs import ColumnSpec, FileLayout
 
@@ -30,6 +38,7 @@ class Fault(IntEnum):
     TOO_LONG = 5
 
 
+# The wording of each fault in the error log.
 REASONS = {
     Fault.TOO_FEW_FIELDS: "too few fields",
     Fault.BAD_SHAPE: "too many fields or unclosed quote",
@@ -48,13 +57,14 @@ def per_layout(layouts: Layouts, rule: Callable[[FileLayout], object]) -> str:
     return case(((f"table_name IN ({', '.join(names)})", sql) for sql, names in earlier), last)
 
 
-def per_column(layouts: Layouts, position: str, fact: Callable[[ColumnSpec], Constant]) -> str:
-    """The constant that `fact` gives for the column at a zero-based position of each row's table."""
+def column_facts(layouts: Layouts, fact: Callable[[ColumnSpec], Constant]) -> str:
+    """The array of the constants that `fact` gives for the columns of each row's table."""
+    return per_layout(layouts, lambda layout: array_of(map(fact, layout.table.columns)))
 
-    def facts(layout: FileLayout) -> str:
-        return f"array({', '.join(literal(fact(column)) for column in layout.table.columns)})"
 
-    return f"get({per_layout(layouts, facts)}, {position})"
+def per_column(layouts: Layouts, position: str, fact: Callable[[ColumnSpec], Constant]) -> str:
+    """The one of the `column_facts` that belongs to a zero-based position."""
+    return f"get({column_facts(layouts, fact)}, {position})"
 
 
 def is_record(layouts: Layouts) -> Column:
@@ -63,22 +73,28 @@ def is_record(layouts: Layouts) -> Column:
     return F.expr(f"line_number > {header_lines} AND line != ''")
 
 
-def line_tokens(layouts: Layouts) -> str:
-    """The line's fields as they were written; null where the quoting is broken."""
-    return per_layout(layouts, lambda layout: fields.tokens("line", layout.delimiter))
+def line_tokens(layouts: Layouts, line: str = "line") -> str:
+    """A line's fields as they were written; null where the quoting is broken."""
+    return per_layout(layouts, lambda layout: fields.tokens(line, layout.delimiter))
 
 
 def column_count(layouts: Layouts) -> str:
+    """The number of columns in each row's table."""
     return per_layout(layouts, lambda layout: len(layout.table.columns))
 
 
 def is_sound(layouts: Layouts) -> str:
     """Whether the line, read as a record, has no fault."""
-    return per_layout(layouts, lambda layout: matches("line", fields.record_pattern(layout)))
+    return per_layout(layouts, lambda layout: fields.is_sound_record("line", layout))
+
 
+def judge(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add `sound`: true for a record without a fault, false for a reject, null for empty lines."""
+    return lines.selectExpr("*", f"IF(line = '', NULL, {is_sound(layouts)}) AS sound")
 
-def classify(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add `err_code` and `colname`, the first fault of each line, or nulls for a sound record.
+
+def diagnose(judged: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add `err_code` and `colname`, the first fault of each line that `judge` has rejected.
 
     A bad shape comes before too few fields, and both come before the leftmost bad column.
     """
@@ -87,7 +103,7 @@ def classify(lines: DataFrame, layouts: Layouts) -> DataFrame:
     columns = column_count(layouts)
     code = case(
         [
-            ("sound", "NULL"),
+            ("sound IS NOT FALSE", "NULL"),
             (f"tokens IS NULL OR size(tokens) > {columns}", Fault.BAD_SHAPE),
             (f"{is_strict} AND size(tokens) < {columns}", Fault.TOO_FEW_FIELDS),
         ],
@@ -99,36 +115,34 @@ def classify(lines: DataFrame, layouts: Layouts) -> DataFrame:
             (f"err_code > {Fault.BAD_SHAPE}", "accepted"),
         ]
     )
-    # The code is the output of a generator so that a filter on it stays above these projections.
-    # Pushed below them, it would repeat the matching wherever the code uses a column.
     return (
-        lines.selectExpr("*", f"{is_sound(layouts)} AS sound")
-        .selectExpr(
+        judged.selectExpr(
             "*",
-            f"IF(sound, NULL, {line_tokens(layouts)}) AS tokens",
-            f"IF(sound, NULL, {accepted}) AS accepted",
+            f"IF(NOT sound, {line_tokens(layouts)}, NULL) AS tokens",
+            f"IF(NOT sound, {accepted}, NULL) AS accepted",
         )
-        .selectExpr("*", f"explode(array({code})) AS err_code")
+        .selectExpr("*", f"{computed_once(code)} AS err_code")
         .selectExpr(
-            "* EXCEPT (sound, tokens, accepted)",
+            "* EXCEPT (tokens, accepted)",
             f"{per_column(layouts, position, lambda column: column.name)} AS colname",
         )
     )
 
 
 def classify_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """`classify` the lines that hold records."""
-    return classify(lines.where(is_record(layouts)), layouts)
+    """`judge` and `diagnose` the lines that hold records."""
+    return diagnose(judge(lines.where(is_record(layouts)), layouts), layouts)
 
 
 def typed_rows(records: DataFrame, layout: FileLayout, *keep: str) -> DataFrame:
     """The columns `keep`, then the table's typed columns, of records known to be sound."""
     values = []
     for position, column in enumerate(layout.table.columns):
-        text = fields.unquoted(f"token_{position}")
+        text = fields.accepted_text(f"token_{position}", column)
         values.append(f"{converted(text, column, layout.time_formats)} AS `{column.name}`")
+    tokens = fields.tokens("line", layout.delimiter, check_quoting=False)
     return (
-        records.selectExpr(*keep, f"explode(array({line_tokens([layout])})) AS tokens")
+        records.selectExpr(*keep, f"{computed_once(tokens)} AS tokens")
         .selectExpr(*keep, *(f"get(tokens, {i}) AS token_{i}" for i in range(len(values))))
         .selectExpr(*keep, *values)
     )
@@ -139,36 +153,37 @@ def sound_rows(lines: DataFrame, layout: FileLayout, *keep: str) -> DataFrame:
     return typed_rows(lines.where(is_record([layout])).where(is_sound([layout])), layout, *keep)
 
 
-def classify_fields(lines: DataFrame, layouts: Layouts, *keep: str) -> DataFrame:
-    """One row per column of each record that has the right shape, with that field's own fault.
+def classify_fields(judged: DataFrame, layouts: Layouts, *keep: str) -> DataFrame:
+    """One row per column of each judged record of the right shape, with that field's own fault.
 
     The columns are `keep`, `table_name`, the zero-based `position`, the unquoted `text` and
     `err_code`. A field that a short record lacks has null text.
     """
-    columns = column_count(layouts)
-    fewest = per_layout(layouts, lambda layout: 1 if layout.fill_missing else len(layout.table.names))
-    patterns = list(
-        dict.fromkeys(fields.token_pattern(c, lay) for lay in layouts for c in lay.table.columns)
-    )
 
-    def pattern_numbers(layout: FileLayout) -> str:
-        numbers = (patterns.index(fields.token_pattern(c, layout)) for c in layout.table.columns)
-        return f"array({', '.join(map(str, numbers))})"
+    def patterns_of(layout: FileLayout) -> list[str]:
+        return [fields.token_pattern(column, layout) for column in layout.table.columns]
 
+    # Columns of one type share a pattern, so each pattern is stated once and chosen by number.
+    patterns = list(dict.fromkeys(p for layout in layouts for p in patterns_of(layout)))
+    numbers = per_layout(layouts, lambda layout: array_of(map(patterns.index, patterns_of(layout))))
     accepts = case((f"pattern = {n}", matches("token", p)) for n, p in enumerate(patterns))
+    fault = _column_fault(layouts, "token", "position")
+
+    columns = column_count(layouts)
+    may_be_short = per_layout(layouts, lambda layout: layout.fill_missing)
     filled = f"concat(tokens, array_repeat('', {columns} - size(tokens)))"
+    record = (*keep, "table_name", "sound")
     return (
-        lines.where(is_record(layouts))
-        .selectExpr(*keep, "table_name", f"explode(array({line_tokens(layouts)})) AS tokens")
-        .where(f"size(tokens) BETWEEN {fewest} AND {columns}")
-        .selectExpr(*keep, "table_name", f"posexplode({filled}) AS (position, token)")
-        .selectExpr("*", f"get({per_layout(layouts, pattern_numbers)}, position) AS pattern")
+        judged.selectExpr(*record, f"{computed_once(line_tokens(layouts))} AS tokens")
+        .where(f"size(tokens) BETWEEN IF({may_be_short}, 1, {columns}) AND {columns}")
+        .selectExpr(*record, f"posexplode({filled}) AS (position, token)")
+        .selectExpr("*", f"IF(sound, NULL, get({numbers}, position)) AS pattern")
         .selectExpr(
             *keep,
             "table_name",
             "position",
             f"{fields.unquoted('token')} AS text",
-            f"IF({accepts}, NULL, {_column_fault(layouts, 'token', 'position')}) AS err_code",
+            f"IF(sound OR {accepts}, NULL, {fault}) AS err_code",
         )
     )
 

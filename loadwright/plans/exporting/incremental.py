@@ -8,7 +8,6 @@ record of what has been exported, and appears in the same rename as its rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwright.operators.loader import validate_new
 from loadwright.plans import trial
@@ -42,9 +41,8 @@ def export_sales_incremental(
     warehouse = trial.with_copies(spark, data_dir, SALES)
     folder = scratch_folder(spark, "outbox")
     landed = read_table(spark, data_dir, LANDED_FILES)
-    early = F.col("landed_at") < F.lit(second_load_from).cast("timestamp_ntz")
     export_appended(warehouse, SALES, folder)
-    for files in (landed.where(early), landed.where(~early)):
+    for files in trial.in_two_waves(landed, second_load_from):
         load = validate_new(warehouse, files, [SALES_FILE])
         load.commit(warehouse, append=load.tables())
         export_appended(warehouse, SALES, folder)

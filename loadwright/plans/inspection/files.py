@@ -11,29 +11,31 @@ from pyspark.sql import functions as F
 from loadwright.functions import fields
 from loadwright.functions.sqltext import literal
 from loadwright.operators.joins import lookup
-from loadwright.operators.loader import file_details, tally
+from loadwright.operators.loader import tally
 from loadwright.operators.validation import (
     Fault,
     Layouts,
-    classify,
     classify_records,
     column_count,
+    column_facts,
+    diagnose,
     is_record,
     is_sound,
+    judge,
     line_tokens,
     over_budget,
     per_layout,
     sound_rows,
 )
-from loadwright.sources.lines import data_files, landed_lines
+from loadwright.sources.lines import data_files, file_details, landed_lines
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.tickets import LAYOUTS, SALES, SALES_FILE
 
 
-def dry_run(landed: DataFrame, layouts: Layouts, *extra: str) -> DataFrame:
+def dry_run(landed: DataFrame, layouts: Layouts) -> DataFrame:
     """What a load would count and decide for each data file, in one pass that writes nothing."""
-    records = classify_records(landed_lines(landed, layouts), layouts)
-    return tally(file_details(landed, layouts), records, layouts, *extra)
+    records = judge(landed_lines(landed, layouts).where(is_record(layouts)), layouts)
+    return tally(file_details(landed, layouts), records, layouts)
 
 
 def line_accounts(landed: DataFrame, layouts: Layouts) -> DataFrame:
@@ -51,7 +53,7 @@ def line_accounts(landed: DataFrame, layouts: Layouts) -> DataFrame:
         "value_rejects": f"is_record AND err_code > {Fault.BAD_SHAPE}",
     }
     counts = (
-        classify(landed_lines(landed, layouts), layouts)
+        diagnose(judge(landed_lines(landed, layouts), layouts), layouts)
         .withColumns({"is_record": is_record(layouts), "is_short": F.expr(is_short)})
         .groupBy("file_id")
         .agg(*(F.expr(f"count_if({test}) AS {kind}") for kind, test in kinds.items()))
@@ -66,7 +68,7 @@ def header_verdicts(landed: DataFrame, layouts: Layouts) -> DataFrame:
     'reordered' or 'changed' may mean values in the wrong columns.
     """
     pieces = per_layout(layouts, lambda lay: f"split(line, {literal(re.escape(lay.delimiter))})")
-    declared = per_layout(layouts, lambda lay: f"array({', '.join(map(literal, lay.table.names))})")
+    declared = column_facts(layouts, lambda column: column.name)
     headers = (
         data_files(landed, layouts)
         .selectExpr("*", f"{fields.first_line('content')} AS line", f"{declared} AS declared")
@@ -108,8 +110,9 @@ def sender_scores(landed: DataFrame, layouts: Layouts) -> DataFrame:
     code_counts = F.array(*(F.sum(f"code_{code}") for code in Fault))
     top_code = F.array_position(code_counts, F.array_max(code_counts)).cast("int")
     rejects, records = F.sum("rejects"), F.expr("sum(sound_records + rejects)")
+    classified = classify_records(landed_lines(landed, layouts), layouts)
     return (
-        dry_run(landed, layouts, *per_code)
+        tally(file_details(landed, layouts), classified, layouts, *per_code)
         .groupBy("sender", F.trunc(F.col("landed_at").cast("date"), "month").alias("month"))
         .agg(
             F.count("*").alias("files"),
@@ -123,15 +126,13 @@ def sender_scores(landed: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def reconcile_sales(landed: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per sales file, how many of its sound records the table has unchanged, changed or not at all."""
+    """Per sales file, the sound records that the table has unchanged, changed or not at all."""
     whole_row = F.struct(*SALES.names).alias("row")
     delivered = sound_rows(landed_lines(landed, [SALES_FILE]), SALES_FILE, "file_id")
-    compared = lookup(
-        delivered.select("file_id", "salesid", whole_row),
-        sales.select("salesid", F.lit(True).alias("same_id")).distinct(),
-        "salesid",
-    )
-    compared = lookup(compared, sales.distinct().select(whole_row, F.lit(True).alias("same")), "row")
+    stored_ids = sales.select("salesid", F.lit(True).alias("same_id")).distinct()
+    stored_rows = sales.distinct().select(whole_row, F.lit(True).alias("same"))
+    compared = lookup(delivered.select("file_id", "salesid", whole_row), stored_ids, "salesid")
+    compared = lookup(compared, stored_rows, "row")
     counts = compared.groupBy("file_id").agg(
         F.expr("count(same) AS identical"),
         F.expr("count(same_id) - count(same) AS different"),
@@ -152,7 +153,7 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_verdicts(read_table(spark, data_dir, LANDED_FILES), LAYOUTS)
 
 
-def load_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_budget_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each data file's rejects against its budget, and say whether it would load."""
     files = dry_run(read_table(spark, data_dir, LANDED_FILES), LAYOUTS)
     budget = f"{per_layout(LAYOUTS, lambda layout: layout.max_errors)} AS budget"

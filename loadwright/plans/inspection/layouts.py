@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import fields
-from loadwright.functions.sqltext import case, literal, matches
+from loadwright.functions.sqltext import case, computed_once, literal, matches
 from loadwright.functions.values import time_pattern, value_pattern
-from loadwright.operators.loader import only_files
 from loadwright.operators.validation import Layouts
 from loadwright.operators.versions import last_rows
 from loadwright.plans.inspection.files import dry_run
-from loadwright.sources.lines import content_lines
+from loadwright.sources.lines import content_lines, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
-from loadwright.specs import ISO_TIME, ColumnSpec
+from loadwright.specs import COMMON_DELIMITERS, ISO_TIME, ColumnSpec
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import LAYOUTS, MONTH_FIRST_TIME
 
-DELIMITERS = ("|", "\t", ",", ";")
+# The forms of time that a proposal can name.
 TIME_FORMATS = (
     ISO_TIME,
     MONTH_FIRST_TIME,
@@ -44,7 +43,8 @@ def propose_layouts(files: DataFrame) -> DataFrame:
     """
     lines = materialize(
         content_lines(files)
-        .selectExpr("file_id", "line_number = 1 AS is_first", r"trim(LEADING '\uFEFF' FROM line) AS line")
+        .withColumn("line", F.expr(r"trim(LEADING '\uFEFF' FROM line)"))
+        .selectExpr("file_id", "line_number = 1 AS is_first", "line")
         .where("line != ''")
     )
     shapes = materialize(_voted_shapes(lines))
@@ -88,7 +88,9 @@ def infer_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _voted_shapes(lines: DataFrame) -> DataFrame:
     """Per file, the delimiter and width of most lines. Having no delimiter gets half a vote."""
-    widths = [f"{literal(mark)}, array_size({fields.tokens('line', mark)})" for mark in DELIMITERS]
+    widths = [
+        f"{literal(mark)}, array_size({fields.tokens('line', mark)})" for mark in COMMON_DELIMITERS
+    ]
     votes = (
         lines.selectExpr(
             "file_id",
@@ -104,17 +106,17 @@ def _voted_shapes(lines: DataFrame) -> DataFrame:
 
 def _voted_columns(lines: DataFrame) -> DataFrame:
     """Per file and position: the type, line 1's `heading`, and whether that fits the type."""
-    tokens = case(
-        ((f"delimiter = {literal(mark)}", fields.tokens("line", mark)) for mark in DELIMITERS),
-        "array(line)",
+    splits = (
+        (f"delimiter = {literal(mark)}", fields.tokens("line", mark)) for mark in COMMON_DELIMITERS
     )
+    tokens = computed_once(case(splits, "array(line)"))
     patterns = [
         time_pattern(time_format) if time_format else value_pattern(ColumnSpec("c", sql_type), ())
         for sql_type, time_format in _TYPES
     ]
     kinds = range(len(_TYPES))
     counts = (
-        lines.selectExpr("file_id", "is_first", "column_count", f"explode(array({tokens})) AS tokens")
+        lines.selectExpr("file_id", "is_first", "column_count", f"{tokens} AS tokens")
         .where("size(tokens) = column_count")
         .selectExpr("file_id", "is_first", "posexplode(tokens) AS (position, token)")
         .selectExpr("*", f"{fields.unquoted('token')} AS text")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import fields
-from loadwright.functions.sqltext import matches
+from loadwright.functions.sqltext import computed_once, matches
 from loadwright.functions.values import converted, time_pattern
 from loadwright.operators.validation import (
     Fault,
@@ -16,6 +16,7 @@ from loadwright.operators.validation import (
     column_count,
     is_record,
     is_sound,
+    judge,
     line_tokens,
     per_column,
     sound_rows,
@@ -48,7 +49,7 @@ def column_faults(lines: DataFrame, layouts: Layouts) -> DataFrame:
     Records with the wrong shape are left out, as their fields cannot be bound to columns.
     """
     return (
-        classify_fields(lines, layouts)
+        classify_fields(judge(lines.where(is_record(layouts)), layouts), layouts)
         .groupBy("table_name", "position")
         .agg(
             F.expr("count(*) AS checked"),
@@ -64,8 +65,9 @@ def column_faults(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
 def faulty_fields(lines: DataFrame, layouts: Layouts, fault: Fault) -> DataFrame:
     """Every field with one kind of fault, also where another column of its record failed first."""
+    rejects = judge(lines.where(is_record(layouts)), layouts).where("NOT sound")
     return (
-        classify_fields(lines, layouts, *_PLACE)
+        classify_fields(rejects, layouts, *_PLACE)
         .where(f"err_code = {fault}")
         .selectExpr(
             *_PLACE,
@@ -77,17 +79,30 @@ def faulty_fields(lines: DataFrame, layouts: Layouts, fault: Fault) -> DataFrame
     )
 
 
+def value_shapes(faulty: DataFrame) -> DataFrame:
+    """Group `faulty_fields` by column and by the shape of their text, each group with an example.
+
+    In a shape, 9 stands for a run of digits and A for a run of letters: 'USD 12.50' is 'A 9.9'.
+    """
+    shape = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "A"), "[0-9]+", "9")
+    return faulty.groupBy("table_name", "column_name", shape.alias("shape")).agg(
+        F.count("*").alias("fields"),
+        F.countDistinct("file_id").alias("files"),
+        F.min("text").alias("example"),
+    )
+
+
 def scan_delimited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all data files as raw fields with their line numbers, before any typing."""
     return raw_fields(_lines(spark, data_dir), LAYOUTS)
 
 
-def scan_pipe_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sound records of the pipe-separated listing files in place, as typed rows."""
     return sound_rows(_lines(spark, data_dir, [LISTINGS_FILE]), LISTINGS_FILE, *_PLACE)
 
 
-def scan_tab_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sound records of the tab-separated sales files in place, as typed rows."""
     return sound_rows(_lines(spark, data_dir, [SALES_FILE]), SALES_FILE, *_PLACE)
 
@@ -97,23 +112,28 @@ def validate_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_faults(_lines(spark, data_dir), LAYOUTS)
 
 
-def load_coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that cannot be converted to their column's type."""
     return faulty_fields(_lines(spark, data_dir), LAYOUTS, Fault.INVALID_VALUE)
 
 
-def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count invalid values by how they are written, to show which fix would recover the most."""
+    return value_shapes(invalid_fields(spark, data_dir))
+
+
+def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the empty and missing fields of required columns."""
     return faulty_fields(_lines(spark, data_dir), LAYOUTS, Fault.MISSING_REQUIRED).drop("text")
 
 
-def enforce_string_width(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlong_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts that exceed their column's width, with the width that each would need."""
     too_long = faulty_fields(_lines(spark, data_dir), LAYOUTS, Fault.TOO_LONG)
     return too_long.withColumn("needed_width", F.length(F.rtrim("text")))
 
 
-def load_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every quoted field as it was written and as a load reads it."""
     return (
         _lines(spark, data_dir)
@@ -126,7 +146,7 @@ def load_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the line that a load skips in each file, and the records that remain after it."""
     return (
         _lines(spark, data_dir)
@@ -138,7 +158,7 @@ def load_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the short records that a load accepts, with the first column it fills with null."""
     lenient = [layout for layout in LAYOUTS if layout.fill_missing]
     return (
@@ -152,7 +172,7 @@ def load_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_strict_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def misshapen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records rejected for their shape, with the fields found and the fields expected."""
     return (
         classify_records(_lines(spark, data_dir), LAYOUTS)
@@ -167,15 +187,16 @@ def load_strict_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each delivered sale time beside its month-first reading, null where there is none."""
     position = SALES.names.index("saletime")
+    token = f"get({line_tokens([SALES_FILE])}, {position})"
     text = fields.unquoted("token")
     parsed = converted("written", SALES.columns[position], [MONTH_FIRST_TIME])
     return (
         _lines(spark, data_dir, [SALES_FILE])
         .where(is_record([SALES_FILE]))
-        .selectExpr(*_PLACE, f"explode(slice({line_tokens([SALES_FILE])}, {position + 1}, 1)) AS token")
+        .selectExpr(*_PLACE, f"{computed_once(token)} AS token")
         .where("token != ''")
         .selectExpr(*_PLACE, f"{text} AS written")
         .withColumn(
@@ -185,7 +206,7 @@ def load_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_column_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each calendar file whether it omits `holiday`, and so gets the column's default."""
     has_holiday = f"size({line_tokens([CALENDAR_FILE])}) > {CALENDAR.names.index('holiday')}"
     return (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.loader import LOAD_HISTORY, validate
+from loadwright.operators.loader import Load, untried, validate
+from loadwright.operators.validation import Layouts
 from loadwright.sources import archives as zips
 from loadwright.sources.lines import data_files
 from loadwright.sources.tables import ZIP_ARCHIVES, read_table
@@ -14,7 +15,7 @@ from loadwright.storage.exports import export_rows, read_export
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import materialize, scratch_folder
 from loadwright.storage.warehouse import Warehouse
-from loadwright.tickets import EVENTS_FILE, LAYOUTS, SALES, TABLES
+from loadwright.tickets import EVENTS_FILE, LAYOUTS, SALES
 
 STAGING_PROBLEMS = TableSpec(
     "staging_problems", columns(archive_id="BIGINT", member="STRING", problem="STRING")
@@ -39,21 +40,24 @@ def unreported_problems(warehouse: Warehouse, members: DataFrame) -> dict[TableS
     return {STAGING_PROBLEMS: zips.staging_problems(members).join(reported, "archive_id", "anti")}
 
 
-def set_up(warehouse: Warehouse, archives: DataFrame, output_dir: str) -> DataFrame:
-    """Stage all archives, then create the ticket tables that are absent. Returns the manifest.
+def set_up(
+    warehouse: Warehouse, archives: DataFrame, output_dir: str, layouts: Layouts = LAYOUTS
+) -> DataFrame:
+    """Stage all archives, then create the tables that are absent. Returns the manifest.
 
     Damaged archives and refused names are reported in the table `staging_problems`, once each.
     """
     members = stage_archives(archives, output_dir)
     warehouse.commit(append=unreported_problems(warehouse, members))
-    warehouse.create(*TABLES)
+    warehouse.create(*(layout.table for layout in layouts))
     return manifest(members)
 
 
 def load_staged(
     warehouse: Warehouse, staged: DataFrame, archives: DataFrame, output_dir: str
-) -> None:
+) -> Load:
     """Load the staged data files, not tried before, of the archives that hold an events file."""
+    # An archive stages at most one data file per layout, which bounds the window.
     has_events = F.bool_or(F.col("member") == EVENTS_FILE.file_name)
     files = (
         data_files(staged.withColumn("file_name", F.col("member")), LAYOUTS)
@@ -62,9 +66,11 @@ def load_staged(
         .join(archives.selectExpr("archive_id", "received_at AS landed_at"), "archive_id")
         .selectExpr("xxhash64(path) AS file_id", "table_name", "path", "size", "landed_at")
     )
-    files = materialize(files.join(warehouse.read(LOAD_HISTORY), "file_id", "anti"))
+    files = materialize(untried(warehouse, files))
     lines = zips.staged_lines(files, output_dir)
-    validate(files.withColumnRenamed("path", "filename"), lines, LAYOUTS).append_to(warehouse)
+    load = validate(files.withColumnRenamed("path", "filename"), lines, LAYOUTS)
+    load.append_to(warehouse)
+    return load
 
 
 def run_chain(warehouse: Warehouse, archives: DataFrame, output_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from loadwright.operators.versions import first_rows
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES, read_table
 from loadwright.storage.scratch import materialize
 
+# Files are copies if they agree in these. The SHA-256 stands for a content, so none is shuffled.
+FILE_IDENTITY = ("file_name", "size", "digest")
+
 
 def presence(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per expected or landed path, as missing, unexpected, late or present.
@@ -37,13 +40,32 @@ def presence(expected: DataFrame, landed: DataFrame) -> DataFrame:
     return paths.withColumn("status", status).drop("expectations")
 
 
-def resent_files(landed: DataFrame) -> DataFrame:
-    """The files with the name and content of an earlier one, each with the first such file.
+def punctuality(expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per sender and month, the files that were due and how late they came, in whole seconds.
 
-    Contents are read once and compared by size and SHA-256, so they are never shuffled.
+    A delivery belongs to the sender of its first file. One of which nothing landed has no sender.
     """
-    identity = ["file_name", "size", "digest"]
-    files = materialize(
+    landings = landed.select("folder", "landed_at", "file_id", "sender")
+    senders = first_rows(landings, ["folder"], ["landed_at", "file_id"]).select("folder", "sender")
+    due = presence(expected, landed).where("due_at IS NOT NULL")
+    seconds_late = F.expr("IF(status = 'late', bigint(first_landed_at - due_at), NULL)")
+    return (
+        lookup(due, senders, "folder")
+        .groupBy("sender", F.trunc(F.col("due_at").cast("date"), "month").alias("month"))
+        .agg(
+            F.count("*").alias("files_due"),
+            F.expr("count_if(status = 'present') AS on_time"),
+            F.expr("count_if(status = 'late') AS late"),
+            F.expr("count_if(status = 'missing') AS missing"),
+            F.avg(seconds_late).alias("mean_seconds_late"),
+            F.max(seconds_late).alias("max_seconds_late"),
+        )
+    )
+
+
+def file_identities(landed: DataFrame) -> DataFrame:
+    """Each file's id, folder and time with its FILE_IDENTITY, from one read of the contents."""
+    return materialize(
         landed.selectExpr(
             "file_id",
             "folder",
@@ -53,23 +75,37 @@ def resent_files(landed: DataFrame) -> DataFrame:
             "unhex(sha2(content, 256)) AS digest",
         )
     )
-    originals = first_rows(files, identity, ["landed_at", "file_id"]).selectExpr(
-        *identity, "file_id AS original_file_id", "folder AS original_folder"
+
+
+def resent_files(landed: DataFrame) -> DataFrame:
+    """The files with the name and content of an earlier one, each with the first such file."""
+    files = file_identities(landed)
+    originals = first_rows(files, FILE_IDENTITY, ["landed_at", "file_id"]).selectExpr(
+        *FILE_IDENTITY, "file_id AS original_file_id", "folder AS original_folder"
     )
-    return (
-        lookup(files, originals, identity, "inner")
-        .where("file_id != original_file_id")
-        .selectExpr("file_id", "original_file_id", "folder = original_folder AS same_folder", "size")
+    copies = lookup(files, originals, FILE_IDENTITY, "inner").where("file_id != original_file_id")
+    return copies.selectExpr(
+        "file_id", "original_file_id", "folder = original_folder AS same_folder", "size"
     )
 
 
 def check_files_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the files that loads wait for with the files that landed."""
+    """Reconcile the files that loads wait for with the files that landed.
+
+    Returns one row per path, with its due time, its landings and its `status`.
+    """
     return presence(
         read_table(spark, data_dir, EXPECTED_FILES), read_table(spark, data_dir, LANDED_FILES)
     )
 
 
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each sender by month on the files that came on time, late or not at all."""
+    return punctuality(
+        read_table(spark, data_dir, EXPECTED_FILES), read_table(spark, data_dir, LANDED_FILES)
+    )
+
+
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files delivered again unchanged, whose rows an appending load would double."""
     return resent_files(read_table(spark, data_dir, LANDED_FILES))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import lookup
-from loadwright.operators.loader import file_details, file_status, only_files, validate
+from loadwright.operators.loader import file_status, validate
 from loadwright.operators.validation import Layouts
 from loadwright.operators.versions import last_rows
-from loadwright.sources.lines import landed_lines
+from loadwright.sources.lines import file_details, landed_lines, only_files
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES, read_table
 from loadwright.specs import TableSpec, required
 from loadwright.storage.scratch import materialize

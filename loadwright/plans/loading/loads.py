@@ -11,14 +11,14 @@ from loadwright.functions.sqltext import constant_rows, mapped
 from loadwright.operators.joins import lookup, union_all
 from loadwright.operators.loader import (
     ERROR_LOG,
-    file_details,
     file_status,
     load_landed,
-    only_files,
+    untried,
     validate_landed,
 )
 from loadwright.operators.validation import Layouts
 from loadwright.plans import trial
+from loadwright.sources.lines import data_files, file_details, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.specs import FileLayout
 from loadwright.storage.registry import commit_and_register
@@ -51,7 +51,8 @@ def load_released(
     warehouse.create(*(layout.table for layout in layouts))
     files = file_details(landed, layouts)
     signalled = landed.where(F.col("file_name") == signal).select("folder").distinct()
-    load_landed(warehouse, only_files(landed, lookup(files, signalled, "folder", "semi")), layouts)
+    released = lookup(untried(warehouse, files), signalled, "folder", "semi")
+    validate_landed(only_files(landed, released), layouts).append_to(warehouse)
     tried = file_status(warehouse).select("file_id", "status", "rejects", "loaded_rows")
     standing = files.select("file_id", "table_name").join(tried, "file_id", "left")
     return standing.fillna({"status": "waiting", "loaded_rows": 0})
@@ -168,14 +169,17 @@ def load_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sales_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the sales files across a stop half-way, a restart and a rerun; each loads once."""
+    """Append the sales files to the existing sales across a stop, a restart and a rerun.
+
+    The first run ends after the earlier files. Each later run opens the warehouse anew and is given
+    all files, of which it loads those that the history lacks. Returns the final table.
+    """
     warehouse = trial.with_copies(spark, data_dir, SALES)
-    landed = read_table(spark, data_dir, LANDED_FILES)
-    (halfway,) = file_details(landed, [SALES_FILE]).agg(F.percentile_approx("file_id", 0.5)).first()
-    load_landed(warehouse, landed.where(F.col("file_id") <= F.lit(halfway)), [SALES_FILE])
-    for _ in ("restart", "rerun"):
+    landed = data_files(read_table(spark, data_dir, LANDED_FILES), [SALES_FILE])
+    before_the_stop, _ = trial.in_two_waves(landed)
+    for files in (before_the_stop, landed, landed):
         warehouse = trial.reopened(warehouse)
-        load_landed(warehouse, landed, [SALES_FILE])
+        load_landed(warehouse, files, [SALES_FILE])
     return warehouse.read(SALES)
 
 

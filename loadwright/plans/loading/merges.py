@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import BROADCAST_ROWS, lookup, unbucket_if_skewed
+from loadwright.operators.joins import lookup, split_by_keys, unbucket_if_skewed
 from loadwright.operators.loader import ARRIVAL_ORDER, validate_new
 from loadwright.operators.versions import first_rows, last_rows
 from loadwright.plans import trial
@@ -25,7 +27,7 @@ def merge_log(table: TableSpec) -> TableSpec:
 
 
 def upsert(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
-    """Merge new files into a table: the last record of an id replaces all its rows, or is inserted.
+    """Merge new files into a table: an id's last record replaces all its rows, or is inserted.
 
     A record loses to any later one that an earlier run merged, so files may be taken in any order.
     """
@@ -44,14 +46,10 @@ def upsert(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
         load.commit(warehouse)
         return
 
-    current, changed_ids = warehouse.read(table), changes.select(key)
-    if change_count <= BROADCAST_ROWS:
-        changed_ids = F.broadcast(changed_ids)
-    else:
-        current = unbucket_if_skewed(current, key)
-    known = current.join(changed_ids, key, "semi").selectExpr(key, "'updated' AS action").distinct()
+    replaced, kept = split_by_keys(warehouse.read(table), changes.select(key), change_count)
+    known = replaced.selectExpr(key, "'updated' AS action").distinct()
     actions = changes.join(known, key, "left").fillna({"action": "inserted"})
-    rows = current.join(changed_ids, key, "anti").unionByName(changes.select(*table.names))
+    rows = kept.unionByName(changes.select(*table.names))
     load.commit(warehouse, append={log: actions}, replace={table: rows})
 
 
@@ -63,25 +61,38 @@ def with_last_merge(warehouse: Warehouse, table: TableSpec) -> DataFrame:
 
 
 def insert_new(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataFrame:
-    """Append the first delivered record of each id that the table lacks, and return those rows."""
+    """Append the first delivered record of each id that the table lacks, and return those rows.
+
+    The history credits each file with only the rows that it did add.
+    """
     table, key = layout.table, layout.table.id_column
     load = validate_new(warehouse, landed, [layout])
     candidates = first_rows(load.rows(layout, *ARRIVAL_ORDER), [key], ARRIVAL_ORDER)
     new = candidates.join(warehouse.read(table).select(key).distinct(), key, "anti")
     new = materialize(new.select(*table.names, "file_id"))
     if load.file_count:
-        load.commit(warehouse, append={table: new})
+        added = new.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
+        outcomes = load.outcomes.drop("loaded_rows").join(added, "file_id", "left")
+        credited = replace(load, outcomes=outcomes.fillna({"loaded_rows": 0}))
+        credited.commit(warehouse, append={table: new})
     return new
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the user files into the users table, so that corrections replace old rows."""
+    """Merge the user files into the users table, so that corrections replace old rows.
+
+    Returns the final table, with each row's `action`: 'updated', 'inserted' or 'kept'.
+    """
     warehouse = trial.with_copies(spark, data_dir, USERS)
     upsert(warehouse, read_table(spark, data_dir, LANDED_FILES), USERS_FILE)
-    return with_last_merge(warehouse, USERS).select(*USERS.names, "action").fillna({"action": "kept"})
+    users = with_last_merge(warehouse, USERS).select(*USERS.names, "action")
+    return users.fillna({"action": "kept"})
 
 
 def insert_new_sales_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the sales that the table lacks, so that overlapping files add no duplicates."""
+    """Load only the sales that the table lacks, so that overlapping files add no duplicates.
+
+    Returns the inserted sales, each with the `file_id` that it came from.
+    """
     warehouse = trial.with_copies(spark, data_dir, SALES)
     return insert_new(warehouse, read_table(spark, data_dir, LANDED_FILES), SALES_FILE)

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.loader import ERROR_LOG, file_status, load_landed, only_files, validate
-from loadwright.sources.lines import landed_lines
+from loadwright.operators.loader import ERROR_LOG, file_status, load_landed, validate
+from loadwright.sources.lines import landed_lines, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.specs import ISO_TIME, FileLayout
 from loadwright.storage.scratch import materialize
@@ -48,7 +48,8 @@ def replay(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataF
     )
     progress = "status != earlier_status OR rejects != earlier_rejects"
     load.commit(warehouse, append=load.tables(), record=progress)
-    return load.rows(layout, "file_id", "line_number").select("file_id", "line_number", *table.names)
+    place = ("file_id", "line_number")
+    return load.rows(layout, *place).select(*place, *table.names)
 
 
 def replay_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,12 @@ from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import EVENTS, TABLES
 
 
-def open_ticket_warehouse(spark: SparkSession, database: str, root: str) -> Warehouse:
-    """Open a warehouse with the ticket tables and the loader's own tables in the catalog."""
+def open_warehouse(
+    spark: SparkSession, database: str, root: str, tables: Iterable[TableSpec] = TABLES
+) -> Warehouse:
+    """Open a warehouse with `tables` and the loader's own tables in the catalog."""
     warehouse = Warehouse(spark, database, root)
-    warehouse.create(*TABLES, ERROR_LOG, LOAD_HISTORY, TABLE_REGISTRY)
+    warehouse.create(*tables, ERROR_LOG, LOAD_HISTORY, TABLE_REGISTRY)
     return warehouse
 
 

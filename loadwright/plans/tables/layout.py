@@ -25,6 +25,11 @@ def removed_rows_table(table: TableSpec) -> TableSpec:
     return TableSpec(f"{table.name}_removed", table.columns)
 
 
+def rewrite(warehouse: Warehouse, table: TableSpec) -> None:
+    """Merge the small files of many appends into whole sorted buckets. No row changes."""
+    warehouse.commit(replace={table: warehouse.read(table)})
+
+
 def compact(warehouse: Warehouse, table: TableSpec, newest_by: str) -> DataFrame:
     """Rewrite a table with one row per id: the last by `newest_by`, then the greatest.
 
@@ -83,8 +88,8 @@ def sales_between(sales: DataFrame, calendar: DataFrame, first: date, last: date
 
 
 def bucket_sizes(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """Per bucket of a stored table, its files, bytes and rows."""
-    bucket = F.regexp_extract("file_path", r"_(\d+)\.[^/]*$", 1).cast("int").alias("bucket")
+    """Per bucket of a stored table, its files, bytes and rows. Without buckets, it is one row."""
+    bucket = F.regexp_extract("file_path", r"_(\d+)\.[^/]*$", 1).try_cast("int").alias("bucket")
     return (
         file_ranges(warehouse, table)
         .groupBy(bucket)
@@ -97,14 +102,15 @@ def bucket_sizes(warehouse: Warehouse, table: TableSpec) -> DataFrame:
 
 
 def file_ranges(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """Per file of a stored table, its size, its rows and the range of its sort key."""
+    """Per file of a stored table, its size, its rows and the range of its sort key or its id."""
+    key = table.sort_key or table.id_column
     return (
         warehouse.read(table)
         .groupBy("_metadata.file_path", "_metadata.file_size")
         .agg(
             F.count("*").alias("row_count"),
-            F.min(table.sort_key).alias("min_key"),
-            F.max(table.sort_key).alias("max_key"),
+            F.min(key).alias("min_key"),
+            F.max(key).alias("max_key"),
         )
     )
 
@@ -120,7 +126,10 @@ def colocated_listing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_sales_date_range(
-    spark: SparkSession, data_dir: str, first: date = date(2008, 3, 1), last: date = date(2008, 3, 31)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2008, 3, 1),
+    last: date = date(2008, 3, 31),
 ) -> DataFrame:
     """Store the sales in date order, and total a span of dates from the stored table."""
     stored = trial.with_copies(spark, data_dir, SALES_BY_DATE).read(SALES_BY_DATE)

@@ -1,203 +1,67 @@
-"""SQL statements over named tables: stored results, views, and the everyday checks after a load."""
+"""SQL statements over named tables: run at once, kept as views, or stored under a statement id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans import trial
-from loadwright.sources.tables import LANDED_FILES, LOAD_ERRORS, TABLE_REGISTRY
 from loadwright.storage.results import ResultStore
 from loadwright.storage.scratch import scratch_folder
-from loadwright.storage.warehouse import Warehouse
-from loadwright.tickets import LISTINGS, TABLES
+from loadwright.tickets import LISTINGS, SALES
 
-# Statements name their tables as {table}, to be filled in with the qualified names.
 LISTINGS_PER_SELLER_AND_EVENT = """
     SELECT sellerid, eventid, count(*) AS rows_count
-    FROM {listings}
+    FROM listings
     GROUP BY sellerid, eventid
     ORDER BY rows_count DESC, sellerid, eventid
 """
+
 TICKETS_PER_EVENT = """
-    SELECT eventid, count(*) AS sale_count, sum(qtysold) AS tickets FROM {ticket_sales} GROUP BY eventid
+    SELECT eventid, count(*) AS sale_count, sum(qtysold) AS tickets
+    FROM ticket_sales
+    GROUP BY eventid
 """
+
 UNSOLD_LISTINGS = """
-    SELECT * FROM {listings} AS listing
-    WHERE NOT EXISTS (
-        SELECT 1 FROM (SELECT DISTINCT listid FROM {ticket_sales}) AS sold
-        WHERE sold.listid = listing.listid
-    )
+    SELECT listings.*
+    FROM listings
+    LEFT ANTI JOIN (SELECT DISTINCT listid FROM ticket_sales) AS sold USING (listid)
 """
+
 WRONG_TOTALS = """
-    SELECT listid, numtickets, priceperticket, totalprice FROM {listings}
+    SELECT listid, numtickets, priceperticket, totalprice
+    FROM listings
     WHERE totalprice <> numtickets * priceperticket
 """
-SELLER_PAYOUTS = """
-    SELECT salesid AS sale, sellerid AS seller, pricepaid - commission AS payout FROM {ticket_sales}
-"""
-PRICED_LISTINGS = """
-    SELECT listid, sellerid, priceperticket FROM {listings} WHERE priceperticket IS NOT NULL
-"""
-SUSPECT_SALES = """
-    SELECT salesid, buyerid = sellerid AS own_purchase, commission > pricepaid AS fee_above_price
-    FROM {ticket_sales}
-    WHERE buyerid = sellerid OR commission > pricepaid
-"""
-COPIES_HISTOGRAM = """
-    WITH copies AS (SELECT listid, count(*) AS times_loaded FROM {listings} GROUP BY listid)
-    SELECT times_loaded, count(*) AS listing_count FROM copies GROUP BY times_loaded
-"""
-NAMED_ERRORS = """
-    SELECT name, query, line_number, err_code
-    FROM {load_errors}
-    JOIN (SELECT DISTINCT id, trim(name) AS name FROM {table_registry}) AS names ON tbl = id
-"""
-REGISTRY_USE = """
-    SELECT id, name, coalesce(log_rows, 0) AS log_rows
-    FROM (SELECT DISTINCT id, trim(name) AS name FROM {table_registry}) AS names
-    LEFT JOIN (SELECT tbl, count(*) AS log_rows FROM {load_errors} GROUP BY tbl) AS logged ON tbl = id
-"""
-LISTINGS_PER_SELLER = "SELECT sellerid, count(*) AS rows_count FROM {listings} GROUP BY sellerid"
-LISTING_COUNTS = "SELECT count(*) AS row_count, count(DISTINCT listid) AS id_count FROM {listings}"
-INCOMPLETE_SALE_COUNTS = """
-    SELECT count(*) FILTER (WHERE pricepaid IS NULL) AS without_price,
-           count(*) FILTER (WHERE saletime IS NULL) AS without_time
-    FROM {ticket_sales}
-"""
-SALES_TOTALS = "SELECT sum(qtysold) AS tickets, sum(pricepaid) AS revenue FROM {ticket_sales}"
-CHARGES_AND_REFUNDS = """
-    SELECT sum(CASE WHEN pricepaid > 0 THEN pricepaid ELSE 0 END) AS charged,
-           sum(CASE WHEN pricepaid < 0 THEN -pricepaid ELSE 0 END) AS refunded
-    FROM {ticket_sales}
-"""
-FAULTY_LOADS = "SELECT DISTINCT tbl, query, starttime FROM {load_errors}"
-UNPADDED_ERRORS = """
-    SELECT query, trim(filename) AS filename, line_number, trim(colname) AS colname,
-           trim(err_reason) AS err_reason
-    FROM {load_errors}
-"""
-LISTING_DEFECTS = """
-    SELECT listid,
-           CASE WHEN numtickets <= 0 THEN 'no tickets'
-                WHEN priceperticket IS NULL OR priceperticket <= 0 THEN 'no price'
-                WHEN totalprice <> numtickets * priceperticket THEN 'wrong total'
-           END AS defect
-    FROM {listings}
-"""
-LANDED_PATHS = "SELECT file_id, folder || '/' || file_name AS path FROM {landed_files}"
-
-_KNOWN_TABLES = (*TABLES, LANDED_FILES, LOAD_ERRORS, TABLE_REGISTRY)
 
 
 def store_and_page_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a large sorted result under a statement id, and fetch it by that id in pages."""
+    """Store a large sorted result under a statement id, and fetch it by that id in pages.
+
+    Returns the listing rows per seller and event, with each row's `position` and `page`.
+    """
+    warehouse = trial.with_attached(spark, data_dir, LISTINGS)
     store = ResultStore(spark, scratch_folder(spark, "results"))
-    _, statement = _prepared(spark, data_dir, LISTINGS_PER_SELLER_AND_EVENT)
-    return store.fetch_pages(store.execute(statement))
+    return store.fetch_pages(store.execute(LISTINGS_PER_SELLER_AND_EVENT, warehouse.database))
 
 
-def result_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tickets_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tickets sold per event under a statement id, and fetch them by that id."""
+    warehouse = trial.with_attached(spark, data_dir, SALES)
     store = ResultStore(spark, scratch_folder(spark, "results"))
-    _, statement = _prepared(spark, data_dir, TICKETS_PER_EVENT)
-    return store.fetch(store.execute(statement))
+    return store.fetch(store.execute(TICKETS_PER_EVENT, warehouse.database))
 
 
-def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrong_totals_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the listings whose totals do not add up as a view, and read it."""
-    warehouse, statement = _prepared(spark, data_dir, WRONG_TOTALS)
-    return warehouse.create_view("wrong_totals", statement)
+    return trial.with_attached(spark, data_dir, LISTINGS).create_view("wrong_totals", WRONG_TOTALS)
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the listings by their qualified name."""
+def listings_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the listings by their qualified name, as any client of the catalog would."""
     return spark.table(trial.with_attached(spark, data_dir, LISTINGS).qualified(LISTINGS.name))
 
 
-def run_sql(spark: SparkSession, data_dir: str, statement: str = UNSOLD_LISTINGS) -> DataFrame:
-    """Run a statement over the tables of a data folder; by default, list the unsold listings."""
-    return spark.sql(_prepared(spark, data_dir, statement)[1])
-
-
-def table_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each registered table id and name with the number of log rows that use the id."""
-    return run_sql(spark, data_dir, REGISTRY_USE)
-
-
-def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the seller's payout for each sale."""
-    return run_sql(spark, data_dir, SELLER_PAYOUTS)
-
-
-def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listings that have a price."""
-    return run_sql(spark, data_dir, PRICED_LISTINGS)
-
-
-def predicate_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales to their own seller, and those whose commission exceeds their price."""
-    return run_sql(spark, data_dir, SUSPECT_SALES)
-
-
-def cte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the listings that were loaded once, twice and more often."""
-    return run_sql(spark, data_dir, COPIES_HISTOGRAM)
-
-
-def join_inner_equi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row of the error log the names of its table."""
-    return run_sql(spark, data_dir, NAMED_ERRORS)
-
-
-def agg_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the listing rows of each seller."""
-    return run_sql(spark, data_dir, LISTINGS_PER_SELLER)
-
-
-def agg_global_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and the distinct ids of the listings."""
-    return run_sql(spark, data_dir, LISTING_COUNTS)
-
-
-def agg_conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the sales that lack a price, and those that lack a time."""
-    return run_sql(spark, data_dir, INCOMPLETE_SALE_COUNTS)
-
-
-def agg_global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the tickets and the revenue of all sale rows."""
-    return run_sql(spark, data_dir, SALES_TOTALS)
-
-
-def agg_conditional_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the positive and the negative amounts of the sales separately."""
-    return run_sql(spark, data_dir, CHARGES_AND_REFUNDS)
-
-
-def select_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each load that has rejected a record."""
-    return run_sql(spark, data_dir, FAULTY_LOADS)
-
-
-def fn_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the error log without the padding of its text."""
-    return run_sql(spark, data_dir, UNPADDED_ERRORS)
-
-
-def fn_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the first defect of each listing row, or none."""
-    return run_sql(spark, data_dir, LISTING_DEFECTS)
-
-
-def fn_concat_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the full path of each landed file."""
-    return run_sql(spark, data_dir, LANDED_PATHS)
-
-
-def _prepared(spark: SparkSession, data_dir: str, statement: str) -> tuple[Warehouse, str]:
-    """A database with the tables that a statement names, and the statement's text for it."""
-    tables = [table for table in _KNOWN_TABLES if f"{{{table.name}}}" in statement]
-    warehouse = trial.with_attached(spark, data_dir, *tables)
-    for table in tables:
-        statement = statement.replace(f"{{{table.name}}}", warehouse.qualified(table.name))
-    return warehouse, statement
+def unsold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the listings without any sale, by a statement over the named tables."""
+    return trial.with_attached(spark, data_dir, LISTINGS, SALES).sql(UNSOLD_LISTINGS)

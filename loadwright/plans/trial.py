@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.sources.tables import read_tables, table_path
 from loadwright.specs import TableSpec
@@ -27,3 +28,11 @@ def with_attached(spark: SparkSession, data_dir: str, *tables: TableSpec) -> War
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a restarted job finds it, knowing only what is stored."""
     return Warehouse(warehouse.spark, warehouse.database, warehouse.root.path)
+
+
+def in_two_waves(landed: DataFrame, second_from: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The files that landed before a time, by default about half of them, and all the others."""
+    if second_from is None:
+        (second_from,) = landed.agg(F.percentile_approx("landed_at", 0.5).cast("string")).first()
+    is_early = F.col("landed_at") < F.lit(second_from).cast("timestamp_ntz")
+    return landed.where(is_early), landed.where(~is_early)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,15 +12,39 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+# No job depends on these for its result.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load of seven tables generates more classes than Spark's default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, and typing a wide table would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("loadwright").config(map=settings or {})
+    builder = SparkSession.builder.appName("loadwright")
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     session = (builder.master(master) if master else builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def run_statement(spark: SparkSession, statement: str, database: str | None = None) -> DataFrame:
+    """`spark.sql`, with unqualified names looked up in `database` instead of the current one."""
+    if database is None:
+        return spark.sql(statement)
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+
+
 def concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run one Spark job per input at the same time, so that small ones do not leave cores idle.
 

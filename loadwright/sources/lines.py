@@ -1,23 +1,21 @@
-"""Numbered lines of delimited files, whether the files lie in a table or on a file system.
+"""Numbered lines of the files in a table that holds each file's whole text as `content`.
 
-A reader returns `file_id`, `table_name`, `line_number` and `line`. Numbers start at 1 in each file
-and count the header and empty lines.
+Lines have `file_id`, `table_name`, `line_number` and `line`. Numbers start at 1 in each file and
+count the header and empty lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.functions import fields
 from loadwright.functions.sqltext import mapped
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import broadcast_if_small, is_small
 from loadwright.operators.partitioning import spread
 from loadwright.operators.validation import Layouts, per_layout
 from loadwright.specs import FileLayout
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize, materialize_counted
 
 LINES_PER_BLOCK = 4096
 
@@ -31,8 +29,37 @@ def data_files(files: DataFrame, layouts: Layouts) -> DataFrame:
     return named.withColumn("table_name", mapped("file_name", tables))
 
 
-def landed_lines(landed: DataFrame, layouts: Layouts) -> DataFrame:
-    """The lines of the data files in a table that holds each file's whole text as `content`.
+def file_details(landed: DataFrame, layouts: Layouts) -> DataFrame:
+    """The landed data files without their content, and with their path as `filename`."""
+    files = data_files(landed, layouts).drop("content")
+    return files.withColumn("filename", F.concat_ws("/", "folder", "file_name"))
+
+
+def only_files(landed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `landed` whose `file_id` is among the `chosen`.
+
+    The range of the chosen ids reaches the scan, so a load of the newest files does not read the
+    older ones. Contents are shuffled only if both the chosen ids and the other ids in that range
+    are too many to broadcast.
+    """
+    span = Observation()
+    ids = chosen.select("file_id").observe(
+        span, F.min("file_id").alias("first"), F.max("file_id").alias("last")
+    )
+    ids, id_count = materialize_counted(ids)
+    if not id_count:
+        return landed.limit(0)
+    landed = landed.where(F.col("file_id").between(span.get["first"], span.get["last"]))
+    if not is_small(id_count):
+        others = landed.select("file_id").distinct().join(ids, "file_id", "anti")
+        others, other_count = materialize_counted(others)
+        if is_small(other_count):
+            return landed.join(F.broadcast(others), "file_id", "anti")
+    return landed.join(broadcast_if_small(ids, id_count), "file_id", "semi")
+
+
+def landed_lines(landed: DataFrame, layouts: Layouts, *keep: str) -> DataFrame:
+    """The lines of the landed data files, each with the columns `keep` of its file.
 
     Under a multi-line layout a "line" is a whole record, and is numbered as if each record before
     it took one line.
@@ -44,7 +71,7 @@ def landed_lines(landed: DataFrame, layouts: Layouts) -> DataFrame:
         return fields.lines("content")
 
     first = per_layout(layouts, lambda layout: layout.header_lines + 1 if layout.multiline else 1)
-    files = data_files(landed, layouts).select("file_id", "table_name", "content")
+    files = data_files(landed, layouts).select("file_id", "table_name", *keep, "content")
     return _numbered(files, per_layout(layouts, pieces), first)
 
 
@@ -53,44 +80,6 @@ def content_lines(files: DataFrame) -> DataFrame:
     return _numbered(files.select("file_id", "content"), fields.lines("content"), "1")
 
 
-def text_files(
-    spark: SparkSession, paths: Sequence[str], layout: FileLayout, run_name: str
-) -> tuple[DataFrame, DataFrame]:
-    """The non-empty files under `paths`, and their lines. A large file is read by many tasks.
-
-    A file's id comes from its path and `run_name`, so the same run always gives it the same id.
-    """
-    if layout.multiline:
-        raise ValueError("multi-line files cannot be split; read them whole with landed_lines")
-    file_id = F.xxhash64(F.lit(run_name), "_metadata.file_path").alias("file_id")
-    table_name = F.lit(layout.table.name).alias("table_name")
-    files = spark.read.format("binaryFile").load(list(paths))
-    files = files.select(
-        file_id,
-        table_name,
-        F.col("path").alias("filename"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-    )
-    # Within a split the row ids are consecutive. They are stored so that both uses see the same.
-    scanned = materialize(
-        spark.read.text(list(paths)).select(
-            file_id,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = scanned.groupBy("file_id", "split").agg(
-        F.count("*").alias("lines"), F.max("row_id").alias("last_row_id")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    offsets = splits.select("file_id", "split", (last_line - F.col("last_row_id")).alias("offset"))
-    lines = lookup(scanned, materialize(offsets), ["file_id", "split"]).select(
-        "file_id", table_name, F.expr("row_id + offset AS line_number"), "line"
-    )
-    return files, lines
-
-
 def _numbered(files: DataFrame, pieces: str, first_number: str) -> DataFrame:
     keys = [name for name in files.columns if name != "content"]
     lines = files.selectExpr(*keys, f"posexplode({pieces}) AS (position, line)").selectExpr(

@@ -5,10 +5,17 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 
+# The delimiters to try on a file that does not keep to its layout.
+COMMON_DELIMITERS = ("|", "\t", ",", ";")
+
+# The greatest value of each integer type, from the narrowest type to the widest.
+INTEGER_LIMITS = {"TINYINT": 2**7 - 1, "SMALLINT": 2**15 - 1, "INT": 2**31 - 1, "BIGINT": 2**63 - 1}
+
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -55,6 +62,7 @@ class ColumnSpec:
 
     @property
     def ddl(self) -> str:
+        """The column as CREATE TABLE declares it."""
         constraint = " NOT NULL" if self.required else ""
         default = "" if self.default is None else f" DEFAULT {self.default}"
         return f"`{self.name}` {self.sql_type}{constraint}{default}"
@@ -140,6 +148,14 @@ class FileLayout:
             raise ValueError("at least one time format is needed")
 
 
+class ForeignKey(NamedTuple):
+    """`column` of `table` is meant to hold values of the id column of `parent`."""
+
+    table: TableSpec
+    column: str
+    parent: TableSpec
+
+
 def columns(**sql_types: str) -> tuple[ColumnSpec, ...]:
     """Nullable columns, given as name=type."""
     return tuple(ColumnSpec(name, sql_type) for name, sql_type in sql_types.items())

@@ -7,6 +7,7 @@ spaces and rewrites line ends within quotes, so records are formatted here and w
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from loadwright.operators.validation import typed_rows
 from loadwright.specs import ISO_TIME, ColumnSpec, FileLayout, TableSpec
 from loadwright.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 EXPORT_TIME = f"{ISO_TIME}.SSSSSS"
 
 # Quoted text may hold line ends, so such a file is read back whole. This keeps it small enough.
@@ -64,6 +67,7 @@ def export_rows(
             written = read_export(spark, draft.path, schema, delimiter, header)
             if _fingerprint(written) != _fingerprint(rows):
                 raise ExportMismatchError(f"the files for {folder} differ from the exported rows")
+    logger.info("Exported to %s", folder)
 
 
 def read_records(
@@ -78,7 +82,9 @@ def read_records(
     return files.selectExpr(f"explode({records}) AS line", "*").drop("value")
 
 
-def parse_records(records: DataFrame, schema: StructType, *keep: str, delimiter: str = "|") -> DataFrame:
+def parse_records(
+    records: DataFrame, schema: StructType, *keep: str, delimiter: str = "|"
+) -> DataFrame:
     """The columns `keep` and the typed columns of what `read_records` returned."""
     return typed_rows(records, _layout(schema, delimiter, False), *keep)
 
@@ -92,7 +98,8 @@ def read_export(
 
 
 def _layout(schema: StructType, delimiter: str, header: bool) -> FileLayout:
-    table = TableSpec("export", tuple(ColumnSpec(f.name, f.dataType.simpleString()) for f in schema))
+    columns = tuple(ColumnSpec(field.name, field.dataType.simpleString()) for field in schema)
+    table = TableSpec("export", columns)
     return FileLayout(
         "",
         table,
@@ -107,8 +114,7 @@ def _field_text(field: StructField, delimiter: str) -> str:
     name = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
         special = literal(rf'[{re.escape(delimiter)}"\r\n]')
-        quoted = f"concat('\"', replace({name}, '\"', '\"\"'), '\"')"
-        return f"IF({name} = '' OR {name} RLIKE {special}, {quoted}, {name})"
+        return f"IF({name} = '' OR {name} RLIKE {special}, {fields.quoted(name)}, {name})"
     if isinstance(field.dataType, TimestampNTZType):
         # The cast drops trailing zeros, but unlike date_format it involves no time zone.
         text = f"string({name})"

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.running import Total, running
+from loadwright.session import run_statement
 from loadwright.storage.folders import Folder
 
 PAGE_ROWS = 1000
 
+_STATEMENT_ID = re.compile("[0-9a-f]{32}")
+
 # The task and the sequence number in a file name such as part-00012-<uuid>-c003.snappy.parquet.
 _PART_FILE = r"^part-(\d+)-.*[-.]c(\d+)\."
 _INDEX_SCHEMA = "_file STRING, _rows_before BIGINT, _rows_through BIGINT"
@@ -34,12 +37,7 @@ class ResultStore:
 
         Unqualified table names are looked up in `database`, or else in the session's current one.
         """
-        current = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(database or current)
-        try:
-            rows = self.spark.sql(statement)
-        finally:
-            self.spark.catalog.setCurrentDatabase(current)
+        rows = run_statement(self.spark, statement, database)
         statement_id = uuid.uuid4().hex
         with (self.root / statement_id).published() as draft:
             rows.write.parquet(f"{draft.path}/rows")
@@ -65,7 +63,9 @@ class ResultStore:
             index = index.where(F.col("_rows_through") > (page - 1) * page_rows)
             names = [name for (name,) in index.select("_file").take(page_rows)]
             rows = rows.where(F.col("_metadata.file_name").isin(names))
-        located = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+        located = rows.selectExpr(
+            "*", "_metadata.file_name AS _file", "_metadata.row_index AS _row"
+        )
         paged = located.join(index, "_file").select(
             *rows.columns,
             F.expr("_rows_before + _row + 1 AS position"),
@@ -74,7 +74,7 @@ class ResultStore:
         return paged if page is None else paged.where(F.col("page") == page)
 
     def _folder(self, statement_id: str) -> Folder:
-        if not re.fullmatch("[0-9a-f]{32}", statement_id) or not (self.root / statement_id).exists():
+        if not _STATEMENT_ID.fullmatch(statement_id) or not (self.root / statement_id).exists():
             raise UnknownStatementError(statement_id)
         return self.root / statement_id
 
@@ -89,7 +89,7 @@ class ResultStore:
                 F.regexp_extract("_file", _PART_FILE, 2).cast("long").alias("sequence"),
             )
             spans = running(files, [], ["task", "sequence"], _rows_through=Total(F.col("count")))
-            spans = spans.selectExpr("_file", "_rows_through - count AS _rows_before", "_rows_through")
+            spans = spans.withColumn("_rows_before", F.expr("_rows_through - count"))
             try:
                 with index.published() as draft:
                     spans.write.parquet(draft.path)

@@ -13,6 +13,7 @@ after it, the next `Warehouse` opened on the same root finishes the work.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import literal
-from loadwright.session import concurrently
+from loadwright.session import concurrently, run_statement
 from loadwright.specs import TableSpec, require_plain_name
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 BUCKETS_SETTING = "spark.loadwright.buckets"
 
 Changes = Mapping[TableSpec, DataFrame]
@@ -65,6 +68,7 @@ class Warehouse:
         return cls(spark, f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def qualified(self, name: str) -> str:
+        """The name by which any session on the same catalog finds a table or view."""
         return f"`{self.database}`.`{name}`"
 
     def create(self, *tables: TableSpec) -> None:
@@ -91,10 +95,14 @@ class Warehouse:
         )
         return name
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a Spark SQL statement in which the tables need no database in front."""
+        return run_statement(self.spark, statement, self.database)
+
     def create_view(self, name: str, query: str) -> DataFrame:
         """Store `query` as a view, in place of an earlier one of that name, and read it."""
         require_plain_name(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.spark.table(self.qualified(name))
 
     def read(self, table: TableSpec) -> DataFrame:
@@ -102,13 +110,25 @@ class Warehouse:
         self.create(table)
         return self.spark.table(self.qualified(table.name))
 
+    def describe(self, name: str) -> tuple[dict[str, str], dict[str, str]]:
+        """What the catalog says of a table: its column types by name, and its other properties."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        entries = [(row.col_name, row.data_type) for row in rows]
+        end = next(i for i, (key, _) in enumerate(entries) if not key or key.startswith("#"))
+        return dict(entries[:end]), dict(entries[end:])
+
     def has_rows(self, table: TableSpec) -> bool:
         """Whether any commit has written to the table. It costs no Spark job."""
         return bool(self._location(table.name).names())
 
+    def replacements(self, table: TableSpec) -> list[int]:
+        """The commits that replaced the table's rows, as far as their versions are still kept."""
+        versions = (int(name.removeprefix("v")) for name in (self.root / table.name).names())
+        return [commit for commit in versions if commit]
+
     def replaced_at(self, table: TableSpec) -> int:
         """The commit that last replaced the table's rows, or 0."""
-        return int(self._location(table.name).path.rpartition("/v")[2])
+        return max(self.replacements(table), default=0)
 
     def appended(self, table: TableSpec, after: int, through: int) -> DataFrame:
         """The rows appended in a span of commits. No other file of the table is opened."""
@@ -148,9 +168,12 @@ class Warehouse:
                 (draft / f"labels/{label}").create()
         self._publish(number)
         self.last_commit = number
+        summary = ", ".join(f"{mode} {table.name}" for mode, table, _ in parts)
+        logger.info("Commit %d to %s: %s", number, self.database, summary)
         return number
 
     def has_committed(self, label: str) -> bool:
+        """Whether a commit with this label has taken effect."""
         return (self.root / f"_labels/{label}").exists()
 
     def _write(self, draft: Folder, mode: str, table: TableSpec, rows: DataFrame) -> None:
@@ -214,13 +237,6 @@ class Warehouse:
             LOCATION {literal(self._location(table.name).create().path)}
         """
 
-    def describe(self, name: str) -> tuple[dict[str, str], dict[str, str]]:
-        """What the catalog says of a table: its column types by name, and its other properties."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        entries = [(row.col_name, row.data_type) for row in rows]
-        end = next(i for i, (key, _) in enumerate(entries) if not key or key.startswith("#"))
-        return dict(entries[:end]), dict(entries[end:])
-
     def _adopt(self, table: TableSpec) -> None:
         found, properties = self.describe(table.name)
         declared = {c.name: c.sql_type.lower().replace(" ", "") for c in table.columns}

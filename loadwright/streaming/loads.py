@@ -6,17 +6,14 @@ The load history names every file that has taken effect, so a replayed batch fin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwright.operators.loader import load_landed
 from loadwright.operators.validation import Layouts
-from loadwright.operators.versions import greatest_rows
 from loadwright.plans import trial
+from loadwright.plans.loading.current import CurrentTable
 from loadwright.plans.loading.loads import control_totals
-from loadwright.plans.loading.merges import upsert, with_last_merge
 from loadwright.sources.lines import data_files
 from loadwright.sources.tables import LANDED_FILES, read_table, table_path
-from loadwright.specs import FileLayout
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.runner import follow_files, stream_table
@@ -29,27 +26,32 @@ def load_arrivals(warehouse: Warehouse, landed: DataFrame, layouts: Layouts = LA
     follow_files(warehouse, "loads", files, lambda batch: load_landed(warehouse, batch, layouts))
 
 
-def merge_arrivals(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
-    """Merge the files of a stream into their table. A late older file undoes nothing newer."""
-    name, files = f"merges_of_{layout.table.name}", data_files(landed, [layout])
-    follow_files(warehouse, name, files, lambda batch: upsert(warehouse, batch, layout))
+def merge_arrivals(current: CurrentTable, landed: DataFrame) -> None:
+    """Merge the files of a stream into a table. A late older file undoes nothing newer."""
+    files = data_files(landed, [current.layout])
+    follow_files(current.warehouse, current.name, files, current.merge)
 
 
-def stream_load_on_arrival(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
-    """Load the files as they arrive in waves, with a stop after each, and give control totals."""
+def stream_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files into the seven tables as they land, each exactly once across restarts.
+
+    The files reach the stream in two waves, and it is stopped and started again between them.
+    Returns the `control_totals` of each table.
+    """
     warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "inbox")
-    landed = read_table(spark, data_dir, LANDED_FILES)
-    for wave in range(waves):
-        arriving = landed.where(F.pmod(F.xxhash64("file_id"), F.lit(waves)) == wave)
-        arriving.write.mode("append").parquet(table_path(inbox, LANDED_FILES))
+    for wave in trial.in_two_waves(read_table(spark, data_dir, LANDED_FILES)):
+        wave.write.mode("append").parquet(table_path(inbox, LANDED_FILES))
         warehouse = trial.reopened(warehouse)
         load_arrivals(warehouse, stream_table(spark, inbox, LANDED_FILES))
     return control_totals(warehouse)
 
 
 def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per listing from arriving files, with the file that it came from."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.commit(append={LISTINGS: greatest_rows(read_table(spark, data_dir, LISTINGS))})
-    merge_arrivals(warehouse, stream_table(spark, data_dir, LANDED_FILES), LISTINGS_FILE)
-    return with_last_merge(warehouse, LISTINGS).select(*LISTINGS.names, "file_id")
+    """Keep one current row per listing up to date from arriving files.
+
+    Returns each listing with the `file_id` of its last change, or null if no file changed it.
+    """
+    current = CurrentTable(Warehouse.temporary(spark), LISTINGS_FILE)
+    current.start_from(read_table(spark, data_dir, LISTINGS))
+    merge_arrivals(current, stream_table(spark, data_dir, LANDED_FILES))
+    return current.read().select(*LISTINGS.names, "file_id")

@@ -5,23 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.duplicates import PROFILE_MEASURES
+from loadwright.functions.sqltext import constant_rows
 from loadwright.operators.joins import lookup
 from loadwright.plans.errorlog.causes import trimmed, with_table_names
 from loadwright.sources.tables import LOAD_ERRORS, TABLE_REGISTRY, read_table
 from loadwright.specs import TableSpec, columns, required
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming.distinct import sightings, unseen
+from loadwright.streaming.distinct import key_counts, sightings, unseen
 from loadwright.streaming.runner import catch_up, checkpoint_of, follow_once, stream_table
 from loadwright.tickets import LISTINGS
 
+_PROFILE_COLUMNS = (
+    *required(id_count="BIGINT", duplicate_id_count="BIGINT"),
+    *columns(total_row_count="BIGINT", duplicate_row_count="BIGINT"),
+)
+
 _WINDOW_COLUMNS = required(
     table_name="STRING", window_start="TIMESTAMP_NTZ", window_end="TIMESTAMP_NTZ"
 )
 _WINDOW = [column.name for column in _WINDOW_COLUMNS]
 
-ERROR_WINDOWS = TableSpec("error_windows", _WINDOW_COLUMNS + required(errors="BIGINT", loads="BIGINT"))
+ERROR_WINDOWS = TableSpec(
+    "error_windows", _WINDOW_COLUMNS + required(errors="BIGINT", loads="BIGINT")
+)
 
 # The new errors that each batch brought, per window and load. Distinct loads are counted from it.
 WINDOW_LOADS = TableSpec(
@@ -32,21 +39,21 @@ WINDOW_LOADS = TableSpec(
 def watch_duplicates(warehouse: Warehouse, rows: DataFrame, key: str, name: str) -> DataFrame:
     """After each batch of `rows`, publish the duplicate profile of `key` as the table `name`.
 
-    The rows per key are the state of the stream. Returns the published table.
+    The rows per key are the state of the stream. A batch visits only the keys that it brings, and
+    adds what it changed to the profile published before. Returns the published table.
     """
-    profile = TableSpec(
-        name,
-        required(id_count="BIGINT", duplicate_id_count="BIGINT")
-        + columns(total_row_count="BIGINT", duplicate_row_count="BIGINT"),
-    )
+    profile = TableSpec(name, _PROFILE_COLUMNS)
 
-    def publish(counts: DataFrame, _: int = 0) -> None:
-        warehouse.commit(replace={profile: counts.selectExpr(*PROFILE_MEASURES)})
+    def publish(batch: DataFrame, label: str) -> None:
+        updated = _updated_profile(warehouse.read(profile), batch)
+        warehouse.commit(replace={profile: updated}, labels=[label])
 
-    counts = rows.select(key).dropna().groupBy(key).agg(F.count("*").alias("rows_count"))
-    catch_up(counts, checkpoint_of(warehouse, name), publish, "complete")
+    # Each row counts under its key and also under null, which so holds the total of all rows.
+    keys = rows.dropna(subset=key).select(F.explode(F.array(key, F.lit(None))).alias("key"))
+    follow_once(warehouse, name, key_counts(keys, "key"), publish, "update")
     if not warehouse.has_rows(profile):
-        publish(warehouse.spark.range(0).toDF("rows_count"))
+        no_rows = constant_rows(warehouse.spark, [(0, 0, None, None)], *profile.names)
+        warehouse.commit(replace={profile: no_rows})
     return warehouse.read(profile)
 
 
@@ -71,8 +78,12 @@ def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -
             .groupBy(*_WINDOW)
             .agg(F.sum("errors").alias("errors"), F.countDistinct("query").alias("loads"))
         )
-        windows = warehouse.read(ERROR_WINDOWS).join(touched, _WINDOW, "anti").unionByName(recounted)
-        warehouse.commit(append={WINDOW_LOADS: added}, replace={ERROR_WINDOWS: windows}, labels=[label])
+        untouched = warehouse.read(ERROR_WINDOWS).join(touched, _WINDOW, "anti")
+        warehouse.commit(
+            append={WINDOW_LOADS: added},
+            replace={ERROR_WINDOWS: untouched.unionByName(recounted)},
+            labels=[label],
+        )
 
     identities = trimmed(errors).select("tbl", "query", "starttime", "input", "line_number")
     follow_once(warehouse, ERROR_WINDOWS.name, sightings(identities), commit, "update")
@@ -90,3 +101,19 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = stream_table(spark, data_dir, LOAD_ERRORS)
     watch_errors(warehouse, errors, read_table(spark, data_dir, TABLE_REGISTRY))
     return warehouse.read(ERROR_WINDOWS)
+
+
+def _updated_profile(published: DataFrame, batch: DataFrame) -> DataFrame:
+    """The profile after a batch of `key_counts`, from the one before it, if there is one."""
+    changes = batch.selectExpr(
+        "count_if(key IS NOT NULL AND is_new) AS id_count",
+        "count_if(key IS NOT NULL AND newly_repeated) AS duplicate_id_count",
+        "max(rows_count) FILTER (WHERE key IS NULL) AS total_row_count",
+    )
+    totals = changes.unionByName(published.select(*changes.columns)).agg(
+        F.sum("id_count").alias("id_count"),
+        F.sum("duplicate_id_count").alias("duplicate_id_count"),
+        F.max("total_row_count").alias("total_row_count"),
+    )
+    single_rows = F.col("id_count") - F.col("duplicate_id_count")
+    return totals.withColumn("duplicate_row_count", F.col("total_row_count") - single_rows)

@@ -1,6 +1,6 @@
 """The ticket resale warehouse: its seven tables and the files that senders deliver for them."""
 
-from loadwright.specs import ColumnSpec, FileLayout, TableSpec, columns, required
+from loadwright.specs import ColumnSpec, FileLayout, ForeignKey, TableSpec, columns, required
 
 # The kinds of event for which a user may state a liking, in table order.
 TASTES = (
@@ -120,17 +120,17 @@ LAYOUTS = (
     SALES_FILE,
 )
 
-# (table, column, parent): the column is meant to hold ids of the parent. No load enforces it.
+# The keys between the tables. An ordinary load does not enforce them.
 FOREIGN_KEYS = (
-    (EVENTS, "venueid", VENUES),
-    (EVENTS, "catid", CATEGORIES),
-    (EVENTS, "dateid", CALENDAR),
-    (LISTINGS, "sellerid", USERS),
-    (LISTINGS, "eventid", EVENTS),
-    (LISTINGS, "dateid", CALENDAR),
-    (SALES, "listid", LISTINGS),
-    (SALES, "sellerid", USERS),
-    (SALES, "buyerid", USERS),
-    (SALES, "eventid", EVENTS),
-    (SALES, "dateid", CALENDAR),
+    ForeignKey(EVENTS, "venueid", VENUES),
+    ForeignKey(EVENTS, "catid", CATEGORIES),
+    ForeignKey(EVENTS, "dateid", CALENDAR),
+    ForeignKey(LISTINGS, "sellerid", USERS),
+    ForeignKey(LISTINGS, "eventid", EVENTS),
+    ForeignKey(LISTINGS, "dateid", CALENDAR),
+    ForeignKey(SALES, "listid", LISTINGS),
+    ForeignKey(SALES, "sellerid", USERS),
+    ForeignKey(SALES, "buyerid", USERS),
+    ForeignKey(SALES, "eventid", EVENTS),
+    ForeignKey(SALES, "dateid", CALENDAR),
 )

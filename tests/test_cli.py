@@ -1,17 +1,47 @@
-"""The command line takes ZIP files all the way to an export, an error report and a stored result."""
+"""The command line takes files all the way to an export, an error report and a stored result."""
+
+from datetime import datetime
 
 import pytest
 
-from loadwright.cli import main
+from loadwright.cli import NEEDS_ATTENTION, REFUSED, main
+from loadwright.config import ConfigError, read_declarations
+from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES
 from loadwright.tickets import EVENTS_FILE, SALES_FILE
-from tests.support import zip_bytes
+from tests.support import assert_same, landed_row, write_table, zip_bytes
+
+SHOP = """
+[customers]
+file_name = "customers.txt"
+columns = { id = { type = "BIGINT", required = true } }
+
+[orders]
+file_name = "orders.csv"
+delimiter = ","
+time_formats = ["d.M.yyyy"]
+dist_key = "id"
+parents = { customer = "customers" }
+
+[orders.columns]
+id = { type = "BIGINT", required = true }
+customer = "BIGINT"
+placed = "TIMESTAMP_NTZ"
+"""
 
 
-def test_from_zip_file_to_reports(spark, tmp_path, capsys):
-    def run(*arguments):
-        main(["--database", "from_cli", *map(str, arguments), "--warehouse", str(tmp_path / "tables")])
+@pytest.fixture
+def run(spark, tmp_path, capsys, request):
+    """Run a command on the test's own warehouse, check its exit status, and return its output."""
+
+    def run_command(*arguments, status=0):
+        arguments = ["--database", request.node.name, *arguments, "--warehouse", tmp_path / "tables"]
+        assert main([str(argument) for argument in arguments]) == status
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_from_zip_file_to_reports(run, tmp_path):
     sale = "1\t2\t3\t4\t5\t6\t7\t8\t\t3/9/2008 2:30:00"
     members = {EVENTS_FILE.file_name: "h", SALES_FILE.file_name: f"h\n{sale}\nshort"}
     (tmp_path / "zips").mkdir()
@@ -21,10 +51,58 @@ def test_from_zip_file_to_reports(spark, tmp_path, capsys):
     assert exported == "1|2|3|4|5|6|7|8.00||2008-03-09 02:30:00.000000\n"
 
     (tmp_path / "more.txt").write_text(f"h\n{sale}\n")
-    assert "loaded" in run("load-files", "ticket_sales", tmp_path / "more.txt")
+    assert "|loaded|" in run("load-files", "ticket_sales", tmp_path / "more.txt")
     assert "too few fields" in run("errors")
+    run("rewrite", "ticket_sales")
     statement_id = run("sql", "SELECT 'rows: ' || count(*) FROM ticket_sales").strip()
     assert "rows: 2" in run("fetch", statement_id, "--page", 1)
+    run("export", "ticket_sales", tmp_path / "job/export", status=REFUSED)
+
+
+def test_declared_tables_load_and_a_failed_file_sets_the_exit_status(spark, run, tmp_path):
+    (tmp_path / "shop.toml").write_text(SHOP)
+    shop = ("--tables", tmp_path / "shop.toml")
+    customers, orders = read_declarations(tmp_path / "shop.toml").layouts
+    files = [
+        landed_row(1, customers, "5"),
+        landed_row(2, orders, "1,5,9.3.2008", "2,6,"),
+        landed_row(3, orders, "3,5,"),
+        landed_row(4, orders, "short"),
+    ]
+    write_table(tmp_path / "landed_files.parquet", LANDED_FILES, files)
+    waiting = run(*shop, "load-with-parents", "--data", tmp_path, status=NEEDS_ATTENTION)
+    assert "customer" in waiting
+    assert run(*shop, "back-out", "orders", 3, "--data", tmp_path) == "rows removed: 1\n"
+    run(*shop, "load", "--data", tmp_path)
+    run(*shop, "rewrite", "customers")
+
+    statement_id = run(*shop, "sql", "SELECT * FROM orders").strip()
+    run("--output", tmp_path / "result", "fetch", statement_id)
+    assert_same(spark.read.parquet(str(tmp_path / "result")), [(1, 5, datetime(2008, 3, 9), 1, 1)])
+
+
+def test_missing_file_sets_the_exit_status_until_it_lands(spark, tmp_path):
+    awaited = [("inbox/a", SALES_FILE.file_name)]
+    write_table(tmp_path / "expected_files.parquet", EXPECTED_FILES, awaited)
+    for layout, status in ((EVENTS_FILE, NEEDS_ATTENTION), (SALES_FILE, 0)):
+        write_table(tmp_path / "landed_files.parquet", LANDED_FILES, [landed_row(1, layout)])
+        assert main(["check-files", "--data", str(tmp_path)]) == status
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [
+        ("delimiter", "separator", "table orders.*separator"),
+        ('"TIMESTAMP_NTZ"', '"MONEY"', "MONEY cannot be loaded"),
+        ('customer = "customers"', 'customer = "clients"', "no table named clients"),
+        ("{ customer =", "{ buyer =", "no column buyer"),
+        ("[orders]", "[orders", "shop.toml"),
+    ],
+)
+def test_faulty_declarations_are_explained(tmp_path, old, new, complaint):
+    (tmp_path / "shop.toml").write_text(SHOP.replace(old, new))
+    with pytest.raises(ConfigError, match=complaint):
+        read_declarations(tmp_path / "shop.toml")
 
 
 def test_queries_are_listed_and_unknown_names_refused(capsys):

@@ -31,7 +31,7 @@ def test_scan_delimited_fields(spark, data):
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(records.scan_pipe_delimited, LISTINGS), (records.scan_tab_delimited, SALES)]
+    ("query", "table"), [(records.sound_listing_records, LISTINGS), (records.sound_sale_records, SALES)]
 )
 def test_typed_scans_ignore_budgets(spark, data, query, table):
     expected = [(f.id, r.number, *r.row) for f in data.files_of(table) for r in f.sound]
@@ -65,9 +65,9 @@ def test_validate_all_columns(spark, data):
 @pytest.mark.parametrize(
     ("query", "wanted", "details"),
     [
-        (records.load_coerce_types, 3, lambda text: [text]),
-        (records.enforce_not_null, 4, lambda text: []),
-        (records.enforce_string_width, 5, lambda text: [text, len(text.rstrip(" "))]),
+        (records.invalid_fields, 3, lambda text: [text]),
+        (records.missing_required_fields, 4, lambda text: []),
+        (records.overlong_fields, 5, lambda text: [text, len(text.rstrip(" "))]),
     ],
 )
 def test_faulty_fields(spark, data, query, wanted, details):
@@ -98,12 +98,12 @@ def test_header_audit(spark, data):
     assert_same(files.header_audit(spark, data.dir), expected)
 
 
-def test_load_error_budget(spark, data):
+def test_file_budget_use(spark, data):
     expected = [
         (f.id, f.table.name, f.layout.max_errors, len(f.sound), len(f.rejects), f.status)
         for f in data.files
     ]
-    assert_same(files.load_error_budget(spark, data.dir), expected)
+    assert_same(files.file_budget_use(spark, data.dir), expected)
 
 
 def test_error_budget_what_if(spark, data):
@@ -139,7 +139,7 @@ def test_reconcile_sales_files(spark, data):
     assert_same(files.reconcile_sales_files(spark, data.dir), expected)
 
 
-def test_load_quoted_fields(spark, data):
+def test_quoted_fields(spark, data):
     expected = []
     for file, record in all_records(data):
         rest = record.line
@@ -149,34 +149,34 @@ def test_load_quoted_fields(spark, data):
                 written = '"' + text.replace('"', '""') + '"'
                 expected.append((file.id, record.number, number, written, text))
             rest = rest[len(written) + 1 :]
-    assert_same(records.load_quoted_fields(spark, data.dir), expected)
+    assert_same(records.quoted_fields(spark, data.dir), expected)
 
 
-def test_load_skip_header(spark, data):
+def test_skipped_headers(spark, data):
     expected = [(f.id, f.table.name, f.lines[0], len(f.records)) for f in data.files if f.lines]
-    assert_same(records.load_skip_header(spark, data.dir), expected)
+    assert_same(records.skipped_headers(spark, data.dir), expected)
 
 
-def test_load_fill_missing(spark, data):
+def test_filled_records(spark, data):
     expected = [
         (file.id, record.number, file.table.name, missing[0], len(missing))
         for file in data.files
         for record in file.sound
         if (missing := file.table.names[len(record.fields) :])
     ]
-    assert_same(records.load_fill_missing(spark, data.dir), expected)
+    assert_same(records.filled_records(spark, data.dir), expected)
 
 
-def test_load_strict_field_count(spark, data):
+def test_misshapen_records(spark, data):
     expected = [
         (f.id, r.number, f.table.name, r.code, r.fields and len(r.fields), len(f.table.columns))
         for f, r in all_records(data)
         if r.code in (1, 2)
     ]
-    assert_same(records.load_strict_field_count(spark, data.dir), expected)
+    assert_same(records.misshapen_records(spark, data.dir), expected)
 
 
-def test_load_time_format(spark, data):
+def test_sale_time_readings(spark, data):
     expected = [
         (file.id, record.number, text, by_hand.read_value(text, SALES.columns[9], SALES_FILE)[0])
         for file in data.files_of(SALES)
@@ -184,13 +184,13 @@ def test_load_time_format(spark, data):
         for text in (record.fields or [])[9:10]
         if text is not None
     ]
-    assert_same(records.load_time_format(spark, data.dir), expected)
+    assert_same(records.sale_time_readings(spark, data.dir), expected)
 
 
-def test_apply_column_default(spark, data):
+def test_holiday_defaults(spark, data):
     expected = []
     for file in data.files_of(CALENDAR):
         stated = sum(len(record.fields or []) >= 8 for record in file.records)
         if file.records:
             expected.append((file.id, len(file.records), stated, stated == 0))
-    assert_same(records.apply_column_default(spark, data.dir), expected)
+    assert_same(records.holiday_defaults(spark, data.dir), expected)

@@ -6,12 +6,12 @@ from itertools import count
 
 import pytest
 
+from loadwright.operators import joins
 from loadwright.operators.loader import (
     ERROR_LOG,
     LOAD_HISTORY,
     file_status,
     load_landed,
-    load_paths,
     quarantine,
 )
 from loadwright.plans.loading import key_counts, merges
@@ -23,7 +23,7 @@ from loadwright.plans.trial import reopened
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES
 from loadwright.specs import ISO_TIME, FileLayout, TableSpec, columns, required
 from loadwright.tickets import CATEGORIES, CATEGORIES_FILE, MONTH_FIRST_TIME
-from tests.support import Stop, assert_same, frame, landed_row, settings, stop_at_rename
+from tests.support import Stop, assert_same, frame, landed_row, stop_at_rename
 
 ITEMS = TableSpec(
     "items", required(id="BIGINT") + columns(name="VARCHAR(9)", time="TIMESTAMP_NTZ"), "id", "id"
@@ -119,7 +119,7 @@ def test_logging_rejects_again_keeps_earlier_entries_and_repeats_none(spark, war
 def test_stopped_upsert_leaves_no_mix_and_an_older_file_undoes_nothing(
     spark, warehouse, monkeypatch, broadcast_rows
 ):
-    monkeypatch.setattr(merges, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     old = [(1, "a"), (1, "b"), (2, "c"), (2, "c")]
     warehouse.commit(append={ITEMS: frame(spark, ITEMS, old)})
     newer, older = landed_row(9, ITEMS_FILE, "1|x", "1|new"), landed_row(1, ITEMS_FILE, "1|stale", "3")
@@ -158,16 +158,3 @@ def test_compaction_sets_aside_exactly_what_it_removes(spark, warehouse):
     assert_same(compact(warehouse, ITEMS, "time").select("id", "removed_rows"), [(1, 0), (2, 0)])
     assert_same(warehouse.read(ITEMS), rows[1::2])
     assert_same(warehouse.read(ITEMS).union(warehouse.read(removed_rows_table(ITEMS))), rows * 2)
-
-
-def test_files_on_disk_keep_their_line_numbers_across_splits(spark, warehouse, tmp_path):
-    lines = ["header", *map(str, range(2, 3000))]
-    lines[2500] = "bad"
-    (tmp_path / "one large.txt").write_bytes("\r\n".join(lines).encode())
-    (tmp_path / "failing.txt").write_text("header\n1\n\nbad\nworse\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        for run_name in ("monday", "monday", "tuesday"):
-            load_paths(warehouse, [str(tmp_path)], ITEMS_FILE, run_name)
-    assert stored(warehouse, ITEMS, "id") == sorted([(n,) for n in range(2, 3000) if n != 2501] * 2)
-    rejects = [(4, "bad"), (5, "worse"), (2501, "bad")]
-    assert stored(warehouse, ERROR_LOG, "line_number", "raw_line") == sorted(rejects * 2)

@@ -9,6 +9,7 @@ import pytest
 
 from loadwright.expected import expected_sql
 from loadwright.operators.loader import ERROR_LOG
+from loadwright.plans.loading.current import CurrentTable
 from loadwright.sources.tables import (
     EXPECTED_FILES,
     LANDED_FILES,
@@ -57,9 +58,10 @@ def test_loads(data, warehouse, in_waves):
 
 
 def test_merges(data, warehouse, in_waves):
-    in_waves(lambda landed: loads.merge_arrivals(warehouse, landed, LISTINGS_FILE), LANDED_FILES)
+    current = CurrentTable(warehouse, LISTINGS_FILE)
+    in_waves(lambda landed: loads.merge_arrivals(current, landed), LANDED_FILES)
     last = {record.row[0]: record.row for _, record in data.loaded(LISTINGS)}
-    assert_same(warehouse.read(LISTINGS), last.values())
+    assert_same(current.read().select(*LISTINGS.names), last.values())
 
 
 def test_staging(data, warehouse, in_waves, tmp_path):
