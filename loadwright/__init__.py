@@ -1,7 +1,8 @@
 """Validated loads, audits and exports of delimited data on Apache Spark."""
 
-from loadwright.operators.loader import file_status, load_landed, load_paths, quarantine
-from loadwright.specs import ColumnSpec, FileLayout, TableSpec, columns, required
+from loadwright.config import read_declarations
+from loadwright.operators.loader import Load, file_status, load_landed, load_paths, quarantine
+from loadwright.specs import ColumnSpec, FileLayout, ForeignKey, TableSpec, columns, required
 from loadwright.storage.exports import export_rows, read_export
 from loadwright.storage.results import ResultStore
 from loadwright.storage.warehouse import Warehouse
@@ -9,6 +10,8 @@ from loadwright.storage.warehouse import Warehouse
 __all__ = [
     "ColumnSpec",
     "FileLayout",
+    "ForeignKey",
+    "Load",
     "ResultStore",
     "TableSpec",
     "Warehouse",
@@ -18,6 +21,7 @@ __all__ = [
     "load_landed",
     "load_paths",
     "quarantine",
+    "read_declarations",
     "read_export",
     "required",
 ]

@@ -167,9 +167,9 @@ def compact(run: Run) -> DataFrame:
 
 
 @command("table", "--warehouse")
-def rewrite(run: Run) -> DataFrame:
+def repack(run: Run) -> DataFrame:
     """Merge a table's small files into sorted buckets, and show their sizes."""
-    layout.rewrite(run.warehouse, run.table)
+    layout.repack(run.warehouse, run.table)
     return layout.bucket_sizes(run.warehouse, run.table)
 
 

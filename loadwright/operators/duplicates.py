@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.specs import require_plain_name
+
 # Aggregates over one row per key value, with its number of rows in `rows_count`.
 PROFILE_MEASURES = (
     "count(*) AS id_count",
@@ -24,8 +26,16 @@ PROFILE_MEASURES = (
 
 def profile_statement(table_name: str, key: str) -> str:
     """The SQL statement for the exact profile of one column of a named table."""
-    counts = f"SELECT count(*) AS rows_count FROM {table_name} WHERE {key} IS NOT NULL GROUP BY {key}"
-    return f"SELECT {', '.join(PROFILE_MEASURES)} FROM ({counts})"
+    require_plain_name(key)
+    return f"""
+        SELECT {", ".join(PROFILE_MEASURES)}
+        FROM (
+            SELECT count(*) AS rows_count
+            FROM {table_name}
+            WHERE `{key}` IS NOT NULL
+            GROUP BY `{key}`
+        )
+    """
 
 
 def estimated_profile(rows: DataFrame, key: str, sampled_keys: int = 50_000) -> DataFrame:
@@ -33,7 +43,7 @@ def estimated_profile(rows: DataFrame, key: str, sampled_keys: int = 50_000) ->
 
     Values are sampled by hash, so a sampled value brings all its rows. The rows of repeated values
     are estimated as all rows less the single ones, which holds even if the sample misses a value
-    with most of the rows. The standard error is about 1 / sqrt(sampled_keys) of the distinct values.
+    with most of the rows. The standard error is about 1 / sqrt(sampled_keys) of all values.
     """
     keys = rows.select(key).dropna()
     total, distinct = keys.agg(F.count("*"), F.approx_count_distinct(key)).first()

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.storage.scratch import materialize_counted
+
 # The most rows of a few narrow columns that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
 # The most rows of one key that a single task is left to join.
 HOT_KEY_ROWS = 1_000_000
 
+# How many rows of a key with HOT_KEY_ROWS the search for hot keys expects to sample.
+_SAMPLED_ROWS = 100
+
+# The number of shards into which the rows of each hot key are cut.
+Shards = Mapping[object, int]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by name; a column that a frame lacks is null."""
@@ -30,6 +38,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if is_small(row_count) else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute and count the narrow side of a join ahead of it, and `broadcast_if_small`.
+
+    This is for a side that is derived from a large table but usually small. Adaptive execution
+    would find that out too, but only after it had begun to shuffle the other side.
+    """
+    return broadcast_if_small(*materialize_counted(rows))
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -66,42 +83,57 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     rows are taken out and joined on a grid: each side is cut into as many shards as its own rows
     need, and each shard meets every shard of the other side. The sample decides only the route.
     """
-    shards = [_shards_of_hot_keys(side, key) for side in (left, right)]
-    hot_keys = list(shards[0] | shards[1])
-    if not hot_keys:
+    hot_left, hot_right = _shards_of_hot_keys(left, key), _shards_of_hot_keys(right, key)
+    unsharded = dict.fromkeys([*hot_left, *hot_right], 1)
+    if not unsharded:
         return left.join(right, key)
-    is_hot = F.col(key).isin(hot_keys)
-
-    def on_grid(rows: DataFrame, side: int) -> DataFrame:
-        own, other = (
-            F.map_from_arrays(
-                F.lit(hot_keys).cast(f"array<{rows.schema[key].dataType.simpleString()}>"),
-                F.lit([counts.get(hot, 1) for hot in hot_keys]),
-            )[F.col(key)]
-            for counts in (shards[side], shards[1 - side])
-        )
-        # Equal rows are counted first, so that copies of one row do not all fall into one shard.
-        distinct = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        parts = F.least("_copies", own).cast("int")
-        return (
-            distinct.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumn(f"_shard_{side}", F.pmod(F.hash(*rows.columns) + F.col("_part"), own))
-            .withColumn(f"_shard_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
-            .withColumn(f"_copies_{side}", F.ceil((F.col("_copies") - F.col("_part")) / parts))
-            .drop("_copies", "_part")
-        )
-
-    cell = [key, "_shard_0", "_shard_1"]
-    cells = sum(shards[0].get(hot, 1) * shards[1].get(hot, 1) for hot in hot_keys)
-    hot = on_grid(left, 0).repartition(cells, *cell)
-    hot = hot.join(on_grid(right, 1).repartition(cells, *cell), cell)
-    for copies in ("_copies_0", "_copies_1"):
-        hot = hot.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    left_shards, right_shards = unsharded | hot_left, unsharded | hot_right
+    is_hot = F.col(key).isin(list(unsharded))
+
+    cell = [key, "_left_shard", "_right_shard"]
+    cell_count = sum(left_shards[hot] * right_shards[hot] for hot in unsharded)
+    left_grid = _sharded(left.where(is_hot), key, left_shards, "_left")
+    left_grid = left_grid.withColumn("_right_shard", _every_shard(left, key, right_shards))
+    right_grid = _sharded(right.where(is_hot), key, right_shards, "_right")
+    right_grid = right_grid.withColumn("_left_shard", _every_shard(right, key, left_shards))
+    pairs = left_grid.repartition(cell_count, *cell)
+    pairs = pairs.join(right_grid.repartition(cell_count, *cell), cell)
+    for copies in ("_left_copies", "_right_copies"):
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+
     ordinary = left.where(~is_hot).join(right.where(~is_hot), key)
-    return ordinary.unionByName(hot.select(*ordinary.columns))
+    return ordinary.unionByName(pairs.select(*ordinary.columns))
+
+
+def _sharded(rows: DataFrame, key: str, shards: Shards, side: str) -> DataFrame:
+    """The distinct rows, dealt out to a `<side>_shard` each with their number of `<side>_copies`.
+
+    The copies of one row are shared among several shards, as a hash of the row could not part them.
+    """
+    shard_count = _shard_count(rows, key, shards)
+    copies, part = F.col("_copies"), F.col("_part")
+    parts = F.least(copies, shard_count).cast("int")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn(f"{side}_shard", F.pmod(F.hash(*rows.columns).cast("long") + part, shard_count))
+        .withColumn(f"{side}_copies", F.ceil((copies - part) / parts))
+        .drop("_copies", "_part")
+    )
+
+
+def _every_shard(rows: DataFrame, key: str, shards: Shards) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), _shard_count(rows, key, shards) - 1))
+
+
+def _shard_count(rows: DataFrame, key: str, shards: Shards) -> Column:
+    hot_keys = F.lit(list(shards)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
+    return F.map_from_arrays(hot_keys, F.lit(list(shards.values())))[F.col(key)]
 
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with keys that the optimizer no longer knows them to be partitioned by."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
@@ -110,7 +142,7 @@ def _shards_of_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 
     At most one key per core can hold more than a core's share, so only that many are returned.
     """
-    fraction = min(1.0, 100 / HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
     sample = rows.select(key).dropna().sample(fraction, seed=1)
     counts = _forget_partitioning(sample, [key]).groupBy(key).count()
     shards = counts.select(key, F.ceil(F.col("count") / fraction / HOT_KEY_ROWS).alias("shards"))

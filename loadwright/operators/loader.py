@@ -24,8 +24,8 @@ from loadwright.operators.validation import (
     Layouts,
     diagnose,
     is_record,
-    judge,
     line_tokens,
+    mark_sound,
     over_budget,
     per_layout,
     reason_for,
@@ -159,7 +159,7 @@ class Load:
 
 
 def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Judge the lines and keep them in scratch space, with `sound`, `bin` and `field_count`.
+    """Check the lines and keep them in scratch space, with `sound`, `bin` and `field_count`.
 
     The bin of a sound record is the index of its layout, and all rejects share one of their own.
     Records of several layouts are stored bin by bin, so that Parquet skips the bins not asked for.
@@ -171,7 +171,7 @@ def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
         return f"array_size({line_tokens([layout])})" if has_defaults else "int(NULL)"
 
     bins = [("sound", per_layout(layouts, layouts.index)), ("NOT sound", _REJECT_BIN)]
-    records = judge(lines, layouts).selectExpr(
+    records = mark_sound(lines, layouts).selectExpr(
         "* EXCEPT (table_name)",
         f"{case(bins)} AS bin",
         f"{per_layout(layouts, field_count)} AS field_count",
@@ -182,7 +182,7 @@ def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
 def tally(files: DataFrame, records: DataFrame, layouts: Layouts, *extra: str) -> DataFrame:
     """Add to `files` their `sound_records`, their `rejects` and the `status` that these earn.
 
-    `extra` are further SQL aggregates over a file's judged records.
+    `extra` are further SQL aggregates over a file's marked records.
     """
     counts = records.groupBy("file_id").agg(
         F.expr("count_if(sound) AS sound_records"),
@@ -304,3 +304,8 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
     """The entries of the error log that still stand: those of each file's last attempt."""
     last_attempts = file_status(warehouse).selectExpr("file_id AS query", "attempt")
     return lookup(warehouse.read(ERROR_LOG), last_attempts, ["query", "attempt"], "semi")
+
+
+def traceable_label(commit: int) -> str:
+    """The label of a commit that replaces a table, but leaves it the rows of every loaded file."""
+    return f"traceable_{commit}"

@@ -3,12 +3,15 @@
 A window function gives each group to one task. Here the ordered rows are cut into slices at sampled
 rows, the window runs within each slice, and a group that spans slices starts each of them from the
 total of those before. The cuts affect only the balance of the work, never the result.
+
+An aggregate therefore says three things: how to `fold` values in a window, what a whole slice comes
+to (`of_slice`), and how a slice's own result is `continued` from that of the earlier slices.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +20,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from loadwright.storage.scratch import materialize
 
+# A slice has about SLICE_ROWS rows, or more where that would take over MAX_CUTS cuts.
 SLICE_ROWS = 200_000
 MAX_CUTS = 10_000
+
+_FIRST_ROW = Window.unboundedPreceding
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -62,76 +68,97 @@ class Previous(Latest):
     last_row = -1
 
 
+Aggregate = Total | Latest
+
+
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    **aggregates: Total | Latest,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate
 ) -> DataFrame:
     """Add one column per aggregate, run over the rows of each key in ascending `order`.
 
-    `order` must tell the rows of a key apart; nulls come first. Without keys, all rows are one group.
+    `order` must tell the rows of a key apart; nulls come first. No keys make all rows one group.
     """
     rows = materialize(rows)
-    place = F.struct(*keys, *order)
-    cuts = _sample_cuts(rows, keys, place)
-    place_type = rows.select(*keys, *order).schema
-    sliced = _with_slices(rows, place, cuts, place_type)
+    cuts = _sample_cuts(rows, keys, order)
+    sliced = _with_slices(rows, [*keys, *order], cuts)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    result = sliced.withColumns(
-        {
-            name: how.fold(how.value).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, how.last_row)
-            )
-            for name, how in aggregates.items()
-        }
-    )
+    within_slice = {
+        name: how.fold(how.value).over(in_slice.rowsBetween(_FIRST_ROW, how.last_row))
+        for name, how in aggregates.items()
+    }
+    result = sliced.withColumns(within_slice)
     if not cuts:
         return result.drop("_slice")
 
-    # Only a group with a cut in it spans slices, so both broadcasts hold at most two rows per cut.
-    group, piece = F.struct(F.lit(0), *keys), F.struct(*keys, "_slice")
-    cut_groups = rows.sparkSession.range(1).select(F.inline(_constant(cuts, place_type)))
-    totals = (
-        sliced.join(F.broadcast(cut_groups.select(group.alias("_cut"))), group == F.col("_cut"), "semi")
-        .groupBy(*keys, "_slice")
-        .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in aggregates.items()))
-    )
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (how.fold(F.col(name)).over(before).alias(name) for name, how in aggregates.items())
-    carried = totals.select(piece.alias("_piece"), F.struct(*earlier).alias("_earlier"))
+    # Only a group with a cut in it spans slices, so there are at most two rows here per cut.
+    carried = F.broadcast(_carried_totals(sliced, keys, order, cuts, aggregates))
     continued = {
         name: how.continued(F.col("_earlier")[name], F.col(name))
         for name, how in aggregates.items()
     }
     return (
-        result.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+        result.join(carried, F.struct(*keys, "_slice") == F.col("_piece"), "left")
         .withColumns(continued)
         .drop("_slice", "_piece", "_earlier")
     )
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> list[str]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     """The places, in order and as JSON, of about one row in SLICE_ROWS of each large group."""
+    place = F.struct(*keys, *order)
     draw = F.xxhash64(place)
-    sampled = rows.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0).orderBy(draw).limit(MAX_CUTS)
-    hits = sampled.orderBy(place).select(F.xxhash64(F.lit(0), *keys), F.to_json(place, _EXACT_JSON))
-    hits = hits.collect()
+    hits = (
+        rows.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0)
+        .orderBy(draw)
+        .limit(MAX_CUTS)
+        .orderBy(place)
+        .select(F.xxhash64(_group(keys)), F.to_json(place, _EXACT_JSON))
+        .collect()
+    )
     # A group that the sample hits only once is small enough for one task.
     hits_per_group = Counter(group for group, _ in hits)
     return [cut for group, cut in hits if hits_per_group[group] > 1]
 
 
-def _with_slices(rows: DataFrame, place: Column, cuts: list[str], place_type: StructType) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before each row, by a binary search of unrolled steps."""
+def _with_slices(rows: DataFrame, place: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before each row, by an unrolled binary search."""
+    place_type = rows.select(*place).schema
     rows = rows.withColumn("_slice", F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         step = 2**power
         probes = _constant(cuts[step - 1 :: 2 * step], place_type)
-        passed = F.get(probes, F.shiftright("_slice", power + 1)) <= place
+        passed = F.get(probes, F.shiftright("_slice", power + 1)) <= F.struct(*place)
         rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
     return rows
 
 
+def _carried_totals(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cuts: list[str],
+    aggregates: Mapping[str, Aggregate],
+) -> DataFrame:
+    """For each `_piece` of a group that is cut, the aggregates over its `_earlier` slices."""
+    places = _constant(cuts, sliced.select(*keys, *order).schema)
+    cut_groups = sliced.sparkSession.range(1).select(F.inline(places))
+    cut_groups = F.broadcast(cut_groups.select(_group(keys).alias("_cut")))
+    totals = (
+        sliced.join(cut_groups, _group(keys) == F.col("_cut"), "semi")
+        .groupBy(*keys, "_slice")
+        .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in aggregates.items()))
+    )
+    before = Window.partitionBy(_group(keys)).orderBy("_slice").rowsBetween(_FIRST_ROW, -1)
+    earlier = (how.fold(F.col(name)).over(before).alias(name) for name, how in aggregates.items())
+    return totals.select(
+        F.struct(*keys, "_slice").alias("_piece"), F.struct(*earlier).alias("_earlier")
+    )
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, in which nulls are equal and which exists even without keys."""
+    return F.struct(F.lit(0), *keys)
+
+
 def _constant(places: list[str], place_type: StructType) -> Column:
     return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(place_type), _EXACT_JSON)

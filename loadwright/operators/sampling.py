@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.storage.scratch import materialize
+from loadwright.operators.joins import measured
+from loadwright.storage.scratch import materialize_counted
 
-# Each stratum is cut into 2**BAND_BITS bands by the leading bits of its rows' draws.
-BAND_BITS = 14
+# A stratum is cut into bands of at most about BAND_ROWS rows, and into 2**MIN_BAND_BITS at least.
+BAND_ROWS = 1_000_000
+MIN_BAND_BITS = 7
 
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
@@ -18,11 +20,14 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     plays no part. No stratum is sorted: counts per band of draws tell which bands the sample
     reaches, and only the rows in those are ranked, each band by itself.
     """
+    distinct, row_count = materialize_counted(rows.distinct())
+    band_bits = max(MIN_BAND_BITS, (row_count // BAND_ROWS).bit_length())
     nulls = [F.isnull(name) for name in rows.columns]
     drawn = (
-        materialize(rows.distinct())
-        .withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns, *nulls))
-        .withColumns({"_stratum": F.struct(stratum), "_band": F.shiftright("_draw", 64 - BAND_BITS)})
+        distinct.withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns, *nulls))
+        .withColumn("_band", F.shiftright("_draw", 64 - band_bits))
+        # Inside a struct, a null stratum joins like any other.
+        .withColumn("_stratum", F.struct(stratum))
     )
     band = ["_stratum", "_band"]
     strata = Window.partitionBy("_stratum")
@@ -31,11 +36,10 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
         .count()
         .withColumn("stratum_rows", F.sum("count").over(strata))
         .withColumn("_before", F.sum("count").over(strata.orderBy("_band")) - F.col("count"))
-        .selectExpr(
-            *band, "stratum_rows", f"(stratum_rows + {one_in - 1}) DIV {one_in} - _before AS _places"
-        )
+        .withColumn("_places", F.expr(f"(stratum_rows + {one_in - 1}) DIV {one_in} - _before"))
         .where("_places > 0")
+        .select(*band, "stratum_rows", "_places")
     )
     rank = F.row_number().over(Window.partitionBy(*band).orderBy("_draw", *rows.columns))
-    ranked = drawn.join(materialize(bands), band).withColumn("_rank", rank)
+    ranked = drawn.join(measured(bands), band).withColumn("_rank", rank)
     return ranked.where("_rank <= _places").select(*rows.columns, "stratum_rows")

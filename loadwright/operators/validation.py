@@ -88,13 +88,13 @@ def is_sound(layouts: Layouts) -> str:
     return per_layout(layouts, lambda layout: fields.is_sound_record("line", layout))
 
 
-def judge(lines: DataFrame, layouts: Layouts) -> DataFrame:
+def mark_sound(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Add `sound`: true for a record without a fault, false for a reject, null for empty lines."""
     return lines.selectExpr("*", f"IF(line = '', NULL, {is_sound(layouts)}) AS sound")
 
 
-def diagnose(judged: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add `err_code` and `colname`, the first fault of each line that `judge` has rejected.
+def diagnose(marked: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add `err_code` and `colname`, the first fault of each line that `mark_sound` has rejected.
 
     A bad shape comes before too few fields, and both come before the leftmost bad column.
     """
@@ -116,7 +116,7 @@ def diagnose(judged: DataFrame, layouts: Layouts) -> DataFrame:
         ]
     )
     return (
-        judged.selectExpr(
+        marked.selectExpr(
             "*",
             f"IF(NOT sound, {line_tokens(layouts)}, NULL) AS tokens",
             f"IF(NOT sound, {accepted}, NULL) AS accepted",
@@ -130,8 +130,8 @@ def diagnose(judged: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def classify_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """`judge` and `diagnose` the lines that hold records."""
-    return diagnose(judge(lines.where(is_record(layouts)), layouts), layouts)
+    """`mark_sound` and `diagnose` the lines that hold records."""
+    return diagnose(mark_sound(lines.where(is_record(layouts)), layouts), layouts)
 
 
 def typed_rows(records: DataFrame, layout: FileLayout, *keep: str) -> DataFrame:
@@ -153,8 +153,8 @@ def sound_rows(lines: DataFrame, layout: FileLayout, *keep: str) -> DataFrame:
     return typed_rows(lines.where(is_record([layout])).where(is_sound([layout])), layout, *keep)
 
 
-def classify_fields(judged: DataFrame, layouts: Layouts, *keep: str) -> DataFrame:
-    """One row per column of each judged record of the right shape, with that field's own fault.
+def classify_fields(marked: DataFrame, layouts: Layouts, *keep: str) -> DataFrame:
+    """One row per column of each marked record of the right shape, with that field's own fault.
 
     The columns are `keep`, `table_name`, the zero-based `position`, the unquoted `text` and
     `err_code`. A field that a short record lacks has null text.
@@ -174,7 +174,7 @@ def classify_fields(judged: DataFrame, layouts: Layouts, *keep: str) -> DataFram
     filled = f"concat(tokens, array_repeat('', {columns} - size(tokens)))"
     record = (*keep, "table_name", "sound")
     return (
-        judged.selectExpr(*record, f"{computed_once(line_tokens(layouts))} AS tokens")
+        marked.selectExpr(*record, f"{computed_once(line_tokens(layouts))} AS tokens")
         .where(f"size(tokens) BETWEEN IF({may_be_short}, 1, {columns}) AND {columns}")
         .selectExpr(*record, f"posexplode({filled}) AS (position, token)")
         .selectExpr("*", f"IF(sound, NULL, get({numbers}, position)) AS pattern")

@@ -37,7 +37,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
-def _extreme_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _extreme_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     chosen = F.expr(f"{pick}(struct({', '.join(f'`{name}`' for name in compared)})) AS chosen")
     return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*").select(*rows.columns)

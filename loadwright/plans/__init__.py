@@ -1,7 +1,7 @@
 """The jobs of the ticket warehouse.
 
 Most come as a pair. The job takes DataFrames, a `Warehouse` and folders, and is what a schedule
-calls. Its query takes `(spark, data_dir)`, runs the job on the tables of that folder with any output
-in scratch space, and returns the result. A `.sql` file of the same name states that result in plain
-DuckDB SQL, and the tests hold the query to it.
+calls. Its query takes `(spark, data_dir)`, runs the job on the tables of that folder with any
+output in scratch space, and returns the result. A `.sql` file of the same name states that result
+in plain DuckDB SQL, and the tests hold the query to it.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import mapped
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import measured
 from loadwright.operators.validation import over_budget
 from loadwright.plans import trial
 from loadwright.sources.tables import LOAD_ERRORS, TABLE_REGISTRY, read_table
@@ -72,6 +72,7 @@ def cause_ranking(errors: DataFrame, registry: DataFrame) -> DataFrame:
         F.countDistinct("input").alias("files"),
         *_seen("first_seen", "last_seen"),
     )
+    # The window holds one row per column and code.
     of_table = F.sum("errors").over(Window.partitionBy("table_name"))
     return causes.withColumn("share", F.col("errors") / of_table)
 
@@ -81,8 +82,8 @@ def errors_of_latest_loads(errors: DataFrame, registry: DataFrame) -> DataFrame:
     named = with_table_names(trimmed(errors), registry)
     starts = named.groupBy("table_name", "starttime").agg(F.max("query").alias("query"))
     latest = starts.groupBy("table_name").agg(F.max(F.struct("starttime", "query")).alias("load"))
-    load = ["table_name", "query", "starttime"]
-    return named.join(latest.select("table_name", "load.*"), load).drop("tbl").distinct()
+    latest = measured(latest.select("table_name", "load.*"))
+    return named.join(latest, ["table_name", "query", "starttime"]).drop("tbl").distinct()
 
 
 def hidden_errors(errors: DataFrame, registry: DataFrame) -> DataFrame:
@@ -112,17 +113,24 @@ def budget_use(errors: DataFrame, registry: DataFrame, budgets: Mapping[str, int
             F.countDistinct("input", "line_number").alias("rejects"),
         )
         .withColumn("budget", F.coalesce(mapped("table_name", budgets), F.lit(0)))
-        .withColumns({"failed": failed, "headroom": F.when(~failed, F.expr("budget - 1 - rejects"))})
+        .withColumn("failed", failed)
+        .withColumn("headroom", F.when(~failed, F.expr("budget - 1 - rejects")))
     )
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a view of rejected records with the names of their tables, and read it."""
+    """Publish a view of rejected records with the names of their tables, and read it.
+
+    The view is named `loadview`, and also shows errors that are logged after it was published.
+    """
     return publish_error_view(trial.with_attached(spark, data_dir, LOAD_ERRORS, TABLE_REGISTRY))
 
 
 def load_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the causes of rejected records by table, column and error code."""
+    """Rank the causes of rejected records by table, column and error code.
+
+    Returns each cause's rejected lines, loads and files, and its share of the table's errors.
+    """
     return cause_ranking(*_log_and_registry(spark, data_dir))
 
 
@@ -137,7 +145,10 @@ def unregistered_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loads_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which logged loads failed, and which passed while dropping records."""
+    """Tell which logged loads failed, and which passed while dropping records.
+
+    Returns one row per load, with its rejects, its budget and the `headroom` that was left.
+    """
     budgets = {layout.table.name: layout.max_errors for layout in LAYOUTS}
     return budget_use(*_log_and_registry(spark, data_dir), budgets)
 

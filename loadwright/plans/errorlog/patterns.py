@@ -39,9 +39,8 @@ def line_runs(errors: DataFrame) -> DataFrame:
 def retry_outcomes(errors: DataFrame) -> DataFrame:
     """Each retry of a file against the attempt before: lines still bad, repaired and newly bad."""
     file = ["tbl", "input"]
-    lines = materialize(
-        trimmed(errors).groupBy(*file, "query", "line_number").agg(F.min("starttime").alias("start"))
-    )
+    lines = trimmed(errors).groupBy(*file, "query", "line_number")
+    lines = materialize(lines.agg(F.min("starttime").alias("start")))
     attempts = running(
         lines.groupBy(*file, "query").agg(F.min("start").alias("start"), F.count("*").alias("bad")),
         file,
@@ -90,7 +89,7 @@ def error_spikes(errors: DataFrame) -> DataFrame:
     )
     is_spike = f"errors >= {SPIKE_MIN_ERRORS} AND 7 * errors > {SPIKE_FACTOR} * previous_week"
     return (
-        busy_days.selectExpr("tbl", "errors", "explode(sequence(0, datediff(until, day))) AS n", "day")
+        busy_days.selectExpr("*", "explode(sequence(0, datediff(until, day))) AS n")
         .selectExpr("tbl", "date_add(day, n) AS day", "IF(n = 0, errors, 0) AS errors")
         .withColumn(
             "previous_week", F.coalesce(F.sum("errors").over(by_day.rowsBetween(-7, -1)), F.lit(0))
@@ -100,15 +99,24 @@ def error_spikes(errors: DataFrame) -> DataFrame:
 
 
 def error_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense rejected lines into runs, to tell a damaged stretch from scattered slips."""
+    """Condense rejected lines into runs, to tell a damaged stretch from scattered slips.
+
+    Returns each run's first and last line, and the error codes found in it.
+    """
     return line_runs(read_table(spark, data_dir, LOAD_ERRORS))
 
 
 def load_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each retry of a file with the attempt before it."""
+    """Compare each retry of a file with the attempt before it.
+
+    Returns per retry the wait before it, and the lines still bad, repaired and newly bad.
+    """
     return retry_outcomes(read_table(spark, data_dir, LOAD_ERRORS))
 
 
 def daily_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow rejected records per table and day, and flag days far above the week before."""
+    """Follow rejected records per table and day, and flag days far above the week before.
+
+    A spike has at least SPIKE_MIN_ERRORS, and over SPIKE_FACTOR times that week's daily mean.
+    """
     return error_spikes(read_table(spark, data_dir, LOAD_ERRORS))

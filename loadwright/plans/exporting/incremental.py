@@ -37,7 +37,10 @@ def export_appended(warehouse: Warehouse, table: TableSpec, folder: str) -> int
 def export_sales_incremental(
     spark: SparkSession, data_dir: str, second_load_from: str = "2008-07-01"
 ) -> DataFrame:
-    """Export the sales, then after each of two loads only the new ones, and read all runs back."""
+    """Export the sales, then after each of two loads only the new ones, and read all runs back.
+
+    A last run finds nothing new and writes nothing. Returns each exported sale with its `run`.
+    """
     warehouse = trial.with_copies(spark, data_dir, SALES)
     folder = scratch_folder(spark, "outbox")
     landed = read_table(spark, data_dir, LANDED_FILES)

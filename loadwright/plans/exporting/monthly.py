@@ -65,7 +65,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the sales into one folder per month, and return the manifest for the receiver."""
+    """Export the sales into one folder per month, and return the manifest for the receiver.
+
+    The manifest has each month's rows, range of ids, tickets, revenue and number of files.
+    """
     folder = f"{scratch_folder(spark, 'outbox')}/export"
     return export_months(read_table(spark, data_dir, SALES), folder)
 

@@ -68,21 +68,25 @@ def wide_sales(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     sales = lookup(sales, users.drop("state").toDF("sellerid", "seller_name"), "sellerid")
     sales = lookup(sales, events, "eventid")
     sales = lookup(sales, greatest_rows(tables[CALENDAR], "caldate", "holiday"), "dateid")
-    return sales.select(
-        *("salesid", "qtysold", "pricepaid", "caldate", "holiday"),
-        *("eventname", "venuename", "venuestate", "catgroup", "catname"),
-        *("buyer_name", "buyer_state", "seller_name"),
-    )
+    sale = ("salesid", "qtysold", "pricepaid", "caldate", "holiday")
+    event = ("eventname", "venuename", "venuestate", "catgroup", "catname")
+    return sales.select(*sale, *event, "buyer_name", "buyer_state", "seller_name")
 
 
 def export_sales_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole sales table as pipe-delimited text, and return the written lines."""
+    """Write the whole sales table as pipe-delimited text, and return the written lines.
+
+    The files have no header, and a null is an empty field.
+    """
     table_name = trial.with_attached(spark, data_dir, SALES).qualified(SALES.name)
     return export_table(spark, table_name, _export_folder(spark))
 
 
 def export_users_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the users so that their free text reads back unchanged, and check that it does."""
+    """Export the users so that their free text reads back unchanged, and check that it does.
+
+    Returns each written record beside its `userid`.
+    """
     table_name = trial.with_attached(spark, data_dir, USERS).qualified(USERS.name)
     records = export_table(spark, table_name, _export_folder(spark), header=True, verify=True)
     users = parse_records(records, spark.table(table_name).schema, "line")
@@ -95,13 +99,19 @@ def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export only the events that deliveries add or alter, as a feed for systems downstream."""
+    """Export only the events that deliveries add or alter, as a feed for systems downstream.
+
+    Returns each such event's last delivered row, as an 'insert' or as an 'update' of named columns.
+    """
     events, landed = read_table(spark, data_dir, EVENTS), read_table(spark, data_dir, LANDED_FILES)
     return _through_export(change_feed(events, landed, EVENTS_FILE))
 
 
 def export_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one flat extract of the sales for analysts, and read it back."""
+    """Export one flat extract of the sales for analysts, and read it back.
+
+    Each sale row appears once, with its day, event, venue, category, buyer and seller.
+    """
     tables = read_tables(spark, data_dir, (SALES, EVENTS, VENUES, CATEGORIES, CALENDAR, USERS))
     return _through_export(wide_sales(tables))
 

@@ -17,14 +17,14 @@ from loadwright.functions.sqltext import literal
 from loadwright.operators.joins import lookup, union_all
 from loadwright.operators.loader import validate_landed
 from loadwright.operators.versions import greatest_rows
-from loadwright.sources.tables import LANDED_FILES, read_tables
+from loadwright.sources.tables import LANDED_FILES, read_each
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import LISTINGS, LISTINGS_FILE, SALES, SALES_FILE
 
 # A sender's usual rate starts from that of all senders, which counts as this many files.
 PRIOR_FILES = 5
 
-# A rate is unusual if it is this far below the usual one, and its log-likelihood ratio is this high.
+# A rate is unusual if it is this far below the usual one, with a log-likelihood ratio this high.
 MIN_SHORTFALL = 0.3
 MIN_SURPRISE = 10.0
 
@@ -57,6 +57,7 @@ def unusual_files(landed: DataFrame, listings: DataFrame, sales: DataFrame) -> D
         " + (1 - pass_rate) * ln((1 - pass_rate) / (1 - usual_rate))"
     )
     failed = f"usual_rate - pass_rate >= {MIN_SHORTFALL} AND surprise >= {MIN_SURPRISE}"
+    failed_check = F.when(F.col("is_unusual"), F.col("check"))
     worst = "struct(is_unusual, surprise, check AS worst_check, pass_rate, usual_rate)"
     return (
         lookup(lookup(rates, of_all, check), of_sender, ["sender", *check])
@@ -66,19 +67,20 @@ def unusual_files(landed: DataFrame, listings: DataFrame, sales: DataFrame) -> D
         .groupBy(*files.columns)
         .agg(
             F.expr(f"max({worst}) AS worst"),
-            F.expr("array_join(sort_array(collect_list(IF(is_unusual, check, NULL))), ',') AS failed"),
+            F.array_join(F.sort_array(F.collect_list(failed_check)), ",").alias("failed_checks"),
         )
-        .selectExpr(*files.columns, "worst.*", "failed AS failed_checks")
+        .selectExpr(*files.columns, "worst.*", "failed_checks")
     )
 
 
 def flag_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag files that pass validation but look wrong, such as those with swapped id columns."""
-    return unusual_files(*read_tables(spark, data_dir, (LANDED_FILES, LISTINGS, SALES)).values())
+    return unusual_files(*read_each(spark, data_dir, LANDED_FILES, LISTINGS, SALES))
 
 
 def _listing_rates(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    checks = _value_checks(listings, "listtime", "dateid", "numtickets", "priceperticket", "totalprice")
+    numbers = ("dateid", "numtickets", "priceperticket", "totalprice")
+    checks = _value_checks(listings, "listtime", *numbers)
     checks["total_adds_up"] = "totalprice = numtickets * priceperticket"
     return _pass_rates(rows, listings, checks)
 
@@ -88,17 +90,20 @@ def _sale_rates(rows: DataFrame, listings: DataFrame, sales: DataFrame) -> DataF
     checks["commission_below_price"] = "abs(commission) <= abs(pricepaid)"
     checks["seller_matches_listing"] = "sellerid = listed_seller"
     checks["event_matches_listing"] = "eventid = listed_event"
-    offers = greatest_rows(listings, "sellerid", "eventid").toDF("listid", "listed_seller", "listed_event")
+    offers = greatest_rows(listings, "sellerid", "eventid")
+    offers = offers.toDF("listid", "listed_seller", "listed_event")
     return _pass_rates(lookup(rows, offers, "listid"), listings, checks)
 
 
 def _value_checks(table: DataFrame, time: str, *numbers: str) -> dict[str, str]:
     """Checks that the time is there, and each number within the middle 99% of the table's."""
-    ranges = table.agg(*(F.percentile_approx(name, [0.005, 0.995], 1000) for name in numbers)).first()
+    middles = (F.percentile_approx(name, [0.005, 0.995], accuracy=1000) for name in numbers)
+    ranges = table.agg(*middles).first()
     checks = {f"{time}_filled": f"{time} IS NOT NULL"}
     for name, bounds in zip(numbers, ranges):
         if bounds:
-            checks[f"{name}_in_range"] = f"coalesce({name} BETWEEN {bounds[0]} AND {bounds[1]}, false)"
+            low, high = bounds
+            checks[f"{name}_in_range"] = f"coalesce({name} BETWEEN {low} AND {high}, false)"
     return checks
 
 

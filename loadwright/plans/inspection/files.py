@@ -21,8 +21,8 @@ from loadwright.operators.validation import (
     diagnose,
     is_record,
     is_sound,
-    judge,
     line_tokens,
+    mark_sound,
     over_budget,
     per_layout,
     sound_rows,
@@ -34,7 +34,7 @@ from loadwright.tickets import LAYOUTS, SALES, SALES_FILE
 
 def dry_run(landed: DataFrame, layouts: Layouts) -> DataFrame:
     """What a load would count and decide for each data file, in one pass that writes nothing."""
-    records = judge(landed_lines(landed, layouts).where(is_record(layouts)), layouts)
+    records = mark_sound(landed_lines(landed, layouts).where(is_record(layouts)), layouts)
     return tally(file_details(landed, layouts), records, layouts)
 
 
@@ -53,7 +53,7 @@ def line_accounts(landed: DataFrame, layouts: Layouts) -> DataFrame:
         "value_rejects": f"is_record AND err_code > {Fault.BAD_SHAPE}",
     }
     counts = (
-        diagnose(judge(landed_lines(landed, layouts), layouts), layouts)
+        diagnose(mark_sound(landed_lines(landed, layouts), layouts), layouts)
         .withColumns({"is_record": is_record(layouts), "is_short": F.expr(is_short)})
         .groupBy("file_id")
         .agg(*(F.expr(f"count_if({test}) AS {kind}") for kind, test in kinds.items()))
@@ -144,12 +144,19 @@ def reconcile_sales(landed: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def file_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every data file, to show that a load loses nothing silently."""
+    """Account for every line of every data file, to show that a load loses nothing silently.
+
+    Returns per file its header and empty lines, its complete and filled records, and its rejects
+    for shape and for value.
+    """
     return line_accounts(read_table(spark, data_dir, LANDED_FILES), LAYOUTS)
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that lose a record to the skipped header line, or whose columns have moved."""
+    """Find files that lose a record to the skipped header line, or whose columns have moved.
+
+    Returns each data file's verdict, and for a changed header the columns that it lacks.
+    """
     return header_verdicts(read_table(spark, data_dir, LANDED_FILES), LAYOUTS)
 
 
@@ -161,7 +168,10 @@ def file_budget_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_budget_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the files and rows that each table would gain or lose under other error budgets."""
+    """Show the files and rows that each table would gain or lose under other error budgets.
+
+    Returns one row per table and budget, for budgets of 0, 5, 100 and 1000.
+    """
     return budget_outcomes(read_table(spark, data_dir, LANDED_FILES), LAYOUTS, (0, 5, 100, 1000))
 
 
@@ -171,7 +181,11 @@ def sender_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sales file with the table: records already there, different, or absent."""
+    """Compare each sales file with the table: records already there, different, or absent.
+
+    Every sound record counts, whether or not its file would load. Returns one row per file, with
+    the revenue of its absent records.
+    """
     return reconcile_sales(
         read_table(spark, data_dir, LANDED_FILES), read_table(spark, data_dir, SALES)
     )

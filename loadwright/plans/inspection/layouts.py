@@ -136,7 +136,9 @@ def _voted_columns(lines: DataFrame) -> DataFrame:
     )
     types, formats = (f"array({', '.join(map(literal, part))})" for part in zip(*_TYPES))
     return counts.selectExpr("*", f"{best} AS best").selectExpr(
-        *("file_id", "position", "heading"),
+        "file_id",
+        "position",
+        "heading",
         f"coalesce(get({types}, best), 'VARCHAR(' || greatest(width, 1) || ')') AS column_type",
         f"get({formats}, best) AS time_format",
         "get(first, best) AS first_fits",

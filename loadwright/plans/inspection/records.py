@@ -16,8 +16,8 @@ from loadwright.operators.validation import (
     column_count,
     is_record,
     is_sound,
-    judge,
     line_tokens,
+    mark_sound,
     per_column,
     sound_rows,
 )
@@ -49,7 +49,7 @@ def column_faults(lines: DataFrame, layouts: Layouts) -> DataFrame:
     Records with the wrong shape are left out, as their fields cannot be bound to columns.
     """
     return (
-        classify_fields(judge(lines.where(is_record(layouts)), layouts), layouts)
+        classify_fields(mark_sound(lines.where(is_record(layouts)), layouts), layouts)
         .groupBy("table_name", "position")
         .agg(
             F.expr("count(*) AS checked"),
@@ -65,7 +65,7 @@ def column_faults(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
 def faulty_fields(lines: DataFrame, layouts: Layouts, fault: Fault) -> DataFrame:
     """Every field with one kind of fault, also where another column of its record failed first."""
-    rejects = judge(lines.where(is_record(layouts)), layouts).where("NOT sound")
+    rejects = mark_sound(lines.where(is_record(layouts)), layouts).where("NOT sound")
     return (
         classify_fields(rejects, layouts, *_PLACE)
         .where(f"err_code = {fault}")
@@ -93,7 +93,10 @@ def value_shapes(faulty: DataFrame) -> DataFrame:
 
 
 def scan_delimited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all data files as raw fields with their line numbers, before any typing."""
+    """Read all data files as raw fields with their line numbers, before any typing.
+
+    Nothing is trimmed, filled or converted. A record with broken quoting has null `fields`.
+    """
     return raw_fields(_lines(spark, data_dir), LAYOUTS)
 
 
@@ -108,7 +111,10 @@ def sound_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every fault per column, not only the first of each record, without loading."""
+    """Count every fault per column, not only the first of each record, without loading.
+
+    Returns one row per column, with its nulls, its faults by kind and its longest value.
+    """
     return column_faults(_lines(spark, data_dir), LAYOUTS)
 
 

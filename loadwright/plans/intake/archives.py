@@ -113,19 +113,30 @@ def integrity_report(archives: DataFrame) -> DataFrame:
 
 
 def setup_stage_and_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every archive into a staging folder, create the seven tables, and list the files."""
+    """Unpack every archive into a staging folder, create the seven tables, and list the files.
+
+    Returns one row per staged file, with its path, size and SHA-256. A damaged archive stages
+    nothing, and a name that would leave the staging folder is refused.
+    """
     archives = read_table(spark, data_dir, ZIP_ARCHIVES)
     return set_up(Warehouse.temporary(spark), archives, scratch_folder(spark, "setup"))
 
 
 def archive_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from archives to exported sales, and read the export back."""
+    """Run the whole chain from archives to exported sales, and read the export back.
+
+    An archive counts only if it is sound and holds an events file. Each of its data files is then
+    one load under its own budget.
+    """
     archives = read_table(spark, data_dir, ZIP_ARCHIVES)
     return run_chain(Warehouse.temporary(spark), archives, scratch_folder(spark, "chain"))
 
 
 def archive_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what every archive holds, before anything is unpacked."""
+    """List what every archive holds, before anything is unpacked.
+
+    Returns one row per directory entry, with its stated sizes. Unreadable archives give none.
+    """
     return zips.list_members(read_table(spark, data_dir, ZIP_ARCHIVES))
 
 
@@ -135,7 +146,10 @@ def archive_extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which archives are damaged, unsafe or incomplete, so that senders can be asked again."""
+    """Say which archives are damaged, unsafe or incomplete, so that senders can be asked again.
+
+    Returns one row per archive: 'sound', 'corrupt' or 'unreadable', with counts of its members.
+    """
     return integrity_report(read_table(spark, data_dir, ZIP_ARCHIVES))
 
 

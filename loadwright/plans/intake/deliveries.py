@@ -107,5 +107,8 @@ def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files delivered again unchanged, whose rows an appending load would double."""
+    """Find files delivered again unchanged, whose rows an appending load would double.
+
+    Returns one row per copy, with the first file that had the same name and content.
+    """
     return resent_files(read_table(spark, data_dir, LANDED_FILES))

@@ -69,7 +69,11 @@ def load_deliveries(
 
 
 def load_complete_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a delivery only when all its files have landed and pass, and report on each delivery."""
+    """Load a delivery only when all its files have landed and pass, and report on each delivery.
+
+    Returns one row per expected folder: 'loaded', 'incomplete' or 'failed', with its missing and
+    failed files and the rows that it added.
+    """
     expected = read_table(spark, data_dir, EXPECTED_FILES)
     landed = read_table(spark, data_dir, LANDED_FILES)
     return load_deliveries(Warehouse.temporary(spark), expected, landed)

@@ -40,14 +40,15 @@ def address_versions(users: DataFrame, delivered: DataFrame) -> DataFrame:
 
     # A move opens one version and closes the one before; grouping pairs the two ends of each.
     ends = numbered.selectExpr(*address, "landed_at", "version", "explode(array(0, 1)) AS closes")
-    opening = F.when(F.col("closes") == 0, F.struct("city", "state", "landed_at"))
+    start = F.struct("city", "state", F.col("landed_at").alias("valid_from"))
     return (
         ends.groupBy("userid", F.expr("int(version - closes) AS version"))
-        .agg(F.max(opening).alias("move"), F.expr("max(IF(closes = 1, landed_at, NULL)) AS valid_to"))
-        .where("version > 0")
-        .selectExpr(
-            "userid", "version", "move.city", "move.state", "move.landed_at AS valid_from", "valid_to"
+        .agg(
+            F.max(F.when(F.col("closes") == 0, start)).alias("start"),
+            F.max(F.when(F.col("closes") == 1, F.col("landed_at"))).alias("valid_to"),
         )
+        .where("version > 0")
+        .select("userid", "version", "start.*", "valid_to")
     )
 
 
@@ -59,6 +60,10 @@ def rebuild_address_history(warehouse: Warehouse, users: DataFrame, landed: Data
 
 
 def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's successive cities and states, with the time in which each was valid."""
+    """Keep each user's successive cities and states, with the time in which each was valid.
+
+    Returns one row per version. The first has no `valid_from` if it is the stored row, and the last
+    has no `valid_to`.
+    """
     users, landed = read_table(spark, data_dir, USERS), read_table(spark, data_dir, LANDED_FILES)
     return rebuild_address_history(Warehouse.temporary(spark), users, landed)

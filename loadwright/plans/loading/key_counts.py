@@ -28,11 +28,14 @@ def start_counts(warehouse: Warehouse, table: TableSpec, key: str, rows: DataFra
 def refresh_counts(warehouse: Warehouse, table: TableSpec, key: str) -> DataFrame:
     """Add the rows appended since the counts were last written, and return the counts.
 
-    The commit that writes the counts is also the mark to go on from, so a retry counts nothing twice.
+    The commit that writes the counts also marks where to go on, so a retry counts nothing twice.
+    If the table was replaced in between, as by a merge or a compaction, counting starts over.
     """
     counts = counts_table(table, key)
     counted_through = warehouse.replaced_at(counts)
-    if counted_through < warehouse.last_commit:
+    if counted_through < warehouse.replaced_at(table):
+        start_counts(warehouse, table, key, warehouse.read(table))
+    elif counted_through < warehouse.last_commit:
         added = warehouse.appended(table, counted_through, warehouse.last_commit)
         merged = (
             warehouse.read(counts)
@@ -49,7 +52,10 @@ def refresh_counts(warehouse: Warehouse, table: TableSpec, key: str) -> DataFram
 
 
 def refresh_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the rows per seller up to date from the listing files, without rereading listings."""
+    """Bring the rows per seller up to date from the listing files, without rereading listings.
+
+    Returns each seller's rows before and since, and whether the files made the seller a repeat.
+    """
     warehouse = Warehouse.temporary(spark)
     start_counts(warehouse, LISTINGS, "sellerid", read_table(spark, data_dir, LISTINGS))
     load_landed(warehouse, read_table(spark, data_dir, LANDED_FILES), [LISTINGS_FILE])

@@ -102,39 +102,60 @@ def control_totals(warehouse: Warehouse, layouts: Layouts = LAYOUTS) -> DataFram
 
 
 def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all seven kinds of file once their folder's events file has landed, and report on each."""
+    """Load all seven kinds of file, each once its folder's events file has landed.
+
+    Returns one row per data file: 'loaded', 'failed' or 'waiting', its rejects and its rows.
+    """
     return load_released(Warehouse.temporary(spark), read_table(spark, data_dir, LANDED_FILES))
 
 
 def load_many(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all seven kinds of file without waiting for any, and give each table's control totals."""
+    """Load all seven kinds of file without waiting for any.
+
+    Returns the `control_totals` of each table.
+    """
     warehouse = Warehouse.temporary(spark)
     load_landed(warehouse, read_table(spark, data_dir, LANDED_FILES), LAYOUTS)
     return control_totals(warehouse)
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tab-separated sales files; a file fails at 100 rejects."""
+    """Load the tab-separated sales files; a file fails at 100 rejects.
+
+    Times are month-first, and a record needs all ten fields. Returns the loaded table.
+    """
     return _load_table(Warehouse.temporary(spark), data_dir, SALES_FILE)
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the listing files with strict field counts; a file fails at 5 rejects."""
+    """Load the listing files with strict field counts; a file fails at 5 rejects.
+
+    Prices are rounded to cents and must then fit their type. Returns the loaded table.
+    """
     return _load_table(Warehouse.temporary(spark), data_dir, LISTINGS_FILE)
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each user file all or nothing, filling short records and checking text widths."""
+    """Load each user file all or nothing, filling short records and checking text widths.
+
+    Fixed-width text is padded with spaces. Returns the loaded table.
+    """
     return _load_table(Warehouse.temporary(spark), data_dir, USERS_FILE)
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each event file all or nothing, honouring quoted names."""
+    """Load each event file all or nothing, honouring quoted names.
+
+    A quoted name has to close on its own line. Returns the loaded table.
+    """
     return _load_table(Warehouse.temporary(spark), data_dir, EVENTS_FILE)
 
 
 def load_calendar_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the calendar files, giving `holiday` its default in files that omit the column."""
+    """Load the calendar files, giving `holiday` its default in files that omit the column.
+
+    In a file where any record has the column, an empty value stays null. Returns the loaded table.
+    """
     return _load_table(Warehouse.temporary(spark), data_dir, CALENDAR_FILE)
 
 
@@ -144,16 +165,23 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load event files whose quoted names may run over several lines, and number their records."""
+    """Load event files whose quoted names may run over several lines, and number their records.
+
+    Files that fail are recorded in the load history. Returns the loaded rows with their origin.
+    """
     layout = replace(EVENTS_FILE, multiline=True)
-    load = load_landed(Warehouse.temporary(spark), read_table(spark, data_dir, LANDED_FILES), [layout])
+    landed = read_table(spark, data_dir, LANDED_FILES)
+    load = load_landed(Warehouse.temporary(spark), landed, [layout])
     record_number = (F.col("line_number") - layout.header_lines).alias("record_number")
     rows = load.rows(layout, "file_id", "line_number")
     return rows.select("file_id", record_number, *layout.table.names)
 
 
 def load_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every rejected record with its table, file, line, column and reason, and keep its text."""
+    """Log every rejected record with its table, file, line, column and reason.
+
+    Returns the log, which keeps each line's text for repair. No table is loaded.
+    """
     log = log_rejects(Warehouse.temporary(spark), read_table(spark, data_dir, LANDED_FILES))
     return log.select(
         F.col("query").alias("file_id"),

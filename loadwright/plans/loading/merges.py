@@ -54,7 +54,7 @@ def upsert(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> None:
 
 
 def with_last_merge(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """A table's rows, each with the file, line and action of the merge that wrote it, if one did."""
+    """A table's rows, each with the file, line and action of the merge that wrote it, if any."""
     merges = last_rows(warehouse.read(merge_log(table)), [table.id_column], ARRIVAL_ORDER)
     rows = unbucket_if_skewed(warehouse.read(table), table.id_column)
     return lookup(rows, merges, table.id_column)

@@ -53,7 +53,10 @@ def replay(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataF
 
 
 def replay_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sales files, then recover the sales that were lost to year-first times."""
+    """Load the sales files, then recover the sales that were lost to year-first times.
+
+    Returns only the rows that the second try added, with their files and line numbers.
+    """
     warehouse = Warehouse.temporary(spark)
     landed = read_table(spark, data_dir, LANDED_FILES)
     load_landed(warehouse, landed, [SALES_FILE])

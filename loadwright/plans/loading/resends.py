@@ -12,6 +12,7 @@ from loadwright.operators.loader import (
     file_status,
     load_landed,
     new_files,
+    traceable_label,
     validate,
     validate_landed,
 )
@@ -92,7 +93,7 @@ def back_out(warehouse: Warehouse, landed: DataFrame, layout: FileLayout, chosen
     warehouse.commit(
         append={LOAD_HISTORY: entries},
         replace={table: without_rows(warehouse.read(table), load.rows(layout))},
-        labels=[_label(warehouse.last_commit + 1)],
+        labels=[traceable_label(warehouse.last_commit + 1)],
     )
     return load.row_counts[table.name]
 
@@ -124,13 +125,10 @@ def _mark_resent(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("status", F.expr("IF(file_id = original_file_id, status, 'resent')"))
 
 
-def _label(commit: int) -> str:
-    return f"back_out_{commit}"
-
-
 def _require_no_rewrite_since(warehouse: Warehouse, table: TableSpec, files: DataFrame) -> None:
     """A merge or a compaction may have removed a file's rows already, and left another file's."""
-    rewrites = [n for n in warehouse.replacements(table) if not warehouse.has_committed(_label(n))]
+    replacements = warehouse.replacements(table)
+    rewrites = [n for n in replacements if not warehouse.has_committed(traceable_label(n))]
     if rewrites:
         earlier = warehouse.appended(LOAD_HISTORY, after=0, through=max(rewrites))
         if not earlier.join(files, "file_id", "semi").isEmpty():

@@ -17,7 +17,7 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 def with_neutral_examples(rows: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
     """Add one featureless example per label: a weak prior, which makes even no rows learnable."""
-    neutral = rows.sparkSession.range(1, numPartitions=1).select(
-        feature_vector(["0"] * width), F.explode(F.lit([float(label) for label in labels])).alias("label")
-    )
+    label = F.explode(F.lit([float(label) for label in labels])).alias("label")
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    neutral = one_row.select(feature_vector(["0"] * width), label)
     return rows.unionByName(neutral, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.joins import lookup
 from loadwright.operators.versions import greatest_rows
 from loadwright.plans.models.examples import feature_vector, with_neutral_examples
-from loadwright.sources.tables import read_table, read_tables
+from loadwright.sources.tables import read_each, read_table
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import materialize, scratch_folder
 from loadwright.tickets import EVENTS, LISTINGS, SALES, VENUES
@@ -45,10 +45,13 @@ def described_listings(listings: DataFrame, events: DataFrame, venues: DataFrame
     """One row per timed listing, with what the models know of its event and venue."""
     events = greatest_rows(events, "venueid", "catid", "starttime")
     events = lookup(events, greatest_rows(venues, "venueseats"), "venueid")
-    timed = greatest_rows(listings).where("listtime IS NOT NULL")
+    listings = greatest_rows(listings, "eventid", "numtickets", "priceperticket", "listtime")
+    timed = listings.where("listtime IS NOT NULL")
     return materialize(
         lookup(timed, events, "eventid").selectExpr(
-            *("listid", "eventid", "catid", "venueseats", "numtickets", "priceperticket", "listtime"),
+            *timed.columns,
+            "catid",
+            "venueseats",
             "IF(priceperticket > 0, ln(priceperticket), NULL) AS log_price",
             "datediff(date(starttime), date(listtime)) AS days_ahead",
         )
@@ -64,7 +67,7 @@ def with_market(described: DataFrame, sales: DataFrame) -> DataFrame:
 
 def train_sale_model(examples: DataFrame, folder: str) -> None:
     """Fit a logistic regression of `sold` to rows from `with_market`, and save it."""
-    rows = examples.select(feature_vector(_SALE_FEATURES), F.col("sold").cast("double").alias("label"))
+    rows = examples.select(feature_vector(_SALE_FEATURES), F.expr("double(sold) AS label"))
     model = LogisticRegression(maxIter=15, tol=1e-4, regParam=1e-4, family="binomial")
     fitted = model.fit(materialize(with_neutral_examples(rows, len(_SALE_FEATURES), (0, 1))))
     with Folder(examples.sparkSession, folder).published() as draft:
@@ -93,12 +96,12 @@ def train_price_model(described: DataFrame, folder: str) -> None:
         categories.write.parquet(f"{draft.path}/categories")
         examples = _price_examples(priced, draft.path)
         rows = examples.select("features", F.col("log_price").alias("label"))
-        regression = LinearRegression(solver="normal", regParam=1e-4).fit(
-            with_neutral_examples(rows, len(_PRICE_FEATURES), (general_level - 1, general_level + 1))
-        )
+        around_general_level = (general_level - 1, general_level + 1)
+        rows = with_neutral_examples(rows, len(_PRICE_FEATURES), around_general_level)
+        regression = LinearRegression(solver="normal", regParam=1e-4).fit(rows)
         regression.save(f"{draft.path}/regression")
-        surprise = F.expr(f"least(greatest(log_price - prediction, -{MAX_SURPRISE}), {MAX_SURPRISE})")
-        events = _levels(regression.transform(examples), "eventid", surprise, "event_level")
+        surprise = f"least(greatest(log_price - prediction, -{MAX_SURPRISE}), {MAX_SURPRISE})"
+        events = _levels(regression.transform(examples), "eventid", F.expr(surprise), "event_level")
         events.write.parquet(f"{draft.path}/events")
 
 
@@ -106,14 +109,17 @@ def usual_prices(described: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's `predicted_price`, to which no price of these listings contributes."""
     regression = LinearRegressionModel.load(f"{folder}/regression")
     events = described.sparkSession.read.parquet(f"{folder}/events")
-    scored = regression.transform(_price_examples(described, folder)).join(events, "eventid", "left")
+    scored = regression.transform(_price_examples(described, folder))
     price = F.expr("exp(prediction + coalesce(event_level, 0)) AS predicted_price")
-    return scored.select(*described.columns, price)
+    return scored.join(events, "eventid", "left").select(*described.columns, price)
 
 
 def predict_listing_sold(spark: SparkSession, data_dir: str, since: str = SCORED_FROM) -> DataFrame:
-    """Learn from the listings before `since` how likely each later listing is to sell."""
-    described = described_listings(*read_tables(spark, data_dir, (LISTINGS, EVENTS, VENUES)).values())
+    """Learn from the listings before `since` how likely each later listing is to sell.
+
+    The model is saved and loaded again. Returns each later listing's `probability` beside `sold`.
+    """
+    described = described_listings(*read_each(spark, data_dir, LISTINGS, EVENTS, VENUES))
     listings = with_market(described, read_table(spark, data_dir, SALES))
     folder = scratch_folder(spark, "sale-model")
     train_sale_model(listings.where(~_listed_since(since)), folder)
@@ -122,8 +128,11 @@ def predict_listing_sold(spark: SparkSession, data_dir: str, since: str = SCORED
 
 
 def predict_ticket_price(spark: SparkSession, data_dir: str, since: str = SCORED_FROM) -> DataFrame:
-    """Learn usual prices from the listings before `since`, and suggest one for each later listing."""
-    described = described_listings(*read_tables(spark, data_dir, (LISTINGS, EVENTS, VENUES)).values())
+    """Learn usual prices from the listings before `since`, and suggest one for each later one.
+
+    A price far from its `predicted_price` is likely to be mistyped.
+    """
+    described = described_listings(*read_each(spark, data_dir, LISTINGS, EVENTS, VENUES))
     folder = scratch_folder(spark, "price-model")
     train_price_model(described.where(~_listed_since(since)), folder)
     predicted = usual_prices(described.where(_listed_since(since)), folder)

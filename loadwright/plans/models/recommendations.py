@@ -1,8 +1,8 @@
 """Coming events for each buyer.
 
 An event's score for a buyer is the product of three things, all learned from earlier sales: the
-buyer's affinity for its category, the event's share of the demand in that category, and a lift if it
-takes place in the buyer's home state.
+buyer's affinity for its category, the event's share of the demand in that category, and a lift if
+it takes place in the buyer's home state.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup, union_all
+from loadwright.operators.joins import lookup, measured, union_all
 from loadwright.operators.running import Total, running
 from loadwright.operators.versions import greatest_rows
-from loadwright.sources.tables import read_tables
+from loadwright.sources.tables import read_each
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import EVENTS, SALES, TASTES, USERS, VENUES
 
@@ -22,6 +22,9 @@ TASTE_WEIGHT = 3.0
 
 _ANYWHERE = "*anywhere*"
 
+# Events are ranked in one list per category and area, an area being a state or anywhere.
+_LIST = ["catid", "area"]
+
 
 def recommend(
     sales: DataFrame,
@@ -33,34 +36,28 @@ def recommend(
 ) -> DataFrame:
     """The `count` best events from `as_of` on, for everyone who bought a ticket before that day.
 
-    Nothing sold from `as_of` on is used, and no event is suggested to someone who has tickets for it.
+    Nothing sold from `as_of` on is used, and nobody is offered an event that they have tickets for.
     Buyers are not compared with all events: within a category, and at home or not, the order of the
     events is the same for everyone. A buyer's best are therefore among the first `count` of each
     such list, plus as many as they have already bought, and only those ranks are looked up.
     """
     now = F.lit(as_of).cast("timestamp_ntz")
     events = greatest_rows(events, "venueid", "catid", "starttime")
-    events = materialize(lookup(events, greatest_rows(venues, "venuestate"), "venueid"))
-    users = materialize(greatest_rows(users, "state", *TASTES).withColumnRenamed("userid", "buyerid"))
-    purchases = sales.where(F.col("saletime") < now).select("buyerid", "eventid").distinct()
-    purchases = materialize(
-        purchases.join(events, "eventid")
-        .join(users, "buyerid", "left")
-        .select(
-            *("buyerid", "eventid", "catid", "venuestate", "state"),
-            (F.col("starttime") >= now).alias("is_coming"),
-            F.array_compact(F.array(*(F.when(F.col(t), t) for t in TASTES))).alias("likes"),
-        )
-    )
+    events = lookup(events, greatest_rows(venues, "venuestate"), "venueid")
+    events = materialize(events.withColumn("is_coming", F.col("starttime") >= now))
+    purchases = _purchases(sales.where(F.col("saletime") < now), users, events)
+    ranked = _ranked_events(events.where("is_coming"), purchases)
 
-    ranked = _ranked_events(events.where(F.col("starttime") >= now), purchases)
-    lists = _affinities(purchases).withColumn("area", _areas("state"))
     lift = F.when(F.col("area") == _ANYWHERE, 1.0).otherwise(_home_lift(purchases))
-    lists = lists.withColumns({"weight": lift * F.col("affinity"), "depth": count + F.col("bought")})
+    lists = (
+        _affinities(purchases)
+        .withColumn("area", _areas("state"))
+        .withColumns({"weight": lift * F.col("affinity"), "depth": count + F.col("bought")})
+    )
     candidates = (
         _promising(lists, ranked)
         .withColumn("rank", F.expr("explode(sequence(1, depth))"))
-        .join(ranked, ["catid", "area", "rank"])
+        .join(ranked, [*_LIST, "rank"])
         .withColumn("in_home_state", F.expr("coalesce(venuestate = state, false)"))
         .where((F.col("area") != _ANYWHERE) | ~F.col("in_home_state"))
         .join(purchases.where("is_coming"), ["buyerid", "eventid"], "anti")
@@ -76,22 +73,34 @@ def recommend(
 
 def recommend_events(spark: SparkSession, data_dir: str, as_of: str = "2008-10-01") -> DataFrame:
     """Suggest five coming events to each buyer, from purchases, stated tastes and home state."""
-    return recommend(*read_tables(spark, data_dir, (SALES, USERS, EVENTS, VENUES)).values(), as_of)
+    return recommend(*read_each(spark, data_dir, SALES, USERS, EVENTS, VENUES), as_of)
+
+
+def _purchases(sales: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per buyer and event bought, with the event's facts and the buyer's `likes`."""
+    likes = F.array_compact(F.array(*(F.when(F.col(taste), taste) for taste in TASTES)))
+    buyers = greatest_rows(users, "state", *TASTES).withColumnRenamed("userid", "buyerid")
+    bought = sales.select("buyerid", "eventid").distinct().join(events, "eventid")
+    described = lookup(bought, buyers, "buyerid").select(
+        "buyerid", "eventid", "catid", "venuestate", "state", "is_coming", likes.alias("likes")
+    )
+    return materialize(described)
 
 
 def _areas(state: str) -> Column:
-    """The lists that a buyer or an event belongs to: that of everywhere, and that of its state."""
-    return F.expr(f"explode(IF({state} IS NULL, array('{_ANYWHERE}'), array('{_ANYWHERE}', {state})))")
+    """The areas that a buyer or an event belongs to: anywhere, and its state if it has one."""
+    anywhere = F.lit(_ANYWHERE)
+    return F.explode(F.when(F.isnull(state), F.array(anywhere)).otherwise(F.array(anywhere, state)))
 
 
 def _promising(lists: DataFrame, ranked: DataFrame) -> DataFrame:
     """A buyer's lists, less those whose first event scores below the last needed one of another."""
-    firsts = ranked.where("rank = 1").selectExpr("catid", "area", "demand_share AS first_share")
-    lasts = ranked.selectExpr("catid", "area", "rank AS depth", "demand_share AS last_share")
+    firsts = ranked.where("rank = 1").selectExpr(*_LIST, "demand_share AS first_share")
+    lasts = ranked.selectExpr(*_LIST, "rank AS depth", "demand_share AS last_share")
     assured = F.max(F.expr("weight * coalesce(last_share, 0)")).over(Window.partitionBy("buyerid"))
     return (
-        lists.join(firsts, ["catid", "area"])
-        .join(lasts, ["catid", "area", "depth"], "left")
+        lists.join(firsts, _LIST)
+        .join(lasts, [*_LIST, "depth"], "left")
         .withColumn("assured", assured)
         .where("weight * first_share >= assured")
     )
@@ -105,48 +114,54 @@ def _affinities(purchases: DataFrame) -> DataFrame:
     """
     liking = F.expr("explode(IF(size(likes) = 0, array('none'), likes))").alias("liking")
     choices = purchases.select(liking, "catid").groupBy("liking", "catid").count()
-    totals = choices.groupBy("liking").agg(F.sum("count").alias("total"))
-    proportions = choices.join(totals, "liking").selectExpr("liking", "catid", "count / total AS share")
+    # The window holds one row per category.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("liking"))
+    buyer_and_category = ("buyerid", "state", "catid")
     from_tastes = (
         purchases.select("buyerid", "state", "likes")
         .distinct()
         .select("*", liking)
-        .join(materialize(proportions), "liking")
-        .selectExpr(
-            "buyerid", "state", "catid", f"{TASTE_WEIGHT}D * share / greatest(size(likes), 1) AS weight"
-        )
+        .join(measured(choices.withColumn("share", share)), "liking")
+        .withColumn("weight", TASTE_WEIGHT * F.col("share") / F.expr("greatest(size(likes), 1)"))
+        .select(*buyer_and_category, "weight")
     )
-    from_purchases = purchases.selectExpr("buyerid", "state", "catid", "1D AS weight", "is_coming")
+    from_purchases = purchases.selectExpr(*buyer_and_category, "1D AS weight", "is_coming")
+    # Rounding keeps the order in which the weights are added from deciding ties.
     return (
         union_all([from_tastes, from_purchases])
-        .groupBy("buyerid", "state", "catid")
+        .groupBy(*buyer_and_category)
         .agg(F.round(F.sum("weight"), 9).alias("affinity"), F.count_if("is_coming").alias("bought"))
     )
 
 
 def _ranked_events(coming: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The coming events by falling demand, ranked within their category everywhere and per state."""
+    """The coming events with their `rank` by falling demand, once in each of their lists."""
     buyers = purchases.where("is_coming").groupBy("eventid").count()
-    demand = coming.join(buyers, "eventid", "left").withColumn("demand", F.expr("coalesce(count, 0) + 1"))
+    demand = coming.join(buyers, "eventid", "left")
+    demand = demand.withColumn("demand", F.expr("coalesce(count, 0) + 1"))
     totals = demand.groupBy("catid").agg(F.sum("demand").alias("total"))
     listed = lookup(demand, totals, "catid").select(
-        *("eventid", "starttime", "catid", "venuestate"),
+        "eventid",
+        "starttime",
+        "catid",
+        "venuestate",
         F.expr("demand / total AS demand_share"),
         F.expr("-demand AS lack_of_demand"),
         _areas("venuestate").alias("area"),
     )
     order = ["lack_of_demand", "starttime", "eventid"]
-    return materialize(running(listed, ["catid", "area"], order, rank=Total(F.lit(1))))
+    return materialize(running(listed, _LIST, order, rank=Total(F.lit(1))))
 
 
 def _home_lift(purchases: DataFrame) -> float:
     """The odds of buying at home over the odds if states played no part; at least 1."""
-    flows = purchases.groupBy("state", "venuestate").count().dropna()
-    states = flows.selectExpr(
-        "stack(2, state, count, 0L, IF(state = venuestate, count, 0), venuestate, 0L, count, 0L)"
-        " AS (state, bought, hosted, at_home)"
-    )
-    states = states.groupBy("state").agg(*(F.sum(c).cast("double").alias(c) for c in states.columns[1:]))
+    flows = purchases.groupBy("state", "venuestate").agg(F.expr("double(count(*)) AS n")).dropna()
+    both_ends = [
+        flows.selectExpr("state", "n AS bought", "IF(state = venuestate, n, 0) AS at_home"),
+        flows.selectExpr("venuestate AS state", "n AS hosted"),
+    ]
+    sums = (F.sum(name).alias(name) for name in ("bought", "at_home", "hosted"))
+    states = union_all(both_ends).groupBy("state").agg(*sums).fillna(0)
     total, at_home, by_chance = states.agg(
         F.sum("bought"), F.sum("at_home"), F.expr("sum(bought * hosted) / sum(bought)")
     ).first()

@@ -39,7 +39,8 @@ def imputed_taste(users: DataFrame, taste: str, folds: int = 4) -> DataFrame:
     features = [f"coalesce(2 * int({name}) - 1, 0)" for name in others]
     users = materialize(greatest_rows(users, *TASTES))
     users = users.selectExpr("*", f"pmod(xxhash64(userid), {folds}) AS fold", f"{taste} AS stated")
-    patterns = materialize(users.where("stated IS NOT NULL").groupBy("fold", "stated", *others).count())
+    stating = users.where("stated IS NOT NULL")
+    patterns = materialize(stating.groupBy("fold", "stated", *others).count())
 
     def margin_without(fold: int) -> str:
         rows = patterns.where(F.col("fold") != fold)
@@ -55,7 +56,9 @@ def imputed_taste(users: DataFrame, taste: str, folds: int = 4) -> DataFrame:
     return scored.withColumn("filled", F.expr("coalesce(stated, probability >= 0.5)"))
 
 
-def segment_users(warehouse: Warehouse, users: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
+def segment_users(
+    warehouse: Warehouse, users: DataFrame, count: int = 5, seed: int = 1
+) -> DataFrame:
     """Divide the users into at most `count` segments by k-means, and store the segments.
 
     A user's point has 1 for a liking, 0 for a dislike and 0.5 for an unknown taste. Returns each
@@ -65,10 +68,13 @@ def segment_users(warehouse: Warehouse, users: DataFrame, count: int = 5, seed:
     known = " + ".join(f"int({name} IS NOT NULL)" for name in TASTES)
     users = materialize(greatest_rows(users, *TASTES))
     users = users.selectExpr("userid", f"{known} AS known_tastes", *coordinates)
-    points, point_count = materialize_counted(users.groupBy(*TASTES).agg(F.count("*").alias("users")))
+    points = users.groupBy(*TASTES).agg(F.count("*").alias("users"))
+    points, point_count = materialize_counted(points)
     if point_count > 1:
         points = points.select("*", feature_vector(TASTES))
-        k_means = KMeans(k=count, weightCol="users", predictionCol="cluster", maxIter=15, tol=0.01, seed=seed)
+        k_means = KMeans(
+            k=count, weightCol="users", predictionCol="cluster", maxIter=15, tol=0.01, seed=seed
+        )
         points = k_means.fit(points).transform(points)
     else:
         points = points.withColumn("cluster", F.lit(0))
@@ -83,15 +89,23 @@ def segment_users(warehouse: Warehouse, users: DataFrame, count: int = 5, seed:
 
     centres = warehouse.read(SEGMENTS).select("segment", F.struct(*TASTES).alias("mean"))
     distance = " + ".join(f"pow({name} - mean.{name}, 2)" for name in TASTES)
-    placed = points.join(centres, "segment").selectExpr(*TASTES, "segment", f"{distance} AS distance")
+    placed = points.join(centres, "segment").selectExpr(
+        *TASTES, "segment", f"{distance} AS distance"
+    )
+    # One row per pattern, so at most 3**10.
     return users.join(F.broadcast(placed), list(TASTES)).drop(*TASTES)
 
 
-def impute_user_tastes(spark: SparkSession, data_dir: str, taste: str = "likemusicals") -> DataFrame:
+def impute_user_tastes(
+    spark: SparkSession, data_dir: str, taste: str = "likemusicals"
+) -> DataFrame:
     """Estimate a taste that short records and empty fields left null, from the stated ones."""
     return imputed_taste(read_table(spark, data_dir, USERS), taste)
 
 
 def segment_users_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the users into five audiences with like tastes."""
+    """Divide the users into five audiences with like tastes.
+
+    Returns each user's `segment` and distance from its mean. Means and sizes are stored as a table.
+    """
     return segment_users(Warehouse.temporary(spark), read_table(spark, data_dir, USERS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.graphs import components
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import lookup, measured
 from loadwright.sources.tables import read_table
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import USERS
@@ -21,7 +21,7 @@ def one_slip_apart(users: DataFrame) -> DataFrame:
     Each address is filed under itself and under each text left by deleting one of its code points.
     Two addresses are one slip apart exactly if one's deletion is the other, or both leave the same
     text at the same position. So the join meets only pairs that belong in the result, however many
-    addresses share a name or a domain. Texts travel as hashes, and the pairs are confirmed at the end.
+    addresses share a name or a domain. Texts travel as hashes, so pairs are confirmed at the end.
     """
     addresses = materialize(
         users.selectExpr(f"{_ADDRESS} AS email", "userid")
@@ -33,19 +33,20 @@ def one_slip_apart(users: DataFrame) -> DataFrame:
     filed = addresses.selectExpr("*", "explode(sequence(0, length(email))) AS position")
     filed = filed.selectExpr("*", f"xxhash64({remainder}) AS text")
     # Most texts belong to one address. They are weeded out before any address is shuffled.
-    owners = filed.groupBy("text").agg(F.expr("min(xxhash64(email)) != max(xxhash64(email)) AS shared"))
-    filed = materialize(filed.join(materialize(owners.where("shared").select("text")), "text", "semi"))
+    owner = F.xxhash64("email")
+    texts = filed.groupBy("text").agg((F.min(owner) != F.max(owner)).alias("shared"))
+    filed = materialize(filed.join(measured(texts.where("shared").select("text")), "text", "semi"))
 
     deletions = filed.where("position > 0").selectExpr(
         "text", "explode(array(0, position)) AS position", "struct(email, userid) AS one"
     )
+    partners = filed.selectExpr("text", "position", "struct(email, userid) AS other")
     return (
-        deletions.join(filed.selectExpr("*", "struct(email, userid) AS other"), ["text", "position"])
+        deletions.join(partners, ["text", "position"])
         .where("levenshtein(one.email, other.email, 1) = 1")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-        .selectExpr(
-            "a.email AS email_a", "b.email AS email_b", "a.userid AS userid_a", "b.userid AS userid_b"
-        )
+        .select("a.email", "b.email", "a.userid", "b.userid")
+        .toDF("email_a", "email_b", "userid_a", "userid_b")
         .distinct()
     )
 
@@ -69,16 +70,25 @@ def account_clusters(users: DataFrame) -> DataFrame:
         .distinct()
         .join(linked, "userid", "left")
         .selectExpr(
-            "userid", "coalesce(component, userid) AS cluster_id", "coalesce(size, 1) AS cluster_size"
+            "userid",
+            "coalesce(component, userid) AS cluster_id",
+            "coalesce(size, 1) AS cluster_size",
         )
     )
 
 
 def near_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find probable duplicate accounts: e-mail addresses one typing slip apart."""
+    """Find probable duplicate accounts: e-mail addresses one typing slip apart.
+
+    Case and surrounding spaces are ignored. Returns each pair with the least user id of either
+    side.
+    """
     return one_slip_apart(read_table(spark, data_dir, USERS))
 
 
 def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that share e-mail addresses or phone numbers, over chains of any length."""
+    """Group the accounts that share e-mail addresses or phone numbers, directly or in chains.
+
+    Returns every user id with the least id and the size of its cluster.
+    """
     return account_clusters(read_table(spark, data_dir, USERS))

@@ -41,7 +41,10 @@ def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
             F.expr("sum(IF(is_null, count, 0)) AS null_count"),
             F.expr("count_if(NOT is_null) AS distinct_count"),
             F.expr("max(length(text)) AS max_length"),
-            *(F.expr(f"{f}({slot}) AS {f}_{slot}") for f in ("min", "max") for slot in ("number", "text")),
+            F.expr("min(number) AS min_number"),
+            F.expr("max(number) AS max_number"),
+            F.expr("min(text) AS min_text"),
+            F.expr("max(text) AS max_text"),
         )
     )
 
@@ -64,7 +67,10 @@ def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the seven tables."""
+    """Profile every column of the seven tables.
+
+    Returns each column's nulls, exact distinct count, least and greatest value, and longest text.
+    """
     return profile_columns(read_tables(spark, data_dir, TABLES))
 
 

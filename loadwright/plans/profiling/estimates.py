@@ -13,7 +13,7 @@ from loadwright.operators.joins import lookup, union_all
 from loadwright.operators.validation import sound_rows
 from loadwright.operators.versions import greatest_rows
 from loadwright.sources.lines import landed_lines
-from loadwright.sources.tables import LANDED_FILES, read_table
+from loadwright.sources.tables import LANDED_FILES, read_each, read_table
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 from loadwright.tickets import EVENTS, LISTINGS, SALES, SALES_FILE
@@ -52,14 +52,17 @@ def store_buyer_sketches(sales: DataFrame, folder: str) -> None:
     days = (
         sales.where("saletime IS NOT NULL")
         .groupBy(F.col("saletime").cast("date").alias("day"))
-        .agg(F.count("*").alias("sale_rows"), F.hll_sketch_agg("buyerid", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("sale_rows"),
+            F.hll_sketch_agg("buyerid", SKETCH_BITS).alias("sketch"),
+        )
     )
     with Folder(sales.sparkSession, folder).published() as draft:
         days.write.parquet(draft.path)
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
-    """Sale rows and distinct buyers per day, per month and in all, from the daily sketches alone."""
+    """Sale rows and distinct buyers per day, per month and in all, from the sketches alone."""
     periods = "stack(3, 'day', string(day), 'month', left(string(day), 7), 'all', 'all')"
     return (
         sketches.selectExpr(f"{periods} AS (grain, period)", "sale_rows", "sketch")
@@ -83,9 +86,8 @@ def price_quantiles(listings: DataFrame, events: DataFrame) -> DataFrame:
             F.percentile_approx("priceperticket", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("q"),
             F.max("priceperticket").alias("max_price"),
         )
-        .selectExpr(
-            "catid", "price_count", "min_price", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99", "max_price"
-        )
+        .withColumns({"p01": F.col("q")[0], "p50": F.col("q")[1], "p99": F.col("q")[2]})
+        .select("catid", "price_count", "min_price", "p01", "p50", "p99", "max_price")
     )
 
 
@@ -96,7 +98,7 @@ def store_id_filter(sales: DataFrame, folder: str) -> None:
 
 
 def screen_incoming(landed: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Each delivered sale id with its number of sound records, and whether it may be loaded already."""
+    """Each delivered sale id with its count of sound records, and whether it may be loaded."""
     incoming = sound_rows(landed_lines(landed, [SALES_FILE]), SALES_FILE)
     counted = incoming.groupBy("salesid").agg(F.count("*").alias("records"))
     return probe_filter(counted, "salesid", id_filter, "maybe_loaded")
@@ -127,11 +129,14 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of asking prices per category, as plausible ranges for new loads."""
-    return price_quantiles(read_table(spark, data_dir, LISTINGS), read_table(spark, data_dir, EVENTS))
+    return price_quantiles(*read_each(spark, data_dir, LISTINGS, EVENTS))
 
 
 def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen incoming sale ids against a stored filter, so that only suspects need an exact check."""
+    """Screen incoming sale ids against a stored filter, so only suspects need an exact check.
+
+    `maybe_loaded` is true for every id that the table has, and for about 0.5% of the others.
+    """
     folder = scratch_folder(spark, "sale-id-filter")
     store_id_filter(read_table(spark, data_dir, SALES), folder)
     return screen_incoming(read_table(spark, data_dir, LANDED_FILES), spark.read.parquet(folder))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import constant_rows, mapped
 from loadwright.operators.duplicates import PROFILE_MEASURES, profile_statement
-from loadwright.operators.joins import lookup, union_all
+from loadwright.operators.joins import measured, union_all
 from loadwright.operators.versions import names_where
 from loadwright.plans import trial
+from loadwright.session import concurrently
 from loadwright.sources.tables import read_tables
-from loadwright.specs import TableSpec
+from loadwright.specs import ForeignKey, TableSpec
 from loadwright.storage.results import ResultStore
 from loadwright.storage.scratch import scratch_folder
 from loadwright.tickets import EVENTS, FOREIGN_KEYS, LISTINGS, SALES, TABLES, USERS
@@ -60,21 +61,33 @@ def skew_bands(tables: Tables, keys: Keys) -> DataFrame:
     )
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("key"))
     return bands.join(_key_names(bands, keys), "key").select(
-        *("table_name", "column_name", "band", "value_count", "row_count"),
+        "table_name",
+        "column_name",
+        "band",
+        "value_count",
+        "row_count",
         share.alias("row_share"),
-        *("top_value", "top_rows"),
+        "top_value",
+        "top_rows",
     )
 
 
-def orphans(tables: Tables, foreign_keys: Sequence[tuple[TableSpec, str, TableSpec]]) -> DataFrame:
-    """Per (table, column, parent), the rows and values that the parent's ids do not include."""
-    parents = list(dict.fromkeys(parent for _, _, parent in foreign_keys))
-    parent_ids = _key_values(tables, [(parent, parent.id_column) for parent in parents]).distinct()
-    parent_of_key = {n: parents.index(parent) for n, (_, _, parent) in enumerate(foreign_keys)}
+def orphans(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """Per foreign key, the rows and values that the parent's ids do not include.
+
+    Rows are counted per value first, so only distinct values are joined.
+    """
+    parents = list(dict.fromkeys(key.parent for key in foreign_keys))
+    parent_ids = (
+        _key_values(tables, [(parent, parent.id_column) for parent in parents])
+        .distinct()
+        .selectExpr("key AS parent", "value", "true AS found")
+    )
+    parent_of_key = {n: parents.index(key.parent) for n, key in enumerate(foreign_keys)}
     totals = (
-        value_counts(tables, [(table, column) for table, column, _ in foreign_keys])
+        value_counts(tables, [(key.table, key.column) for key in foreign_keys])
         .withColumn("parent", mapped("key", parent_of_key))
-        .join(parent_ids.selectExpr("key AS parent", "value", "true AS found"), ["parent", "value"], "left")
+        .join(parent_ids, ["parent", "value"], "left")
         .groupBy("key")
         .agg(
             F.expr("sum(rows_count) AS row_count"),
@@ -85,8 +98,11 @@ def orphans(tables: Tables, foreign_keys: Sequence[tuple[TableSpec, str, TableSp
     )
     names = constant_rows(
         totals.sparkSession,
-        [(n, table.name, column, parent.name) for n, (table, column, parent) in enumerate(foreign_keys)],
-        *("key", "table_name", "column_name", "parent_table"),
+        [(n, key.table.name, key.column, key.parent.name) for n, key in enumerate(foreign_keys)],
+        "key",
+        "table_name",
+        "column_name",
+        "parent_table",
     )
     named = names.join(totals, "key", "left").drop("key")
     return named.fillna(0, ["row_count", "orphan_rows", "orphan_ids"])
@@ -108,11 +124,12 @@ def inclusions(tables: Tables) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, key)) AS mask"))
         .groupBy("mask")
         .count()
-        .withColumn("keys", F.expr(f"filter(sequence(0, {len(keys) - 1}), n -> getbit(mask, n) = 1)"))
+        .withColumn("key", F.expr(f"explode(sequence(0, {len(keys) - 1}))"))
+        .where("getbit(mask, key) = 1")
     )
     # One row per key, with its overlap with every key; its overlap with itself is its size.
     overlap = F.array(*(F.expr(f"sum(count * getbit(mask, {n}))") for n in range(len(keys))))
-    overlaps = masks.withColumn("key", F.explode("keys")).groupBy("key").agg(overlap.alias("shared"))
+    overlaps = masks.groupBy("key").agg(overlap.alias("shared"))
     pairs = [
         (key, parent, table.name, column, parent_table.name)
         for key, (table, column) in enumerate(keys)
@@ -135,10 +152,13 @@ def inclusions(tables: Tables) -> DataFrame:
 
 
 def id_conflicts(rows: DataFrame) -> DataFrame:
-    """Per repeated id (the first column): its rows, its versions, and the columns they differ in."""
+    """Per repeated id (the first column): its rows, its versions, and the columns they differ in.
+
+    The ids are counted first, so that whole rows are compared only where an id repeats.
+    """
     key, *others = rows.columns
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    versions = lookup(rows, repeated, key, "semi").groupBy(*rows.columns).count()
+    versions = rows.join(measured(repeated), key, "semi").groupBy(*rows.columns).count()
     differs = {
         name: F.expr(f"min(`{name}`) != max(`{name}`) OR count(`{name}`) NOT IN (0, count(*))")
         for name in others
@@ -151,7 +171,10 @@ def id_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often seller ids repeat in the listings, store the result, and fetch it by id."""
+    """Measure how often seller ids repeat in the listings, store the result, and fetch it by id.
+
+    Returns one row: the distinct and the repeated ids, and the rows of each.
+    """
     table_name = trial.with_attached(spark, data_dir, LISTINGS).qualified(LISTINGS.name)
     store = ResultStore(spark, scratch_folder(spark, "results"))
     return store.fetch(submit_profile(store, table_name, "sellerid"))
@@ -164,18 +187,28 @@ def duplicate_profile_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unevenly each candidate distribution key spreads the listings and the sales."""
+    """Show how unevenly each candidate distribution key spreads the listings and the sales.
+
+    Returns per key its values in bands of 1, 2, 4, ... rows, with each band's share and top value.
+    """
     tables = read_tables(spark, data_dir, (LISTINGS, SALES))
     return skew_bands(tables, [key for key in id_columns(tables) if key != (SALES, "salesid")])
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ids that lead nowhere, since the tables load independently of each other."""
+    """Count the ids that lead nowhere, since the tables load independently of each other.
+
+    Returns one row per foreign key, with its orphaned rows and distinct missing ids.
+    """
     return orphans(read_tables(spark, data_dir, TABLES), FOREIGN_KEYS)
 
 
 def discover_key_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find from the values alone which id columns point to which table."""
+    """Find from the values alone which id columns point to which table.
+
+    Returns per column and table the share of the column's values among the table's ids
+    (`containment`), and the share of those ids that it uses (`coverage`).
+    """
     return inclusions(read_tables(spark, data_dir, TABLES))
 
 
@@ -183,8 +216,8 @@ def repeated_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated ids of the large tables, telling harmless copies from conflicts."""
     tables = read_tables(spark, data_dir, (USERS, EVENTS, LISTINGS, SALES))
     return union_all(
-        id_conflicts(rows).select(F.lit(table.name).alias("table_name"), "*")
-        for table, rows in tables.items()
+        conflicts.select(F.lit(table.name).alias("table_name"), "*")
+        for table, conflicts in zip(tables, concurrently(spark, id_conflicts, tables.values()))
     )
 
 
@@ -193,7 +226,8 @@ def _key_values(tables: Tables, keys: Keys) -> DataFrame:
     frames = []
     for table, numbered in groupby(enumerate(keys), lambda entry: entry[1][0]):
         pairs = [f"{n}, bigint(`{column}`)" for n, (_, column) in numbered]
-        frames.append(tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (key, value)"))
+        stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (key, value)"
+        frames.append(tables[table].selectExpr(stacked))
     return union_all(frames).where("value IS NOT NULL")
 
 

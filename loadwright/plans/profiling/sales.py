@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import lookup, measured
 from loadwright.operators.running import Previous, Total, running
 from loadwright.operators.sampling import stratified_sample
 from loadwright.operators.versions import greatest_rows
@@ -37,9 +37,9 @@ def oversold(listings: DataFrame, sales: DataFrame) -> DataFrame:
     sales = materialize(greatest_rows(sales, "listid", "qtysold", "saletime"))
     totals = sales.groupBy("listid").agg(F.sum("qtysold").alias("tickets_sold"))
     over = greatest_rows(listings, "sellerid", "numtickets").join(totals, "listid")
-    over = over.where("tickets_sold > numtickets")
+    over = measured(over.where("tickets_sold > numtickets"))
     order = ["untimed", "saletime", "salesid"]
-    their_sales = lookup(sales, over, "listid", "inner").withColumn("untimed", F.isnull("saletime"))
+    their_sales = sales.join(over, "listid").withColumn("untimed", F.isnull("saletime"))
     return (
         running(their_sales, ["listid"], order, sold_so_far=Total(F.col("qtysold")))
         .where("sold_so_far > numtickets")
@@ -64,12 +64,18 @@ def id_gaps(sales: DataFrame) -> DataFrame:
 
 
 def sales_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales whose seller, event, price or time contradicts the listing they came from."""
+    """Find sales whose seller, event, price or time contradicts the listing they came from.
+
+    Returns each such sale row with one flag per kind of contradiction.
+    """
     return mismatches(read_table(spark, data_dir, SALES), read_table(spark, data_dir, LISTINGS))
 
 
 def oversold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find listings that sold more tickets than they offered."""
+    """Find listings that sold more tickets than they offered.
+
+    Returns each with its tickets sold, and the sale that first went over in order of time.
+    """
     return oversold(read_table(spark, data_dir, LISTINGS), read_table(spark, data_dir, SALES))
 
 

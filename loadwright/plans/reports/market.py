@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.joins import union_all
 from loadwright.operators.running import Latest, running
 from loadwright.operators.versions import greatest_rows
-from loadwright.sources.tables import read_tables
+from loadwright.sources.tables import read_each
 from loadwright.tickets import LISTINGS, SALES
 
 
@@ -18,16 +18,12 @@ def newest_offers(sales: DataFrame, listings: DataFrame) -> DataFrame:
     This as-of join pairs nothing up. Offers and sales go on one timeline per event, with offers
     first at equal times, and each sale takes the latest offer that the timeline has passed.
     """
-    offers = greatest_rows(listings, "eventid", "priceperticket", "listtime").dropna()
+    offers = greatest_rows(listings, "eventid", "listtime", "priceperticket").dropna()
+    offers = offers.toDF("id", "eventid", "time", "price")
+    sales = greatest_rows(sales, "eventid", "saletime", "pricepaid", "qtysold")
+    sales = sales.toDF("id", "eventid", "time", "price", "qtysold")
     timeline = union_all(
-        [
-            offers.selectExpr(
-                "eventid", "listtime AS time", "false AS is_sale", "listid AS id", "priceperticket AS price"
-            ),
-            greatest_rows(sales).selectExpr(
-                "eventid", "saletime AS time", "true AS is_sale", "salesid AS id", "pricepaid AS price", "qtysold"
-            ),
-        ]
+        [offers.withColumn("is_sale", F.lit(False)), sales.withColumn("is_sale", F.lit(True))]
     )
     offer = F.when(~F.col("is_sale"), F.struct("id", "time", "price"))
     passed = running(timeline, ["eventid"], ["time", "is_sale", "id"], newest=Latest(offer))
@@ -57,16 +53,17 @@ def open_tickets(listings: DataFrame, sales: DataFrame) -> DataFrame:
     return (
         movements.where("day IS NOT NULL")
         .groupBy("eventid", "day")
-        .agg(F.expr("coalesce(sum(numtickets), 0) AS listed"), F.expr("coalesce(sum(qtysold), 0) AS sold"))
+        .agg(F.sum("numtickets").alias("listed"), F.sum("qtysold").alias("sold"))
+        .fillna(0, ["listed", "sold"])
         .withColumn("open_tickets", F.sum(F.col("listed") - F.col("sold")).over(so_far))
     )
 
 
 def asking_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each sale beside the newest asking price for its event at the moment of the sale."""
-    return newest_offers(*read_tables(spark, data_dir, (SALES, LISTINGS)).values())
+    return newest_offers(*read_each(spark, data_dir, SALES, LISTINGS))
 
 
 def open_tickets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each event's stock of unsold tickets from day to day."""
-    return open_tickets(*read_tables(spark, data_dir, (LISTINGS, SALES)).values())
+    return open_tickets(*read_each(spark, data_dir, LISTINGS, SALES))

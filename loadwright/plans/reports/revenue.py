@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.joins import lookup
 from loadwright.operators.versions import greatest_rows
-from loadwright.sources.tables import read_tables
+from loadwright.sources.tables import read_each
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import CALENDAR, CATEGORIES, EVENTS, SALES
 
@@ -16,7 +16,9 @@ def category_rollup(
     sales: DataFrame, events: DataFrame, categories: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Sales by quarter and category (level 3), category group (2), quarter (1) and in all (0)."""
-    sales = greatest_rows(sales, "buyerid", "eventid", "dateid", "qtysold", "pricepaid", "commission")
+    sales = greatest_rows(
+        sales, "buyerid", "eventid", "dateid", "qtysold", "pricepaid", "commission"
+    )
     quarters = greatest_rows(calendar, "year", "qtr").withColumn("qtr", F.rtrim("qtr"))
     kinds = lookup(
         greatest_rows(events, "catid"), greatest_rows(categories, "catgroup", "catname"), "catid"
@@ -45,10 +47,10 @@ def top_events(sales: DataFrame, events: DataFrame, count: int = 5) -> DataFrame
     priced = greatest_rows(sales, "eventid", "pricepaid").where("pricepaid IS NOT NULL")
     revenues = priced.groupBy("eventid").agg(F.sum("pricepaid").alias("revenue"))
     revenues = materialize(revenues.join(greatest_rows(events, "catid", "eventname"), "eventid"))
-    position = F.row_number().over(Window.partitionBy("catid").orderBy(F.desc("revenue"), "eventid"))
+    best_first = Window.partitionBy("catid").orderBy(F.desc("revenue"), "eventid")
     totals = revenues.groupBy("catid").agg(F.sum("revenue").alias("total"))
     return (
-        revenues.withColumn("position", position)
+        revenues.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .join(totals, "catid")
         .selectExpr(
@@ -63,7 +65,11 @@ def daily_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     per_day_id = (
         greatest_rows(sales, "dateid", "qtysold", "pricepaid")
         .groupBy("dateid")
-        .agg(F.count("*").alias("sales"), F.sum("qtysold").alias("sold"), F.sum("pricepaid").alias("paid"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("qtysold").alias("sold"),
+            F.sum("pricepaid").alias("paid"),
+        )
     )
     days = (
         greatest_rows(calendar, "caldate")
@@ -90,15 +96,14 @@ def daily_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def sales_rollup_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by quarter, category group and category, with subtotals and a grand total."""
-    tables = read_tables(spark, data_dir, (SALES, EVENTS, CATEGORIES, CALENDAR))
-    return category_rollup(*tables.values())
+    return category_rollup(*read_each(spark, data_dir, SALES, EVENTS, CATEGORIES, CALENDAR))
 
 
 def top_events_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest-grossing events of each category."""
-    return top_events(*read_tables(spark, data_dir, (SALES, EVENTS)).values())
+    return top_events(*read_each(spark, data_dir, SALES, EVENTS))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sales of every calendar day, with a seven-day and a year-to-date total."""
-    return daily_trend(*read_tables(spark, data_dir, (SALES, CALENDAR)).values())
+    return daily_trend(*read_each(spark, data_dir, SALES, CALENDAR))

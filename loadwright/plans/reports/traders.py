@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.graphs import page_rank
+from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.versions import greatest_rows
-from loadwright.sources.tables import read_table, read_tables
+from loadwright.sources.tables import read_each, read_table
 from loadwright.storage.scratch import materialize
 from loadwright.tickets import LISTINGS, SALES, USERS
 
@@ -23,7 +24,8 @@ def biggest_buyers(sales: DataFrame, users: DataFrame, count: int = 10) -> DataF
         .limit(count)
         .withColumn("position", F.row_number().over(Window.orderBy(*ranking)))
     )
-    accounts = users.withColumnRenamed("userid", "buyerid").join(F.broadcast(top), "buyerid", "semi")
+    accounts = users.withColumnRenamed("userid", "buyerid")
+    accounts = accounts.join(broadcast_if_small(top, count), "buyerid", "semi")
     named = top.join(greatest_rows(accounts, "firstname", "lastname"), "buyerid", "left")
     return named.select("position", "buyerid", "firstname", "lastname", "tickets", "spent")
 
@@ -79,7 +81,7 @@ def trader_scores(sales: DataFrame, iterations: int = 20) -> DataFrame:
 
 def top_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten buyers of the most tickets."""
-    return biggest_buyers(*read_tables(spark, data_dir, (SALES, USERS)).values())
+    return biggest_buyers(*read_each(spark, data_dir, SALES, USERS))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,12 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each seller the share of listed tickets that sold, and the payout."""
-    return sell_through(*read_tables(spark, data_dir, (LISTINGS, SALES)).values())
+    return sell_through(*read_each(spark, data_dir, LISTINGS, SALES))
 
 
 def trader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score users by their weight in the network of who buys from whom."""
+    """Score users by their weight in the network of who buys from whom.
+
+    Returns each user's PageRank after 20 iterations, with their distinct buyers and sellers.
+    """
     return trader_scores(read_table(spark, data_dir, SALES))

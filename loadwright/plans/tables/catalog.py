@@ -67,7 +67,10 @@ def registered_tables(warehouse: Warehouse, tables: Iterable[TableSpec]) -> Data
 
 
 def create_and_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the seven tables into a new database, twice over, and describe what it then holds."""
+    """Bring the seven tables into a new database, twice over, and describe what it then holds.
+
+    The second creation changes nothing. Returns each table's id, columns, keys and row count.
+    """
     warehouse = Warehouse.temporary(spark)
     sources = read_tables(spark, data_dir, TABLES)
     import_tables(warehouse, sources)

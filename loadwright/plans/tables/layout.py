@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import colocated_join, unbucket_if_skewed
+from loadwright.operators.loader import traceable_label
 from loadwright.plans import trial
 from loadwright.sources.tables import read_table
 from loadwright.specs import TableSpec
@@ -25,9 +26,10 @@ def removed_rows_table(table: TableSpec) -> TableSpec:
     return TableSpec(f"{table.name}_removed", table.columns)
 
 
-def rewrite(warehouse: Warehouse, table: TableSpec) -> None:
+def repack(warehouse: Warehouse, table: TableSpec) -> None:
     """Merge the small files of many appends into whole sorted buckets. No row changes."""
-    warehouse.commit(replace={table: warehouse.read(table)})
+    label = traceable_label(warehouse.last_commit + 1)
+    warehouse.commit(replace={table: warehouse.read(table)}, labels=[label])
 
 
 def compact(warehouse: Warehouse, table: TableSpec, newest_by: str) -> DataFrame:
@@ -116,12 +118,18 @@ def file_ranges(warehouse: Warehouse, table: TableSpec) -> DataFrame:
 
 
 def compact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the listings with one row per listing, and set the removed rows aside."""
+    """Rewrite the listings with one row per listing, and set the removed rows aside.
+
+    The row with the latest `listtime` stays. Returns the kept rows, each with its `removed_rows`.
+    """
     return compact(trial.with_copies(spark, data_dir, LISTINGS), LISTINGS, newest_by="listtime")
 
 
 def colocated_listing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store listings and sales by their shared key, and match every sale to its listing."""
+    """Store listings and sales by their shared key, and match every sale to its listing.
+
+    Repeated ids multiply. Returns one row per pair, with the days from listing to sale.
+    """
     return sales_with_listings(trial.with_copies(spark, data_dir, LISTINGS, SALES))
 
 
@@ -131,7 +139,10 @@ def sorted_sales_date_range(
     first: date = date(2008, 3, 1),
     last: date = date(2008, 3, 31),
 ) -> DataFrame:
-    """Store the sales in date order, and total a span of dates from the stored table."""
+    """Store the sales in date order, and total a span of dates from the stored table.
+
+    Returns the sales, tickets and revenue per day id and event.
+    """
     stored = trial.with_copies(spark, data_dir, SALES_BY_DATE).read(SALES_BY_DATE)
     return sales_between(stored, read_table(spark, data_dir, CALENDAR), first, last)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -19,8 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods, and typing a wide table would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording where each Column was made costs several calls to the JVM per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The current database belongs to the whole session, so threads take turns at changing it.
+_database_lock = threading.Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,12 +43,13 @@ def run_statement(spark: SparkSession, statement: str, database: str | None = No
     """`spark.sql`, with unqualified names looked up in `database` instead of the current one."""
     if database is None:
         return spark.sql(statement)
-    current = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        return spark.sql(statement)
-    finally:
-        spark.catalog.setCurrentDatabase(current)
+    with _database_lock:
+        current = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database)
+        try:
+            return spark.sql(statement)
+        finally:
+            spark.catalog.setCurrentDatabase(current)
 
 
 def concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -1,7 +1,7 @@
 """Listing, testing and staging tables of ZIP archives (`archive_id`, `content`).
 
-A ZIP cannot be split, so the work is parallel across archives. Testing and staging stream each member
-in chunks.
+A ZIP cannot be split, so the work is parallel across archives. Testing and staging stream each
+member in chunks.
 """
 
 from __future__ import annotations
@@ -39,10 +39,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """Every directory entry of every readable archive. Nothing is unpacked."""
-    schema = f"{_ENTRY}, compressed_size BIGINT"
-    entries = _expand(archives.select("archive_id", "content"), archive_tasks.directory_entries, schema)
+    contents, schema = archives.select("archive_id", "content"), f"{_ENTRY}, compressed_size BIGINT"
     is_directory = F.col("member").endswith("/").alias("is_directory")
-    return entries.select("archive_id", "position", "member", is_directory, "size", "compressed_size")
+    return _expand(contents, archive_tasks.directory_entries, schema).select(
+        "archive_id", "position", "member", is_directory, "size", "compressed_size"
+    )
 
 
 def extract_members(archives: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ LANDED_FILES = TableSpec(
 
 # The files that loads wait for.
 EXPECTED_FILES = TableSpec(
-    "expected_files", required(folder="STRING", file_name="STRING") + columns(due_at="TIMESTAMP_NTZ")
+    "expected_files",
+    required(folder="STRING", file_name="STRING") + columns(due_at="TIMESTAMP_NTZ"),
 )
 
 # One row per rejected record: `tbl` is the id of its table and `query` that of its load.
@@ -58,6 +59,7 @@ TABLE_REGISTRY = TableSpec("table_registry", required(id="BIGINT", name="STRING"
 
 
 def table_path(data_dir: str, table: TableSpec) -> str:
+    """Where a table lies: either one Parquet file or a folder of them."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -66,7 +68,13 @@ def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFram
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
+def read_each(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[DataFrame]:
+    """Several tables, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def read_tables(
     spark: SparkSession, data_dir: str, tables: Iterable[TableSpec]
 ) -> dict[TableSpec, DataFrame]:
+    """Several tables, by their declarations."""
     return {table: read_table(spark, data_dir, table) for table in tables}

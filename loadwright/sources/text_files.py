@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import broadcast_if_small
+from loadwright.operators.joins import measured
 from loadwright.sources.lines import only_files
 from loadwright.specs import FileLayout
-from loadwright.storage.scratch import materialize_counted
 
 # Up to this many chosen files are named in the plan, so that no other file is opened.
 NAMED_FILES = 20_000
@@ -76,7 +75,7 @@ def numbered(stored: DataFrame) -> DataFrame:
     last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     offsets = splits.select("file_id", "split", (last_line - F.col("last_row_id")).alias("offset"))
     return (
-        stored.join(broadcast_if_small(*materialize_counted(offsets)), ["file_id", "split"])
+        stored.join(measured(offsets), ["file_id", "split"])
         .withColumn("line_number", F.col("row_id") + F.col("offset"))
         .drop("split", "row_id", "offset")
     )

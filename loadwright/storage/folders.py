@@ -1,11 +1,17 @@
-"""Folder operations on any file system that the Spark session can reach."""
+"""Folder operations on any file system that the Spark session can reach.
+
+Nothing here removes a path that it was given. Only the children that a `Folder` has itself named
+with a fresh random id are ever deleted.
+"""
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,37 +20,43 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._new_location(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(location)
-        self.path: str = self._location.toString()
+        self.path: str = self._files.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._location.getParent().toString())
+        return self._at(self._location().getParent().toString())
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        return self._files.exists(self._location())
 
     def create(self) -> Folder:
-        self._files.mkdirs(self._location)
+        """Make this folder and any missing ones above it."""
+        self._files.mkdirs(self._location())
         return self
 
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
-        if not self.exists():
+        location = self._location()
+        if not self._files.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step. An existing target is never replaced."""
         if target.exists():
             raise FileExistsError(target.path)
         target.parent.create()
-        if not self._files.rename(self._location, target._location):
+        if not self._files.rename(self._location(), target._location()):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def new_child(self, prefix: str) -> Folder:
@@ -54,7 +66,7 @@ class Folder:
     def child_until_exit(self, prefix: str) -> Folder:
         """Make a new folder inside this one that is removed when the application ends."""
         child = self.new_child(prefix).create()
-        self._files.deleteOnExit(child._location)
+        self._files.deleteOnExit(child._location())
         return child
 
     @contextmanager
@@ -64,7 +76,7 @@ class Folder:
         try:
             yield child
         finally:
-            self._files.delete(child._location, True)
+            self._files.delete(child._location(), True)
 
     @contextmanager
     def published(self) -> Iterator[Folder]:
@@ -81,5 +93,14 @@ class Folder:
             yield draft
             draft.create().move_to(self)
         # When two writers race, Hadoop moves the loser's draft into the winner's folder.
-        if (self / draft._location.getName()).exists():
+        if (self / draft.name).exists():
             raise FileExistsError(self.path)
+
+    def _location(self) -> JavaObject:
+        return self._new_location(self.path)
+
+    def _at(self, qualified_path: str) -> Folder:
+        """Another folder on the same file system, without a call to the JVM."""
+        other = copy.copy(self)
+        other.path = qualified_path
+        return other

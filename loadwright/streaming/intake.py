@@ -123,7 +123,10 @@ def stream_stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch files land, and signal each delivery once all its expected files are there."""
+    """Watch files land, and signal each delivery once all its expected files are there.
+
+    Returns each ready delivery with the times of its first and its completing file.
+    """
     warehouse = Warehouse.temporary(spark)
     landed = stream_table(spark, data_dir, LANDED_FILES)
     watch_deliveries(warehouse, landed, read_table(spark, data_dir, EXPECTED_FILES))

@@ -13,7 +13,7 @@ from loadwright.specs import TableSpec, columns, required
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.distinct import key_counts, sightings, unseen
-from loadwright.streaming.runner import catch_up, checkpoint_of, follow_once, stream_table
+from loadwright.streaming.runner import follow_once, stream_table
 from loadwright.tickets import LISTINGS
 
 _PROFILE_COLUMNS = (
@@ -96,7 +96,10 @@ def stream_duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the error log in one-hour windows that start every quarter of an hour."""
+    """Monitor the error log in one-hour windows that start every quarter of an hour.
+
+    Returns per table name and window the distinct errors and loads, late rows included.
+    """
     warehouse = Warehouse.temporary(spark)
     errors = stream_table(spark, data_dir, LOAD_ERRORS)
     watch_errors(warehouse, errors, read_table(spark, data_dir, TABLE_REGISTRY))

@@ -71,7 +71,7 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
     """Append to `quick_sales` each pair of a listing and a sale of it within the next hour.
 
     A batch adds the pairs of which it brings at least one row. Rows wait in tables rather than in
-    the state of a stream-stream join, which would keep all sales of one listing in a single task for
+    the state of a stream-stream join, which would keep all sales of one listing in one task for
     good. Joining on a slot of time as well keeps rows that are far apart from being compared, and
     lets a batch skip the stored rows outside its own span of slots.
     """
@@ -113,7 +113,10 @@ def stream_export_distinct_sales(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_quick_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of listings and sales to spot tickets that sell within an hour."""
+    """Match the streams of listings and sales to spot tickets that sell within an hour.
+
+    Either row may arrive first, and however late. Returns one row per matching pair.
+    """
     warehouse = Warehouse.temporary(spark)
     listings, sales = (stream_table(spark, data_dir, table) for table in (LISTINGS, SALES))
     match_quick_sales(warehouse, listings, sales)

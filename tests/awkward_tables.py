@@ -26,7 +26,9 @@ TIMES = [
     )
     for minutes in (0, 15, 60, 61, 120)
 ]
-TEXTS = ["", " ", "a", "A ", " b", "NULL", "x|y", '"', '"q"', 'i"j', "\\", "é", "😀", "ｚ", "#", "t\tu"]
+TEXTS = [
+    "", " ", "a", "A ", " b", "NULL", "x|y", '"', '"q"', 'i"j', "\\", "é", "😀", "ｚ", "#", "t\tu"
+]
 LINE_BREAKS = ["l\nm", "\r", "n\r\n"]
 EMAILS = [
     *(f"{name}@example.com" for name in ("ann", "anna", "annn", "nan", "an", "enn", "😀nn", "ÄNN")),
@@ -35,7 +37,9 @@ EMAILS = [
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.05", "-0.50", "10.00", "20.00", "999999.99")]
 
 # Tokens that a column accepts, and tokens that it does not.
-_INTEGERS = (["+7", " 8 ", '"9"', "0" * 30 + "3", "-0"], ["x", "1.0", "1 2", "\t1", "٣", '""', " ", "-"])
+_INTEGERS = (
+    ["+7", " 8 ", '"9"', "0" * 30 + "3", "-0"], ["x", "1.0", "1 2", "\t1", "٣", '""', " ", "-"]
+)
 TOKENS = {
     "BIGINT": (_INTEGERS[0] + [str(2**63 - 1), str(-(2**63))], _INTEGERS[1] + [str(2**63)]),
     "INT": (_INTEGERS[0] + ["2147483647"], _INTEGERS[1] + ["2147483648"]),
@@ -77,7 +81,9 @@ def write_awkward_tables(folder, seed=7):
 def file_text(rng, layout, records, faults):
     """A file of `records` sound records and `faults` records that are probably rejects."""
     names = layout.table.names
-    headers = [names, names, [f" {n.upper()}" for n in names], names[::-1], names[1:], [*names, "x"]]
+    headers = [
+        names, names, [f" {n.upper()}" for n in names], names[::-1], names[1:], [*names, "x"]
+    ]
     header = rng.choice([*map(layout.delimiter.join, headers), "# note", "", _record(rng, layout)])
     short = layout is tickets.CALENDAR_FILE and rng.random() < 0.4
     lines = [_record(rng, layout, short) for _ in range(records)] + [""] * rng.randrange(3)
@@ -109,7 +115,9 @@ def _stored_value(rng, column):
         "SMALLINT": [2007, 2008] if column.name == "year" else [-1, 0, 1, 2, 2, 4],
         "DECIMAL": AMOUNTS,
         "BOOLEAN": [True, False],
-        "DATE": [date(2008, month, 1) + timedelta(days) for month in (1, 3, 4) for days in (-6, -1, 0, 5)],
+        "DATE": [
+            date(2008, month, 1) + timedelta(days) for month in (1, 3, 4) for days in (-6, -1, 0, 5)
+        ],
         "TIMESTAMP_NTZ": TIMES,
     }
     return rng.choice(choices[column.kind])
@@ -136,7 +144,9 @@ def _tokens(rng, column, layout):
 
 def _sound_tokens(rng, layout):
     return [
-        "" if not column.required and rng.random() < 0.2 else rng.choice(_tokens(rng, column, layout)[0])
+        ""
+        if not column.required and rng.random() < 0.2
+        else rng.choice(_tokens(rng, column, layout)[0])
         for column in layout.table.columns
     ]
 
@@ -163,7 +173,9 @@ def _landed_files(rng):
             budget = max(layout.max_errors, 1)
             faults = rng.choice([0, 0, budget - 1, budget, budget + 9]) if delivery > 3 else 0
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2]) if delivery > 1 else 1):
-                files.append((delivery, layout.file_name, file_text(rng, layout, rng.randrange(9), faults)))
+                files.append(
+                    (delivery, layout.file_name, file_text(rng, layout, rng.randrange(9), faults))
+                )
     year_first = "1\t2\t3\t4\t5\t6\t7\t8\t9\t2008-03-09 02:30:00\n"
     events = tickets.EVENTS_FILE.file_name
     files += [
@@ -182,13 +194,22 @@ def _landed_files(rng):
     files += [(rng.choice([delivery, 17]), name, text) for delivery, name, text in files[::6]]
     ids = rng.sample(range(-5, 1000), len(files))
     return [
-        (file_id, ["a", "A", "a "][delivery % 3], f"inbox/{delivery}", name, rng.choice(TIMES), text)
+        (
+            file_id,
+            ["a", "A", "a "][delivery % 3],
+            f"inbox/{delivery}",
+            name,
+            rng.choice(TIMES),
+            text,
+        )
         for file_id, (delivery, name, text) in zip(ids, files)
     ]
 
 
 def _expected_files(rng, landed):
-    paths = [(f"inbox/{n}", layout.file_name) for n in (*range(9), 99) for layout in tickets.LAYOUTS]
+    paths = [
+        (f"inbox/{n}", layout.file_name) for n in (*range(9), 99) for layout in tickets.LAYOUTS
+    ]
     paths += [(row[2], row[3]) for row in landed[::3]] + [("inbox/16", "_SUCCESS")]
     return [(*path, rng.choice([None, *TIMES[::5]])) for path in paths + paths[::4]]
 
@@ -206,7 +227,9 @@ def _archives(rng):
         ("a..b", "x"),
         *((name, "x") for name in ("../up", "/root", "docs/../../up", "..")),
     ]
-    stored = zip_bytes(("a", "intact"), ("b", "payload"), ("b", "again"), compression=zipfile.ZIP_STORED)
+    stored = zip_bytes(
+        ("a", "intact"), ("b", "payload"), ("b", "again"), compression=zipfile.ZIP_STORED
+    )
     contents = [zip_bytes(*data_members()) for _ in range(6)]
     contents += [
         contents[0],

@@ -17,7 +17,10 @@ REASONS = {
     5: "value too long",
 }
 _BITS = {"TINYINT": 8, "SMALLINT": 16, "INT": 32, "BIGINT": 64}
-_BOOLEANS = dict.fromkeys("t true y yes 1".split(), True) | dict.fromkeys("f false n no 0".split(), False)
+_BOOLEANS = {
+    **dict.fromkeys("t true y yes 1".split(), True),
+    **dict.fromkeys("f false n no 0".split(), False),
+}
 _DATE = r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)"
 _TIMES = {
     "yyyy-MM-dd HH:mm:ss": _DATE + r" (?P<hour>\d\d):(?P<minute>\d\d):(?P<second>\d\d)",
@@ -101,7 +104,7 @@ def read_value(text, column, layout):
 
 
 def unpack(content):
-    """[(entry, bytes or None if damaged)] for each directory entry; None if there is no directory."""
+    """[(entry, bytes or None if damaged)] for each directory entry; None without a directory."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except zipfile.BadZipFile:
@@ -115,7 +118,9 @@ def is_unsafe(name):
 
 def staged(content):
     """The bytes by name of the members that an archive stages."""
-    members = [(e.filename, data) for e, data in unpack(content) or [] if not e.filename.endswith("/")]
+    members = [
+        (e.filename, data) for e, data in unpack(content) or [] if not e.filename.endswith("/")
+    ]
     if any(data is None for _, data in members):
         return {}
     return {name: data for name, data in members if not is_unsafe(name)}
@@ -134,11 +139,14 @@ def _convert(text, column, layout):
         return _BOOLEANS.get(bare.lower())
     if column.kind in _BITS:
         limit = 2 ** (_BITS[column.kind] - 1)
-        return int(bare) if re.fullmatch(r"[+-]?\d+", bare) and -limit <= int(bare) < limit else None
+        is_integer = re.fullmatch(r"[+-]?\d+", bare)
+        return int(bare) if is_integer and -limit <= int(bare) < limit else None
     if column.kind == "DECIMAL":
         if not re.fullmatch(r"[+-]?\d+(\.\d+)?", bare):
             return None
-        value = Decimal(bare).quantize(Decimal(1).scaleb(-column.scale), ROUND_HALF_UP, Context(999))
+        value = Decimal(bare).quantize(
+            Decimal(1).scaleb(-column.scale), ROUND_HALF_UP, Context(999)
+        )
         return value if abs(value) < 10 ** (column.precision - column.scale) else None
     shapes = [_DATE] if column.kind == "DATE" else [_TIMES[form] for form in layout.time_formats]
     for shape in shapes:

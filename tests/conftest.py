@@ -10,6 +10,8 @@ from loadwright.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Dataset
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC -Xms2g"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,6 +37,10 @@ def spark(tmp_path_factory):
         # Clocks jump in this zone, which exposes any time that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.enabled": "false",
+        # The tests plan thousands of tiny queries. These spare work that only large ones repay.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session("local[4]", settings)

@@ -122,7 +122,7 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_rename(allowed):
-    """Let `allowed` renames happen, which are the only steps that publish anything, and then stop."""
+    """Let `allowed` renames happen, the only steps that publish anything, and then stop."""
     rename, remaining = Folder.move_to, iter(range(allowed))
 
     def rename_or_stop(folder, target):
@@ -157,7 +157,7 @@ def final_plan(rows):
 
 
 def assert_same(actual, expected):
-    """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
+    """Both hold the same rows equally often, in any order. Floats may differ very slightly."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     if len(actual) != len(expected) or not all(map(_close, actual, expected)):
         surplus, lacking = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
@@ -179,6 +179,8 @@ def _sort_key(value):
 
 def _close(left, right):
     return len(left) == len(right) and all(
-        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and b is not None else a == b
+        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        if isinstance(a, float) and b is not None
+        else a == b
         for a, b in zip(left, right)
     )

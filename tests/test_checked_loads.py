@@ -188,7 +188,9 @@ def test_load_holding_orphans(spark, data):
 def test_late_grandparent_releases_the_rows_that_wait_for_it(spark, warehouse):
     layouts = [NOTES_FILE, OWNERS_FILE, TEAMS_FILE]
     keys = [ForeignKey(NOTES, "owner", OWNERS), ForeignKey(OWNERS, "team", TEAMS_FILE.table)]
-    files = [landed_row(1, NOTES_FILE, "1|10||", "2|20||"), landed_row(2, OWNERS_FILE, "10|5", "20")]
+    files = [
+        landed_row(1, NOTES_FILE, "1|10||", "2|20||"), landed_row(2, OWNERS_FILE, "10|5", "20")
+    ]
     parents.load_with_parents(warehouse, landed(spark, *files), layouts, keys)
     waiting = [("notes", 1, 1, 2, "owner"), ("owners", 10, 2, 2, "team")]
     assert_same(parents.waiting_rows(warehouse, keys), waiting)

@@ -34,7 +34,9 @@ def run(spark, tmp_path, capsys, request):
     """Run a command on the test's own warehouse, check its exit status, and return its output."""
 
     def run_command(*arguments, status=0):
-        arguments = ["--database", request.node.name, *arguments, "--warehouse", tmp_path / "tables"]
+        arguments = [
+            "--database", request.node.name, *arguments, "--warehouse", tmp_path / "tables"
+        ]
         assert main([str(argument) for argument in arguments]) == status
         return capsys.readouterr().out
 
@@ -53,7 +55,7 @@ def test_from_zip_file_to_reports(run, tmp_path):
     (tmp_path / "more.txt").write_text(f"h\n{sale}\n")
     assert "|loaded|" in run("load-files", "ticket_sales", tmp_path / "more.txt")
     assert "too few fields" in run("errors")
-    run("rewrite", "ticket_sales")
+    run("repack", "ticket_sales")
     statement_id = run("sql", "SELECT 'rows: ' || count(*) FROM ticket_sales").strip()
     assert "rows: 2" in run("fetch", statement_id, "--page", 1)
     run("export", "ticket_sales", tmp_path / "job/export", status=REFUSED)
@@ -72,9 +74,10 @@ def test_declared_tables_load_and_a_failed_file_sets_the_exit_status(spark, run,
     write_table(tmp_path / "landed_files.parquet", LANDED_FILES, files)
     waiting = run(*shop, "load-with-parents", "--data", tmp_path, status=NEEDS_ATTENTION)
     assert "customer" in waiting
+    run(*shop, "repack", "orders")
     assert run(*shop, "back-out", "orders", 3, "--data", tmp_path) == "rows removed: 1\n"
     run(*shop, "load", "--data", tmp_path)
-    run(*shop, "rewrite", "customers")
+    run(*shop, "repack", "customers")
 
     statement_id = run(*shop, "sql", "SELECT * FROM orders").strip()
     run("--output", tmp_path / "result", "fetch", statement_id)

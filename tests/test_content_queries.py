@@ -36,7 +36,9 @@ def test_only_an_unended_short_record_looks_cut_off(spark):
 def test_find_overlapping_files(spark, data):
     first_file, expected = {}, []
     for file in data.files:
-        sources = Counter(first_file.setdefault((file.table, r.line), file.id) for r in file.records)
+        sources = Counter(
+            first_file.setdefault((file.table, r.line), file.id) for r in file.records
+        )
         del sources[file.id]
         if sources:
             main = min(sources.items(), key=lambda source: (-source[1], source[0]))

@@ -25,9 +25,13 @@ def test_approx_duplicate_key_profile(spark, data):
 
 
 def test_estimated_profile_survives_missing_the_hot_key(spark):
-    keys = spark.range(600_000).selectExpr("IF(id < 200000, -1, IF(id < 400000, id DIV 2, id)) AS k")
+    keys = spark.range(600_000).selectExpr(
+        "IF(id < 200000, -1, IF(id < 400000, id DIV 2, id)) AS k"
+    )
     ids, repeated_ids, rows, repeated_rows = estimated_profile(keys, "k", 20_000).first()
-    assert (ids, repeated_ids, repeated_rows) == pytest.approx((300_001, 100_001, 400_000), abs=9000)
+    assert (ids, repeated_ids, repeated_rows) == pytest.approx(
+        (300_001, 100_001, 400_000), abs=9000
+    )
     assert rows == 600_000
     assert estimated_profile(keys.limit(0), "k").first() == (0, 0, None, None)
 
@@ -38,7 +42,9 @@ def test_approx_heavy_keys(spark, data):
         rows = data.rows(table)
         for key in {"sellerid", "buyerid", "eventid"} & set(table.names):
             counts = Counter(getattr(row, key) for row in rows).items()
-            expected += [(table.name, key, v, n, len(rows)) for v, n in counts if 100 * n >= len(rows)]
+            expected += [
+                (table.name, key, v, n, len(rows)) for v, n in counts if 100 * n >= len(rows)
+            ]
     assert_same(estimates.approx_heavy_keys(spark, data.dir), expected)
 
 

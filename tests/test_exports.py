@@ -26,11 +26,17 @@ def sale(salesid, month):
 @pytest.mark.parametrize("names", [["text"], ["text", "again"]])
 def test_any_text_survives(spark, tmp_path, monkeypatch, header, names):
     monkeypatch.setattr(exports, "RECORDS_PER_QUOTED_FILE", 100)
-    texts = ["".join(text) for length in range(4) for text in product('é "|\\\r\n\ufeff', repeat=length)]
+    texts = [
+        "".join(text) for length in range(4) for text in product('é "|\\\r\n\ufeff', repeat=length)
+    ]
     rows = spark.createDataFrame([[text] * len(names) for text in [*texts, None]], names)
     exports.export_rows(rows, str(tmp_path / "export"), header=header, verify=True)
-    assert_same(exports.read_export(spark, str(tmp_path / "export"), rows.schema, header=header), rows)
-    starts = [text.startswith("|".join(names).encode() + b"\n") for text in contents(tmp_path).values()]
+    assert_same(
+        exports.read_export(spark, str(tmp_path / "export"), rows.schema, header=header), rows
+    )
+    starts = [
+        text.startswith("|".join(names).encode() + b"\n") for text in contents(tmp_path).values()
+    ]
     assert len(starts) > 5 and set(starts) == {header}
 
 

@@ -26,12 +26,15 @@ def all_fields(data):
 
 
 def test_scan_delimited_fields(spark, data):
-    expected = [(f.id, r.number, r.fields, r.fields and len(r.fields)) for f, r in all_records(data)]
+    expected = [
+        (f.id, r.number, r.fields, r.fields and len(r.fields)) for f, r in all_records(data)
+    ]
     assert_same(records.scan_delimited_fields(spark, data.dir), expected)
 
 
 @pytest.mark.parametrize(
-    ("query", "table"), [(records.sound_listing_records, LISTINGS), (records.sound_sale_records, SALES)]
+    ("query", "table"),
+    [(records.sound_listing_records, LISTINGS), (records.sound_sale_records, SALES)],
 )
 def test_typed_scans_ignore_budgets(spark, data, query, table):
     expected = [(f.id, r.number, *r.row) for f in data.files_of(table) for r in f.sound]
@@ -119,13 +122,18 @@ def test_error_budget_what_if(spark, data):
 
 
 def test_sender_quality_scorecard(spark, data):
-    months = grouped(data.files, lambda f: (f.landed.sender, f.landed.landed_at.date().replace(day=1)))
+    months = grouped(
+        data.files, lambda f: (f.landed.sender, f.landed.landed_at.date().replace(day=1))
+    )
     expected = []
     for key, sent in months.items():
         codes = Counter(sorted(reject.code for file in sent for reject in file.rejects))
-        count, top = sum(len(file.records) for file in sent), max(codes, key=codes.get, default=None)
+        count = sum(len(file.records) for file in sent)
+        top = max(codes, key=codes.get, default=None)
         rate = codes.total() / count if count else None
-        expected.append((*key, len(sent), sum(f.fails for f in sent), count, codes.total(), rate, top))
+        expected.append(
+            (*key, len(sent), sum(f.fails for f in sent), count, codes.total(), rate, top)
+        )
     assert_same(files.sender_quality_scorecard(spark, data.dir), expected)
 
 

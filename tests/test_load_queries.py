@@ -99,7 +99,8 @@ def test_load_complete_deliveries(spark, data):
     landed = {(row.folder, row.file_name) for row in data.rows(LANDED_FILES)}
     last = {(file.landed.folder, file.landed.file_name): file for file in data.files}
     expected = []
-    for folder, paths in grouped({r[:2] for r in data.rows(EXPECTED_FILES)}, lambda p: p[0]).items():
+    awaited = {(row.folder, row.file_name) for row in data.rows(EXPECTED_FILES)}
+    for folder, paths in grouped(awaited, lambda path: path[0]).items():
         files = [last[path] for path in paths if path in last]
         missing, failed = len(set(paths) - landed), sum(file.fails for file in files)
         status = "incomplete" if missing else "failed" if failed else "loaded"
@@ -188,7 +189,8 @@ def test_export_sales_by_month(spark, data):
     months = grouped(data.rows(SALES), lambda s: f"{s.saletime:%Y-%m}" if s.saletime else "unknown")
     expected = []
     for month, sales in months.items():
-        ids, paid = [s.salesid for s in sales], [s.pricepaid for s in sales if s.pricepaid is not None]
+        ids = [s.salesid for s in sales]
+        paid = [s.pricepaid for s in sales if s.pricepaid is not None]
         totals = (sum(s.qtysold for s in sales), sum(paid) if paid else None)
         expected.append((month, len(sales), min(ids), max(ids), *totals))
     manifest = monthly.export_sales_by_month(spark, data.dir)

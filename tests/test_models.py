@@ -53,7 +53,9 @@ def test_sale_model_ranks_held_out_listings(spark, realistic):
 
 
 def test_every_later_listing_gets_a_price(spark, data):
-    priced = listings.predict_ticket_price(spark, data.dir).where("predicted_price BETWEEN 1e-9 AND 1e9")
+    priced = listings.predict_ticket_price(spark, data.dir).where(
+        "predicted_price BETWEEN 1e-9 AND 1e9"
+    )
     expected = [(row.listid, row.priceperticket) for row in timed_listings(data, later=True)]
     assert_same(priced.drop("predicted_price"), expected)
 
@@ -88,7 +90,9 @@ def test_taste_is_estimated_well_and_without_the_users_own_answer(spark, realist
 
 def taste_points(data):
     users = data.greatest(USERS).items()
-    return {key: np.array([0.5 if t is None else float(t) for t in user[8:]]) for key, user in users}
+    return {
+        key: np.array([0.5 if t is None else float(t) for t in user[8:]]) for key, user in users
+    }
 
 
 def test_distances_are_measured_from_segment_means(spark, data):
@@ -104,14 +108,19 @@ def test_distances_are_measured_from_segment_means(spark, data):
 
 def test_segments_explain_much_of_the_spread(spark, realistic):
     cloud = np.array(list(taste_points(realistic).values()))
-    (remaining,) = tastes.segment_users_by_taste(spark, realistic.dir).agg(F.sum("distance")).first()
+    segmented = tastes.segment_users_by_taste(spark, realistic.dir)
+    (remaining,) = segmented.agg(F.sum("distance")).first()
     assert remaining < 0.72 * ((cloud - cloud.mean(axis=0)) ** 2).sum()
 
 
 def test_suggestions_are_coming_events_that_the_buyer_lacks(spark, data):
     events = data.greatest(EVENTS)
-    coming = {key for key, event in events.items() if event.starttime and event.starttime >= OCTOBER}
-    earlier = [s for s in data.rows(SALES) if s.saletime and s.saletime < OCTOBER and s.eventid in events]
+    coming = {
+        key for key, event in events.items() if event.starttime and event.starttime >= OCTOBER
+    }
+    earlier = [
+        s for s in data.rows(SALES) if s.saletime and s.saletime < OCTOBER and s.eventid in events
+    ]
     suggested = grouped(recommendations.recommend_events(spark, data.dir).collect(), lambda r: r[0])
     buyers = grouped(earlier, lambda sale: sale.buyerid)
     assert set(suggested) <= set(buyers)
@@ -130,7 +139,9 @@ def test_suggestions_beat_the_best_sellers_without_seeing_later_sales(spark, rea
     blind = sales.where("saletime < TIMESTAMP_NTZ '2008-10-01'")
     assert_same(recommendations.recommend(blind, *others, "2008-10-01"), rows)
 
-    coming = {key for key, e in realistic.greatest(EVENTS).items() if (e.starttime or OCTOBER) > OCTOBER}
+    coming = {
+        key for key, e in realistic.greatest(EVENTS).items() if (e.starttime or OCTOBER) > OCTOBER
+    }
     demand = Counter(s.eventid for s in timed if s.saletime < OCTOBER and s.eventid in coming)
     best_sellers = {(row.buyerid, event) for row in rows for event, _ in demand.most_common(5)}
     assert len({(r.buyerid, r.eventid) for r in rows} & later) > 1.3 * len(best_sellers & later)
@@ -138,7 +149,9 @@ def test_suggestions_beat_the_best_sellers_without_seeing_later_sales(spark, rea
 
 def test_every_misfit_gets_one_proposal(spark, data):
     status = {file.id: file.status for file in data.files}
-    reasons = [(row.file_id, status.get(row.file_id, "undeclared")) for row in data.rows(LANDED_FILES)]
+    reasons = [
+        (row.file_id, status.get(row.file_id, "undeclared")) for row in data.rows(LANDED_FILES)
+    ]
     proposals = infer_file_layouts(spark, data.dir).select("file_id", "reason")
     assert_same(proposals, [pair for pair in reasons if pair[1] != "loaded"])
 
@@ -152,7 +165,9 @@ def test_layouts_are_recovered_from_dirty_files(spark):
         "Plain words, no table.\nMore words\nEven more\n",
         "\n\n",
     ]
-    proposals = propose_layouts(spark.createDataFrame(enumerate(contents), "file_id LONG, content STRING"))
+    proposals = propose_layouts(
+        spark.createDataFrame(enumerate(contents), "file_id LONG, content STRING")
+    )
     unnamed = [f"column_{n}" for n in range(1, 5)]
     types = [
         ["BIGINT", "VARCHAR(5)", "DECIMAL(18,2)", "TIMESTAMP_NTZ"],
@@ -168,14 +183,18 @@ def test_layouts_are_recovered_from_dirty_files(spark):
 
 
 def test_every_loadable_fact_file_is_scored(spark, data):
-    expected = [(f.id, len(f.loaded)) for f in data.files if f.table in (LISTINGS, SALES) and f.loaded]
+    expected = [
+        (f.id, len(f.loaded)) for f in data.files if f.table in (LISTINGS, SALES) and f.loaded
+    ]
     scored = flag_unusual_files(spark, data.dir).where("is_unusual IS NOT NULL AND surprise >= 0")
     assert_same(scored.select("file_id", "loaded_rows"), expected)
 
 
 def test_swapped_ids_and_prices_in_cents_are_flagged(spark, realistic):
     # Three files are made up from stored rows: one as it is, and two spoilt under a correct header.
-    rows = random.Random(1).sample([r for r in realistic.rows(LISTINGS) if all(r) and r[6] < 9999], 60)
+    rows = random.Random(1).sample(
+        [r for r in realistic.rows(LISTINGS) if all(r) and r[6] < 9999], 60
+    )
     variants = {
         -1: rows,
         -2: [row._replace(sellerid=row.eventid, eventid=row.sellerid) for row in rows],

@@ -78,7 +78,9 @@ def test_long_chains_take_few_steps(spark, monkeypatch):
     edges = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:])]
     edges += [(5000, leaf) for leaf in range(4000, 4300)]
     steps, count_rows = [], graphs.materialize_counted
-    monkeypatch.setattr(graphs, "materialize_counted", lambda rows: steps.append(1) or count_rows(rows))
+    monkeypatch.setattr(
+        graphs, "materialize_counted", lambda rows: steps.append(1) or count_rows(rows)
+    )
     found = graphs.components(spark.createDataFrame(edges, "source LONG, target LONG"))
     assert_same(found, clusters_by_hand({node for edge in edges for node in edge}, edges))
     assert len(steps) < 20

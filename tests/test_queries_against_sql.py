@@ -1,4 +1,7 @@
-"""Each query that has a `.sql` file returns what DuckDB makes of that file."""
+"""Each query is documented, and one with a `.sql` file returns what DuckDB makes of that file."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,11 @@ from tests.support import assert_same
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(all_queries())
+
+
 @pytest.mark.parametrize("name", expected_sql())
 def test_query_returns_what_its_sql_states(spark, data, name):
     expected = data.duckdb.sql(expected_sql()[name])

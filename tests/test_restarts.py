@@ -62,7 +62,9 @@ def test_load_stopped_at_any_rename_doubles_and_loses_nothing(spark, warehouse):
 def test_files_wait_for_their_signal_and_load_when_it_lands(spark, warehouse):
     items, signal = landed_row(1, ITEMS_FILE, "1"), landed_row(2, CATEGORIES_FILE, "bad")
     rules = ([ITEMS_FILE, CATEGORIES_FILE], CATEGORIES_FILE.file_name)
-    assert_same(load_released(warehouse, landed(spark, items), *rules), [(1, "items", "waiting", None, 0)])
+    assert_same(
+        load_released(warehouse, landed(spark, items), *rules), [(1, "items", "waiting", None, 0)]
+    )
     assert_same(
         load_released(warehouse, landed(spark, items, signal), *rules),
         [(1, "items", "loaded", 0, 1), (2, "categories", "failed", 1, 0)],
@@ -122,7 +124,8 @@ def test_stopped_upsert_leaves_no_mix_and_an_older_file_undoes_nothing(
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     old = [(1, "a"), (1, "b"), (2, "c"), (2, "c")]
     warehouse.commit(append={ITEMS: frame(spark, ITEMS, old)})
-    newer, older = landed_row(9, ITEMS_FILE, "1|x", "1|new"), landed_row(1, ITEMS_FILE, "1|stale", "3")
+    newer = landed_row(9, ITEMS_FILE, "1|x", "1|new")
+    older = landed_row(1, ITEMS_FILE, "1|stale", "3")
     with pytest.raises(Stop), stop_at_rename(1):
         merges.upsert(warehouse, landed(spark, newer), ITEMS_FILE)
     assert stored(warehouse, ITEMS, "id", "name") == old
@@ -150,6 +153,14 @@ def test_refreshed_counts_equal_a_fresh_count(spark, warehouse):
     assert_same(counts.select("id", "rows_count"), warehouse.read(ITEMS).groupBy("id").count())
 
 
+def test_counts_start_over_once_rows_have_left_the_table(spark, warehouse):
+    warehouse.commit(append={ITEMS: frame(spark, ITEMS, [(1,), (1,), (2,)])})
+    key_counts.start_counts(warehouse, ITEMS, "id", warehouse.read(ITEMS))
+    warehouse.commit(replace={ITEMS: frame(spark, ITEMS, [(1,)])})
+    counts = key_counts.refresh_counts(warehouse, ITEMS, "id")
+    assert_same(counts.select("id", "rows_count"), [(1, 1)])
+
+
 def test_compaction_sets_aside_exactly_what_it_removes(spark, warehouse):
     rows = [(1, "z", None), (1, "a", datetime(2008, 1, 1)), (2, None, None), (2, "", None)]
     for _ in range(2):

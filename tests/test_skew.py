@@ -32,7 +32,9 @@ TINY_PARTITIONS = NO_BROADCASTS | {
 @pytest.fixture
 def skewed(spark):
     """60,000 rows, a third of them with key 0."""
-    return spark.range(0, 60_000, 1, 12).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    return spark.range(0, 60_000, 1, 12).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
 
 
 def largest_task(rows):
@@ -45,8 +47,9 @@ def test_running_equals_a_plain_window(spark, monkeypatch, keys, slice_rows):
     monkeypatch.setattr(running, "SLICE_ROWS", slice_rows)
     rows = spark.range(600).selectExpr(
         "id",
-        "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 'hot\"' ELSE string(id % 40) END AS key",
-        "IF(id % 7 = 0, NULL, TIMESTAMP_NTZ '2008-03-09 02:30:00' + id % 5 * INTERVAL 1 MICROSECOND) AS time",
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'hot\"' ELSE string(id % 40) END AS key",
+        "IF(id % 7 = 0, NULL, TIMESTAMP_NTZ '2008-03-09 02:30:00'"
+        " + id % 5 * INTERVAL 1 MICROSECOND) AS time",
         "IF(id % 37 = 0, id - 300, NULL) AS value",
     )
     value, window = F.col("value"), Window.partitionBy(*keys).orderBy("time", "id")
@@ -70,9 +73,13 @@ def test_running_spreads_a_hot_key(spark, monkeypatch, skewed):
 def test_lookup_lets_spark_split_a_hot_key(spark, skewed):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(1)))
     with settings(spark, TINY_PARTITIONS):
-        assert "skew=true" not in final_plan(rows.join(greatest_rows(rows).toDF("key", "top"), "key"))
+        assert "skew=true" not in final_plan(
+            rows.join(greatest_rows(rows).toDF("key", "top"), "key")
+        )
         for side in (rows, skewed):
-            assert "skew=true" in final_plan(joins.lookup(side, greatest_rows(side).toDF("key", "top"), "key"))
+            assert "skew=true" in final_plan(
+                joins.lookup(side, greatest_rows(side).toDF("key", "top"), "key")
+            )
 
 
 def test_hot_bucket_is_written_by_several_tasks(spark, warehouse, skewed):
@@ -85,7 +92,9 @@ def test_hot_bucket_is_written_by_several_tasks(spark, warehouse, skewed):
 
 def test_colocated_join_spreads_copies_of_one_row(spark, monkeypatch, skewed):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
-    left = spark.createDataFrame([(0, "a"), (0, "a"), (1, "b"), (None, "c")], "key LONG, name STRING")
+    left = spark.createDataFrame(
+        [(0, "a"), (0, "a"), (1, "b"), (None, "c")], "key LONG, name STRING"
+    )
     with settings(spark, TINY_PARTITIONS):
         joined = joins.colocated_join(left, skewed.select("key"), "key")
         assert largest_task(joined) < 15_000

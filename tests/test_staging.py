@@ -50,11 +50,16 @@ def test_chain_gives_the_same_export_after_stops(spark, warehouse, tmp_path):
 
 
 def test_large_staged_file_keeps_its_line_numbers(spark, tmp_path):
-    text = "".join(f"{n}{ending}" for n, ending in enumerate(["\r\n", "\n", "\r"] * 150_000, start=1))
+    text = "".join(
+        f"{n}{ending}" for n, ending in enumerate(["\r\n", "\n", "\r"] * 150_000, start=1)
+    )
     (tmp_path / "big").write_bytes(text.encode())
-    files = spark.createDataFrame([(1, "t", len(text), "big")], ["file_id", "table_name", "size", "path"])
+    files = spark.createDataFrame(
+        [(1, "t", len(text), "big")], ["file_id", "table_name", "size", "path"]
+    )
     lines = staged_lines(files, str(tmp_path))
-    assert lines.selectExpr("count(*)", "count_if(line = line_number)").first() == (450_000, 450_000)
+    counts = lines.selectExpr("count(*)", "count_if(line = line_number)").first()
+    assert counts == (450_000, 450_000)
 
 
 def test_no_corruption_of_an_archive_stops_the_job():

@@ -70,8 +70,12 @@ def test_staging(data, warehouse, in_waves, tmp_path):
     newest = {(archive.sender, name): digest for archive, name, _, digest in staged_files(data)}
     current = intake.current_files(warehouse).select("sender", "member", "sha256")
     assert_same(current, [(*key, digest) for key, digest in newest.items()])
-    written = {path: sha256(path.read_bytes()).hexdigest() for path in stage.rglob("*") if path.is_file()}
-    assert written == {stage / f"sender={quote_plus(s)}" / name: d for (s, name), d in newest.items()}
+    written = {
+        path: sha256(path.read_bytes()).hexdigest() for path in stage.rglob("*") if path.is_file()
+    }
+    assert written == {
+        stage / f"sender={quote_plus(s)}" / name: d for (s, name), d in newest.items()
+    }
 
 
 def test_ready_deliveries(spark, data, warehouse, in_waves):
@@ -83,7 +87,9 @@ def test_ready_deliveries(spark, data, warehouse, in_waves):
 def test_duplicate_profile(data, warehouse, in_waves):
     profiles = []
     in_waves(
-        lambda rows: profiles.append(monitors.watch_duplicates(warehouse, rows, "listid", "p").first()),
+        lambda rows: profiles.append(
+            monitors.watch_duplicates(warehouse, rows, "listid", "p").first()
+        ),
         LISTINGS,
     )
     assert profiles[0].total_row_count == len(data.rows(LISTINGS)[::WAVES])

@@ -32,7 +32,9 @@ def read(spark, layout, *contents):
 
 def assert_read_as_by_hand(spark, layout, *contents):
     rejects, rows = read(spark, layout, *contents)
-    records = [(n, r) for n, text in enumerate(contents) for r in by_hand.read_records(text, layout)]
+    records = [
+        (n, r) for n, text in enumerate(contents) for r in by_hand.read_records(text, layout)
+    ]
     assert_same(rejects, [(n, r.number, r.code, r.colname) for n, r in records if r.code])
     assert_same(rows, [(n, r.number, *r.row) for n, r in records if not r.code])
 
@@ -59,7 +61,13 @@ def test_each_kind_of_record(spark):
     rejects, rows = read(spark, VENUES_FILE, "\n".join(lines))
     assert_same(
         [reject[1:] for reject in rejects],
-        [(6, 2, None), (7, 3, "venueseats"), (8, 4, "venueid"), (9, 5, "venuestate"), (10, 2, None)],
+        [
+            (6, 2, None),
+            (7, 3, "venueseats"),
+            (8, 4, "venueid"),
+            (9, 5, "venuestate"),
+            (10, 2, None),
+        ],
     )
     assert_same(
         [row[2:] for row in rows],
@@ -83,7 +91,9 @@ def test_generated_files(spark, layout):
     assert_read_as_by_hand(spark, layout, file_text(random.Random(1), layout, 400, 1200))
 
 
-@pytest.mark.parametrize(("multiline", "fill_missing"), [(False, False), (False, True), (True, True)])
+@pytest.mark.parametrize(
+    ("multiline", "fill_missing"), [(False, False), (False, True), (True, True)]
+)
 def test_every_short_text_of_quotes_delimiters_and_line_ends(spark, multiline, fill_missing):
     table = TableSpec("t", required(a="VARCHAR(1)") + columns(b="CHAR(2)"))
     layout = FileLayout("f", table, "|", int(multiline), fill_missing, multiline=multiline)
@@ -109,7 +119,9 @@ def test_every_day_of_the_calendar_and_time_of_the_clock(spark):
     leap_days = [f"{year:04}-02-29" for year in range(10_000)]
     days = [f"2007-{month:02}-{day:02}" for month, day in product(range(14), range(33))]
     assert_read_as_by_hand(spark, one_column("DATE"), "\n".join(leap_days + days))
-    times = [f"{m}/{d}/2008 {m + d}:{2 * d:02}:{5 * m:02}" for m, d in product(range(14), range(33))]
+    times = [
+        f"{m}/{d}/2008 {m + d}:{2 * d:02}:{5 * m:02}" for m, d in product(range(14), range(33))
+    ]
     times += [f"{m:02}/{d:02}/2100 00:00:00" for m, d in product(range(14), range(33))]
     layout = one_column("TIMESTAMP_NTZ", time_formats=(MONTH_FIRST_TIME,))
     assert_read_as_by_hand(spark, layout, "\n".join(times))
@@ -118,7 +130,9 @@ def test_every_day_of_the_calendar_and_time_of_the_clock(spark):
 def test_other_delimiters_and_time_formats(spark):
     table = TableSpec("t", columns(note="STRING", time="TIMESTAMP_NTZ"))
     layout = FileLayout("f", table, "^", 2, time_formats=("d.M.yyyy", "yyyy-MM-dd'T'HH:mm:ss.SSS"))
-    rejects, rows = read(spark, layout, 'x\ny\n"^"^9.3.2008\n${a}^2008-03-09T02:30:00.250\nc^9.3.08')
+    rejects, rows = read(
+        spark, layout, 'x\ny\n"^"^9.3.2008\n${a}^2008-03-09T02:30:00.250\nc^9.3.08'
+    )
     assert_same(rejects, [(0, 5, 3, "time")])
     expected = [("^", datetime(2008, 3, 9)), ("${a}", datetime(2008, 3, 9, 2, 30, 0, 250_000))]
     assert_same([row[2:] for row in rows], expected)
@@ -126,7 +140,9 @@ def test_other_delimiters_and_time_formats(spark):
 
 def test_very_long_lines_overflow_no_stack(spark):
     # Made-up lines that would make a backtracking matcher recurse or search without end.
-    lines = ['1|"' + '""' * 200_000 + '"', '1|"' + "a" * 400_000, '""|' * 100_000, "0" * 3000 + "|a"]
+    lines = [
+        '1|"' + '""' * 200_000 + '"', '1|"' + "a" * 400_000, '""|' * 100_000, "0" * 3000 + "|a"
+    ]
     assert_read_as_by_hand(spark, VENUES_FILE, "\n".join(["h", *lines]))
     assert_read_as_by_hand(spark, replace(VENUES_FILE, multiline=True), "\n".join(["h", *lines]))
     assert_read_as_by_hand(spark, SALES_FILE, "h\n" + ("0" * 18 + "\t") * 9 + "never")

@@ -64,7 +64,9 @@ def test_failed_commit_changes_no_table(spark, warehouse):
     warehouse.commit(append={NUMBERS: numbers(spark, 3)})
     failing = spark.range(3).select(F.expr("IF(id = 2, raise_error('lost'), id) AS id"))
     with pytest.raises(PySparkException):
-        warehouse.commit(replace={NUMBERS: numbers(spark, 9)}, append={NOTES: failing}, labels=["once"])
+        warehouse.commit(
+            replace={NUMBERS: numbers(spark, 9)}, append={NOTES: failing}, labels=["once"]
+        )
     warehouse = reopened(warehouse)
     assert (warehouse.read(NUMBERS).count(), warehouse.read(NOTES).count()) == (3, 0)
     assert not warehouse.has_committed("once")
@@ -116,7 +118,9 @@ def test_stored_result_keeps_its_order_across_files_and_outlives_its_table(spark
     spark.range(250).createOrReplaceTempView("short_lived")
     many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "17"}
     with settings(spark, many_files):
-        statement_id = ResultStore(spark, str(tmp_path)).execute("FROM short_lived ORDER BY id DESC")
+        statement_id = ResultStore(spark, str(tmp_path)).execute(
+            "FROM short_lived ORDER BY id DESC"
+        )
     spark.catalog.dropTempView("short_lived")
     store = ResultStore(spark, str(tmp_path))
     expected = [(249 - n, n + 1, n // 100 + 1) for n in range(250)]
