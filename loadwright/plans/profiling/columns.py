@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import case, constant_rows
@@ -13,56 +13,41 @@ from loadwright.sources.tables import read_tables
 from loadwright.specs import ColumnSpec, TableSpec
 from loadwright.tickets import TABLES
 
+_ENDS = ("min_value", "max_value")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per column, with exact counts, and its least and greatest value as text.
 
-    All columns share one scan of each table and one aggregation. For that, text travels in one
-    slot and every other type in another, as an integer that sorts like the value.
+    Every column is read once. The text columns share one aggregation, and all others share a
+    second, in which a value travels as an integer that sorts like it. Columns go by a number `n`.
     """
-    columns = [(table, column) for table in tables for column in table.columns]
-    cells = []
+    numbered = list(enumerate((table, column) for table in tables for column in table.columns))
+    text_cells, number_cells = [], []
     for table, rows in tables.items():
-        slots = [
-            f"named_struct('n', {n}, 'number', bigint({_as_number(column)}), "
-            f"'text', string({f'`{column.name}`' if column.is_text else 'NULL'}))"
-            for n, (owner, column) in enumerate(columns)
-            if owner == table
-        ]
-        cells.append(rows.selectExpr(f"inline(array({', '.join(slots)}))"))
-    values = union_all(cells).groupBy("n", "number", "text").count()
-    measured = (
-        values.withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
-        .groupBy("n")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(is_null, count, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("max(length(text)) AS max_length"),
-            F.expr("min(number) AS min_number"),
-            F.expr("max(number) AS max_number"),
-            F.expr("min(text) AS min_text"),
-            F.expr("max(text) AS max_text"),
-        )
-    )
-
-    def shown(end: str) -> str:
-        numbers: dict[str, list[str]] = {}
-        for n, (_, column) in enumerate(columns):
-            if not column.is_text:
-                numbers.setdefault(_as_text(f"{end}_number", column), []).append(str(n))
-        branches = ((f"n IN ({', '.join(ns)})", text) for text, ns in numbers.items())
-        return f"{case(branches, f'{end}_text')} AS {end}_value"
-
-    names = [(n, table.name, column.name) for n, (table, column) in enumerate(columns)]
-    counts = ["row_count", "null_count", "distinct_count"]
+        own = {n: column for n, (owner, column) in numbered if owner == table}
+        if texts := {n: f"`{c.name}`" for n, c in own.items() if c.is_text}:
+            text_cells.append(_cells(rows, texts))
+        if numbers := {n: f"bigint({_as_number(c)})" for n, c in own.items() if not c.is_text}:
+            number_cells.append(_cells(rows, numbers))
+
+    def as_text(number: str) -> Column:
+        branches = ((f"n = {n}", _as_text(number, c)) for n, (_, c) in numbered if not c.is_text)
+        return F.expr(case(branches))
+
+    profiles = []
+    if text_cells:
+        profiles.append(_summaries(union_all(text_cells), max_length="max(length(value))"))
+    if number_cells:
+        summaries = _summaries(union_all(number_cells), max_length="int(NULL)")
+        profiles.append(summaries.withColumns({end: as_text(end) for end in _ENDS}))
+    names = [(n, table.name, column.name) for n, (table, column) in numbered]
     return (
-        constant_rows(measured.sparkSession, names, "n", "table_name", "column_name")
-        .join(measured, "n", "left")
-        .selectExpr("table_name", "column_name", *counts, shown("min"), shown("max"), "max_length")
-        .fillna(0, counts)
+        constant_rows(profiles[0].sparkSession, names, "n", "table_name", "column_name")
+        .join(union_all(profiles), "n", "left")
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
+        .drop("n")
     )
 
 
@@ -74,6 +59,29 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_tables(spark, data_dir, TABLES))
 
 
+def _cells(rows: DataFrame, values: Mapping[int, str]) -> DataFrame:
+    """A row (`n`, `value`) per row and numbered expression."""
+    cells = ", ".join(f"struct({n} AS n, {value} AS value)" for n, value in values.items())
+    return rows.selectExpr(f"inline(array({cells}))")
+
+
+def _summaries(cells: DataFrame, max_length: str) -> DataFrame:
+    """The profile of each `n`, from the counts of its distinct values."""
+    return (
+        cells.groupBy("n", "value")
+        .count()
+        .groupBy("n")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr(f"{max_length} AS max_length"),
+        )
+    )
+
+
 def _as_number(column: ColumnSpec) -> str:
     """The column's values as integers in the same order: days, microseconds or smallest units."""
     name = f"`{column.name}`"

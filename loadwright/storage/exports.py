@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -27,6 +27,9 @@ EXPORT_TIME = f"{ISO_TIME}.SSSSSS"
 # Quoted text may hold line ends, so such a file is read back whole. This keeps it small enough.
 RECORDS_PER_QUOTED_FILE = 250_000
 
+# The file that marks an export with text or headers as safe to read line by line after all.
+_LINE_PER_RECORD = "_LINE_PER_RECORD"
+
 # The lower bits of `monotonically_increasing_id` number the rows of one task.
 _ROWS_PER_TASK = 2**33
 
@@ -54,15 +57,13 @@ def export_rows(
         ExportMismatchError: The check asked for by `verify` failed.
     """
     spark, schema = rows.sparkSession, rows.schema
-    layout = _layout(schema, delimiter, header)
-    records_per_file = RECORDS_PER_QUOTED_FILE if layout.multiline else _ROWS_PER_TASK
-    record = record_text(schema, delimiter)
-    if header:
-        starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % records_per_file == 0
-        heading = F.when(starts_file, delimiter.join(schema.names) + "\n").otherwise("")
-        record = F.concat(heading, record)
+    heading = delimiter.join(schema.names)
+    records = rows.select(record_text(schema, delimiter).alias("line"))
     with Folder(spark, folder).published() as draft:
-        rows.select(record).write.option("maxRecordsPerFile", records_per_file).text(draft.path)
+        if _layout(schema, delimiter, header).multiline:
+            _write_small_files(records, draft, heading if header else None)
+        else:
+            records.write.text(draft.path)
         if verify:
             written = read_export(spark, draft.path, schema, delimiter, header)
             if _fingerprint(written) != _fingerprint(rows):
@@ -75,11 +76,12 @@ def read_records(
 ) -> DataFrame:
     """The text of each exported record as `line`, beside the columns of any name=value folders."""
     layout = _layout(schema, delimiter, header)
-    if not layout.multiline:
-        return spark.read.text(folder).withColumnRenamed("value", "line")
-    files = spark.read.text(folder, wholetext=True)
-    records = fields.multiline_records("value", layout)
-    return files.selectExpr(f"explode({records}) AS line", "*").drop("value")
+    if layout.multiline and not (Folder(spark, folder) / _LINE_PER_RECORD).exists():
+        files = spark.read.text(folder, wholetext=True)
+        records = fields.multiline_records("value", layout)
+        return files.selectExpr(f"explode({records}) AS line", "*").drop("value")
+    lines = spark.read.text(folder).withColumnRenamed("value", "line")
+    return lines.where(F.col("line") != delimiter.join(schema.names)) if header else lines
 
 
 def parse_records(
@@ -97,6 +99,25 @@ def read_export(
     return parse_records(records, schema, *records.columns[1:], delimiter=delimiter)
 
 
+def _write_small_files(records: DataFrame, target: Folder, heading: str | None) -> None:
+    """Write files that can be read whole, and mark the folder if no record makes that necessary.
+
+    A reader of lines would cut a record at a line end, drop a leading byte order mark, and mistake
+    a record that spells the `heading` for one.
+    """
+    line = F.col("line")
+    is_awkward = line.contains("\n") | line.contains("\r") | line.startswith("\ufeff")
+    seen = Observation()
+    records = records.observe(seen, F.count_if(is_awkward | (line == heading)).alias("awkward"))
+    if heading is not None:
+        row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        starts_file = row_in_task % RECORDS_PER_QUOTED_FILE == 0
+        records = records.select(F.concat(F.when(starts_file, f"{heading}\n").otherwise(""), line))
+    records.write.option("maxRecordsPerFile", RECORDS_PER_QUOTED_FILE).text(target.path)
+    if not seen.get["awkward"]:
+        target.touch(_LINE_PER_RECORD)
+
+
 def _layout(schema: StructType, delimiter: str, header: bool) -> FileLayout:
     columns = tuple(ColumnSpec(field.name, field.dataType.simpleString()) for field in schema)
     table = TableSpec("export", columns)

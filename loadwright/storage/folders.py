@@ -44,6 +44,10 @@ class Folder:
         self._files.mkdirs(self._location())
         return self
 
+    def touch(self, name: str) -> None:
+        """Put an empty file into this folder."""
+        self._files.createNewFile((self / name)._location())
+
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
         location = self._location()

@@ -5,13 +5,14 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from loadwright.plans.exporting.incremental import export_appended
 from loadwright.plans.exporting.monthly import export_month_again, export_months
 from loadwright.specs import TableSpec, columns
 from loadwright.storage import exports
 from loadwright.tickets import SALES
-from tests.support import Stop, assert_same, frame, stop_at_rename
+from tests.support import Stop, assert_same, frame, settings, stop_at_rename
 
 
 def contents(folder):
@@ -40,6 +41,20 @@ def test_any_text_survives(spark, tmp_path, monkeypatch, header, names):
     assert len(starts) > 5 and set(starts) == {header}
 
 
+@pytest.mark.parametrize(
+    ("text", "header", "by_line"),
+    [('"a|b"', True, True), (None, True, True), ("name", True, False), ("\ufeffa", False, False)],
+)
+def test_files_are_split_only_where_each_line_is_a_record(spark, tmp_path, text, header, by_line):
+    rows = spark.range(1000, numPartitions=1).select(F.lit(text).cast("string").alias("name"))
+    folder = str(tmp_path / "export")
+    exports.export_rows(rows, folder, header=header)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read_back = exports.read_export(spark, folder, rows.schema, header=header)
+        assert (read_back.rdd.getNumPartitions() > 1) == by_line
+        assert_same(read_back, rows)
+
+
 def test_earlier_export_is_not_written_over(spark, tmp_path):
     exports.export_rows(spark.range(3), str(tmp_path / "export"))
     before = contents(tmp_path)
