@@ -51,11 +51,13 @@ def export_month_again(sales: DataFrame, folder: str, month: str) -> DataFrame:
                 (export / old).move_to(superseded / old)
         if (draft / name).exists():
             (draft / name).move_to(export / name)
-    totals = _control_totals(export)
-    # After a stop there is no old manifest to take the other months from, and all are counted.
     if (superseded / "_manifest").exists():
-        others = read_manifest(spark, superseded.path).where(F.col("month") != month)
-        totals = totals.where(F.col("month") == month).unionByName(others)
+        totals = read_manifest(spark, superseded.path).where(F.col("month") != month)
+        if (export / name).exists():
+            totals = totals.unionByName(_control_totals(export / name))
+    else:
+        # After a stop there is no old manifest to take the other months from, so all are counted.
+        totals = _control_totals(export)
     export_rows(totals, f"{folder}/_manifest", header=True)
     return read_manifest(spark, folder)
 
@@ -78,13 +80,13 @@ def _write_months(sales: DataFrame, target: Folder) -> None:
     lines.write.partitionBy("month").text(target.path)
 
 
-def _control_totals(export: Folder) -> DataFrame:
-    """The totals of each month, counted from the written lines rather than from the table."""
-    lines = export.spark.read.schema("line STRING, month STRING").text(export.path)
-    lines = lines.withColumn("file", F.col("_metadata.file_name"))
+def _control_totals(folder: Folder) -> DataFrame:
+    """The totals of each month under a folder, from the written lines rather than the table."""
+    lines = folder.spark.read.text(folder.path, recursiveFileLookup=True)
+    lines = lines.selectExpr("value AS line", "_metadata.file_path AS file")
     per_file = (
-        parse_records(lines, StructType.fromDDL(SALES.schema), "month", "file")
-        .groupBy("month", "file")
+        parse_records(lines, StructType.fromDDL(SALES.schema), "file")
+        .groupBy("file")
         .agg(
             F.count("*").alias("row_count"),
             F.min("salesid").alias("min_salesid"),
@@ -93,7 +95,8 @@ def _control_totals(export: Folder) -> DataFrame:
             F.sum("pricepaid").alias("revenue"),
         )
     )
-    return per_file.groupBy("month").agg(
+    month = F.regexp_extract("file", "month=([^/]+)/[^/]+$", 1).alias("month")
+    return per_file.groupBy(month).agg(
         F.sum("row_count").alias("row_count"),
         F.min("min_salesid").alias("min_salesid"),
         F.max("max_salesid").alias("max_salesid"),

@@ -95,6 +95,14 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path, stop_
     assert contents(folder / "month=2008-01") == january
 
 
+def test_month_without_sales_has_no_folder(spark, tmp_path):
+    folder, no_sales = str(tmp_path / "export"), frame(spark, SALES, [])
+    assert export_months(no_sales, folder).isEmpty()
+    assert export_month_again(frame(spark, SALES, [sale(1, 1)]), folder, "2008-01").count() == 1
+    assert export_month_again(no_sales, folder, "2008-01").isEmpty()
+    assert not list(tmp_path.glob("export/month=*"))
+
+
 def test_stopped_run_exports_no_row_twice(spark, warehouse, tmp_path):
     table = TableSpec("numbers", columns(id="BIGINT"))
     warehouse.commit(append={table: spark.range(2)})
