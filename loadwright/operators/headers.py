@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadwright.functions import fields
-from loadwright.functions.sqltext import array_of, case, computed_once, literal
+from loadwright.functions.sqltext import array_of, case, literal
 from loadwright.operators.validation import Layouts, column_facts, is_sound, line_tokens, per_layout
 from loadwright.sources.lines import data_files, landed_lines
 from loadwright.specs import COMMON_DELIMITERS, FileLayout
@@ -110,7 +110,7 @@ def records_as_declared(files: DataFrame, layouts: Layouts) -> DataFrame:
         landed_lines(files, layouts, "reading", "binding")
         .where("line != '' AND (line_number > 1 OR reading = 'no header')")
         .selectExpr("*", f"{tokens} AS tokens")
-        .selectExpr("file_id", "table_name", "line_number", f"{computed_once(record)} AS line")
+        .selectExpr("file_id", "table_name", "line_number", f"{record} AS line")
     )
 
 

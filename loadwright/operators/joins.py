@@ -38,13 +38,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if is_small(row_count) else rows
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Compute and count the narrow side of a join ahead of it, and `broadcast_if_small`.
+def measured(rows: DataFrame, weight: int = 1) -> DataFrame:
+    """Compute and count one side of a join ahead of it, and `broadcast_if_small`.
 
     This is for a side that is derived from a large table but usually small. Adaptive execution
-    would find that out too, but only after it had begun to shuffle the other side.
+    would find that out too, but only after it had begun to shuffle the other side. A wide row
+    counts as `weight` narrow ones.
     """
-    return broadcast_if_small(*materialize_counted(rows))
+    stored, row_count = materialize_counted(rows)
+    return broadcast_if_small(stored, row_count * weight)
 
 
 def lookup(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import lookup, measured
 from loadwright.operators.loader import ARRIVAL_ORDER, validate_landed
 from loadwright.operators.versions import greatest_rows, last_rows, names_where
 from loadwright.plans import trial
@@ -63,10 +63,11 @@ def wide_sales(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     events = greatest_rows(tables[EVENTS], "venueid", "catid", "eventname")
     events = lookup(events, greatest_rows(tables[VENUES], "venuename", "venuestate"), "venueid")
     events = lookup(events, greatest_rows(tables[CATEGORIES], "catgroup", "catname"), "catid")
-    users = greatest_rows(tables[USERS], "username", "state")
-    sales = lookup(tables[SALES], users.toDF("buyerid", "buyer_name", "buyer_state"), "buyerid")
-    sales = lookup(sales, users.drop("state").toDF("sellerid", "seller_name"), "sellerid")
-    sales = lookup(sales, events, "eventid")
+    users = measured(greatest_rows(tables[USERS], "username", "state"))
+    buyers = users.toDF("buyerid", "buyer_name", "buyer_state")
+    sellers = users.drop("state").toDF("sellerid", "seller_name")
+    sales = tables[SALES].join(buyers, "buyerid", "left").join(sellers, "sellerid", "left")
+    sales = sales.join(measured(events, weight=10), "eventid", "left")
     sales = lookup(sales, greatest_rows(tables[CALENDAR], "caldate", "holiday"), "dateid")
     sale = ("salesid", "qtysold", "pricepaid", "caldate", "holiday")
     event = ("eventname", "venuename", "venuestate", "catgroup", "catname")

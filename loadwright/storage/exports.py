@@ -8,7 +8,6 @@ spaces and rewrites line ends within quotes, so records are formatted here and w
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +133,8 @@ def _layout(schema: StructType, delimiter: str, header: bool) -> FileLayout:
 def _field_text(field: StructField, delimiter: str) -> str:
     name = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
-        special = literal(rf'[{re.escape(delimiter)}"\r\n]')
-        return f"IF({name} = '' OR {name} RLIKE {special}, {fields.quoted(name)}, {name})"
+        special = " OR ".join(f"contains({name}, {literal(c)})" for c in f'{delimiter}"\r\n')
+        return f"IF({name} = '' OR {special}, {fields.quoted(name)}, {name})"
     if isinstance(field.dataType, TimestampNTZType):
         # The cast drops trailing zeros, but unlike date_format it involves no time zone.
         text = f"string({name})"

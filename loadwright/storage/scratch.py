@@ -18,7 +18,9 @@ from loadwright.storage.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Rows that are read once or twice by their writer repay neither dictionaries nor a success marker.
+# Small row groups let the next step use more tasks than the one that wrote them.
 _SHORT_LIVED = {
+    "parquet.block.size": str(8 * 2**20),
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }

@@ -108,9 +108,11 @@ def test_colocated_join_spreads_copies_of_one_row(spark, monkeypatch, skewed):
         "colocated_listing_sales",
         "compact_listings",
         "error_line_runs",
+        "export_sales_wide",
         "load_retry_outcomes",
         "load_sales",
         "oversold_listings",
+        "repeated_id_conflicts",
         "sales_id_gaps",
         "user_address_history",
     ],
