@@ -72,14 +72,19 @@ Aggregate = Total | Latest
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int | None = None,
+    **aggregates: Aggregate,
 ) -> DataFrame:
     """Add one column per aggregate, run over the rows of each key in ascending `order`.
 
     `order` must tell the rows of a key apart; nulls come first. No keys make all rows one group.
+    Wide rows call for fewer `slice_rows` than the default, SLICE_ROWS.
     """
     rows = materialize(rows)
-    cuts = _sample_cuts(rows, keys, order)
+    cuts = _sample_cuts(rows, keys, order, slice_rows or SLICE_ROWS)
     sliced = _with_slices(rows, [*keys, *order], cuts)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within_slice = {
@@ -103,12 +108,14 @@ def running(
     )
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """The places, in order and as JSON, of about one row in SLICE_ROWS of each large group."""
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> list[str]:
+    """The places, in order and as JSON, of about one row in `slice_rows` of each large group."""
     place = F.struct(*keys, *order)
     draw = F.xxhash64(place)
     hits = (
-        rows.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0)
+        rows.where(F.pmod(draw, F.lit(slice_rows)) == 0)
         .orderBy(draw)
         .limit(MAX_CUTS)
         .orderBy(place)
