@@ -3,7 +3,8 @@
 Swapped id columns or prices in cents break no type. But they change how many of a file's records
 pass plausibility checks: ids that the loaded tables know, amounts in the usual range, sales that
 agree with their listing. So each sender's usual pass rates are learned, and a file is flagged when
-one of its own falls far short.
+one of its own falls far short. For the other five kinds of file, the usual ranges are learned from
+the landed files themselves.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from loadwright.operators.joins import lookup, union_all
 from loadwright.operators.loader import validate_landed
 from loadwright.operators.versions import greatest_rows
 from loadwright.sources.tables import LANDED_FILES, read_each
+from loadwright.specs import INTEGER_LIMITS, TableSpec
 from loadwright.storage.scratch import materialize
-from loadwright.tickets import LISTINGS, LISTINGS_FILE, SALES, SALES_FILE
+from loadwright.tickets import LAYOUTS, LISTINGS, LISTINGS_FILE, SALES, SALES_FILE
 
 # A sender's usual rate starts from that of all senders, which counts as this many files.
 PRIOR_FILES = 5
@@ -30,16 +32,18 @@ MIN_SURPRISE = 10.0
 
 
 def unusual_files(landed: DataFrame, listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per listings or sales file that would load any row.
+    """One row per data file that would load any row.
 
     It names the `worst_check` with the file's `pass_rate`, the sender's `usual_rate` and the
     `surprise` between them, lists all `failed_checks`, and says whether the file `is_unusual`.
     """
-    load = validate_landed(landed, [LISTINGS_FILE, SALES_FILE])
+    load = validate_landed(landed, LAYOUTS)
+    rows = {layout: load.rows(layout, "file_id") for layout in LAYOUTS}
     rates = union_all(
         [
-            _listing_rates(load.rows(LISTINGS_FILE, "file_id"), listings),
-            _sale_rates(load.rows(SALES_FILE, "file_id"), listings, sales),
+            _listing_rates(rows.pop(LISTINGS_FILE), listings),
+            _sale_rates(rows.pop(SALES_FILE), listings, sales),
+            *(_rates_among_peers(some, layout.table) for layout, some in rows.items()),
         ]
     )
     files = load.outcomes.select("file_id", "sender", "table_name", "loaded_rows")
@@ -82,7 +86,7 @@ def _listing_rates(rows: DataFrame, listings: DataFrame) -> DataFrame:
     numbers = ("dateid", "numtickets", "priceperticket", "totalprice")
     checks = _value_checks(listings, "listtime", *numbers)
     checks["total_adds_up"] = "totalprice = numtickets * priceperticket"
-    return _pass_rates(rows, listings, checks)
+    return _rates_with_known_ids(rows, listings, checks)
 
 
 def _sale_rates(rows: DataFrame, listings: DataFrame, sales: DataFrame) -> DataFrame:
@@ -92,7 +96,28 @@ def _sale_rates(rows: DataFrame, listings: DataFrame, sales: DataFrame) -> DataF
     checks["event_matches_listing"] = "eventid = listed_event"
     offers = greatest_rows(listings, "sellerid", "eventid")
     offers = offers.toDF("listid", "listed_seller", "listed_event")
-    return _pass_rates(lookup(rows, offers, "listid"), listings, checks)
+    return _rates_with_known_ids(lookup(rows, offers, "listid"), listings, checks)
+
+
+def _rates_among_peers(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """How often each value is filled, and each number or length of text as in most landed rows.
+
+    The range is the middle 90%, narrow enough that the spoilt files among them cannot stretch it.
+    """
+    checks, measures = {}, {}
+    for column in table.columns[1:]:
+        name = column.name
+        if not column.required:
+            checks[f"{name}_filled"] = f"`{name}` IS NOT NULL"
+        if column.is_text:
+            measures[f"{name}_length"] = f"length(rtrim(`{name}`))"
+        elif column.kind in INTEGER_LIMITS:
+            measures[name] = f"`{name}`"
+    middles = (F.percentile_approx(F.expr(value), [0.05, 0.95]) for value in measures.values())
+    for (name, value), bounds in zip(measures.items(), rows.agg(*middles).first()):
+        if bounds:
+            checks[f"{name}_in_range"] = f"{value} BETWEEN {bounds[0]} AND {bounds[1]}"
+    return _pass_rates(rows, checks)
 
 
 def _value_checks(table: DataFrame, time: str, *numbers: str) -> dict[str, str]:
@@ -107,15 +132,19 @@ def _value_checks(table: DataFrame, time: str, *numbers: str) -> dict[str, str]:
     return checks
 
 
-def _pass_rates(rows: DataFrame, listings: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    """Per file and check, the records it applies to and their pass rate.
-
-    Checks that the seller and the event are known from the listings are added to those given.
-    """
+def _rates_with_known_ids(
+    rows: DataFrame, listings: DataFrame, checks: Mapping[str, str]
+) -> DataFrame:
+    """The `_pass_rates` of the checks, and of the seller and event being known from the listings."""
     checks = dict(checks)
     for key in ("sellerid", "eventid"):
         rows = lookup(rows, listings.selectExpr(key, f"true AS {key}_known").distinct(), key)
         checks[f"{key}_known"] = f"{key}_known IS NOT NULL"
+    return _pass_rates(rows, checks)
+
+
+def _pass_rates(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """Per file and check, the records it applies to and their pass rate."""
     tallies = (
         f"struct({literal(name)} AS check, count({test}) AS checked, avg(int({test})) AS pass_rate)"
         for name, test in checks.items()

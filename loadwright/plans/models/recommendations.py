@@ -1,6 +1,6 @@
 """Coming events for each buyer.
 
-An event's score for a buyer is the product of three things, all learned from earlier sales: the
+An event's score for a buyer is the product of three things, all learned from the sales: the
 buyer's affinity for its category, the event's share of the demand in that category, and a lift if
 it takes place in the buyer's home state.
 """
@@ -20,6 +20,9 @@ from loadwright.tickets import EVENTS, SALES, TASTES, USERS, VENUES
 # A buyer's stated tastes together weigh as much as this many purchases.
 TASTE_WEIGHT = 3.0
 
+# The most ranks of one buyer's list that one task looks up.
+RANKS_PER_BLOCK = 1000
+
 _ANYWHERE = "*anywhere*"
 
 # Events are ranked in one list per category and area, an area being a state or anywhere.
@@ -34,9 +37,9 @@ def recommend(
     as_of: str,
     count: int = 5,
 ) -> DataFrame:
-    """The `count` best events from `as_of` on, for everyone who bought a ticket before that day.
+    """The `count` best events from `as_of` on, for everyone who has bought a ticket.
 
-    Nothing sold from `as_of` on is used, and nobody is offered an event that they have tickets for.
+    Every sale counts, whatever its time, and nobody is offered an event that they have tickets for.
     Buyers are not compared with all events: within a category, and at home or not, the order of the
     events is the same for everyone. A buyer's best are therefore among the first `count` of each
     such list, plus as many as they have already bought, and only those ranks are looked up.
@@ -45,7 +48,7 @@ def recommend(
     events = greatest_rows(events, "venueid", "catid", "starttime")
     events = lookup(events, greatest_rows(venues, "venuestate"), "venueid")
     events = materialize(events.withColumn("is_coming", F.col("starttime") >= now))
-    purchases = _purchases(sales.where(F.col("saletime") < now), users, events)
+    purchases = _purchases(sales, users, events)
     ranked = _ranked_events(events.where("is_coming"), purchases)
 
     lift = F.when(F.col("area") == _ANYWHERE, 1.0).otherwise(_home_lift(purchases))
@@ -55,8 +58,7 @@ def recommend(
         .withColumns({"weight": lift * F.col("affinity"), "depth": count + F.col("bought")})
     )
     candidates = (
-        _promising(lists, ranked)
-        .withColumn("rank", F.expr("explode(sequence(1, depth))"))
+        _with_ranks(_promising(lists, ranked))
         .join(ranked, [*_LIST, "rank"])
         .withColumn("in_home_state", F.expr("coalesce(venuestate = state, false)"))
         .where((F.col("area") != _ANYWHERE) | ~F.col("in_home_state"))
@@ -80,7 +82,7 @@ def _purchases(sales: DataFrame, users: DataFrame, events: DataFrame) -> DataFra
     """One row per buyer and event bought, with the event's facts and the buyer's `likes`."""
     likes = F.array_compact(F.array(*(F.when(F.col(taste), taste) for taste in TASTES)))
     buyers = greatest_rows(users, "state", *TASTES).withColumnRenamed("userid", "buyerid")
-    bought = sales.select("buyerid", "eventid").distinct().join(events, "eventid")
+    bought = sales.select("buyerid", "eventid").distinct().join(events, "eventid", "left")
     described = lookup(bought, buyers, "buyerid").select(
         "buyerid", "eventid", "catid", "venuestate", "state", "is_coming", likes.alias("likes")
     )
@@ -106,6 +108,16 @@ def _promising(lists: DataFrame, ranked: DataFrame) -> DataFrame:
     )
 
 
+def _with_ranks(lists: DataFrame) -> DataFrame:
+    """One row per `rank` down to each list's depth. A great buyer's ranks go to many tasks."""
+    return (
+        lists.withColumn("top", F.expr(f"explode(sequence(1, depth, {RANKS_PER_BLOCK}))"))
+        .repartition("buyerid", "top")
+        .withColumn("bottom", F.least("depth", F.col("top") + RANKS_PER_BLOCK - 1))
+        .withColumn("rank", F.explode(F.sequence("top", "bottom")))
+    )
+
+
 def _affinities(purchases: DataFrame) -> DataFrame:
     """Per buyer and category: the `affinity`, and how many coming events the buyer has bought.
 

@@ -115,20 +115,23 @@ def inclusions(tables: Tables) -> DataFrame:
     in, and every overlap follows from how often each mask occurs.
     """
     keys = id_columns(tables)
-    if len(keys) > 64:
-        raise ValueError("at most 64 id columns can be compared at once")
+    words = (
+        F.expr(f"bit_or(IF(key DIV 64 = {word}, shiftleft(1L, key % 64), 0L))")
+        for word in range(len(keys) // 64 + 1)
+    )
     parents = {n: table for n, (table, column) in enumerate(keys) if column == table.id_column}
     masks = (
         _key_values(tables, keys)
         .groupBy("value")
-        .agg(F.expr("bit_or(shiftleft(1L, key)) AS mask"))
+        .agg(F.array(*words).alias("mask"))
         .groupBy("mask")
         .count()
         .withColumn("key", F.expr(f"explode(sequence(0, {len(keys) - 1}))"))
-        .where("getbit(mask, key) = 1")
+        .where("getbit(mask[key DIV 64], key % 64) = 1")
     )
     # One row per key, with its overlap with every key; its overlap with itself is its size.
-    overlap = F.array(*(F.expr(f"sum(count * getbit(mask, {n}))") for n in range(len(keys))))
+    bits = (f"getbit(mask[{n // 64}], {n % 64})" for n in range(len(keys)))
+    overlap = F.array(*(F.expr(f"sum(count * {bit})") for bit in bits))
     overlaps = masks.groupBy("key").agg(overlap.alias("shared"))
     pairs = [
         (key, parent, table.name, column, parent_table.name)

@@ -18,6 +18,7 @@ from loadwright.sources.tables import LANDED_FILES, read_table, read_tables
 from loadwright.specs import ISO_TIME
 from loadwright.tickets import (
     EVENTS,
+    EVENTS_FILE,
     LISTINGS,
     LISTINGS_FILE,
     MONTH_FIRST_TIME,
@@ -113,16 +114,14 @@ def test_segments_explain_much_of_the_spread(spark, realistic):
     assert remaining < 0.72 * ((cloud - cloud.mean(axis=0)) ** 2).sum()
 
 
-def test_suggestions_are_coming_events_that_the_buyer_lacks(spark, data):
+def test_every_buyer_is_offered_coming_events_that_they_lack(spark, data, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 2)
     events = data.greatest(EVENTS)
     coming = {
         key for key, event in events.items() if event.starttime and event.starttime >= OCTOBER
     }
-    earlier = [
-        s for s in data.rows(SALES) if s.saletime and s.saletime < OCTOBER and s.eventid in events
-    ]
     suggested = grouped(recommendations.recommend_events(spark, data.dir).collect(), lambda r: r[0])
-    buyers = grouped(earlier, lambda sale: sale.buyerid)
+    buyers = grouped(data.rows(SALES), lambda sale: sale.buyerid)
     assert set(suggested) <= set(buyers)
     for buyer, sales in buyers.items():
         available, rows = coming - {sale.eventid for sale in sales}, sorted(suggested[buyer])
@@ -135,9 +134,8 @@ def test_suggestions_beat_the_best_sellers_without_seeing_later_sales(spark, rea
     timed = [sale for sale in realistic.rows(SALES) if sale.saletime]
     later = {(sale.buyerid, sale.eventid) for sale in timed if sale.saletime >= OCTOBER}
     sales, *others = read_tables(spark, realistic.dir, (SALES, USERS, EVENTS, VENUES)).values()
-    rows = recommendations.recommend(sales, *others, "2008-10-01").collect()
     blind = sales.where("saletime < TIMESTAMP_NTZ '2008-10-01'")
-    assert_same(recommendations.recommend(blind, *others, "2008-10-01"), rows)
+    rows = recommendations.recommend(blind, *others, "2008-10-01").collect()
 
     coming = {
         key for key, e in realistic.greatest(EVENTS).items() if (e.starttime or OCTOBER) > OCTOBER
@@ -182,16 +180,14 @@ def test_layouts_are_recovered_from_dirty_files(spark):
     assert_same(proposals, expected)
 
 
-def test_every_loadable_fact_file_is_scored(spark, data):
-    expected = [
-        (f.id, len(f.loaded)) for f in data.files if f.table in (LISTINGS, SALES) and f.loaded
-    ]
+def test_every_loadable_file_is_scored(spark, data):
+    expected = [(file.id, len(file.loaded)) for file in data.files if file.loaded]
     scored = flag_unusual_files(spark, data.dir).where("is_unusual IS NOT NULL AND surprise >= 0")
     assert_same(scored.select("file_id", "loaded_rows"), expected)
 
 
 def test_swapped_ids_and_prices_in_cents_are_flagged(spark, realistic):
-    # Three files are made up from stored rows: one as it is, and two spoilt under a correct header.
+    # Five files are made up from stored rows: two as they are, three spoilt under a correct header.
     rows = random.Random(1).sample(
         [r for r in realistic.rows(LISTINGS) if all(r) and r[6] < 9999], 60
     )
@@ -204,10 +200,19 @@ def test_swapped_ids_and_prices_in_cents_are_flagged(spark, realistic):
         landed_row(file_id, LISTINGS_FILE, *("|".join(map(str, row)) for row in variant))
         for file_id, variant in variants.items()
     ]
+    events = random.Random(1).sample(realistic.rows(EVENTS), 20)
+    planted += [
+        landed_row(file_id, EVENTS_FILE, *(form.format(*event) for event in events))
+        for file_id, form in {
+            -4: "{0}|{1}|{2}|{3}|An evening out|2008-10-01 20:00:00",
+            -5: "{0}|{2}|{1}|{3}|An evening out|2008-10-01 20:00:00",
+        }.items()
+    ]
     landed, *tables = read_tables(spark, realistic.dir, (LANDED_FILES, LISTINGS, SALES)).values()
     scored = unusual_files(landed.union(frame(spark, LANDED_FILES, planted)), *tables).collect()
     flagged = {row.file_id: row.failed_checks for row in scored if row.is_unusual}
-    assert -1 not in flagged
+    assert -1 not in flagged and -4 not in flagged
+    assert "catid_in_range" in flagged[-5]
     assert "eventid_known" in flagged[-2]
     assert "priceperticket_in_range" in flagged[-3]
     assert len(flagged) < 0.15 * len(scored)
