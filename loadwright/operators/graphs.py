@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from loadwright.operators.joins import HOT_KEY_ROWS, lookup
 from loadwright.storage.scratch import materialize, materialize_counted
 
+# A graph is often far smaller than the tables for which a session's shuffles are sized.
+EDGES_PER_TASK = 500_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """For every `node` on an edge, the least node (`component`) and `size` of its component.
@@ -22,7 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
     logarithm of the longest chain (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges, merges = materialize(edges.select("source", "target")), []
+    edges, edge_count = materialize_counted(edges.select("source", "target"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks, merges = max(cores, edge_count // EDGES_PER_TASK), []
     while True:
         step = len(merges)
         rank = F.xxhash64("neighbour", F.lit(step)) if step % 2 else F.col("neighbour")
@@ -31,6 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
             .selectExpr("node", "explode(array(source, target)) AS neighbour")
             .groupBy("node")
             .agg(F.min_by("neighbour", rank).alias("root"))
+            .coalesce(tasks)
         )
         merges.append(merge)
         edges, remaining = materialize_counted(
@@ -39,6 +45,7 @@ def components(edges: DataFrame) -> DataFrame:
             .where("a != b")
             .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
             .distinct()
+            .coalesce(tasks)
         )
         if not remaining:
             break
@@ -47,7 +54,7 @@ def components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         roots = merge.join(roots.toDF("root", "later"), "root", "left")
         roots = roots.selectExpr("node", "coalesce(later, root) AS root")
-    roots = materialize(roots)
+    roots = materialize(roots.coalesce(tasks))
     totals = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, totals, "root").drop("root")
 

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.sqltext import literal
 from loadwright.storage.scratch import materialize_counted
 
 # The most rows of a few narrow columns that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
-# The most rows of one key that a single task is left to join.
+# The most rows, read or produced, of one key that a single task is left to join.
 HOT_KEY_ROWS = 1_000_000
 
+# Up to this many values are named in a filter, where a scan can use them to skip files.
+NAMED_VALUES = 20_000
+_VALUE_LISTS = 32
+
 # How many rows of a key with HOT_KEY_ROWS the search for hot keys expects to sample.
 _SAMPLED_ROWS = 100
 
-# The number of shards into which the rows of each hot key are cut.
-Shards = Mapping[object, int]
+# A key that gives HOT_KEY_ROWS rows is cut into this many cells, so that even one fills many cores.
+_CELLS_PER_TASK = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,9 +69,35 @@ def lookup(
     return rows.join(_forget_partitioning(other, keys), keys, how)
 
 
+def few_values(values: DataFrame) -> list | None:
+    """The distinct values of one column, or None if there are more than NAMED_VALUES."""
+    found = [value for (value,) in values.dropna().distinct().take(NAMED_VALUES + 1)]
+    return found if len(found) <= NAMED_VALUES else None
+
+
+def among(rows: DataFrame, column: str, values: Sequence[int | str]) -> DataFrame:
+    """The rows that have one of `few_values` in a column.
+
+    Parquet skips only by the least and the greatest of a long list, so they are given as several.
+    """
+    lists = batched(map(literal, sorted(values)), len(values) // _VALUE_LISTS + 1)
+    return rows.where(" OR ".join(f"`{column}` IN ({', '.join(some)})" for some in lists) or "false")
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that match one column of `keys`, which are integers or text.
+
+    Few keys reach the scan, so a table that is sorted by that column is read only where they are.
+    """
+    (key,), values = keys.columns, few_values(keys)
+    if values is None:
+        return table.join(measured(keys.distinct()), key, "semi")
+    return among(table, key, values)
+
+
 def unbucket_if_skewed(table: DataFrame, key: str) -> DataFrame:
     """A table bucketed on `key`, read in even splits instead if a key is too hot for one task."""
-    return _forget_partitioning(table, [key]) if _shards_of_hot_keys(table, key) else table
+    return _forget_partitioning(table, [key]) if _has_hot_key(table, key) else table
 
 
 def split_by_keys(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
@@ -78,75 +110,69 @@ def split_by_keys(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[Da
     return table.join(keys, key, "semi"), table.join(keys, key, "anti")
 
 
-def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join of two tables bucketed alike on `key`, with no shuffle for ordinary keys.
+def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Inner join that spreads every key whose m x n pairs are more than HOT_KEY_ROWS.
 
-    Adaptive execution cannot split a bucket. So keys that a sample shows to have over HOT_KEY_ROWS
-    rows are taken out and joined on a grid: each side is cut into as many shards as its own rows
-    need, and each shard meets every shard of the other side. The sample decides only the route.
+    Adaptive execution goes by the bytes that a task reads, not by what it produces, and cannot split
+    a bucket. So both sides are counted by key, and hot keys are joined on a grid: each side is cut
+    into shards, and each shard meets every shard of the other side. For tables that are bucketed
+    alike, neither the counts nor the other keys take a shuffle.
     """
-    hot_left, hot_right = _shards_of_hot_keys(left, key), _shards_of_hot_keys(right, key)
-    unsharded = dict.fromkeys([*hot_left, *hot_right], 1)
-    if not unsharded:
-        return left.join(right, key)
-    left_shards, right_shards = unsharded | hot_left, unsharded | hot_right
-    is_hot = F.col(key).isin(list(unsharded))
-
-    cell = [key, "_left_shard", "_right_shard"]
-    cell_count = sum(left_shards[hot] * right_shards[hot] for hot in unsharded)
-    left_grid = _sharded(left.where(is_hot), key, left_shards, "_left")
-    left_grid = left_grid.withColumn("_right_shard", _every_shard(left, key, right_shards))
-    right_grid = _sharded(right.where(is_hot), key, right_shards, "_right")
-    right_grid = right_grid.withColumn("_left_shard", _every_shard(right, key, left_shards))
-    pairs = left_grid.repartition(cell_count, *cell)
-    pairs = pairs.join(right_grid.repartition(cell_count, *cell), cell)
+    keys = list(keys)
+    sizes = (side.groupBy(keys).count().toDF(*keys, n) for side, n in ((left, "_m"), (right, "_n")))
+    hot, hot_count = materialize_counted(
+        reduce(lambda a, b: a.join(b, keys), sizes)
+        .selectExpr("*", f"double(_m) * _n / {HOT_KEY_ROWS} * {_CELLS_PER_TASK} AS _cells")
+        .where(F.col("_cells") > _CELLS_PER_TASK)
+        .selectExpr("*", "ceil(least(sqrt(_cells * _m / _n), _cells)) AS _left_shards")
+        .selectExpr(*keys, "_left_shards", "ceil(_cells / _left_shards) AS _right_shards")
+    )
+    if not hot_count:
+        return left.join(right, keys)
+    (cell_count,) = hot.agg(F.expr("sum(_left_shards * _right_shards)")).first()
+    tasks = max(cell_count // _CELLS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
+    hot = broadcast_if_small(hot, hot_count)
+
+    left_grid = _on_grid(left, hot, keys, "_left", "_right").repartitionById(tasks, "_cell")
+    right_grid = _on_grid(right, hot, keys, "_right", "_left").repartitionById(tasks, "_cell")
+    pairs = left_grid.join(right_grid, [*keys, "_cell"])
     for copies in ("_left_copies", "_right_copies"):
         pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-
-    ordinary = left.where(~is_hot).join(right.where(~is_hot), key)
+    ordinary = left.join(hot, keys, "anti").join(right.join(hot, keys, "anti"), keys)
     return ordinary.unionByName(pairs.select(*ordinary.columns))
 
 
-def _sharded(rows: DataFrame, key: str, shards: Shards, side: str) -> DataFrame:
-    """The distinct rows, dealt out to a `<side>_shard` each with their number of `<side>_copies`.
+def _on_grid(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
+    """The distinct rows of hot keys, each in one shard of its `side` and in all of the `other`.
 
-    The copies of one row are shared among several shards, as a hash of the row could not part them.
+    A row stands for its `<side>_copies`. The copies of one row are shared among several shards, as a
+    hash of the row could not part them.
     """
-    shard_count = _shard_count(rows, key, shards)
-    copies, part = F.col("_copies"), F.col("_part")
-    parts = F.least(copies, shard_count).cast("int")
+    copies, part, shards = F.col("_copies"), F.col("_part"), F.col(f"{side}_shards")
+    parts = F.least(copies, shards)
+    # The cells of one key have consecutive numbers, and so go to different tasks.
+    cell = F.hash(*keys) + F.expr("_left_shard * _right_shards + _right_shard")
     return (
-        rows.groupBy(*rows.columns)
+        _forget_partitioning(rows.join(hot, keys, "semi"), keys)
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
+        .join(hot, keys)
         .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn(f"{side}_shard", F.pmod(F.hash(*rows.columns).cast("long") + part, shard_count))
+        .withColumn(f"{side}_shard", F.pmod(F.hash(*rows.columns) + part, shards))
         .withColumn(f"{side}_copies", F.ceil((copies - part) / parts))
-        .drop("_copies", "_part")
+        .withColumn(f"{other}_shard", F.expr(f"explode(sequence(0, {other}_shards - 1))"))
+        .select(*rows.columns, f"{side}_copies", F.pmod(cell, 2**31).cast("int").alias("_cell"))
     )
 
 
-def _every_shard(rows: DataFrame, key: str, shards: Shards) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), _shard_count(rows, key, shards) - 1))
-
-
-def _shard_count(rows: DataFrame, key: str, shards: Shards) -> Column:
-    hot_keys = F.lit(list(shards)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
-    return F.map_from_arrays(hot_keys, F.lit(list(shards.values())))[F.col(key)]
-
-
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the optimizer no longer knows them to be partitioned by."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def _shards_of_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The number of shards for each key with more than HOT_KEY_ROWS rows, going by a sample.
-
-    At most one key per core can hold more than a core's share, so only that many are returned.
-    """
+def _has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether any key has more than HOT_KEY_ROWS rows, going by a sample."""
     fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
     sample = rows.select(key).dropna().sample(fraction, seed=1)
     counts = _forget_partitioning(sample, [key]).groupBy(key).count()
-    shards = counts.select(key, F.ceil(F.col("count") / fraction / HOT_KEY_ROWS).alias("shards"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return dict(shards.where("shards > 1").orderBy(F.desc("shards")).take(cores))
+    return not counts.where(F.col("count") > fraction * HOT_KEY_ROWS).isEmpty()

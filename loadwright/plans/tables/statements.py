@@ -22,10 +22,13 @@ TICKETS_PER_EVENT = """
     GROUP BY eventid
 """
 
+# With DISTINCT, Spark would join the sold ids where they were grouped, and could not split the rows
+# of a frequent listing. As the result of max, they get a shuffle of their own.
 UNSOLD_LISTINGS = """
     SELECT listings.*
     FROM listings
-    LEFT ANTI JOIN (SELECT DISTINCT listid FROM ticket_sales) AS sold USING (listid)
+    LEFT ANTI JOIN (SELECT max(listid) AS id FROM ticket_sales GROUP BY listid) AS sold
+        ON listings.listid = sold.id
 """
 
 WRONG_TOTALS = """

@@ -1,14 +1,11 @@
 """Shared fixtures. `--tables` chooses the data folders on which whole queries are checked."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from loadwright.session import get_session
 from loadwright.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Dataset
+from tests.support import Dataset, given_tables
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC -Xms2g"
 
@@ -49,7 +46,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
     if request.param != "awkward":
-        return Dataset(Path(os.environ["TEST_DATA_DIR"], request.param))
+        return Dataset(given_tables(request.param))
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return Dataset(folder)
@@ -58,7 +55,7 @@ def data(request, tmp_path_factory):
 @pytest.fixture(scope="session")
 def realistic():
     """Tables large and regular enough to measure estimates and models on."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Dataset(given_tables("sf0.01"))
 
 
 @pytest.fixture

@@ -2,17 +2,20 @@
 
 import io
 import math
+import os
 import warnings
 import zipfile
 from collections import Counter, defaultdict, namedtuple
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache, cached_property
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from loadwright.sources import tables as inputs
 from loadwright.storage.folders import Folder
@@ -75,6 +78,13 @@ class Dataset:
         return {row[0]: row for row in sorted(self.rows(table), key=nulls_first)}
 
 
+def given_tables(scale):
+    """The data folder of a scale, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 def nulls_first(row):
     return [(value is not None, value) for value in row]
 
@@ -134,28 +144,19 @@ def stop_at_rename(allowed):
         yield
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(rows):
     """The physical plan after running it, so with the choices of adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows):
+    """How many rows the one scan of a plain filter has to read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_same(actual, expected):
     """Both hold the same rows equally often, in any order. Floats may differ very slightly."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

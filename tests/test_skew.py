@@ -12,13 +12,16 @@ from loadwright.operators.running import Latest, Previous, Total
 from loadwright.operators.validation import classify_records
 from loadwright.operators.versions import greatest_rows
 from loadwright.plans import trial
+from loadwright.plans.profiling.keys import inclusions
 from loadwright.plans.tables.layout import sales_with_listings, sorted_sales_date_range
+from loadwright.plans.tables.statements import UNSOLD_LISTINGS
 from loadwright.queries import all_queries
+from loadwright.session import settings
 from loadwright.sources.lines import landed_lines
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.specs import TableSpec, columns
 from loadwright.tickets import LAYOUTS, LISTINGS, SALES, VENUES_FILE
-from tests.support import assert_same, final_plan, frame, landed_row, settings
+from tests.support import assert_same, final_plan, frame, landed_row, rows_scanned
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCASTS | {
@@ -90,17 +93,49 @@ def test_hot_bucket_is_written_by_several_tasks(spark, warehouse, skewed):
     assert files.agg(F.max("count")).first()[0] < 5000
 
 
-def test_colocated_join_spreads_copies_of_one_row(spark, monkeypatch, skewed):
+def test_balanced_join_spreads_copies_of_one_row(spark, monkeypatch, skewed):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     left = spark.createDataFrame(
         [(0, "a"), (0, "a"), (1, "b"), (None, "c")], "key LONG, name STRING"
     )
     with settings(spark, TINY_PARTITIONS):
-        joined = joins.colocated_join(left, skewed.select("key"), "key")
+        joined = joins.balanced_join(left, skewed.select("key"), "key")
         assert largest_task(joined) < 15_000
         assert_same(joined.groupBy("key", "name").count(), [(0, "a", 40_000), (1, "b", 1)])
 
 
+def test_a_key_is_hot_by_the_pairs_that_it_gives(spark):
+    left, right = (spark.range(4000).selectExpr("0L AS key", f"id AS {name}") for name in "ab")
+    with settings(spark, NO_BROADCASTS):
+        tasks = joins.balanced_join(left, right, "key").groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.sum("count"), F.max("count") < 2_000_000).first() == (16_000_000, True)
+
+
+def test_statement_lets_spark_split_a_hot_listing(spark, warehouse, skewed):
+    narrow = columns(listid="BIGINT", value="BIGINT")
+    tables = [TableSpec(table.name, narrow) for table in (LISTINGS, SALES)]
+    warehouse.commit(append=dict.fromkeys(tables, skewed.toDF("listid", "value")))
+    with settings(spark, TINY_PARTITIONS):
+        assert "skew=true" in final_plan(warehouse.sql(UNSOLD_LISTINGS))
+
+
+def test_few_keys_are_looked_up_without_reading_what_lies_between(spark, warehouse):
+    table = TableSpec("waiting", columns(slot="BIGINT"), sort_key="slot")
+    for wave in range(5):
+        warehouse.commit(append={table: spark.range(1000 * wave, 1000 * wave + 1000).toDF("slot")})
+    far_apart = spark.range(5000).where("id < 20 OR id > 4990").toDF("slot")
+    found = joins.rows_with_keys(warehouse.read(table), far_apart)
+    assert rows_scanned(found) <= 2000
+    assert_same(found, far_apart)
+
+
+def test_any_number_of_id_columns_can_be_compared(spark):
+    wide = TableSpec("wide", columns(**{f"id{n}": "BIGINT" for n in range(70)}))
+    narrow = TableSpec("narrow", columns(id="BIGINT"))
+    found = inclusions({wide: frame(spark, wide, [range(70)]), narrow: frame(spark, narrow, [[66]])})
+    assert_same(found.where("containment = 1").select("column_name"), [("id66",)])
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -114,6 +149,7 @@ def test_colocated_join_spreads_copies_of_one_row(spark, monkeypatch, skewed):
         "oversold_listings",
         "repeated_id_conflicts",
         "sales_id_gaps",
+        "stream_quick_sales",
         "user_address_history",
     ],
 )
