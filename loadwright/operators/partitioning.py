@@ -8,12 +8,24 @@ from pyspark.sql import Column, DataFrame
 MAX_CELL_BYTES = 2**31
 TASK_BYTES = 2**27
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, as `explain("cost")` shows it. No job runs."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest input of some rows, leaving out those of unknown size. No job runs.
+
+    Unlike `estimated_bytes`, it does not multiply with each join.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+
+
 def spread(pieces: DataFrame, files: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle the `pieces` cut from `files` by `keys`, unless the scan is balanced as it is.
 

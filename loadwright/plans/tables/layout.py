@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import colocated_join, unbucket_if_skewed
+from loadwright.operators.joins import balanced_join, unbucket_if_skewed
 from loadwright.operators.loader import traceable_label
 from loadwright.plans import trial
 from loadwright.sources.tables import read_table
@@ -26,10 +26,21 @@ def removed_rows_table(table: TableSpec) -> TableSpec:
     return TableSpec(f"{table.name}_removed", table.columns)
 
 
-def repack(warehouse: Warehouse, table: TableSpec) -> None:
-    """Merge the small files of many appends into whole sorted buckets. No row changes."""
-    label = traceable_label(warehouse.last_commit + 1)
-    warehouse.commit(replace={table: warehouse.read(table)}, labels=[label])
+def repack(warehouse: Warehouse, table: TableSpec, buckets: int | None = None) -> None:
+    """Merge the small files of many appends into whole sorted buckets. No row changes.
+
+    The number of `buckets` is by default the one that the stored bytes now call for. Tables with the
+    same distribution key are rewritten too if theirs differs, so that they still join in place.
+    """
+    warehouse.create(table)
+    partners = warehouse.colocated_with(table)
+    buckets = buckets or warehouse.buckets_for(max(map(warehouse.stored_bytes, [table, *partners])))
+    outgrown = [other for other in partners if warehouse.buckets(other) not in (None, buckets)]
+    warehouse.commit(
+        replace={one: warehouse.read(one) for one in (table, *outgrown)},
+        labels=[traceable_label(warehouse.last_commit + 1)],
+        buckets=buckets,
+    )
 
 
 def compact(warehouse: Warehouse, table: TableSpec, newest_by: str) -> DataFrame:
@@ -64,7 +75,7 @@ def sales_with_listings(warehouse: Warehouse) -> DataFrame:
     sales = warehouse.read(SALES).select(
         "listid", "salesid", "qtysold", "pricepaid", F.expr("date(saletime) AS sold_on")
     )
-    pairs = colocated_join(listings, sales, "listid")
+    pairs = balanced_join(listings, sales, "listid")
     days = F.datediff("sold_on", "listed_on")
     return pairs.withColumn("days_to_sale", days).drop("listed_on", "sold_on")
 

@@ -7,6 +7,7 @@ with a fresh random id are ever deleted.
 from __future__ import annotations
 
 import copy
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def unglobbed(path: str) -> str:
+    """A path as a pattern that matches nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A directory on a Hadoop-compatible file system. `path` is its fully qualified name."""
 
@@ -48,6 +54,32 @@ class Folder:
         """Put an empty file into this folder."""
         self._files.createNewFile((self / name)._location())
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file into this folder."""
+        stream = self._files.create((self / name)._location())
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
+        stream = self._files.open((self / name)._location())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file in this folder whose name matches a pattern."""
+        matches = self._files.globStatus(self._new_location(f"{unglobbed(self.path)}/{pattern}"))
+        return {entry.getPath().getName(): entry.getLen() for entry in matches or []}
+
+    def totals(self) -> tuple[int, int]:
+        """The number of files under this folder and their bytes, as the file system counts them."""
+        summary = self._files.getContentSummary(self._location())
+        return summary.getFileCount(), summary.getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it does not exist."""
         location = self._location()

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import literal
+from loadwright.operators.partitioning import source_bytes
 from loadwright.session import concurrently, run_statement
 from loadwright.specs import TableSpec, require_plain_name
 from loadwright.storage.folders import Folder
@@ -30,6 +31,13 @@ logger = logging.getLogger(__name__)
 
 BUCKETS_SETTING = "spark.loadwright.buckets"
 
+# A table gets the least power of two in this range that keeps its buckets within BUCKET_BYTES.
+BUCKET_RANGE = (4, 2**16)
+BUCKET_BYTES = 2**27
+
+# Each part of a bucketed table holds an empty file of this name, followed by its number of buckets.
+_BUCKETS_NOTE = "_buckets_"
+
 Changes = Mapping[TableSpec, DataFrame]
 
 
@@ -43,9 +51,9 @@ class Warehouse:
     It takes one writer at a time: a commit raises FileExistsError, and changes nothing, if another
     writer has committed since this object was opened.
 
-    All tables have the same number of buckets, so that tables with one distribution key join
-    without a shuffle. The number is fixed when the root is first opened: `buckets`, else the
-    session's `spark.loadwright.buckets`, else one per core.
+    A table's first rows decide its number of buckets, and a replacement may change it. The number is
+    `buckets`, else the session's `spark.loadwright.buckets`, else it follows the size of the data.
+    Tables whose distribution keys have one name get the same, so that they join without a shuffle.
     """
 
     def __init__(
@@ -55,7 +63,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.root = Folder(spark, root)
-        self.buckets = self._fixed_buckets(buckets)
+        self._wanted_buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "0"))
         self._writable: set[TableSpec] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(self.root.path)}")
         commits = [int(name) for name in (self.root / "_commits").names() if name.isdigit()]
@@ -130,6 +138,41 @@ class Warehouse:
         """The commit that last replaced the table's rows, or 0."""
         return max(self.replacements(table), default=0)
 
+    def changed_at(self, table: TableSpec) -> int:
+        """The commit that last wrote to the table, or 0."""
+        parts = self._location(table.name).names()
+        return max([self.replaced_at(table), *(int(p[1:]) for p in parts if p.startswith("c"))])
+
+    def stored_bytes(self, table: TableSpec) -> int:
+        return self._location(table.name).totals()[1] if self.has_rows(table) else 0
+
+    def buckets(self, table: TableSpec) -> int | None:
+        """The number of buckets that the table's files have; None if there are no such files."""
+        location = self._location(table.name)
+        if table.dist_key is None or not (parts := location.names()):
+            return None
+        # Parts without a note are from the time when one number held for all tables of a root.
+        notes = (location / parts[0]).sizes(f"{_BUCKETS_NOTE}*") or (self.root / "_buckets").names()
+        return int(min(notes).removeprefix(_BUCKETS_NOTE))
+
+    def buckets_for(self, size: int) -> int:
+        """The number of buckets to give so many bytes."""
+        least, most = BUCKET_RANGE
+        return self._wanted_buckets or min(max(2 ** (size // BUCKET_BYTES).bit_length(), least), most)
+
+    def colocated_with(self, table: TableSpec) -> list[TableSpec]:
+        """The other tables, created or read through this object, that share its distribution key."""
+        others = (other for other in self._writable if other.name != table.name)
+        return [other for other in others if table.dist_key and other.dist_key == table.dist_key]
+
+    def gained(self, table: TableSpec, replacement: int) -> DataFrame:
+        """The rows that one of the `replacements` wrote beyond those that the table had before."""
+        earlier = max((n for n in self.replacements(table) if n < replacement), default=0)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        folder = (self.root / table.name).path
+        after = reader.parquet(f"{folder}/v{replacement:012d}/base")
+        return after.exceptAll(reader.parquet(f"{folder}/v{earlier:012d}"))
+
     def appended(self, table: TableSpec, after: int, through: int) -> DataFrame:
         """The rows appended in a span of commits. No other file of the table is opened."""
         folder = self.root / table.name
@@ -148,11 +191,13 @@ class Warehouse:
         append: Changes | None = None,
         replace: Changes | None = None,
         labels: Iterable[str] = (),
+        buckets: int | None = None,
     ) -> int:
         """Append to some tables and replace the rows of others, all or nothing.
 
         The rows may be derived from the tables they change. By its `labels`, `has_committed` can
-        tell a retry that the work is already done. Returns the number of the commit.
+        tell a retry that the work is already done. With `buckets`, the replaced tables get that
+        many. Returns the number of the commit.
         """
         changes = {"append": append or {}, "replace": replace or {}}
         parts = [(mode, table, rows) for mode in changes for table, rows in changes[mode].items()]
@@ -160,13 +205,20 @@ class Warehouse:
             self.create(table)
             if table not in self._writable:
                 raise TableMismatchError(f"{table.name} is not stored under {self.root.path}")
+        counts = self._bucket_counts({**changes["append"], **changes["replace"]})
+        counts |= {table: buckets for table in changes["replace"] if buckets and table in counts}
         number = self.last_commit + 1
         with (self.root / f"_commits/{number:012d}").published() as draft:
-            concurrently(self.spark, lambda part: self._write(draft, *part), parts)
+            concurrently(self.spark, lambda part: self._write(draft, counts, *part), parts)
             for label in labels:
                 require_plain_name(label)
                 (draft / f"labels/{label}").create()
+        # Read with a wrong number of buckets, a table would lose rows in joins. Better to be absent.
+        redefined = [table for table, n in counts.items() if n != self._declared_buckets(table)]
+        for table in redefined:
+            self._forget(table)
         self._publish(number)
+        self.create(*redefined)
         self.last_commit = number
         summary = ", ".join(f"{mode} {table.name}" for mode, table, _ in parts)
         logger.info("Commit %d to %s: %s", number, self.database, summary)
@@ -176,7 +228,24 @@ class Warehouse:
         """Whether a commit with this label has taken effect."""
         return (self.root / f"_labels/{label}").exists()
 
-    def _write(self, draft: Folder, mode: str, table: TableSpec, rows: DataFrame) -> None:
+    def _bucket_counts(self, changes: Changes) -> dict[TableSpec, int]:
+        """The number of buckets in which to write each bucketed table."""
+        counts = {table: self.buckets(table) for table in changes if table.dist_key is not None}
+        for table in [table for table, count in counts.items() if count is None]:
+            partners = self.colocated_with(table)
+            settled = max(filter(None, map(self.buckets, partners)), default=0)
+            sizes = (source_bytes(changes[one]) for one in (table, *partners) if one in changes)
+            counts[table] = settled or self.buckets_for(max(sizes))
+        return counts
+
+    def _write(
+        self,
+        draft: Folder,
+        buckets: Mapping[TableSpec, int],
+        mode: str,
+        table: TableSpec,
+        rows: DataFrame,
+    ) -> None:
         """Write rows in the table's layout.
 
         Rebalancing on the distribution key sends each bucket to one task, but lets Spark split a
@@ -194,14 +263,15 @@ class Warehouse:
                 rows = rows.sortWithinPartitions(table.sort_key)
             rows.write.parquet(path)
             return
-        writer = rows.hint("rebalance", self.buckets, table.dist_key).write
-        writer = writer.bucketBy(self.buckets, table.dist_key)
+        writer = rows.hint("rebalance", buckets[table], table.dist_key).write
+        writer = writer.bucketBy(buckets[table], table.dist_key)
         if table.sort_key is not None:
             writer = writer.sortBy(table.sort_key)
         # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
         staging_table = self.qualified(f"staging_{uuid.uuid4().hex}")
         writer.saveAsTable(staging_table, format="parquet", path=path)
         self.spark.sql(f"DROP TABLE {staging_table}")
+        (draft / f"{mode}/{table.name}").touch(f"{_BUCKETS_NOTE}{buckets[table]}")
 
     def _publish(self, number: int) -> None:
         """Hand the parts of a commit to their tables. Repeating it finishes what is left."""
@@ -229,7 +299,8 @@ class Warehouse:
         layout = ""
         if table.dist_key is not None:
             order = "" if table.sort_key is None else f"SORTED BY (`{table.sort_key}`)"
-            layout = f"CLUSTERED BY (`{table.dist_key}`) {order} INTO {self.buckets} BUCKETS"
+            buckets = self._declared_buckets(table)
+            layout = f"CLUSTERED BY (`{table.dist_key}`) {order} INTO {buckets} BUCKETS"
         return f"""
             CREATE TABLE IF NOT EXISTS {self.qualified(table.name)}
                 ({", ".join(column.ddl for column in table.columns)})
@@ -245,16 +316,16 @@ class Warehouse:
             raise TableMismatchError(f"{table.name} has columns {found}, not {declared}")
         location = properties.get("Location")
         if location and Folder(self.spark, location).parent.path == (self.root / table.name).path:
+            if properties.get("Num Buckets") not in (None, str(self._declared_buckets(table))):
+                self._forget(table)
+                self.spark.sql(self._definition(table))
             self._point_at_location(table.name)
             self._writable.add(table)
 
-    def _fixed_buckets(self, wanted: int | None) -> int:
-        stored = [int(name) for name in (self.root / "_buckets").names()]
-        if stored and wanted not in (None, stored[0]):
-            raise ValueError(f"{self.root.path} is stored in {stored[0]} buckets, not {wanted}")
-        if stored:
-            return stored[0]
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = wanted or int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        (self.root / f"_buckets/{buckets}").create()
-        return buckets
+    def _declared_buckets(self, table: TableSpec) -> int:
+        return self.buckets(table) or self.buckets_for(0)
+
+    def _forget(self, table: TableSpec) -> None:
+        """Take a table out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
+        self._writable.discard(table)

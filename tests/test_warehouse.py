@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from loadwright.operators.loader import load_landed
 from loadwright.plans.errorlog.causes import publish_error_view
 from loadwright.plans.tables.catalog import import_tables
+from loadwright.plans.tables.layout import repack
 from loadwright.plans.trial import reopened
+from loadwright.session import settings
 from loadwright.sources.tables import LANDED_FILES
 from loadwright.specs import TableSpec, columns
 from loadwright.storage.results import ResultStore, UnknownStatementError
 from loadwright.storage.scratch import materialize, scratch_scope
 from loadwright.storage.warehouse import TableMismatchError, Warehouse
 from loadwright.tickets import CALENDAR, VENUES, VENUES_FILE
-from tests.support import assert_same, frame, landed_row, settings
+from tests.support import assert_same, final_plan, frame, landed_row
 
 NUMBERS = TableSpec("numbers", columns(id="BIGINT", day="BIGINT"), dist_key="id", sort_key="day")
 NOTES = TableSpec("notes", columns(id="BIGINT"))
@@ -54,7 +56,7 @@ def test_attached_data_is_never_written_to(spark, warehouse, tmp_path):
 def test_each_file_holds_one_bucket_in_sort_order(spark, warehouse):
     warehouse.commit(append={NUMBERS: numbers(spark, 200)})
     files = [Path(uri.removeprefix("file://")) for uri in warehouse.read(NUMBERS).inputFiles()]
-    assert len(files) == warehouse.buckets
+    assert len(files) == warehouse.buckets(NUMBERS)
     for file in files:
         days = pq.read_table(file)["day"].to_pylist()
         assert days == sorted(days)
@@ -86,13 +88,31 @@ def test_everything_is_found_again_under_a_new_catalog(spark, tmp_path):
     first.commit(replace={NUMBERS: first.read(NUMBERS).where("id > 2")}, labels=["trimmed"])
     first.commit(append={NUMBERS: numbers(spark, 5, 7)})
     second = Warehouse(spark, "second_catalog", str(tmp_path / "with space"))
-    assert (second.buckets, second.last_commit, second.replaced_at(NUMBERS)) == (3, 3, 2)
+    assert (second.buckets(NUMBERS), second.last_commit, second.replaced_at(NUMBERS)) == (3, 3, 2)
     assert second.has_committed("trimmed")
     assert_same(second.read(NUMBERS), numbers(spark, 3, 7))
     assert_same(second.appended(NUMBERS, after=0, through=2), numbers(spark, 5))
     reopened(second).commit(append={NUMBERS: numbers(spark, 7, 8)})
-    with pytest.raises(ValueError, match="3 buckets"):
-        Warehouse(spark, "third_catalog", str(tmp_path / "with space"), buckets=4)
+    third = Warehouse(spark, "third_catalog", str(tmp_path / "with space"), buckets=4)
+    third.commit(append={NUMBERS: numbers(spark, 8, 9)})
+    assert third.buckets(NUMBERS) == 3
+
+
+def test_buckets_follow_the_data_and_partners_keep_the_same(spark, warehouse, monkeypatch):
+    others = replace(NUMBERS, name="others")
+    elsewhere = Warehouse(spark, f"{warehouse.database}_again", warehouse.root.path)
+    elsewhere.create(NUMBERS)
+    monkeypatch.setattr("loadwright.storage.warehouse.BUCKET_BYTES", 1500)
+    warehouse.commit(append={NUMBERS: numbers(spark, 1000)})
+    warehouse.commit(append={others: numbers(spark, 10), NUMBERS: numbers(spark, 1000, 3000)})
+    assert warehouse.buckets(NUMBERS) == warehouse.buckets(others) == 8
+
+    repack(warehouse, NUMBERS)
+    assert warehouse.buckets(NUMBERS) == warehouse.buckets(others) > 8
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = warehouse.read(NUMBERS).join(warehouse.read(others), "id")
+        assert "Exchange" not in final_plan(joined) and joined.count() == 10
+    assert reopened(elsewhere).read(NUMBERS).where("id IN (5, 6, 7, 2999)").count() == 4
 
 
 def test_import_refuses_only_text_that_is_too_wide(spark, warehouse):
