@@ -244,6 +244,16 @@ def validate_landed(landed: DataFrame, layouts: Layouts) -> Load:
     return validate(file_details(landed, layouts), landed_lines(landed, layouts), layouts)
 
 
+def validate_text(source: TextFiles, files: DataFrame, layouts: Layouts) -> Load:
+    """`validate` some `files` of a file system. Their lines are stored once, and numbered there."""
+    if any(layout.multiline for layout in layouts):
+        return validate(files, source.lines(files, layouts), layouts)
+    header = F.expr(per_layout(layouts, lambda layout: layout.header_lines))
+    lines = source.unnumbered_lines(files, layouts).withColumn("header_lines", header)
+    records = numbered(store_records(lines, layouts)).where("line_number > header_lines")
+    return decide(files, records, layouts)
+
+
 def new_files(warehouse: Warehouse, landed: DataFrame, layouts: Layouts) -> DataFrame:
     """`landed` without the data files that the warehouse's load history names."""
     if not warehouse.has_rows(LOAD_HISTORY):
@@ -275,16 +285,11 @@ def load_paths(
 ) -> Load:
     """Load text files of any name and size from a file system, and return what was done.
 
-    Repeating a run loads only the files that are new. Under another `run_name` all load again.
-    Files of a multi-line layout cannot be split, so each is read whole by one task.
+    Repeating a run loads only the files that are new or have been replaced. Under another
+    `run_name` all load again.
     """
-    source = TextFiles(warehouse.spark, paths, layout, run_name)
-    files = untried(warehouse, source.details())
-    if layout.multiline:
-        load = validate(files, landed_lines(source.contents(files), [layout]), [layout])
-    else:
-        lines = numbered(store_records(source.unnumbered_lines(files), [layout]))
-        load = decide(files, lines.where(F.col("line_number") > layout.header_lines), [layout])
+    source = TextFiles(warehouse.spark, paths, run_name, known_as=layout.file_name)
+    load = validate_text(source, untried(warehouse, source.details([layout])), [layout])
     load.append_to(warehouse)
     return load
 
@@ -307,5 +312,5 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def traceable_label(commit: int) -> str:
-    """The label of a commit that replaces a table, but leaves it the rows of every loaded file."""
+    """The label of a replacement that adds no row, and leaves those of every loaded file."""
     return f"traceable_{commit}"

@@ -15,13 +15,16 @@ from loadwright.operators.loader import (
     load_landed,
     untried,
     validate_landed,
+    validate_text,
 )
 from loadwright.operators.validation import Layouts
 from loadwright.plans import trial
 from loadwright.sources.lines import data_files, file_details, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
+from loadwright.sources.text_files import TextFiles
 from loadwright.specs import FileLayout
 from loadwright.storage.registry import commit_and_register
+from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import (
     CALENDAR_FILE,
@@ -53,9 +56,26 @@ def load_released(
     signalled = landed.where(F.col("file_name") == signal).select("folder").distinct()
     released = lookup(untried(warehouse, files), signalled, "folder", "semi")
     validate_landed(only_files(landed, released), layouts).append_to(warehouse)
-    tried = file_status(warehouse).select("file_id", "status", "rejects", "loaded_rows")
-    standing = files.select("file_id", "table_name").join(tried, "file_id", "left")
-    return standing.fillna({"status": "waiting", "loaded_rows": 0})
+    return _standing(warehouse, files.select("file_id", "table_name"))
+
+
+def load_folders(
+    warehouse: Warehouse,
+    source: TextFiles,
+    layouts: Layouts = LAYOUTS,
+    signal: str | None = EVENTS_FILE.file_name,
+) -> DataFrame:
+    """`load_released` for the folders of a file system, whose large files are split among tasks.
+
+    Without a `signal`, no file waits. The standing also gives each file's `filename`.
+    """
+    warehouse.create(*(layout.table for layout in layouts))
+    files = materialize(source.details(layouts))
+    released = untried(warehouse, files)
+    if signal is not None:
+        released = released.join(source.folders_with(signal), "folder", "semi")
+    validate_text(source, materialize(released), layouts).append_to(warehouse)
+    return _standing(warehouse, files.select("file_id", "table_name", "filename"))
 
 
 def log_rejects(warehouse: Warehouse, landed: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -211,6 +231,11 @@ def append_sales_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SALES)
 
 
+def _standing(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    tried = file_status(warehouse).select("file_id", "status", "rejects", "loaded_rows")
+    return files.join(tried, "file_id", "left").fillna({"status": "waiting", "loaded_rows": 0})
+
+
 def _load_table(warehouse: Warehouse, data_dir: str, layout: FileLayout) -> DataFrame:
     load_landed(warehouse, read_table(warehouse.spark, data_dir, LANDED_FILES), [layout])
     return warehouse.read(layout.table)

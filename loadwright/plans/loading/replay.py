@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.loader import ERROR_LOG, file_status, load_landed, validate
-from loadwright.sources.lines import landed_lines, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
+from loadwright.sources.text_files import Delivered, lines_of, still_there
 from loadwright.specs import ISO_TIME, FileLayout
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 from loadwright.tickets import SALES_FILE
 
 
-def replay(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataFrame:
+def replay(warehouse: Warehouse, landed: Delivered, layout: FileLayout) -> DataFrame:
     """Try again, under `layout`, whatever earlier loads of its table left out.
 
     A file that loaded is not read again: only its quarantined lines are. A file that failed is read
@@ -38,11 +38,11 @@ def replay(warehouse: Warehouse, landed: DataFrame, layout: FileLayout) -> DataF
         .select("file_id", "table_name", "line_number", "line")
         .distinct()
     )
-    failed = files.where("earlier_status = 'failed'").join(landed, "file_id", "semi")
+    failed = still_there(landed, files.where("earlier_status = 'failed'"), layout)
     retried = files.where("earlier_status = 'loaded'").unionByName(failed)
     load = validate(
         retried.withColumn("attempt", F.col("attempt") + 1),
-        quarantined.unionByName(landed_lines(only_files(landed, failed), [layout])),
+        quarantined.unionByName(lines_of(landed, failed, layout)),
         [layout],
         overrule=_keep_loaded,
     )

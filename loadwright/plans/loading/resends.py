@@ -14,7 +14,6 @@ from loadwright.operators.loader import (
     new_files,
     traceable_label,
     validate,
-    validate_landed,
 )
 from loadwright.operators.multisets import without_rows
 from loadwright.operators.validation import Layouts
@@ -23,6 +22,7 @@ from loadwright.plans import trial
 from loadwright.plans.intake.deliveries import FILE_IDENTITY, file_identities, resent_files
 from loadwright.sources.lines import data_files, file_details, landed_lines, only_files
 from loadwright.sources.tables import LANDED_FILES, read_table
+from loadwright.sources.text_files import Delivered, lines_of
 from loadwright.specs import FileLayout, TableSpec, required
 from loadwright.storage.scratch import materialize, materialize_counted
 from loadwright.storage.warehouse import Warehouse
@@ -61,7 +61,7 @@ def load_originals(warehouse: Warehouse, landed: DataFrame, layouts: Layouts = L
     return load
 
 
-def back_out(warehouse: Warehouse, landed: DataFrame, layout: FileLayout, chosen: DataFrame) -> int:
+def back_out(warehouse: Warehouse, landed: Delivered, layout: FileLayout, chosen: DataFrame) -> int:
     """Undo the appending loads of the files whose `file_id` is `chosen`. Returns the rows removed.
 
     The files are read again, and one copy of each of their rows leaves the table, so equal rows
@@ -79,7 +79,7 @@ def back_out(warehouse: Warehouse, landed: DataFrame, layout: FileLayout, chosen
     if not file_count:
         return 0
     _require_no_rewrite_since(warehouse, table, files)
-    load = validate_landed(only_files(landed, files), [layout])
+    load = validate(files.select("file_id", "table_name"), lines_of(landed, files, layout), [layout])
     if not files.join(load.outcomes, ["file_id", "loaded_rows"], "anti").isEmpty():
         raise BackOutError(f"some files no longer give the rows that they added to {table.name}")
 

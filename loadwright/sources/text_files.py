@@ -7,60 +7,112 @@ provisional place, stored by the loader, and numbered afterwards from the line c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import measured
-from loadwright.sources.lines import only_files
+from loadwright.operators.joins import among, few_values, measured
+from loadwright.operators.validation import Layouts
+from loadwright.sources.lines import data_files, landed_lines, only_files
 from loadwright.specs import FileLayout
-
-# Up to this many chosen files are named in the plan, so that no other file is opened.
-NAMED_FILES = 20_000
+from loadwright.storage.folders import unglobbed
+from loadwright.storage.scratch import materialize
 
 
+@dataclass(frozen=True)
 class TextFiles:
-    """The non-empty files under `paths`, all of one `layout` whatever they are called.
+    """The non-empty files under `paths`.
 
-    A file's id comes from its path and `run_name`, so the same run always gives it the same id.
-    """
+    A file's id comes from `run_name` and from its path, size and modification time. So it keeps its
+    id from one run to the next, but a new delivery on an old path is a new file.
 
-    def __init__(
-        self, spark: SparkSession, paths: Sequence[str], layout: FileLayout, run_name: str
-    ) -> None:
-        self.spark = spark
-        self.paths = list(paths)
-        self._identity = (
-            F.xxhash64(F.lit(run_name), "_metadata.file_path").alias("file_id"),
-            F.lit(layout.table.name).alias("table_name"),
-        )
-        self._file_name = F.lit(layout.file_name).alias("file_name")
+    Attributes:
+        known_as: The name by which all files are matched to a layout, instead of by their own.
+        recursive: Also take the files in folders below the paths.
+    """
 
-    def details(self) -> DataFrame:
-        """`file_id`, `table_name`, `filename` and `landed_at` of each file, from the listing."""
-        return self.spark.read.load(self.paths, format="binaryFile").select(
-            *self._identity,
+    spark: SparkSession
+    paths: Sequence[str]
+    run_name: str = "load"
+    known_as: str | None = None
+    recursive: bool = False
+
+    def details(self, layouts: Layouts) -> DataFrame:
+        """The data files, from the listing alone, with the columns that `file_details` gives."""
+        files = self._reader().load(list(self.paths), format="binaryFile")
+        return self._identified(
+            files,
+            layouts,
             F.col("path").alias("filename"),
+            _folder_of(F.col("_metadata.file_path")),
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         )
 
-    def contents(self, chosen: DataFrame) -> DataFrame:
-        """The `chosen` files read whole, in the form of landed files. Each has to fit in a cell."""
-        files = self.spark.read.text(self.paths, wholetext=True)
-        content = F.col("value").alias("content")
-        return _only(files.select(*self._identity, self._file_name, content), chosen)
-
-    def unnumbered_lines(self, chosen: DataFrame) -> DataFrame:
+    def folders_with(self, file_name: str) -> DataFrame:
+        """Each `folder` that holds a file of this name, even an empty one."""
+        listing = self._reader().option("pathGlobFilter", unglobbed(file_name))
+        found = listing.load(list(self.paths), format="binaryFile").inputFiles()
+        uris = self.spark.createDataFrame(list(zip(found)), "uri STRING")
+        return uris.select(_folder_of(F.col("uri")))
+
+    def lines(self, chosen: DataFrame, layouts: Layouts) -> DataFrame:
+        """The numbered lines of the `chosen` files. Under a multi-line layout, files are not split."""
+        if not any(layout.multiline for layout in layouts):
+            return numbered(materialize(self.unnumbered_lines(chosen, layouts)))
+        files = self._reader().text(list(self.paths), wholetext=True)
+        files = self._identified(files, layouts, F.col("value").alias("content"))
+        return landed_lines(only_listed(files, chosen), layouts)
+
+    def unnumbered_lines(self, chosen: DataFrame, layouts: Layouts) -> DataFrame:
         """The lines of the `chosen` files, with the `split` and `row_id` that `numbered` needs."""
-        lines = self.spark.read.text(self.paths).select(
-            *self._identity,
+        lines = self._identified(
+            self._reader().text(list(self.paths)),
+            layouts,
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("line"),
         )
-        ids = _few_ids(chosen)
+        ids = few_values(chosen.select("file_id"))
         if ids is not None:
-            return _with_row_ids(_among(lines, ids))
-        return only_files(_with_row_ids(lines), chosen)
+            return _with_row_ids(among(lines, "file_id", ids)).drop("file_name")
+        return only_files(_with_row_ids(lines), chosen).drop("file_name")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", self.recursive)
+
+    def _identified(self, scan: DataFrame, layouts: Layouts, *columns: Column) -> DataFrame:
+        name = F.col("_metadata.file_name") if self.known_as is None else F.lit(self.known_as)
+        file_id = file_version(F.lit(self.run_name)).alias("file_id")
+        return data_files(scan.select(file_id, name.alias("file_name"), *columns), layouts)
+
+
+# Where a job can read delivered files again: a table of landed files, or a file system.
+Delivered = DataFrame | TextFiles
+
+
+def still_there(source: Delivered, files: DataFrame, layout: FileLayout) -> DataFrame:
+    """The rows of `files` whose `file_id` the source has."""
+    present = source.details([layout]) if isinstance(source, TextFiles) else source
+    return files.join(present, "file_id", "semi")
+
+
+def lines_of(source: Delivered, chosen: DataFrame, layout: FileLayout) -> DataFrame:
+    """The numbered lines of the `chosen` files of a source."""
+    if isinstance(source, TextFiles):
+        return source.lines(chosen, [layout])
+    return landed_lines(only_files(source, chosen), [layout])
+
+
+def file_version(*more: Column) -> Column:
+    """A hash of the path, size and modification time of the file that a scanned row comes from."""
+    facts = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*more, *(f"_metadata.{fact}" for fact in facts))
+
+
+def only_listed(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`only_files`, except that few ids are named in the plan, so that no other file is opened."""
+    ids = few_values(chosen.select("file_id"))
+    return only_files(files, chosen) if ids is None else among(files, "file_id", ids)
 
 
 def numbered(stored: DataFrame) -> DataFrame:
@@ -86,16 +138,6 @@ def _with_row_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = _few_ids(chosen)
-    return only_files(files, chosen) if ids is None else _among(files, ids)
-
-
-def _few_ids(files: DataFrame) -> list[int] | None:
-    """The ids of the files, or None if there are more than NAMED_FILES."""
-    ids = [file_id for (file_id,) in files.select("file_id").take(NAMED_FILES + 1)]
-    return ids if len(ids) <= NAMED_FILES else None
-
-
-def _among(rows: DataFrame, ids: list[int]) -> DataFrame:
-    return rows.where(f"file_id IN ({', '.join(map(str, ids))})" if ids else "false")
+def _folder_of(uri: Column) -> Column:
+    """A file's URI without its name. Spark writes a URI without a host with one slash or three."""
+    return F.regexp_replace(uri, "(?<=:)//(?=/)|/[^/]*$", "").alias("folder")

@@ -1,14 +1,16 @@
 """Loads from a file system: split, compressed and multi-line files, each loaded once."""
 
 import gzip
+import os
 from dataclasses import replace
 
 import pytest
 
+from loadwright.operators import joins
 from loadwright.operators.loader import ERROR_LOG, load_paths
-from loadwright.sources import text_files
+from loadwright.session import settings
 from loadwright.specs import FileLayout, TableSpec, columns, required
-from tests.support import assert_same, settings
+from tests.support import assert_same
 
 ITEMS = TableSpec("items", required(id="BIGINT") + columns(name="VARCHAR(9)"), "id", "id")
 ITEMS_FILE = FileLayout("items.txt", ITEMS, fill_missing=True, max_errors=2)
@@ -18,7 +20,7 @@ ITEMS_FILE = FileLayout("items.txt", ITEMS, fill_missing=True, max_errors=2)
 def test_files_keep_their_line_numbers_across_splits(
     spark, warehouse, tmp_path, monkeypatch, named_files
 ):
-    monkeypatch.setattr(text_files, "NAMED_FILES", named_files)
+    monkeypatch.setattr(joins, "NAMED_VALUES", named_files)
     lines = ["header", *map(str, range(2, 3000))]
     lines[2500] = "bad"
     (tmp_path / "one large.txt").write_bytes("\r\n".join(lines).encode())
@@ -34,13 +36,23 @@ def test_files_keep_their_line_numbers_across_splits(
 def test_compressed_file_loads_and_is_not_opened_again(warehouse, tmp_path):
     (tmp_path / "first.txt.gz").write_bytes(gzip.compress(b"header\n1|a\n"))
     load_paths(warehouse, [str(tmp_path)], ITEMS_FILE)
-    # Made-up damage, which would fail any task that opened the file.
-    (tmp_path / "first.txt.gz").write_bytes(b"no longer compressed")
+    # Made-up damage, which no listing shows but which would fail any task that opened the file.
+    listed = (tmp_path / "first.txt.gz").stat()
+    (tmp_path / "first.txt.gz").write_bytes(b"x" * listed.st_size)
+    os.utime(tmp_path / "first.txt.gz", ns=(listed.st_atime_ns, listed.st_mtime_ns))
     (tmp_path / "second.txt").write_text("header\n2|b\n")
     assert load_paths(warehouse, [str(tmp_path)], ITEMS_FILE).file_count == 1
     assert_same(warehouse.read(ITEMS), [(1, "a"), (2, "b")])
 
 
+def test_new_delivery_on_an_old_path_loads_once(warehouse, tmp_path):
+    for content in ("header\n1|a\n", "header\n2|b\n"):
+        (tmp_path / "items.txt").write_text(content)
+        counts = [load_paths(warehouse, [str(tmp_path)], ITEMS_FILE).file_count for _ in range(2)]
+        assert counts == [1, 0]
+    assert_same(warehouse.read(ITEMS), [(1, "a"), (2, "b")])
+
+
 def test_multi_line_file_keeps_its_line_ends(warehouse, tmp_path):
     (tmp_path / "any name").write_bytes(b'header\r\n1|"a\r\n\nb"\r\n2|c')
     for _ in range(2):
