@@ -1,4 +1,4 @@
-"""Exports of only what was appended to a table since the last export.
+"""Exports of only what a table has gained since the last export.
 
 Progress is measured in commits, not in the times or ids of rows, so late and repeated rows are
 exported like any other. A run is the folder `run=<n>/through_commit=<c>`. Its name is the lasting
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.operators.loader import validate_new
+from loadwright.operators.joins import union_all
+from loadwright.operators.loader import traceable_label, validate_new
 from loadwright.plans import trial
 from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.specs import TableSpec
@@ -21,14 +22,23 @@ from loadwright.tickets import SALES, SALES_FILE
 
 
 def export_appended(warehouse: Warehouse, table: TableSpec, folder: str) -> int | None:
-    """Write the next run and return its number, or None if nothing was committed since the last."""
+    """Write the next run and return its number, or None if nothing was committed since the last.
+
+    A run holds the appended rows, and also those that a merge inserted or changed. Rows that have
+    left the table are not reported.
+    """
     runs = Folder(warehouse.spark, folder)
     last_run = _greatest(runs, "run")
     exported_through = _greatest(runs / f"run={last_run}", "through_commit")
     through = warehouse.last_commit
     if through <= exported_through:
         return None
-    rows = warehouse.appended(table, exported_through, through)
+    merged = (
+        warehouse.gained(table, commit)
+        for commit in warehouse.replacements(table)
+        if commit > exported_through and not warehouse.has_committed(traceable_label(commit))
+    )
+    rows = union_all([warehouse.appended(table, exported_through, through), *merged])
     with (runs / f"run={last_run + 1}").published() as draft:
         export_rows(rows, f"{draft.path}/through_commit={through}")
     return last_run + 1

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.sources.tables import read_table
-from loadwright.storage.exports import export_rows, parse_records, read_export, record_text
+from loadwright.storage.exports import (
+    export_rows,
+    mark_complete,
+    parse_records,
+    read_export,
+    record_text,
+)
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 from loadwright.tickets import SALES
@@ -78,6 +84,9 @@ def export_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_months(sales: DataFrame, target: Folder) -> None:
     lines = sales.select(record_text(sales.schema), F.expr(_MONTH).alias("month"))
     lines.write.partitionBy("month").text(target.path)
+    for name in target.names():
+        if name.startswith("month="):
+            mark_complete(target / name)
 
 
 def _control_totals(folder: Folder) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writing tables as delimited text that the loader reads back unchanged.
+"""Writing tables as delimited text that reads back unchanged, also under `export_layout`.
 
 Null is an empty field. Text is quoted exactly when it is empty or holds the delimiter, a quote or a
 line end. Times keep their microseconds and their stored clock time. Spark's CSV writer trims
@@ -29,6 +29,9 @@ RECORDS_PER_QUOTED_FILE = 250_000
 # The file that marks an export with text or headers as safe to read line by line after all.
 _LINE_PER_RECORD = "_LINE_PER_RECORD"
 
+# The file that is written last. It states the number of the other files and their bytes.
+COMPLETION_MARKER = "_COMPLETE"
+
 # The lower bits of `monotonically_increasing_id` number the rows of one task.
 _ROWS_PER_TASK = 2**33
 
@@ -37,6 +40,10 @@ class ExportMismatchError(RuntimeError):
     """The written files do not read back as the rows that were exported."""
 
 
+class IncompleteExportError(RuntimeError):
+    """A folder is not, or not all of, a finished export."""
+
+
 def record_text(schema: StructType, delimiter: str = "|") -> Column:
     """A row with the columns of `schema` as one record, without a line end."""
     texts = (f"coalesce({_field_text(field, delimiter)}, '')" for field in schema)
@@ -49,7 +56,8 @@ def export_rows(
     """Write `rows` as text files under `folder`, without a shuffle.
 
     The folder appears only when it is complete and, with `verify`, has been read back and found
-    equal to the rows. With `header`, every file starts with the column names.
+    equal to the rows. On a store that renames file by file, readers tell by its completion marker.
+    With `header`, every file starts with the column names, even the one file of an empty table.
 
     Raises:
         FileExistsError: The folder exists. An earlier export is never written over.
@@ -63,6 +71,7 @@ def export_rows(
             _write_small_files(records, draft, heading if header else None)
         else:
             records.write.text(draft.path)
+        mark_complete(draft)
         if verify:
             written = read_export(spark, draft.path, schema, delimiter, header)
             if _fingerprint(written) != _fingerprint(rows):
@@ -70,10 +79,50 @@ def export_rows(
     logger.info("Exported to %s", folder)
 
 
+def mark_complete(folder: Folder) -> None:
+    """Record what a folder holds, once nothing more is to be written to it."""
+    folder.write_text(COMPLETION_MARKER, _stated(*folder.totals()))
+
+
+def require_complete(folder: Folder) -> None:
+    """Refuse a folder unless it holds what its marker states, or only name=value folders that do.
+
+    Raises:
+        IncompleteExportError: A marker is missing, or a file is missing or has another size.
+    """
+    if (folder / COMPLETION_MARKER).exists():
+        marker, (files, size) = folder.read_text(COMPLETION_MARKER), folder.totals()
+        if marker != _stated(files - 1, size - len(marker)):
+            raise IncompleteExportError(f"{folder.path} does not hold its {marker.strip()}")
+        return
+    parts = [name for name in folder.names() if not name.startswith("_")]
+    if not parts or not all("=" in name for name in parts):
+        raise IncompleteExportError(f"{folder.path} has no {COMPLETION_MARKER}")
+    for name in parts:
+        require_complete(folder / name)
+
+
+def export_layout(table: TableSpec, delimiter: str = "|", header: bool = False) -> FileLayout:
+    """The layout under which the loader takes the exported files of a table."""
+    return FileLayout(
+        f"{table.name}.txt",
+        table,
+        delimiter,
+        header_lines=int(header),
+        time_formats=(EXPORT_TIME,),
+        multiline=header or any(column.is_text for column in table.columns),
+    )
+
+
 def read_records(
     spark: SparkSession, folder: str, schema: StructType, delimiter: str = "|", header: bool = False
 ) -> DataFrame:
-    """The text of each exported record as `line`, beside the columns of any name=value folders."""
+    """The text of each exported record as `line`, beside the columns of any name=value folders.
+
+    Raises:
+        IncompleteExportError: The folder is not a finished export.
+    """
+    require_complete(Folder(spark, folder))
     layout = _layout(schema, delimiter, header)
     if layout.multiline and not (Folder(spark, folder) / _LINE_PER_RECORD).exists():
         files = spark.read.text(folder, wholetext=True)
@@ -113,21 +162,21 @@ def _write_small_files(records: DataFrame, target: Folder, heading: str | None)
         starts_file = row_in_task % RECORDS_PER_QUOTED_FILE == 0
         records = records.select(F.concat(F.when(starts_file, f"{heading}\n").otherwise(""), line))
     records.write.option("maxRecordsPerFile", RECORDS_PER_QUOTED_FILE).text(target.path)
+    # Spark's first task writes a file even if it has no record to carry the heading.
+    for name, size in target.sizes("part-00000-*").items():
+        if heading is not None and not size:
+            target.write_text(name, f"{heading}\n")
     if not seen.get["awkward"]:
         target.touch(_LINE_PER_RECORD)
 
 
 def _layout(schema: StructType, delimiter: str, header: bool) -> FileLayout:
     columns = tuple(ColumnSpec(field.name, field.dataType.simpleString()) for field in schema)
-    table = TableSpec("export", columns)
-    return FileLayout(
-        "",
-        table,
-        delimiter,
-        header_lines=int(header),
-        time_formats=(EXPORT_TIME,),
-        multiline=header or any(column.is_text for column in table.columns),
-    )
+    return export_layout(TableSpec("export", columns), delimiter, header)
+
+
+def _stated(files: int, size: int) -> str:
+    return f"{files} files, {size} bytes\n"
 
 
 def _field_text(field: StructField, delimiter: str) -> str:

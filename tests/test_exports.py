@@ -1,5 +1,6 @@
 """Exports read back unchanged, appear whole, and never write over anything."""
 
+import shutil
 from datetime import datetime
 from itertools import product
 
@@ -7,12 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadwright.operators.loader import load_paths
 from loadwright.plans.exporting.incremental import export_appended
 from loadwright.plans.exporting.monthly import export_month_again, export_months
-from loadwright.specs import TableSpec, columns
+from loadwright.plans.loading.merges import upsert
+from loadwright.plans.tables.layout import repack
+from loadwright.session import settings
+from loadwright.sources.tables import LANDED_FILES, read_table
+from loadwright.specs import FileLayout, TableSpec, columns
 from loadwright.storage import exports
-from loadwright.tickets import SALES
-from tests.support import Stop, assert_same, frame, settings, stop_at_rename
+from loadwright.tickets import LISTINGS, SALES, USERS
+from tests.support import Stop, assert_same, frame, landed_row, stop_at_rename
 
 
 def contents(folder):
@@ -55,6 +61,30 @@ def test_files_are_split_only_where_each_line_is_a_record(spark, tmp_path, text,
         assert_same(read_back, rows)
 
 
+@pytest.mark.parametrize("first_id", [5, 10])
+def test_no_file_lacks_its_header_when_the_first_task_has_no_row(spark, tmp_path, first_id):
+    rows = spark.range(0, 10, 1, 2).where(F.col("id") >= first_id)
+    exports.export_rows(rows, str(tmp_path / "export"), header=True, verify=True)
+    assert {text[:3] for text in contents(tmp_path).values()} == {b"id\n"}
+
+
+@pytest.mark.parametrize("lost", ["part-00001-*", exports.COMPLETION_MARKER])
+def test_export_that_has_only_partly_arrived_is_refused(spark, tmp_path, lost):
+    exports.export_rows(spark.range(0, 10, 1, 2), str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "part/run=1", ignore=shutil.ignore_patterns(lost))
+    for folder in ("part", "part/run=1"):
+        with pytest.raises(exports.IncompleteExportError):
+            exports.read_export(spark, str(tmp_path / folder), spark.range(0).schema)
+
+
+@pytest.mark.parametrize(("table", "header"), [(LISTINGS, False), (USERS, True)])
+def test_export_loads_back_unchanged(spark, realistic, warehouse, tmp_path, table, header):
+    folder = str(tmp_path / "export")
+    exports.export_rows(read_table(spark, realistic.dir, table), folder, header=header)
+    load_paths(warehouse, [folder], exports.export_layout(table, header=header))
+    assert_same(warehouse.read(table), realistic.rows(table))
+
+
 def test_earlier_export_is_not_written_over(spark, tmp_path):
     exports.export_rows(spark.range(3), str(tmp_path / "export"))
     before = contents(tmp_path)
@@ -115,3 +145,16 @@ def test_stopped_run_exports_no_row_twice(spark, warehouse, tmp_path):
     assert export_appended(warehouse, table, str(tmp_path)) is None
     runs = exports.read_export(spark, str(tmp_path), spark.range(0).schema)
     assert_same(runs.select("run", "id"), [(1, 0), (1, 1), (2, 0), (2, 5)])
+
+
+def test_runs_hold_what_merges_add_but_nothing_for_a_repack(spark, warehouse, tmp_path):
+    table = TableSpec("names", columns(id="BIGINT", name="STRING"), "id")
+    layout = FileLayout("names.txt", table)
+    warehouse.commit(append={table: frame(spark, table, [(1, "a"), (2, "b")])})
+    export_appended(warehouse, table, str(tmp_path))
+    repack(warehouse, table)
+    warehouse.commit(append={table: frame(spark, table, [(3, "c")])})
+    upsert(warehouse, frame(spark, LANDED_FILES, [landed_row(1, layout, "2|x", "4|d")]), layout)
+    export_appended(warehouse, table, str(tmp_path))
+    second = exports.read_export(spark, str(tmp_path / "run=2"), warehouse.read(table).schema)
+    assert_same(second.select("id", "name"), [(2, "x"), (3, "c"), (4, "d")])
