@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.operators.joins import rows_with_keys
 from loadwright.operators.loader import Load, untried, validate
 from loadwright.operators.validation import Layouts
 from loadwright.sources import archives as zips
@@ -21,36 +22,53 @@ STAGING_PROBLEMS = TableSpec(
     "staging_problems", columns(archive_id="BIGINT", member="STRING", problem="STRING")
 )
 
+# One row per file in each output folder. Rows without a member only record an archive as done.
+STAGED_MEMBERS = TableSpec(
+    "staged_members",
+    columns(output="STRING", archive_id="BIGINT", member="STRING", size="BIGINT", sha256="STRING"),
+)
 
-def stage_archives(archives: DataFrame, output_dir: str) -> DataFrame:
-    """Write the members of sound archives to `<output_dir>/stage/<archive_id>/<member>`."""
-    by_id = archives.withColumn("folder", F.col("archive_id").cast("string"))
-    return zips.stage_members(by_id, f"{output_dir}/stage")
-
-
-def manifest(members: DataFrame) -> DataFrame:
-    """One row per file that `stage_archives` wrote, with its path within the output folder."""
-    path = F.concat_ws("/", F.lit("stage"), "archive_id", "member").alias("path")
-    return zips.accepted_members(members).select("archive_id", "member", path, "size", "sha256")
+# Beside an export, this file names the commit that last changed the sales before it was written.
+_EXPORTED_COMMIT = "_export_commit"
 
 
-def unreported_problems(warehouse: Warehouse, members: DataFrame) -> dict[TableSpec, DataFrame]:
-    """What to append to `staging_problems` for the archives that it does not name yet."""
-    reported = warehouse.read(STAGING_PROBLEMS).select("archive_id").distinct()
-    return {STAGING_PROBLEMS: zips.staging_problems(members).join(reported, "archive_id", "anti")}
+def unreported(warehouse: Warehouse, problems: DataFrame) -> dict[TableSpec, DataFrame]:
+    """What to append to `staging_problems`, which names each problem once."""
+    if warehouse.has_rows(STAGING_PROBLEMS):
+        reported = rows_with_keys(warehouse.read(STAGING_PROBLEMS), problems.select("archive_id"))
+        problems = problems.exceptAll(reported)
+    return {STAGING_PROBLEMS: problems}
 
 
 def set_up(
     warehouse: Warehouse, archives: DataFrame, output_dir: str, layouts: Layouts = LAYOUTS
 ) -> DataFrame:
-    """Stage all archives, then create the tables that are absent. Returns the manifest.
+    """Stage archives in `<output_dir>/stage`, then create the tables that are absent.
 
-    Damaged archives and refused names are reported in the table `staging_problems`, once each.
+    Archives that an earlier run has staged there are not opened again. Damaged archives and refused
+    names are reported in the table `staging_problems`, once each. Returns one row per file of the
+    given archives, with its path within the output folder.
     """
-    members = stage_archives(archives, output_dir)
-    warehouse.commit(append=unreported_problems(warehouse, members))
+    output = F.lit(Folder(warehouse.spark, output_dir).path)
+    ids, new = archives.select("archive_id"), archives
+    if warehouse.has_rows(STAGED_MEMBERS):
+        staged = warehouse.read(STAGED_MEMBERS).where(F.col("output") == output)
+        new = zips.only_archives(archives, ids.join(staged, "archive_id", "anti"))
+    members = zips.stage_members(new, f"{output_dir}/stage")
+    is_staged = F.col("member").isNotNull() & F.col("refusal").isNull()
+    facts = (F.when(is_staged, F.col(name)).alias(name) for name in ("member", "size", "sha256"))
+    entries = members.select(output.alias("output"), "archive_id", *facts)
+    problems = unreported(warehouse, zips.staging_problems(members))
+    warehouse.commit(append={STAGED_MEMBERS: entries} | problems)
     warehouse.create(*(layout.table for layout in layouts))
-    return manifest(members)
+
+    path = F.concat_ws("/", F.lit("stage"), "archive_id", "member").alias("path")
+    return (
+        warehouse.read(STAGED_MEMBERS)
+        .where((F.col("output") == output) & F.col("member").isNotNull())
+        .join(ids, "archive_id", "semi")
+        .select("archive_id", "member", path, "size", "sha256")
+    )
 
 
 def load_staged(
@@ -77,11 +95,16 @@ def run_chain(warehouse: Warehouse, archives: DataFrame, output_dir: str) -> Dat
     """Stage, create, load and export to `<output_dir>/export`. Returns the exported sales.
 
     Each stage skips or repeats harmlessly what an earlier run did, so a stopped run is restarted by
-    calling this again.
+    calling this again. An export that the table has outgrown is kept under `_superseded`.
     """
     load_staged(warehouse, set_up(warehouse, archives, output_dir), archives, output_dir)
-    sales = warehouse.read(SALES)
-    export = Folder(warehouse.spark, f"{output_dir}/export")
+    sales, version = warehouse.read(SALES), str(warehouse.changed_at(SALES))
+    output = Folder(warehouse.spark, output_dir)
+    export = output / "export"
+    if not (output / _EXPORTED_COMMIT).exists() or output.read_text(_EXPORTED_COMMIT) != version:
+        if export.exists():
+            export.move_to((output / "_superseded").new_child("export"))
+        output.write_text(_EXPORTED_COMMIT, version)
     if not export.exists():
         export_rows(sales, export.path)
     return read_export(warehouse.spark, export.path, sales.schema)
@@ -141,7 +164,7 @@ def archive_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every member into a row of bytes, which also salvages parts of damaged archives."""
+    """Unpack every member into rows of bytes, which also salvages parts of damaged archives."""
     return zips.extract_members(read_table(spark, data_dir, ZIP_ARCHIVES))
 
 
@@ -156,5 +179,5 @@ def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all archives, and give for every member its checksum or the reason it was refused."""
     archives = read_table(spark, data_dir, ZIP_ARCHIVES)
-    members = stage_archives(archives, scratch_folder(spark, "staging"))
+    members = zips.stage_members(archives, scratch_folder(spark, "stage"))
     return members.where("member IS NOT NULL").drop("unsafe", "status")

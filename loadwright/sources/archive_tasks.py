@@ -1,11 +1,12 @@
 """What one task does with the archives and staged files that Spark hands it.
 
-This is the only code in which file contents pass through Python. It imports nothing else from the
-package and is shipped by value, so executors need no installed copy.
+This is the only code in which file contents pass through Python. It is shipped by value, so
+executors need no installed copy.
 """
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
 import lzma
@@ -15,14 +16,25 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 
+from loadwright.storage.task_files import file_system
+
 CHUNK_BYTES = 1 << 20
-MAX_SEGMENT_BYTES = 255
-MAX_NAME_BYTES = 3072
+
+# The errors by which a file system refuses a name, as opposed to failing.
+NAME_ERRORS = {
+    errno.EEXIST,
+    errno.EILSEQ,
+    errno.EINVAL,
+    errno.EISDIR,
+    errno.ENAMETOOLONG,
+    errno.ENOTDIR,
+}
 
 # What reading a damaged, encrypted or unsupported archive from memory can raise.
 DAMAGE = (
@@ -65,20 +77,22 @@ def directory_entries(archive_id: int, content: bytes) -> Iterator[dict]:
         }
 
 
-def member_contents(archive_id: int, content: bytes) -> Iterator[dict]:
-    """Each member with its bytes, or with none if it is damaged."""
+def member_chunks(archive_id: int, content: bytes) -> Iterator[dict]:
+    """Each member as numbered chunks of its bytes, or as one without bytes if it is damaged."""
     archive = _open(content)
     for position, entry in _members(archive) if archive else []:
         row = {"archive_id": archive_id, "position": position, "member": entry.filename}
-        try:
-            row["content"] = archive.read(entry)
-        except DAMAGE:
-            row["content"] = None
-        yield row
+        size = _unpack(archive, entry)["size"]
+        chunks = _chunks(archive, entry) if size else [None if size is None else b""]
+        for number, chunk in enumerate(chunks, start=1):
+            yield row | {"chunk": number, "content": chunk}
 
 
-def tested_members(archive_id: int, content: bytes) -> list[dict]:
-    """One row per member, each unpacked to test it; one row without a member if there is none."""
+def tested_members(archive_id: int, content: bytes, drafts: str | None = None) -> list[dict]:
+    """One row per member, each unpacked to test it; one row without a member if there is none.
+
+    With `drafts`, each member is written meanwhile to that folder, as the file named in `draft`.
+    """
     archive = _open(content)
     if archive is None:
         return [{"archive_id": archive_id, "status": "unreadable"}]
@@ -87,7 +101,7 @@ def tested_members(archive_id: int, content: bytes) -> list[dict]:
             "position": position,
             "member": entry.filename,
             "unsafe": entry.filename.startswith("/") or ".." in entry.filename.split("/"),
-            **_digest(archive, entry),
+            **(_unpack(archive, entry) if drafts is None else _draft(archive, entry, drafts)),
         }
         for position, entry in _members(archive)
     ]
@@ -97,43 +111,45 @@ def tested_members(archive_id: int, content: bytes) -> list[dict]:
     return [heading | member for member in members] or [heading]
 
 
-def stage_members(
-    root: str,
-    drafts: str,
-    archive_id: int,
-    content: bytes,
-    folder: str,
-    positions: list[int] | None = None,
-) -> Iterator[dict]:
-    """`tested_members`, after writing those without a refusal to `<root>/<folder>/<member>`.
+def stage_members(root: str, drafts: str, archive_id: int, content: bytes) -> Iterator[dict]:
+    """`tested_members`, after moving those without a refusal to `<root>/<archive_id>/<member>`.
 
-    Each file is written under `drafts` and then renamed, so a lost or repeated task never leaves a
-    partial file under a member's name. With `positions`, other members are left out.
+    A file gets its name only when the whole archive has passed, so a lost or repeated task never
+    leaves a partial one.
     """
-    files, root_path = _file_system(root)
-    _, drafts_path = _file_system(drafts)
-    archive = _open(content)
-    wanted = None if positions is None else set(positions)
-    for member in tested_members(archive_id, content):
-        if wanted is not None and member.get("position") not in wanted:
-            continue
+    files, root_path = file_system(root)
+    for member in tested_members(archive_id, content, drafts):
         if "member" in member and member["refusal"] is None:
-            target = posixpath.normpath(f"{root_path}/{folder}/{member['member']}")
-            draft = f"{drafts_path}/{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as output:
-                for chunk in _chunks(archive, archive.infolist()[member["position"] - 1]):
-                    output.write(chunk)
-            try:
-                files.create_dir(posixpath.dirname(target))
-                files.move(draft, target)
-            except (FileExistsError, IsADirectoryError, NotADirectoryError):
+            if not _move(files, member["draft"], f"{root_path}/{archive_id}/{member['member']}"):
                 member["refusal"] = "unusable name"
         yield member
 
 
+def place_draft(root: str, draft: str, path: str, side_path: str, **facts: object) -> list[dict]:
+    """Move a draft to `path`, or else to `side_path`, and return its row with the path it has.
+
+    A folder that is in the way has lost its files to `set_aside` already, and follows them.
+    """
+    files, root_path = file_system(root)
+    target, side = f"{root_path}/{path}", f"{root_path}/{side_path}"
+    if _is(fs.FileType.Directory, files, target):
+        _move(files, target, f"{side}-folder")
+    if _is(fs.FileType.File, files, draft) and not _move(files, draft, target):
+        _move(files, draft, side)
+    return [facts | {"path": side_path if _is(fs.FileType.File, files, side) else path}]
+
+
+def set_aside(root: str, path: str, side_path: str, **facts: object) -> list[dict]:
+    """Move a staged file to its `side_path`, unless that has been done, and return its new row."""
+    files, root_path = file_system(root)
+    if not _is(fs.FileType.File, files, f"{root_path}/{side_path}"):
+        _move(files, f"{root_path}/{path}", f"{root_path}/{side_path}")
+    return [facts | {"path": side_path}]
+
+
 def text_blocks(root: str, path: str, **identity: object) -> Iterator[dict]:
     """A staged text file in blocks of whole lines, each with the number of the lines before it."""
-    files, root_path = _file_system(root)
+    files, root_path = file_system(root)
     with files.open_input_stream(f"{root_path}/{path}", compression=None) as stream:
         text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
         lines_before = 0
@@ -155,50 +171,83 @@ def _members(archive: zipfile.ZipFile) -> list[tuple[int, zipfile.ZipInfo]]:
     return [(position, entry) for position, entry in entries if not entry.filename.endswith("/")]
 
 
-def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with archive.open(entry) as member:
-        while chunk := member.read(CHUNK_BYTES):
-            yield chunk
+def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes | None]:
+    """The bytes of a member, followed by None if it fails to unpack with the right checksum."""
+    try:
+        with archive.open(entry) as member:
+            while chunk := member.read(CHUNK_BYTES):
+                yield chunk
+    except DAMAGE:
+        yield None
 
 
-def _digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
-    """A member's size and SHA-256, or nulls if it fails to unpack with the right checksum."""
+def _unpack(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, output: pa.NativeFile | None = None
+) -> dict:
+    """A member's size and SHA-256, or nulls if it is damaged. Its bytes go to any `output`."""
     size, digest = 0, hashlib.sha256()
-    try:
-        for chunk in _chunks(archive, entry):
-            size += len(chunk)
-            digest.update(chunk)
-    except DAMAGE:
-        return {"size": None, "sha256": None}
+    for chunk in _chunks(archive, entry):
+        if chunk is None:
+            return {"size": None, "sha256": None}
+        size += len(chunk)
+        digest.update(chunk)
+        if output is not None:
+            output.write(chunk)
     return {"size": size, "sha256": digest.hexdigest()}
 
 
+def _draft(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, drafts: str) -> dict:
+    files, folder = file_system(drafts)
+    draft = f"{folder}/{uuid.uuid4().hex}"
+    with files.open_output_stream(draft, compression=None) as output:
+        return _unpack(archive, entry, output) | {"draft": draft}
+
+
 def _name_refusals(members: list[dict], sound: bool) -> None:
-    """Set each member's `refusal`, the reason why it is not staged. Later members go first."""
-    files, folders = set(), {"."}
+    """Set each member's `refusal`, the reason why it is not staged. Later members go first.
+
+    Different names clash if they lead to one path, or if one needs a folder where the other is.
+    """
+    names, files, folders = set(), set(), {"."}
     for member in reversed(members):
         path = posixpath.normpath(member["member"])
-        segments = path.split("/")
+        parents = {path[:end] for end, character in enumerate(path) if character == "/"}
         if not sound:
             member["refusal"] = "damaged archive"
         elif member["unsafe"]:
             member["refusal"] = "unsafe name"
-        elif path in files:
+        elif member["member"] in names:
             member["refusal"] = "superseded"
-        elif len(path.encode()) > MAX_NAME_BYTES or path in folders:
-            member["refusal"] = "unusable name"
+        elif path in files or path in folders or parents & files:
+            member["refusal"] = "name clash"
         else:
-            parents = {"/".join(segments[:depth]) for depth in range(1, len(segments))}
-            too_long = any(len(segment.encode()) > MAX_SEGMENT_BYTES for segment in segments)
-            member["refusal"] = "unusable name" if too_long or parents & files else None
-            if member["refusal"] is None:
-                files.add(path)
-                folders |= parents
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a fully qualified Hadoop path."""
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
+            member["refusal"] = None
+            files.add(path)
+            folders |= parents
+        names.add(member["member"])
+
+
+def _is(kind: fs.FileType, files: fs.FileSystem, path: str) -> bool:
+    with _unless_name_refused():
+        return files.get_file_info(path).type == kind
+    return False
+
+
+def _move(files: fs.FileSystem, source: str, target: str) -> bool:
+    """Rename, and say whether the file system took the name."""
+    target = posixpath.normpath(target)
+    with _unless_name_refused():
+        files.create_dir(posixpath.dirname(target))
+        files.move(source, target)
+        return True
+    return False
+
+
+@contextmanager
+def _unless_name_refused() -> Iterator[None]:
+    """End the block if the file system refuses a name. Any other failure is raised."""
+    try:
+        yield
+    except OSError as error:
+        if error.errno not in NAME_ERRORS:
+            raise

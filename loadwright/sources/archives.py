@@ -1,7 +1,7 @@
 """Listing, testing and staging tables of ZIP archives (`archive_id`, `content`).
 
-A ZIP cannot be split, so the work is parallel across archives. Testing and staging stream each
-member in chunks.
+A ZIP cannot be split, so the work is parallel across archives. Every job streams each member
+in chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from loadwright.functions import fields
 from loadwright.operators.partitioning import TASK_BYTES, spread
 from loadwright.sources import archive_tasks
+from loadwright.sources.text_files import file_version, only_listed
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import materialize
 
@@ -28,15 +29,21 @@ _TESTED = f"{_ENTRY}, sha256 STRING, unsafe BOOLEAN, refusal STRING, status STRI
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files under a path as a table of archives. The id is derived from the file's path."""
+    """The ZIP files under a path as a table of archives. A replaced file has a new id."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(
-        "shiftrightunsigned(xxhash64(path), 1) AS archive_id",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+    return files.select(
+        F.shiftrightunsigned(file_version(), 1).alias("archive_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
     )
 
 
+def only_archives(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The archives whose `archive_id` is among the `chosen`, without shuffling any contents."""
+    as_files = (rows.withColumnRenamed("archive_id", "file_id") for rows in (archives, chosen))
+    return only_listed(*as_files).withColumnRenamed("file_id", "archive_id")
+
+
 def list_members(archives: DataFrame) -> DataFrame:
     """Every directory entry of every readable archive. Nothing is unpacked."""
     contents, schema = archives.select("archive_id", "content"), f"{_ENTRY}, compressed_size BIGINT"
@@ -47,13 +54,12 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 
 def extract_members(archives: DataFrame) -> DataFrame:
-    """The bytes of every member as `content`, which is null if the member fails to unpack.
+    """The bytes of every member as `content`, in chunks of a megabyte that `chunk` numbers from 1.
 
-    A member has to fit in a cell for this. Stage larger ones.
+    A member that fails to unpack has one chunk, which is null.
     """
-    contents = spread(archives.select("archive_id", "content"), archives, "archive_id")
-    schema = "archive_id BIGINT, position INT, member STRING, content BINARY"
-    return _expand(contents, archive_tasks.member_contents, schema, batch_rows=16)
+    schema = "archive_id BIGINT, position INT, member STRING, chunk BIGINT, content BINARY"
+    return _expand(_contents(archives), archive_tasks.member_chunks, schema, batch_rows=16)
 
 
 def inspect_members(archives: DataFrame) -> DataFrame:
@@ -64,22 +70,36 @@ def inspect_members(archives: DataFrame) -> DataFrame:
     archive's `status`: sound, corrupt or unreadable. An archive without members has one row, with
     a null `member`.
     """
-    contents = spread(archives.select("archive_id", "content"), archives, "archive_id")
-    return _expand(contents, archive_tasks.tested_members, _TESTED)
+    return _expand(_contents(archives), archive_tasks.tested_members, _TESTED)
 
 
 def stage_members(archives: DataFrame, stage_dir: str) -> DataFrame:
-    """Write members to `<stage_dir>/<folder>/<member>`, and return the rows of `inspect_members`.
+    """Write members to `<stage_dir>/<archive_id>/<member>`. Returns the rows of `inspect_members`.
 
-    `archives` has a `folder` column, and may have an array of the `positions` to stage. The files
-    are complete when this returns. Staging again writes the same files.
+    The files are complete when this returns. Staging again writes the same files.
     """
     stage = Folder(archives.sparkSession, stage_dir)
-    chosen = [c for c in ("archive_id", "content", "folder", "positions") if c in archives.columns]
-    contents = spread(archives.select(*chosen), archives, "archive_id")
     with stage.temporary_child("_drafts") as drafts:
         write = partial(archive_tasks.stage_members, stage.path, drafts.create().path)
-        return materialize(_expand(contents, write, _TESTED))
+        return materialize(_expand(_contents(archives), write, _TESTED))
+
+
+def draft_members(archives: DataFrame, drafts: Folder) -> DataFrame:
+    """Write each member to a `draft` file. Returns the rows of `inspect_members` with its path."""
+    write = partial(archive_tasks.tested_members, drafts=drafts.create().path)
+    return materialize(_expand(_contents(archives), write, f"{_TESTED}, draft STRING"))
+
+
+def move_files(files: DataFrame, stage: Folder) -> DataFrame:
+    """Move each file from its `draft` to its `path`, or without a draft from there to `side_path`.
+
+    A draft goes to its side path too if the file system refuses the other. Paths are relative to
+    `stage`. Returns the rows with the `path` that each file now has. Repeating it does no harm.
+    """
+    task = archive_tasks.place_draft if "draft" in files.columns else archive_tasks.set_aside
+    schema = files.drop("draft", "side_path").schema.toDDL()
+    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return materialize(_expand(files, partial(task, stage.path), schema))
 
 
 def accepted_members(members: DataFrame) -> DataFrame:
@@ -93,7 +113,7 @@ def staging_problems(members: DataFrame) -> DataFrame:
         CASE WHEN status = 'unreadable' THEN 'unreadable archive'
              WHEN member IS NOT NULL AND sha256 IS NULL THEN 'damaged member'
              WHEN unsafe THEN 'unsafe name'
-             WHEN refusal = 'unusable name' THEN refusal
+             WHEN refusal IN ('name clash', 'unusable name') THEN refusal
         END AS problem
     """)
     return members.select("archive_id", "member", problem).where("problem IS NOT NULL")
@@ -121,6 +141,10 @@ def staged_lines(files: DataFrame, stage_dir: str) -> DataFrame:
     )
 
 
+def _contents(archives: DataFrame) -> DataFrame:
+    return spread(archives.select("archive_id", "content"), archives, "archive_id")
+
+
 def _expand(
     rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: str, batch_rows: int = 10_000
 ) -> DataFrame:

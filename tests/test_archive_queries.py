@@ -37,7 +37,7 @@ def test_archive_list_members(spark, data):
 
 def test_archive_extract_members(spark, data):
     expected = [
-        (n, at, e.filename, content) for n, at, e, content in entries(data) if not e.is_dir()
+        (n, at, e.filename, 1, content) for n, at, e, content in entries(data) if not e.is_dir()
     ]
     assert_same(archives.archive_extract_members(spark, data.dir), expected)
 

@@ -7,8 +7,9 @@ import pytest
 from loadwright.plans.intake.archives import STAGING_PROBLEMS, run_chain, set_up
 from loadwright.plans.trial import reopened
 from loadwright.sources import archive_tasks
-from loadwright.sources.archives import staged_lines
+from loadwright.sources.archives import extract_members, read_archives, staged_lines
 from loadwright.sources.tables import ZIP_ARCHIVES
+from loadwright.streaming.intake import current_files, stage_by_sender
 from loadwright.tickets import EVENTS, EVENTS_FILE, SALES_FILE, TABLES
 from tests.support import NEW_YEAR, Stop, assert_same, frame, stop_at_rename, zip_bytes
 
@@ -31,7 +32,7 @@ def test_set_up_twice(spark, warehouse, tmp_path):
         manifest = set_up(warehouse, delivered, str(tmp_path / "job"))
         assert files_under(tmp_path) == {"job/stage/1/a": b"new", "job/stage/1/docs/ü.gz": b"raw"}
         assert_same(manifest.select("path", "size"), [("stage/1/a", 3), ("stage/1/docs/ü.gz", 3)])
-    problems = zip([1] * 4, hostile, ["unsafe name"] * 2 + ["unusable name"] * 2)
+    problems = zip([1] * 4, hostile, ["unsafe name"] * 2 + ["unusable name", "name clash"])
     assert_same(warehouse.read(STAGING_PROBLEMS), [*problems, (2, None, "unreadable archive")])
     assert all(spark.catalog.tableExists(warehouse.qualified(table.name)) for table in TABLES)
 
@@ -39,7 +40,7 @@ def test_set_up_twice(spark, warehouse, tmp_path):
 def test_chain_gives_the_same_export_after_stops(spark, warehouse, tmp_path):
     members = {EVENTS_FILE.file_name: "h\n1|1|1|1", SALES_FILE.file_name: "h\n" + "5\t" * 9}
     delivered = archives(spark, *[zip_bytes(*members.items())] * 2)
-    for renames in (1, 5):
+    for renames in (1, 6):
         with pytest.raises(Stop), stop_at_rename(renames):
             run_chain(warehouse, delivered, str(tmp_path))
         assert not (tmp_path / "export").exists()
@@ -49,6 +50,56 @@ def test_chain_gives_the_same_export_after_stops(spark, warehouse, tmp_path):
     assert warehouse.read(EVENTS).count() == 2
 
 
+def test_long_names_are_staged_and_clashing_names_reported(spark, warehouse, tmp_path):
+    deep = "/".join(["x" * 200] * 16) + "/f"
+    members = [(name, name) for name in ("a/b", "a//b", "./c", "c", deep)]
+    set_up(warehouse, archives(spark, zip_bytes(*members)), str(tmp_path))
+    assert files_under(tmp_path / "stage/1") == {"a/b": b"a//b", "c": b"c", deep: deep.encode()}
+    assert_same(warehouse.read(STAGING_PROBLEMS), [(1, n, "name clash") for n in ("a/b", "./c")])
+
+
+def test_chain_takes_a_replaced_archive_once_and_exports_it(spark, warehouse, tmp_path):
+    def chain():
+        delivered = read_archives(spark, str(tmp_path / "daily.zip"))
+        return run_chain(warehouse, delivered, str(tmp_path / "job")).select("salesid")
+
+    def staged():
+        return {(path, path.stat().st_ino) for path in (tmp_path / "job/stage").rglob("*.txt")}
+
+    before = set()
+    for day in (1, 2):
+        members = {EVENTS_FILE.file_name: "h" * day, SALES_FILE.file_name: "h\n" + f"{day}\t" * 9}
+        (tmp_path / "daily.zip").write_bytes(zip_bytes(*members.items()))
+        assert_same(chain(), zip(range(1, day + 1)))
+        assert before < (before := staged())
+    assert_same(chain(), [(1,), (2,)])
+    assert staged() == before
+
+
+@pytest.mark.parametrize("batches", [[[1], [2], [2]], [[2], [1]], [[1, 2]]])
+def test_clashing_names_end_the_same_in_any_order_of_arrival(spark, warehouse, tmp_path, batches):
+    older, newer = ["./a", "d", "e/x", "same", "y" * 300], ["a", "d/x", "e", "same"]
+    contents = (zip_bytes(*((n, f"{n[:4]} {len(some)}") for n in some)) for some in (older, newer))
+    delivered = archives(spark, *contents)
+    for ids in batches:
+        stage_by_sender(warehouse, delivered.where(delivered.archive_id.isin(ids)), str(tmp_path))
+
+    aside = {"./a": "_aside/1-1", "d": "_aside/1-2", "e/x": "_aside/1-3", older[4]: "_aside/1-5"}
+    paths = aside | {name: f"sender=a/{name}" for name in newer}
+    assert_same(current_files(warehouse).select("member", "path"), paths.items())
+    texts = {path: f"{name[:4]} {5 if name in aside else 4}" for name, path in paths.items()}
+    assert files_under(tmp_path) == {path: text.encode() for path, text in texts.items()}
+    problems = zip([1] * 4, aside, ["name clash"] * 3 + ["unusable name"])
+    assert_same(warehouse.read(STAGING_PROBLEMS), problems)
+
+
+def test_a_large_member_is_extracted_in_chunks(spark):
+    content = random.Random(1).randbytes(5 * archive_tasks.CHUNK_BYTES // 2)
+    chunks = extract_members(archives(spark, zip_bytes(("a", content)))).orderBy("chunk").collect()
+    assert [row.chunk for row in chunks] == [1, 2, 3]
+    assert b"".join(row.content for row in chunks) == content
+
+
 def test_large_staged_file_keeps_its_line_numbers(spark, tmp_path):
     text = "".join(
         f"{n}{ending}" for n, ending in enumerate(["\r\n", "\n", "\r"] * 150_000, start=1)
