@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.sources.tables import read_tables, table_path
@@ -30,9 +30,14 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.database, warehouse.root.path)
 
 
+def half_time(landed: DataFrame) -> Column:
+    """A time before which about half of the files landed."""
+    (median,) = landed.agg(F.percentile_approx("landed_at", 0.5).cast("string")).first()
+    return F.lit(median).cast("timestamp_ntz")
+
+
 def in_two_waves(landed: DataFrame, second_from: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The files that landed before a time, by default about half of them, and all the others."""
-    if second_from is None:
-        (second_from,) = landed.agg(F.percentile_approx("landed_at", 0.5).cast("string")).first()
-    is_early = F.col("landed_at") < F.lit(second_from).cast("timestamp_ntz")
+    cut = half_time(landed) if second_from is None else F.lit(second_from).cast("timestamp_ntz")
+    is_early = F.col("landed_at") < cut
     return landed.where(is_early), landed.where(~is_early)

@@ -1,10 +1,8 @@
 """Noticing what is new in each batch of a stream, even when one row makes up much of it.
 
-`dropDuplicates` sends every copy of a row to the one task that holds its state. An aggregation
-combines copies before the shuffle instead. Each row is stamped with the time of its batch, so that
-a state of fixed size can tell the rows of the current batch from those of earlier ones.
-
-The results are to be written in update mode, in which a batch holds only the keys it has touched.
+`dropDuplicates` sends every copy of a row to the one task that holds its state. A count combines
+copies before the shuffle instead. What came before a batch is then the stream's count less the
+batch's own, so no result depends on a clock.
 """
 
 from __future__ import annotations
@@ -12,40 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.joins import union_all
 
-def sightings(stream: DataFrame) -> DataFrame:
-    """The distinct rows of each batch, to be passed to `unseen`."""
-    is_new = F.min("_batch") == F.max("_batch")
-    return _stamped(stream).groupBy(*stream.columns).agg(is_new.alias("_new"))
-
-
-def unseen(batch: DataFrame) -> DataFrame:
-    """The rows in a batch of `sightings` that no earlier batch had."""
-    return batch.where("_new").drop("_new")
 
+def sightings(stream: DataFrame) -> DataFrame:
+    """Each batch's rows and their counts so far, to be written in update mode and `tallied`."""
+    totals = stream.groupBy(*stream.columns).agg(F.count("*").alias("_total"))
+    return union_all([totals, stream])
 
-def key_counts(stream: DataFrame, key: str) -> DataFrame:
-    """For each key of a batch, its `rows_count` so far and what the batch has changed about it.
 
-    `is_new` says that the batch brought the key's first row, `newly_repeated` its second.
-    """
-    counts = _stamped(stream).groupBy(key)
-    counts = counts.agg(
-        F.count("*").alias("rows_count"),
-        F.min("_batch").alias("first"),
-        F.max("_batch").alias("last"),
-        F.sum(F.col("_batch").cast("decimal(19,0)")).alias("stamps"),
-    )
-    # The stamps add up to this exactly if all rows but the first bear the last stamp.
-    at_most_one_earlier = "stamps = first + (rows_count - 1) * CAST(last AS DECIMAL(19,0))"
-    return counts.selectExpr(
-        f"`{key}`",
-        "rows_count",
-        "first = last AS is_new",
-        f"rows_count > 1 AND {at_most_one_earlier} AS newly_repeated",
+def tallied(batch: DataFrame) -> DataFrame:
+    """The distinct rows in a batch of `sightings`, with their `_earlier` and `_total` copies."""
+    arrived = F.count_if(F.isnull("_total"))
+    return batch.groupBy(*batch.drop("_total").columns).agg(
+        (F.max("_total") - arrived).alias("_earlier"), F.max("_total").alias("_total")
     )
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
-    # In a stream, the current time is that of the batch, and stays the same when it is replayed.
-    return stream.withColumn("_batch", F.unix_millis(F.current_timestamp()))
+def unseen(batch: DataFrame) -> DataFrame:
+    """The rows in a batch of `sightings` that no earlier batch had."""
+    return tallied(batch).where("_earlier = 0").drop("_earlier", "_total")

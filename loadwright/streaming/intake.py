@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup
+from loadwright.operators.joins import lookup, rows_with_keys, union_all
 from loadwright.operators.versions import last_rows
-from loadwright.plans.intake.archives import unreported_problems
-from loadwright.sources.archives import accepted_members, inspect_members, stage_members
+from loadwright.plans.intake.archives import unreported
+from loadwright.sources.archives import draft_members, move_files, staging_problems
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES, ZIP_ARCHIVES, read_table
 from loadwright.specs import TableSpec, required
+from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import materialize, scratch_folder
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming.runner import follow_files, stream_table
+from loadwright.streaming.runner import follow_files, follow_once, stream_table
 
-# One row for each time a file was written to a sender's folder.
+# One row for each time a file was written or moved. Its `path` is within the staging folder. Only
+# the names of one `family`, which share their sender and first segment, can clash.
 STAGED_FILES = TableSpec(
     "staged_files",
     required(
@@ -23,54 +25,80 @@ STAGED_FILES = TableSpec(
         member="STRING",
         received_at="TIMESTAMP_NTZ",
         archive_id="BIGINT",
+        position="INT",
+        clashes="BOOLEAN",
         size="BIGINT",
         sha256="STRING",
+        path="STRING",
+        family="BIGINT",
     ),
+    sort_key="family",
 )
 
 # The earliest landing of each expected file in each batch: the memory of partial deliveries.
 EXPECTED_LANDINGS = TableSpec(
-    "expected_landings", required(folder="STRING", file_name="STRING", landed_at="TIMESTAMP_NTZ")
+    "expected_landings",
+    required(folder="STRING", file_name="STRING", landed_at="TIMESTAMP_NTZ"),
+    sort_key="folder",
 )
 
-READY_DELIVERIES = TableSpec(
-    "ready_deliveries",
+# One row for each batch that found a delivery ready. A later one can only have earlier times.
+READY_SIGNALS = TableSpec(
+    "ready_signals",
     required(folder="STRING", files="BIGINT", started_at="TIMESTAMP_NTZ", ready_at="TIMESTAMP_NTZ"),
 )
 
+_READY_DELIVERIES = """
+    SELECT folder, max(files) AS files, min(started_at) AS started_at, min(ready_at) AS ready_at
+    FROM ready_signals
+    GROUP BY folder
+"""
+
 _FILE = ["sender", "member"]
-_NEWER = ["received_at", "archive_id"]
+_NEWER = ["received_at", "archive_id", "position"]
 _PATH = ["folder", "file_name"]
 
+_SEGMENTS = "filter(split(member, '/'), segment -> segment NOT IN ('', '.'))"
+_OWN_PATH = f"concat_ws('/', 'sender=' || url_encode(sender), {_SEGMENTS})"
+_SIDE_PATH = "'_aside/' || archive_id || '-' || position"
+
 
 def current_files(warehouse: Warehouse) -> DataFrame:
     """The staged files that have not been overwritten."""
-    return last_rows(warehouse.read(STAGED_FILES), _FILE, _NEWER)
+    return last_rows(warehouse.read(STAGED_FILES), _FILE, [*_NEWER, "clashes"]).drop("family")
 
 
 def stage_by_sender(warehouse: Warehouse, archives: DataFrame, stage_dir: str) -> None:
     """Write members to `<stage_dir>/sender=<sender>/`, where the newest archive's file stays.
 
-    The winner of each name is settled before anything is written, so no two tasks write one path
-    and a busy sender's archives are spread like any others. The files are recorded after they are
-    written; a repeat after a stop picks the same winners and writes the same bytes.
+    Names such as `a` and `./a`, or `d` and `d/x`, cannot both have their path. The newer one gets
+    it, in whichever order they arrive. The other is kept under `_aside` and reported, and so is a
+    file whose name the file system refuses.
+
+    Each member is unpacked once, to a draft. All paths are settled before any draft is moved, so no
+    two tasks write one path and a busy sender's archives are spread like any others. The files are
+    recorded after they are moved; a repeat after a stop gives them the same paths.
     """
-    members = materialize(inspect_members(archives))
-    offered = accepted_members(members).join(archives.drop("content"), "archive_id")
-    offered = offered.select(*_FILE, *_NEWER, F.lit(False).alias("is_staged"), "position")
-    staged = warehouse.read(STAGED_FILES).select(*_FILE, *_NEWER, F.lit(True).alias("is_staged"))
-    contenders = offered.unionByName(staged, allowMissingColumns=True)
-    winners = last_rows(contenders, _FILE, [*_NEWER, "is_staged"]).where("NOT is_staged")
-    # An archive's positions are no larger than its own directory, which the same row carries.
-    orders = winners.groupBy("archive_id").agg(F.collect_list("position").alias("positions"))
-
-    # A name too long for a folder is replaced by its hash.
-    folder = "IF(length(url_encode(sender)) > 200, sha2(sender, 256), url_encode(sender))"
-    to_write = archives.join(materialize(orders), "archive_id")
-    written = stage_members(to_write.selectExpr("*", f"'sender=' || {folder} AS folder"), stage_dir)
-    refused = members.unionByName(written.where("refusal IS NOT NULL"))
-    files = accepted_members(written).join(archives.drop("content"), "archive_id")
-    warehouse.commit(append={STAGED_FILES: files} | unreported_problems(warehouse, refused))
+    stage = Folder(warehouse.spark, stage_dir)
+    with stage.temporary_child("_drafts") as drafts:
+        members = draft_members(archives, drafts)
+        offered = (
+            members.where("member IS NOT NULL AND coalesce(refusal, 'name clash') = 'name clash'")
+            .join(archives.select("archive_id", "sender", "received_at"), "archive_id")
+            .withColumn("family", F.expr(f"xxhash64(sender, slice({_SEGMENTS}, 1, 1))"))
+            .select(*_FILE, *_NEWER, "size", "sha256", "family", "draft")
+        )
+        changes = _settle(offered, warehouse).withColumn("side_path", F.expr(_SIDE_PATH))
+        moved = []
+        if warehouse.has_rows(STAGED_FILES):
+            moved.append(move_files(changes.where("draft IS NULL").drop("draft"), stage))
+        moved.append(move_files(changes.where("draft IS NOT NULL"), stage))
+    files = union_all(moved)
+    aside = files.where(f"path = {_SIDE_PATH}").selectExpr(
+        "archive_id", "member", "IF(clashes, 'name clash', 'unusable name') AS problem"
+    )
+    problems = staging_problems(members).where("problem != 'name clash'").unionByName(aside)
+    warehouse.commit(append={STAGED_FILES: files} | unreported(warehouse, problems))
 
 
 def stage_arrivals(warehouse: Warehouse, archives: DataFrame, stage_dir: str) -> None:
@@ -80,21 +108,20 @@ def stage_arrivals(warehouse: Warehouse, archives: DataFrame, stage_dir: str) ->
     )
 
 
-def watch_deliveries(warehouse: Warehouse, landed: DataFrame, expected: DataFrame) -> None:
-    """Keep a row in `ready_deliveries` for each folder whose expected files have all landed.
+def watch_deliveries(warehouse: Warehouse, landed: DataFrame, expected: DataFrame) -> DataFrame:
+    """Keep a row in the view `ready_deliveries` for each folder whose expected files have landed.
 
-    A batch recomputes only the folders it touches. All times are minima, so seeing a batch twice
-    changes nothing, and a late record of an earlier landing corrects the row.
+    A batch reads and appends rows only for the folders that it touches. A late record of an earlier
+    landing corrects the times. Returns the view.
     """
     awaited = expected.select(*_PATH).distinct()
 
-    def on_batch(batch: DataFrame) -> None:
-        landings = materialize(_earliest(batch).join(awaited, _PATH, "semi"))
-        touched = landings.select("folder").distinct()
-        earlier = lookup(warehouse.read(EXPECTED_LANDINGS), touched, "folder", "semi")
+    def commit(batch: DataFrame, label: str) -> None:
+        wanted = rows_with_keys(awaited, batch.select("folder"))
+        landings = materialize(_earliest(batch).join(wanted, _PATH, "semi"))
+        earlier = rows_with_keys(warehouse.read(EXPECTED_LANDINGS), landings.select("folder"))
         ready = (
-            lookup(awaited, touched, "folder", "semi")
-            .join(_earliest(earlier.unionByName(landings)), _PATH, "left")
+            wanted.join(_earliest(earlier.unionByName(landings)), _PATH, "left")
             .groupBy("folder")
             .agg(
                 F.count("*").alias("files"),
@@ -103,15 +130,13 @@ def watch_deliveries(warehouse: Warehouse, landed: DataFrame, expected: DataFram
                 F.max("landed_at").alias("ready_at"),
             )
             .where("landed = files")
-            .drop("landed")
-        )
-        untouched = warehouse.read(READY_DELIVERIES).join(touched, "folder", "anti")
-        warehouse.commit(
-            append={EXPECTED_LANDINGS: landings},
-            replace={READY_DELIVERIES: untouched.unionByName(ready)},
         )
+        warehouse.commit(append={EXPECTED_LANDINGS: landings, READY_SIGNALS: ready}, labels=[label])
 
-    follow_files(warehouse, "deliveries", landed.select(*_PATH, "landed_at"), on_batch)
+    warehouse.create(READY_SIGNALS)
+    warehouse.create_view("ready_deliveries", _READY_DELIVERIES)
+    follow_once(warehouse, "deliveries", landed.select(*_PATH, "landed_at"), commit)
+    return warehouse.sql("TABLE ready_deliveries")
 
 
 def stream_stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +144,7 @@ def stream_stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     archives = stream_table(spark, data_dir, ZIP_ARCHIVES)
     stage_arrivals(warehouse, archives, scratch_folder(spark, "stage"))
-    return current_files(warehouse).drop("received_at")
+    return current_files(warehouse).select(*_FILE, "archive_id", "size", "sha256")
 
 
 def stream_delivery_ready(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +152,39 @@ def stream_delivery_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each ready delivery with the times of its first and its completing file.
     """
-    warehouse = Warehouse.temporary(spark)
     landed = stream_table(spark, data_dir, LANDED_FILES)
-    watch_deliveries(warehouse, landed, read_table(spark, data_dir, EXPECTED_FILES))
-    return warehouse.read(READY_DELIVERIES)
+    expected = read_table(spark, data_dir, EXPECTED_FILES)
+    return watch_deliveries(Warehouse.temporary(spark), landed, expected)
+
+
+def _settle(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The offered files that are the newest of their names, and the staged ones that they displace."""
+    staged = rows_with_keys(warehouse.read(STAGED_FILES), offered.select("family"))
+    # An offer has no `clashes` yet, and so loses to a record of itself.
+    newest = materialize(last_rows(union_all([offered, staged]), _FILE, [*_NEWER, "clashes"]))
+    return materialize(
+        newest.join(_outranked(newest).withColumn("outranked", F.lit(True)), _FILE, "left")
+        .where("draft IS NOT NULL OR outranked AND NOT clashes")
+        .withColumn("clashes", F.expr(f"outranked IS NOT NULL OR size({_SEGMENTS}) = 0"))
+        .withColumn("path", F.expr(f"coalesce(path, IF(clashes, {_SIDE_PATH}, {_OWN_PATH}))"))
+        .drop("outranked")
+    )
+
+
+def _outranked(files: DataFrame) -> DataFrame:
+    """The names whose path a newer name uses, or that need a folder where a newer file is."""
+    claims = files.selectExpr(*_FILE, f"struct({', '.join(_NEWER)}) AS age", f"{_SEGMENTS} AS steps")
+    claims = claims.selectExpr("*", "posexplode(steps) AS (depth, step)").selectExpr(
+        *_FILE,
+        "age",
+        "xxhash64(sender, slice(steps, 1, depth + 1)) AS place",
+        "depth + 1 = size(steps) AS as_file",
+    )
+    newest = claims.groupBy("place").agg(
+        F.max("age").alias("newest"), F.expr("max(age) FILTER (WHERE as_file) AS newest_file")
+    )
+    beaten = lookup(claims, newest, "place").where("age < IF(as_file, newest, newest_file)")
+    return beaten.select(*_FILE).distinct()
 
 
 def _earliest(landings: DataFrame) -> DataFrame:

@@ -6,43 +6,42 @@ The load history names every file that has taken effect, so a replayed batch fin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.operators.loader import load_landed
 from loadwright.operators.validation import Layouts
 from loadwright.plans import trial
 from loadwright.plans.loading.current import CurrentTable
 from loadwright.plans.loading.loads import control_totals
-from loadwright.sources.lines import data_files
-from loadwright.sources.tables import LANDED_FILES, read_table, table_path
-from loadwright.storage.scratch import scratch_folder
+from loadwright.sources.tables import LANDED_FILES, read_table
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.runner import follow_files, stream_table
 from loadwright.tickets import LAYOUTS, LISTINGS, LISTINGS_FILE
 
 
-def load_arrivals(warehouse: Warehouse, landed: DataFrame, layouts: Layouts = LAYOUTS) -> None:
+def load_arrivals(
+    warehouse: Warehouse, landed: DataFrame, layouts: Layouts = LAYOUTS, name: str = "loads"
+) -> None:
     """Load each data file of a stream of landed files into its table, under its own budget."""
-    files = data_files(landed, layouts)
-    follow_files(warehouse, "loads", files, lambda batch: load_landed(warehouse, batch, layouts))
+    follow_files(warehouse, name, landed, lambda batch: load_landed(warehouse, batch, layouts))
 
 
 def merge_arrivals(current: CurrentTable, landed: DataFrame) -> None:
     """Merge the files of a stream into a table. A late older file undoes nothing newer."""
-    files = data_files(landed, [current.layout])
-    follow_files(current.warehouse, current.name, files, current.merge)
+    follow_files(current.warehouse, current.name, landed, current.merge)
 
 
 def stream_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files into the seven tables as they land, each exactly once across restarts.
 
-    The files reach the stream in two waves, and it is stopped and started again between them.
-    Returns the `control_totals` of each table.
+    A first stream takes the earlier files and stops. A second one, which knows only the stored
+    history, is then offered all. Returns the `control_totals` of each table.
     """
-    warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "inbox")
-    for wave in trial.in_two_waves(read_table(spark, data_dir, LANDED_FILES)):
-        wave.write.mode("append").parquet(table_path(inbox, LANDED_FILES))
-        warehouse = trial.reopened(warehouse)
-        load_arrivals(warehouse, stream_table(spark, inbox, LANDED_FILES))
+    warehouse, landed = Warehouse.temporary(spark), stream_table(spark, data_dir, LANDED_FILES)
+    half_time = trial.half_time(read_table(spark, data_dir, LANDED_FILES))
+    load_arrivals(warehouse, landed.where(F.col("landed_at") < half_time), name="first_wave")
+    warehouse = trial.reopened(warehouse)
+    load_arrivals(warehouse, landed)
     return control_totals(warehouse)
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.sqltext import constant_rows
-from loadwright.operators.joins import lookup
 from loadwright.plans.errorlog.causes import trimmed, with_table_names
 from loadwright.sources.tables import LOAD_ERRORS, TABLE_REGISTRY, read_table
 from loadwright.specs import TableSpec, columns, required
-from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming.distinct import key_counts, sightings, unseen
+from loadwright.streaming.distinct import sightings, tallied, unseen
 from loadwright.streaming.runner import follow_once, stream_table
 from loadwright.tickets import LISTINGS
 
@@ -21,20 +19,24 @@ _PROFILE_COLUMNS = (
     *columns(total_row_count="BIGINT", duplicate_row_count="BIGINT"),
 )
 
-_WINDOW_COLUMNS = required(
-    table_name="STRING", window_start="TIMESTAMP_NTZ", window_end="TIMESTAMP_NTZ"
-)
-_WINDOW = [column.name for column in _WINDOW_COLUMNS]
-
-ERROR_WINDOWS = TableSpec(
-    "error_windows", _WINDOW_COLUMNS + required(errors="BIGINT", loads="BIGINT")
-)
-
-# The new errors that each batch brought, per window and load. Distinct loads are counted from it.
+# The new errors that each batch brought, per window and load.
 WINDOW_LOADS = TableSpec(
-    "error_window_loads", _WINDOW_COLUMNS + required(query="BIGINT", errors="BIGINT")
+    "error_window_loads",
+    required(
+        table_name="STRING",
+        window_start="TIMESTAMP_NTZ",
+        window_end="TIMESTAMP_NTZ",
+        query="BIGINT",
+        errors="BIGINT",
+    ),
 )
 
+_ERROR_WINDOWS = """
+    SELECT table_name, window_start, window_end, sum(errors) AS errors, count(DISTINCT query) AS loads
+    FROM error_window_loads
+    GROUP BY ALL
+"""
+
 
 def watch_duplicates(warehouse: Warehouse, rows: DataFrame, key: str, name: str) -> DataFrame:
     """After each batch of `rows`, publish the duplicate profile of `key` as the table `name`.
@@ -50,43 +52,34 @@ def watch_duplicates(warehouse: Warehouse, rows: DataFrame, key: str, name: str)
 
     # Each row counts under its key and also under null, which so holds the total of all rows.
     keys = rows.dropna(subset=key).select(F.explode(F.array(key, F.lit(None))).alias("key"))
-    follow_once(warehouse, name, key_counts(keys, "key"), publish, "update")
+    follow_once(warehouse, name, sightings(keys), publish, "update")
     if not warehouse.has_rows(profile):
         no_rows = constant_rows(warehouse.spark, [(0, 0, None, None)], *profile.names)
         warehouse.commit(replace={profile: no_rows})
     return warehouse.read(profile)
 
 
-def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -> None:
-    """Keep `error_windows` current: distinct errors and loads per table name and sliding hour.
+def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -> DataFrame:
+    """Keep the view `error_windows` current: distinct errors and loads per table and sliding hour.
 
-    The stream's state drops repeated log rows, and a batch recounts only the windows it touches.
+    The stream's state drops repeated log rows. A batch only appends its own counts, and reads none
+    of the earlier ones. Returns the view.
     """
 
     def commit(batch: DataFrame, label: str) -> None:
-        added = materialize(
+        added = (
             with_table_names(unseen(batch), registry)
             .groupBy("table_name", F.window("starttime", "1 hour", "15 minutes"), "query")
             .count()
             .select("table_name", "window.start", "window.end", "query", "count")
-            .toDF(*WINDOW_LOADS.names)
-        )
-        touched = added.select(*_WINDOW).distinct()
-        recounted = (
-            lookup(warehouse.read(WINDOW_LOADS), touched, _WINDOW, "semi")
-            .unionByName(added)
-            .groupBy(*_WINDOW)
-            .agg(F.sum("errors").alias("errors"), F.countDistinct("query").alias("loads"))
-        )
-        untouched = warehouse.read(ERROR_WINDOWS).join(touched, _WINDOW, "anti")
-        warehouse.commit(
-            append={WINDOW_LOADS: added},
-            replace={ERROR_WINDOWS: untouched.unionByName(recounted)},
-            labels=[label],
         )
+        warehouse.commit(append={WINDOW_LOADS: added.toDF(*WINDOW_LOADS.names)}, labels=[label])
 
+    warehouse.create(WINDOW_LOADS)
+    warehouse.create_view("error_windows", _ERROR_WINDOWS)
     identities = trimmed(errors).select("tbl", "query", "starttime", "input", "line_number")
-    follow_once(warehouse, ERROR_WINDOWS.name, sightings(identities), commit, "update")
+    follow_once(warehouse, "error_windows", sightings(identities), commit, "update")
+    return warehouse.sql("TABLE error_windows")
 
 
 def stream_duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +93,17 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns per table name and window the distinct errors and loads, late rows included.
     """
-    warehouse = Warehouse.temporary(spark)
     errors = stream_table(spark, data_dir, LOAD_ERRORS)
-    watch_errors(warehouse, errors, read_table(spark, data_dir, TABLE_REGISTRY))
-    return warehouse.read(ERROR_WINDOWS)
+    registry = read_table(spark, data_dir, TABLE_REGISTRY)
+    return watch_errors(Warehouse.temporary(spark), errors, registry)
 
 
 def _updated_profile(published: DataFrame, batch: DataFrame) -> DataFrame:
-    """The profile after a batch of `key_counts`, from the one before it, if there is one."""
-    changes = batch.selectExpr(
-        "count_if(key IS NOT NULL AND is_new) AS id_count",
-        "count_if(key IS NOT NULL AND newly_repeated) AS duplicate_id_count",
-        "max(rows_count) FILTER (WHERE key IS NULL) AS total_row_count",
+    """The profile after a batch of `sightings`, from the one before it, if there is one."""
+    changes = tallied(batch).selectExpr(
+        "count_if(key IS NOT NULL AND _earlier = 0) AS id_count",
+        "count_if(key IS NOT NULL AND _earlier < 2 AND _total >= 2) AS duplicate_id_count",
+        "max(_total) FILTER (WHERE key IS NULL) AS total_row_count",
     )
     totals = changes.unionByName(published.select(*changes.columns)).agg(
         F.sum("id_count").alias("id_count"),

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadwright.session import settings
+from loadwright.sources.lines import only_files
 from loadwright.sources.tables import table_path
 from loadwright.specs import TableSpec
+from loadwright.storage.folders import unglobbed
 from loadwright.storage.scratch import materialize, scratch_scope
 from loadwright.storage.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 2**30
 
+# A stream keeps its state partitions for good, and a cluster's executors may not have arrived yet.
+MIN_CLUSTER_PARTITIONS = 200
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,7 +49,7 @@ def catch_up(
             on_batch(batch, number)
 
     writer = stream.writeStream.foreachBatch(in_own_scratch).outputMode(output_mode)
-    with _state_defaults(spark):
+    with settings(spark, _state_defaults(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -53,17 +60,24 @@ def catch_up(
 def follow_files(
     warehouse: Warehouse, name: str, files: DataFrame, job: Callable[[DataFrame], object]
 ) -> None:
-    """Run a batch `job`, which must be safe to repeat, on each batch of a stateless stream."""
+    """Run a batch `job`, which must be safe to repeat, on each batch of a `stream_table`.
+
+    The stream may be filtered, and its first column is a unique id. Only the ids pass through the
+    stream. The job reads the rows where they lie, so contents are neither cached nor copied.
+    """
+    key = files.columns[0]
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        # Cached by column, the batch yields its file names without its contents being read again.
-        batch.persist()
-        try:
-            job(batch)
-        finally:
-            batch.unpersist()
+        arrived = materialize(batch, warehouse.spark)
+        # These are no more than the Parquet files that the stream has listed for the batch.
+        paths = [unglobbed(unquote(uri)) for (uri,) in arrived.select("uri").distinct().collect()]
+        if paths:
+            rows = warehouse.spark.read.schema(files.schema).parquet(*paths)
+            rows = only_files(rows.withColumnRenamed(key, "file_id"), arrived)
+            job(rows.withColumnRenamed("file_id", key))
 
-    catch_up(files, checkpoint_of(warehouse, name), on_batch)
+    ids = files.select(F.col(key).alias("file_id"), F.col("_metadata.file_path").alias("uri"))
+    catch_up(ids, checkpoint_of(warehouse, name), on_batch)
 
 
 def follow_once(
@@ -89,23 +103,17 @@ def checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root.path}/_streams/{name}"
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise, keep state on disk and in one partition per core.
 
     State without a watermark outgrows any heap. A query copies the settings when it starts.
     """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least)),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import union_all
+from loadwright.operators.joins import balanced_join, rows_with_keys, union_all
 from loadwright.specs import TableSpec, columns
-from loadwright.storage.exports import export_rows, read_export
+from loadwright.storage.exports import export_rows, read_export, require_complete
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.warehouse import Warehouse
@@ -40,10 +40,12 @@ WAITING_LISTINGS = TableSpec(
         priceperticket="DECIMAL(8,2)",
         listtime="TIMESTAMP_NTZ",
     ),
+    sort_key="slot",
 )
 WAITING_SALES = TableSpec(
     "quick_sale_sales",
     columns(listid="BIGINT", slot="BIGINT", salesid="BIGINT", saletime="TIMESTAMP_NTZ"),
+    sort_key="slot",
 )
 
 _DEADLINE = "listtime + INTERVAL 1 HOUR"
@@ -59,6 +61,7 @@ def export_distinct(rows: DataFrame, folder: str) -> None:
     def on_batch(batch: DataFrame, number: int) -> None:
         target = export / f"batch={number}"
         if target.exists():
+            require_complete(target)
             # A repeated batch is still computed, for that brings the stream's state up to date.
             batch.write.mode("append").format("noop").save()
         else:
@@ -73,21 +76,18 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
     A batch adds the pairs of which it brings at least one row. Rows wait in tables rather than in
     the state of a stream-stream join, which would keep all sales of one listing in one task for
     good. Joining on a slot of time as well keeps rows that are far apart from being compared, and
-    lets a batch skip the stored rows outside its own span of slots.
+    lets a batch read only the stored rows of the slots that it touches.
     """
 
     def commit(batch: DataFrame, label: str) -> None:
-        first, last = batch.agg(F.min("slot"), F.max("slot")).first()
-        in_span = F.col("slot").between(F.lit(first), F.lit(last))
         new_listings = batch.where("listtime IS NOT NULL").select(*WAITING_LISTINGS.names)
         new_sales = batch.where("saletime IS NOT NULL").select(*WAITING_SALES.names)
-        old_listings, old_sales = (
-            warehouse.read(table).where(in_span) for table in (WAITING_LISTINGS, WAITING_SALES)
-        )
-        sides = [(new_listings, old_sales.unionByName(new_sales))]
+        sides = [(new_listings, new_sales)]
         if warehouse.has_rows(WAITING_LISTINGS):
-            sides.append((old_listings, new_sales))
-        pairs = union_all(left.join(right, ["listid", "slot"]) for left, right in sides)
+            old_sales = rows_with_keys(warehouse.read(WAITING_SALES), new_listings.select("slot"))
+            old_listings = rows_with_keys(warehouse.read(WAITING_LISTINGS), new_sales.select("slot"))
+            sides = [(new_listings, old_sales.unionByName(new_sales)), (old_listings, new_sales)]
+        pairs = union_all(balanced_join(left, right, "listid", "slot") for left, right in sides)
         matches = pairs.where(f"saletime >= listtime AND saletime <= {_DEADLINE}")
         warehouse.commit(
             append={QUICK_SALES: matches, WAITING_LISTINGS: new_listings, WAITING_SALES: new_sales},

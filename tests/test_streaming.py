@@ -25,7 +25,7 @@ from loadwright.tickets import LISTINGS, LISTINGS_FILE, SALES, SALES_FILE
 from tests.support import assert_same, write_table
 from tests.test_archive_queries import staged_files
 
-WAVES = 2
+WAVES = 4
 
 
 @pytest.fixture
@@ -81,7 +81,8 @@ def test_staging(data, warehouse, in_waves, tmp_path):
 def test_ready_deliveries(spark, data, warehouse, in_waves):
     expected = read_table(spark, data.dir, EXPECTED_FILES)
     in_waves(lambda landed: intake.watch_deliveries(warehouse, landed, expected), LANDED_FILES)
-    assert_same(warehouse.read(intake.READY_DELIVERIES), stated(data, "stream_delivery_ready"))
+    assert_same(warehouse.sql("TABLE ready_deliveries"), stated(data, "stream_delivery_ready"))
+    assert not warehouse.replacements(intake.READY_SIGNALS)
 
 
 def test_duplicate_profile(data, warehouse, in_waves):
@@ -99,7 +100,8 @@ def test_duplicate_profile(data, warehouse, in_waves):
 def test_error_windows(spark, data, warehouse, in_waves):
     registry = read_table(spark, data.dir, TABLE_REGISTRY)
     in_waves(lambda errors: monitors.watch_errors(warehouse, errors, registry), LOAD_ERRORS)
-    assert_same(warehouse.read(monitors.ERROR_WINDOWS), stated(data, "stream_error_windows"))
+    assert_same(warehouse.sql("TABLE error_windows"), stated(data, "stream_error_windows"))
+    assert not warehouse.replacements(monitors.WINDOW_LOADS)
 
 
 def test_distinct_export(spark, data, in_waves, tmp_path):
