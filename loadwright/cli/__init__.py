@@ -14,6 +14,7 @@ from loadwright.cli.commands import COMMANDS
 from loadwright.cli.run import ARGUMENTS, COMMON_ARGUMENTS, Run
 from loadwright.config import ConfigError
 from loadwright.plans.loading.resends import BackOutError
+from loadwright.storage.exports import IncompleteExportError
 from loadwright.storage.results import UnknownStatementError
 from loadwright.storage.warehouse import TableMismatchError
 
@@ -22,6 +23,14 @@ logger = logging.getLogger(__name__)
 REFUSED = 1
 NEEDS_ATTENTION = 3
 
+_REFUSALS = (
+    BackOutError,
+    FileExistsError,
+    IncompleteExportError,
+    TableMismatchError,
+    UnknownStatementError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
@@ -35,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         problems = run.problems()
     except ConfigError as error:
         parser.error(str(error))
-    except (BackOutError, FileExistsError, TableMismatchError, UnknownStatementError) as error:
+    except _REFUSALS as error:
         logger.error("%s: %s", type(error).__name__, error)
         return REFUSED
     for problem in problems:

@@ -25,11 +25,13 @@ from loadwright.plans.profiling.keys import submit_profile
 from loadwright.plans.tables import layout
 from loadwright.queries import all_queries
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES, ZIP_ARCHIVES
+from loadwright.storage.exports import export_layout, require_complete
+from loadwright.storage.folders import Folder
 from loadwright.streaming import intake
 from loadwright.streaming.loads import load_arrivals, merge_arrivals
 from loadwright.streaming.monitors import watch_duplicates
 from loadwright.streaming.sales import export_distinct
-from loadwright.tickets import EVENTS_FILE, SALES
+from loadwright.tickets import SALES
 
 Command = Callable[[Run], DataFrame | str | None]
 
@@ -90,10 +92,15 @@ def check_files(run: Run) -> DataFrame:
 def load(run: Run) -> DataFrame:
     """Load the new landed files. The ticket tables wait for each folder's events file."""
     landed, layouts = run.read(LANDED_FILES), run.declared.layouts
-    signal = run.options.signal or (None if run.options.tables else EVENTS_FILE.file_name)
-    if signal is None:
+    if run.signal is None:
         return loader.load_landed(run.warehouse, landed, layouts).outcomes.select(*_OUTCOME)
-    return loads.load_released(run.warehouse, landed, layouts, signal)
+    return loads.load_released(run.warehouse, landed, layouts, run.signal)
+
+
+@command("paths", "--warehouse", "--signal", "--run")
+def load_folders(run: Run) -> DataFrame:
+    """Load the new data files in and below folders, and show which wait, failed or loaded."""
+    return loads.load_folders(run.warehouse, run.text_files(), run.declared.layouts, run.signal)
 
 
 @command("table", "paths", "--warehouse", "--run", *RULES)
@@ -103,6 +110,15 @@ def load_files(run: Run) -> DataFrame:
     return done.outcomes.select(*_OUTCOME)
 
 
+@command("table", "folder", "--warehouse", "--header")
+def load_export(run: Run) -> DataFrame:
+    """Load a folder that `export` wrote."""
+    require_complete(Folder(run.spark, run.options.folder))
+    exported = export_layout(run.table, header=run.options.header)
+    done = loader.load_paths(run.warehouse, [run.options.folder], exported)
+    return done.outcomes.select(*_OUTCOME)
+
+
 @command("--data", "--warehouse")
 def load_deliveries(run: Run) -> DataFrame:
     """Load only the deliveries that are complete and pass."""
@@ -146,17 +162,17 @@ def insert_new(run: Run) -> DataFrame:
     return merges.insert_new(run.warehouse, run.read(LANDED_FILES), run.layout)
 
 
-@command("table", "--data", "--warehouse", *RULES)
+@command("table", "--files", "--warehouse", "--run", *RULES)
 def replay(run: Run) -> DataFrame:
     """Try a table's rejects again under more lenient rules."""
-    return replay_rejects(run.warehouse, run.read(LANDED_FILES), run.layout)
+    return replay_rejects(run.warehouse, run.delivered(), run.layout)
 
 
-@command("table", "file_ids", "--data", "--warehouse", *RULES)
+@command("table", "file_ids", "--files", "--warehouse", "--run", *RULES)
 def back_out(run: Run) -> str:
-    """Take the rows that some landed files added out of a table again."""
+    """Take the rows that some files added out of a table again."""
     chosen = constant_rows(run.spark, zip(run.options.file_ids), "file_id")
-    removed = resends.back_out(run.warehouse, run.read(LANDED_FILES), run.layout, chosen)
+    removed = resends.back_out(run.warehouse, run.delivered(), run.layout, chosen)
     return f"rows removed: {removed}"
 
 
@@ -166,10 +182,10 @@ def compact(run: Run) -> DataFrame:
     return layout.compact(run.warehouse, run.table, run.options.column)
 
 
-@command("table", "--warehouse")
+@command("table", "--warehouse", "--buckets")
 def repack(run: Run) -> DataFrame:
-    """Merge a table's small files into sorted buckets, and show their sizes."""
-    layout.repack(run.warehouse, run.table)
+    """Merge a table's small files into as many sorted buckets as it needs, and show them."""
+    layout.repack(run.warehouse, run.table, run.options.buckets)
     return layout.bucket_sizes(run.warehouse, run.table)
 
 
@@ -182,7 +198,7 @@ def export(run: Run) -> DataFrame:
 
 @command("table", "folder", "--warehouse")
 def export_new(run: Run) -> str:
-    """Export what was appended to a table since the last export to this folder."""
+    """Export what a table has gained since the last export to this folder."""
     number = incremental.export_appended(run.warehouse, run.table, run.options.folder)
     return "nothing new" if number is None else f"run {number}"
 
@@ -257,8 +273,8 @@ def follow_archives(run: Run) -> DataFrame:
 @command("--data", "--warehouse")
 def follow_deliveries(run: Run) -> DataFrame:
     """Record each delivery as ready once all its expected files have landed."""
-    intake.watch_deliveries(run.warehouse, run.stream(LANDED_FILES), run.read(EXPECTED_FILES))
-    return run.warehouse.read(intake.READY_DELIVERIES)
+    landed, expected = run.stream(LANDED_FILES), run.read(EXPECTED_FILES)
+    return intake.watch_deliveries(run.warehouse, landed, expected)
 
 
 @command("table", "column", "--data", "--warehouse")

@@ -13,12 +13,13 @@ from loadwright.operators.loader import LOAD_HISTORY
 from loadwright.plans.tables.catalog import open_warehouse
 from loadwright.session import get_session
 from loadwright.sources.archives import read_archives
-from loadwright.sources.tables import ZIP_ARCHIVES, read_table
+from loadwright.sources.tables import LANDED_FILES, ZIP_ARCHIVES, read_table
+from loadwright.sources.text_files import Delivered, TextFiles
 from loadwright.specs import FileLayout, TableSpec
 from loadwright.storage.results import ResultStore
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.runner import stream_table
-from loadwright.tickets import FOREIGN_KEYS, LAYOUTS
+from loadwright.tickets import EVENTS_FILE, FOREIGN_KEYS, LAYOUTS
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -48,10 +49,12 @@ ARGUMENTS = {
     "folder": {"help": "where the files go"},
     "column": {"help": "a column of the table"},
     "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
+    "--files": {"required": True, "help": "the folder of text files, or landed_files.parquet"},
     "--archives": {"required": True, "help": "a folder of ZIP files, or zip_archives.parquet"},
     "--warehouse": {"required": True, "help": "the root folder of the stored tables"},
     "--signal": {"help": "load a folder only once a file of this name has landed in it"},
     "--month": {"help": "replace only this month (yyyy-MM) of an earlier export"},
+    "--buckets": {"type": int, "help": "this many, whatever the table's size"},
     "--page": {"type": int, "help": "fetch one page of 1,000 rows"},
     "--run": {"default": "load", "help": "under the same name no file loads twice"},
     "--time-format": {"action": "append", "default": [], "help": "another accepted form of times"},
@@ -104,6 +107,22 @@ class Run:
             multiline=layout.multiline or self.options.multiline,
         )
 
+    @property
+    def signal(self) -> str | None:
+        """The file that a folder's loads wait for. For the ticket tables it is the events file."""
+        return self.options.signal or (None if self.options.tables else EVENTS_FILE.file_name)
+
+    def text_files(self) -> TextFiles:
+        """The files in and below the given paths."""
+        return TextFiles(self.spark, self.options.paths, self.options.run, recursive=True)
+
+    def delivered(self) -> Delivered:
+        """The files of earlier loads of the table, whether they lie in folders or in a table."""
+        path, name = self.options.files, self.layout.file_name
+        if _is_table(path):
+            return self.spark.read.schema(LANDED_FILES.schema).parquet(path)
+        return TextFiles(self.spark, [path], self.options.run, known_as=name, recursive=True)
+
     def read(self, table: TableSpec) -> DataFrame:
         """A table of the data folder."""
         return read_table(self.spark, self.options.data, table)
@@ -114,7 +133,7 @@ class Run:
 
     def archives(self) -> DataFrame:
         """The archives, whether they are given as ZIP files or as a table."""
-        if self.options.archives.rstrip("/").endswith(".parquet"):
+        if _is_table(self.options.archives):
             return self.spark.read.schema(ZIP_ARCHIVES.schema).parquet(self.options.archives)
         return read_archives(self.spark, self.options.archives)
 
@@ -138,3 +157,7 @@ class Run:
         span = (self._commit_at_start, self.warehouse.last_commit)
         failed = self.warehouse.appended(LOAD_HISTORY, *span).where("status = 'failed'").count()
         return self._reported + ([f"Files over their error budget: {failed}"] if failed else [])
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

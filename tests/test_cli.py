@@ -6,6 +6,7 @@ import pytest
 
 from loadwright.cli import NEEDS_ATTENTION, REFUSED, main
 from loadwright.config import ConfigError, read_declarations
+from loadwright.session import settings
 from loadwright.sources.tables import EXPECTED_FILES, LANDED_FILES
 from loadwright.tickets import EVENTS_FILE, SALES_FILE
 from tests.support import assert_same, landed_row, write_table, zip_bytes
@@ -59,6 +60,46 @@ def test_from_zip_file_to_reports(run, tmp_path):
     statement_id = run("sql", "SELECT 'rows: ' || count(*) FROM ticket_sales").strip()
     assert "rows: 2" in run("fetch", statement_id, "--page", 1)
     run("export", "ticket_sales", tmp_path / "job/export", status=REFUSED)
+    assert "|loaded|0      |1 " in run("load-export", "ticket_sales", tmp_path / "job/export")
+    run("load-export", "ticket_sales", tmp_path / "zips", status=REFUSED)
+
+
+def test_folders_load_behind_their_events_file_and_can_be_repaired(spark, run, tmp_path):
+    def standing(name, status):
+        run("--output", tmp_path / name, "load-folders", tmp_path / "inbox", status=status)
+        rows = spark.read.parquet(str(tmp_path / name)).collect()
+        return {row.filename.partition("inbox/")[2]: row for row in rows}
+
+    sales = "h\n" + "1\t2\t3\t4\t5\t6\t7\t8\t\t3/9/2008 2:30:00\n" * 500 + "short"
+    files = {
+        "day 1/sales_tab.txt": sales,
+        "day 1/venue_pipe.txt": "h\n1\nbad\n",
+        "day 1/notes.txt": "no data file",
+        "day 1/allevents_pipe.txt": "",
+        "day 2/sales_tab.txt": sales,
+    }
+    for name, text in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        first = standing("first", NEEDS_ATTENTION)
+    assert {name: (row.status, row.loaded_rows) for name, row in first.items()} == {
+        "day 1/sales_tab.txt": ("loaded", 500),
+        "day 1/venue_pipe.txt": ("failed", 0),
+        "day 2/sales_tab.txt": ("waiting", 0),
+    }
+    assert "|502 " in run("quarantine")
+
+    run("replay", "venues", "--files", tmp_path / "inbox", "--max-errors", 2)
+    sales_id = first["day 1/sales_tab.txt"].file_id
+    assert "500" in run("back-out", "ticket_sales", sales_id, "--files", tmp_path / "inbox")
+    (tmp_path / "inbox/day 2/allevents_pipe.txt").write_text("h\n1|1|1|1")
+    assert {name: (row.status, row.loaded_rows) for name, row in standing("second", 0).items()} == {
+        "day 1/sales_tab.txt": ("backed out", 0),
+        "day 1/venue_pipe.txt": ("loaded", 1),
+        "day 2/sales_tab.txt": ("loaded", 500),
+        "day 2/allevents_pipe.txt": ("loaded", 1),
+    }
 
 
 def test_declared_tables_load_and_a_failed_file_sets_the_exit_status(spark, run, tmp_path):
@@ -75,7 +116,8 @@ def test_declared_tables_load_and_a_failed_file_sets_the_exit_status(spark, run,
     waiting = run(*shop, "load-with-parents", "--data", tmp_path, status=NEEDS_ATTENTION)
     assert "customer" in waiting
     run(*shop, "repack", "orders")
-    assert run(*shop, "back-out", "orders", 3, "--data", tmp_path) == "rows removed: 1\n"
+    landed = tmp_path / "landed_files.parquet"
+    assert run(*shop, "back-out", "orders", 3, "--files", landed) == "rows removed: 1\n"
     run(*shop, "load", "--data", tmp_path)
     run(*shop, "repack", "customers")
 
