@@ -1,10 +1,7 @@
-import os
-from pathlib import Path
-
 import duckdb
 import pytest
 
-from tests.support import assert_same
+from tests.support import assert_same, given_tables
 
 
 class Corpus:
@@ -28,4 +25,4 @@ class Corpus:
 
 @pytest.fixture(scope="session")
 def corpus():
-    return Corpus(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Corpus(given_tables("sf0.01"))
