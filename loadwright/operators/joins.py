@@ -66,7 +66,12 @@ def lookup(
     Spark measure the aggregate, and broadcast it if it turns out small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(_forget_partitioning(other, keys), keys, how)
+    return rows.join(forget_partitioning(other, keys), keys, how)
+
+
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with keys that the optimizer no longer knows them to be partitioned by."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def few_values(values: DataFrame) -> list | None:
@@ -81,7 +86,8 @@ def among(rows: DataFrame, column: str, values: Sequence[int | str]) -> DataFram
     Parquet skips only by the least and the greatest of a long list, so they are given as several.
     """
     lists = batched(map(literal, sorted(values)), len(values) // _VALUE_LISTS + 1)
-    return rows.where(" OR ".join(f"`{column}` IN ({', '.join(some)})" for some in lists) or "false")
+    tests = (f"`{column}` IN ({', '.join(some)})" for some in lists)
+    return rows.where(" OR ".join(tests) or "false")
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def unbucket_if_skewed(table: DataFrame, key: str) -> DataFrame:
     """A table bucketed on `key`, read in even splits instead if a key is too hot for one task."""
-    return _forget_partitioning(table, [key]) if _has_hot_key(table, key) else table
+    return forget_partitioning(table, [key]) if _has_hot_key(table, key) else table
 
 
 def split_by_keys(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
@@ -113,10 +119,10 @@ def split_by_keys(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[Da
 def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join that spreads every key whose m x n pairs are more than HOT_KEY_ROWS.
 
-    Adaptive execution goes by the bytes that a task reads, not by what it produces, and cannot split
-    a bucket. So both sides are counted by key, and hot keys are joined on a grid: each side is cut
-    into shards, and each shard meets every shard of the other side. For tables that are bucketed
-    alike, neither the counts nor the other keys take a shuffle.
+    Adaptive execution goes by the bytes that a task reads, not by what it produces, and cannot
+    split a bucket. So both sides are counted by key, and hot keys are joined on a grid: each side
+    is cut into shards, and each shard meets every shard of the other side. For tables that are
+    bucketed alike, neither the counts nor the other keys take a shuffle.
     """
     keys = list(keys)
     sizes = (side.groupBy(keys).count().toDF(*keys, n) for side, n in ((left, "_m"), (right, "_n")))
@@ -145,15 +151,15 @@ def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 def _on_grid(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
     """The distinct rows of hot keys, each in one shard of its `side` and in all of the `other`.
 
-    A row stands for its `<side>_copies`. The copies of one row are shared among several shards, as a
-    hash of the row could not part them.
+    A row stands for its `<side>_copies`. The copies of one row are shared among several shards, as
+    a hash of the row could not part them.
     """
     copies, part, shards = F.col("_copies"), F.col("_part"), F.col(f"{side}_shards")
     parts = F.least(copies, shards)
     # The cells of one key have consecutive numbers, and so go to different tasks.
     cell = F.hash(*keys) + F.expr("_left_shard * _right_shards + _right_shard")
     return (
-        _forget_partitioning(rows.join(hot, keys, "semi"), keys)
+        forget_partitioning(rows.join(hot, keys, "semi"), keys)
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .join(hot, keys)
@@ -165,14 +171,9 @@ def _on_grid(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other:
     )
 
 
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the optimizer no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
-
-
 def _has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether any key has more than HOT_KEY_ROWS rows, going by a sample."""
     fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
     sample = rows.select(key).dropna().sample(fraction, seed=1)
-    counts = _forget_partitioning(sample, [key]).groupBy(key).count()
+    counts = forget_partitioning(sample, [key]).groupBy(key).count()
     return not counts.where(F.col("count") > fraction * HOT_KEY_ROWS).isEmpty()

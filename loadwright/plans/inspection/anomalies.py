@@ -135,7 +135,7 @@ def _value_checks(table: DataFrame, time: str, *numbers: str) -> dict[str, str]:
 def _rates_with_known_ids(
     rows: DataFrame, listings: DataFrame, checks: Mapping[str, str]
 ) -> DataFrame:
-    """The `_pass_rates` of the checks, and of the seller and event being known from the listings."""
+    """The `_pass_rates` of the checks, and of the listings knowing the seller and the event."""
     checks = dict(checks)
     for key in ("sellerid", "eventid"):
         rows = lookup(rows, listings.selectExpr(key, f"true AS {key}_known").distinct(), key)

@@ -79,7 +79,8 @@ def back_out(warehouse: Warehouse, landed: Delivered, layout: FileLayout, chosen
     if not file_count:
         return 0
     _require_no_rewrite_since(warehouse, table, files)
-    load = validate(files.select("file_id", "table_name"), lines_of(landed, files, layout), [layout])
+    lines = lines_of(landed, files, layout)
+    load = validate(files.select("file_id", "table_name"), lines, [layout])
     if not files.join(load.outcomes, ["file_id", "loaded_rows"], "anti").isEmpty():
         raise BackOutError(f"some files no longer give the rows that they added to {table.name}")
 

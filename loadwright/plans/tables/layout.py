@@ -29,8 +29,8 @@ def removed_rows_table(table: TableSpec) -> TableSpec:
 def repack(warehouse: Warehouse, table: TableSpec, buckets: int | None = None) -> None:
     """Merge the small files of many appends into whole sorted buckets. No row changes.
 
-    The number of `buckets` is by default the one that the stored bytes now call for. Tables with the
-    same distribution key are rewritten too if theirs differs, so that they still join in place.
+    The number of `buckets` is by default the one that the stored bytes now call for. Tables with
+    the same distribution key are rewritten too if theirs differs, so that they still join in place.
     """
     warehouse.create(table)
     partners = warehouse.colocated_with(table)

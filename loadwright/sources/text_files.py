@@ -57,7 +57,7 @@ class TextFiles:
         return uris.select(_folder_of(F.col("uri")))
 
     def lines(self, chosen: DataFrame, layouts: Layouts) -> DataFrame:
-        """The numbered lines of the `chosen` files. Under a multi-line layout, files are not split."""
+        """The numbered lines of the `chosen` files. Multi-line files are each read whole."""
         if not any(layout.multiline for layout in layouts):
             return numbered(materialize(self.unnumbered_lines(chosen, layouts)))
         files = self._reader().text(list(self.paths), wholetext=True)

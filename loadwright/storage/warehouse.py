@@ -51,9 +51,10 @@ class Warehouse:
     It takes one writer at a time: a commit raises FileExistsError, and changes nothing, if another
     writer has committed since this object was opened.
 
-    A table's first rows decide its number of buckets, and a replacement may change it. The number is
-    `buckets`, else the session's `spark.loadwright.buckets`, else it follows the size of the data.
-    Tables whose distribution keys have one name get the same, so that they join without a shuffle.
+    A table's first rows decide its number of buckets, and a replacement may change it. The number
+    is `buckets`, else the session's `spark.loadwright.buckets`, else it follows the size of the
+    data. Tables whose distribution keys have one name get the same, so that they join without a
+    shuffle.
     """
 
     def __init__(
@@ -158,10 +159,11 @@ class Warehouse:
     def buckets_for(self, size: int) -> int:
         """The number of buckets to give so many bytes."""
         least, most = BUCKET_RANGE
-        return self._wanted_buckets or min(max(2 ** (size // BUCKET_BYTES).bit_length(), least), most)
+        enough = 2 ** (size // BUCKET_BYTES).bit_length()
+        return self._wanted_buckets or min(max(enough, least), most)
 
     def colocated_with(self, table: TableSpec) -> list[TableSpec]:
-        """The other tables, created or read through this object, that share its distribution key."""
+        """The other tables, created or read through this object, with its distribution key."""
         others = (other for other in self._writable if other.name != table.name)
         return [other for other in others if table.dist_key and other.dist_key == table.dist_key]
 
@@ -213,7 +215,7 @@ class Warehouse:
             for label in labels:
                 require_plain_name(label)
                 (draft / f"labels/{label}").create()
-        # Read with a wrong number of buckets, a table would lose rows in joins. Better to be absent.
+        # A table is better absent than declared with wrong buckets, which would lose rows in joins.
         redefined = [table for table, n in counts.items() if n != self._declared_buckets(table)]
         for table in redefined:
             self._forget(table)

@@ -158,7 +158,7 @@ def stream_delivery_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settle(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The offered files that are the newest of their names, and the staged ones that they displace."""
+    """The offered files that are the newest of their names, and those that they displace."""
     staged = rows_with_keys(warehouse.read(STAGED_FILES), offered.select("family"))
     # An offer has no `clashes` yet, and so loses to a record of itself.
     newest = materialize(last_rows(union_all([offered, staged]), _FILE, [*_NEWER, "clashes"]))
@@ -173,7 +173,7 @@ def _settle(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _outranked(files: DataFrame) -> DataFrame:
     """The names whose path a newer name uses, or that need a folder where a newer file is."""
-    claims = files.selectExpr(*_FILE, f"struct({', '.join(_NEWER)}) AS age", f"{_SEGMENTS} AS steps")
+    claims = files.select(*_FILE, F.struct(*_NEWER).alias("age"), F.expr(_SEGMENTS).alias("steps"))
     claims = claims.selectExpr("*", "posexplode(steps) AS (depth, step)").selectExpr(
         *_FILE,
         "age",

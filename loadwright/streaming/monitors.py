@@ -32,7 +32,8 @@ WINDOW_LOADS = TableSpec(
 )
 
 _ERROR_WINDOWS = """
-    SELECT table_name, window_start, window_end, sum(errors) AS errors, count(DISTINCT query) AS loads
+    SELECT table_name, window_start, window_end,
+           sum(errors) AS errors, count(DISTINCT query) AS loads
     FROM error_window_loads
     GROUP BY ALL
 """

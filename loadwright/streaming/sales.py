@@ -79,13 +79,16 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
     lets a batch read only the stored rows of the slots that it touches.
     """
 
+    def waiting_for(arrivals: DataFrame, table: TableSpec) -> DataFrame:
+        return rows_with_keys(warehouse.read(table), arrivals.select("slot"))
+
     def commit(batch: DataFrame, label: str) -> None:
         new_listings = batch.where("listtime IS NOT NULL").select(*WAITING_LISTINGS.names)
         new_sales = batch.where("saletime IS NOT NULL").select(*WAITING_SALES.names)
         sides = [(new_listings, new_sales)]
         if warehouse.has_rows(WAITING_LISTINGS):
-            old_sales = rows_with_keys(warehouse.read(WAITING_SALES), new_listings.select("slot"))
-            old_listings = rows_with_keys(warehouse.read(WAITING_LISTINGS), new_sales.select("slot"))
+            old_sales = waiting_for(new_listings, WAITING_SALES)
+            old_listings = waiting_for(new_sales, WAITING_LISTINGS)
             sides = [(new_listings, old_sales.unionByName(new_sales)), (old_listings, new_sales)]
         pairs = union_all(balanced_join(left, right, "listid", "slot") for left, right in sides)
         matches = pairs.where(f"saletime >= listtime AND saletime <= {_DEADLINE}")

@@ -71,7 +71,8 @@ def test_no_file_lacks_its_header_when_the_first_task_has_no_row(spark, tmp_path
 @pytest.mark.parametrize("lost", ["part-00001-*", exports.COMPLETION_MARKER])
 def test_export_that_has_only_partly_arrived_is_refused(spark, tmp_path, lost):
     exports.export_rows(spark.range(0, 10, 1, 2), str(tmp_path / "whole"))
-    shutil.copytree(tmp_path / "whole", tmp_path / "part/run=1", ignore=shutil.ignore_patterns(lost))
+    left_behind = shutil.ignore_patterns(lost)
+    shutil.copytree(tmp_path / "whole", tmp_path / "part/run=1", ignore=left_behind)
     for folder in ("part", "part/run=1"):
         with pytest.raises(exports.IncompleteExportError):
             exports.read_export(spark, str(tmp_path / folder), spark.range(0).schema)

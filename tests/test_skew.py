@@ -132,8 +132,8 @@ def test_few_keys_are_looked_up_without_reading_what_lies_between(spark, warehou
 def test_any_number_of_id_columns_can_be_compared(spark):
     wide = TableSpec("wide", columns(**{f"id{n}": "BIGINT" for n in range(70)}))
     narrow = TableSpec("narrow", columns(id="BIGINT"))
-    found = inclusions({wide: frame(spark, wide, [range(70)]), narrow: frame(spark, narrow, [[66]])})
-    assert_same(found.where("containment = 1").select("column_name"), [("id66",)])
+    tables = {wide: frame(spark, wide, [range(70)]), narrow: frame(spark, narrow, [[66]])}
+    assert_same(inclusions(tables).where("containment = 1").select("column_name"), [("id66",)])
 
 
 @pytest.mark.parametrize(
