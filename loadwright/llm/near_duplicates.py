@@ -2,8 +2,9 @@
 
 Documents with the same shingles are one *node*. The nodes in a bucket are compared only with its
 centre, which takes n - 1 comparisons where all pairs would take n^2 / 2. That settles most buckets.
-But two nodes that are unlike the centre may still be like each other. So a bucket stays *open* while
-its other nodes lie in several components, and gets new centres until it closes.
+But two nodes that are unlike the centre may still be like each other. So a bucket stays *open*
+while its other nodes lie in several components. The nodes of open buckets are dealt into finer
+ones, which lose no link, and those get new centres until all have closed.
 """
 
 from __future__ import annotations
@@ -22,12 +23,16 @@ from loadwright.llm.arrays import bounded_slices, list_array
 from loadwright.llm.columns import document_key, unpack_row, whole_row
 from loadwright.llm.minhash import MinHash
 from loadwright.operators.graphs import components
-from loadwright.operators.joins import lookup, measured
+from loadwright.operators.joins import forget_partitioning, lookup, measured
 from loadwright.storage.scratch import materialize, materialize_counted
 
-# A bucket that stays open gets this many times the centres each round, up to a most per round.
-_CENTRE_GROWTH = 16
-_MOST_CENTRES = 512
+# A bucket that stays open gets this many centres per lane, and each round multiplies its lanes.
+CENTRES_PER_LANE = 256
+_LANE_GROWTH = 8
+
+_MEMBERS_PER_TASK = 200_000
+
+_SHINGLED = "node BIGINT, size BIGINT, component BIGINT, shingles ARRAY<BIGINT>"
 
 
 def find_near_duplicates(
@@ -98,53 +103,62 @@ def _merge_similar(
 ) -> DataFrame:
     """The `component` of each `node` that shares a bucket with another."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(members.join(measured(crowded), "bucket", "semi"))
-    candidates = nodes.join(members.select("node").distinct(), "node")
-    candidates = measured(candidates.select("first.key", "node", "size"))
+    crowded = members.groupBy("bucket").count().where("count > 1")
+    members, member_count = materialize_counted(members.join(measured(crowded), "bucket"))
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, member_count // _MEMBERS_PER_TASK)
+    candidates = nodes.join(members.groupBy("node").agg(F.sum("count").alias("company")), "node")
+    candidates = candidates.select("first.key", "node", "size", "company")
+    candidates = measured(candidates.coalesce(tasks), weight=2)
     texts = texts.join(candidates, "key").select("node", "text").dropDuplicates(["node"])
-    texts = materialize(texts)
+    texts = materialize(texts.coalesce(tasks))
 
-    # `shared` is an upper bound on the shingles that a node has in common with another component.
-    states = candidates.selectExpr("node", "node AS component", "size", "size AS shared")
-    centre_count = 1
-    while True:
-        centres = measured(_centres(members.join(states, "node"), centre_count))
+    def merge_around(centres: DataFrame, members: DataFrame, states: DataFrame) -> tuple:
+        """Link members to their centres. Returns those that are still open, and the new states."""
+        centres = measured(centres.coalesce(tasks), weight=3)
         edges = _star_edges(members.join(states, "node"), centres, threshold)
-        states = _with_links(states, _confirmed(edges, texts, threshold, minhash))
-        members = members.join(centres, ["bucket", "node"], "anti")
-        members, remaining = materialize_counted(_still_open(members, states, threshold))
-        if remaining and centre_count == 1:
-            states = _with_shared_counts(states, texts.join(members, "node", "semi"), minhash)
-            members, remaining = materialize_counted(_still_open(members, states, threshold))
-        if not remaining:
+        states = _with_links(states, _confirmed(edges, texts, threshold, minhash).coalesce(tasks))
+        others = members.join(centres, ["bucket", "node"], "anti")
+        return _still_open(others, states, threshold), states
+
+    # A node's `weight` is roughly the size of its component. A member's `shared` bounds its overlap
+    # with any node that it has to meet in that bucket.
+    states = candidates.selectExpr("node", "size", "node AS component", "1L AS weight", "company")
+    members = members.join(states, "node").selectExpr("bucket", "node", "size AS shared")
+
+    # The node with the most company in its buckets is likely the original of which they are edits.
+    centres = _centres(members.join(states, "node"), -F.col("company"), per_lane=1, lanes=1)
+    members, states = merge_around(centres, members, states)
+
+    unsettled = materialize(texts.join(members, "node", "semi").coalesce(tasks))
+    members = materialize(_prefix_buckets(unsettled, states, threshold, minhash).coalesce(tasks))
+    members, lanes = _still_open(members, states, threshold), 1
+    while True:
+        members, member_count = materialize_counted(members.coalesce(tasks))
+        if not member_count:
             return states.select("node", "component")
-        centre_count = min(centre_count * _CENTRE_GROWTH, _MOST_CENTRES)
+        # A bucket closes once one component is left in it, so that should be its largest.
+        centres = _centres(members.join(states, "node"), F.col("weight"), CENTRES_PER_LANE, lanes)
+        members, states = merge_around(centres, members, states)
+        lanes *= _LANE_GROWTH
 
 
-def _centres(members: DataFrame, count: int) -> DataFrame:
-    """`count` members of each bucket.
-
-    A bucket closes once only one component is left in it, so that should be its largest.
-    """
-    order = ["node"]
-    if count > 1:
-        sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-        members, order = lookup(members, sizes, "component"), ["component_size", "component", "node"]
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-    centres = members.withColumn("turn", turn).where(F.col("turn") <= count)
-    return centres.select("bucket", "node", "component", "size", "shared")
+def _centres(members: DataFrame, order: Column, per_lane: int, lanes: int) -> DataFrame:
+    """The first members by `order` in each of the `lanes` into which a bucket's are dealt."""
+    lane = Window.partitionBy("bucket", F.pmod(F.hash("node"), lanes)).orderBy(order, "node")
+    first = members.withColumn("turn", F.row_number().over(lane)).where(F.col("turn") <= per_lane)
+    return first.select("bucket", "node", "component", "size", "shared")
 
 
 def _star_edges(members: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs (`node`, `other`) of a centre and a member that it might be merged with."""
+    """The distinct pairs of a `node` and an `other`, a centre, that it might be merged with."""
     centre = F.struct("node", "component", "size", "shared").alias("centre")
     best_overlap = F.least("shared", "centre.shared")
     return (
         members.join(centres.select("bucket", centre), "bucket")
         .where("component != centre.component")
         .where(_similar(best_overlap, F.col("size") + F.col("centre.size"), threshold))
-        .selectExpr("greatest(node, centre.node) AS node", "least(node, centre.node) AS other")
+        .selectExpr("node", "centre.node AS other")
         .distinct()
     )
 
@@ -167,41 +181,70 @@ def _with_links(states: DataFrame, links: DataFrame) -> DataFrame:
     links, link_count = materialize_counted(links.join(ends.toDF("other", "target"), "other"))
     if not link_count:
         return states
-    merged = components(links).selectExpr("node AS component", "component AS merged")
-    states = states.join(measured(merged), "component", "left")
-    return measured(states.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+    merged = components(links).toDF("component", "merged", "parts")
+    return measured(
+        states.join(measured(merged), "component", "left").selectExpr(
+            "node",
+            "size",
+            "coalesce(merged, component) AS component",
+            "greatest(weight, parts) AS weight",
+        ),
+        weight=2,
+    )
 
 
 def _still_open(members: DataFrame, states: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that might yet be linked to another component in their bucket."""
-    shared, size = F.col("shared"), F.col("size")
-    members = members.join(states, "node").where(_similar(shared, size + shared, threshold))
+    """The members that might yet be linked to another component in their bucket.
+
+    A member's `shared` sets the largest node that it can be similar to. So it goes if no node there
+    is that small, and one of the heaviest component goes if it is too large for all of the others.
+    """
+    largest_partner = F.expr(
+        f"shared * {threshold.numerator + threshold.denominator} div {threshold.numerator} - size"
+    )
+    members = members.join(states, "node")
     buckets = members.groupBy("bucket").agg(
-        F.expr("min(component) != max(component) AS is_open"), F.min("size").alias("least_size")
+        F.min("size").alias("least_size"), F.max(F.struct("weight", "component")).alias("heaviest")
+    )
+    hopeful = lookup(members, buckets, "bucket").where(largest_partner >= F.col("least_size"))
+    rivals = forget_partitioning(hopeful, ["bucket"]).groupBy("bucket")
+    rivals = rivals.agg(
+        F.expr("min(component) != max(component) AS is_open"),
+        F.max(F.when(F.expr("component != heaviest.component"), largest_partner)).alias("reach"),
     )
     return (
-        lookup(members, buckets.where("is_open"), "bucket", "inner")
-        .where(_similar(shared, size + F.col("least_size"), threshold))
-        .select("bucket", "node")
+        lookup(hopeful, rivals.where("is_open"), "bucket", "inner")
+        .where("component != heaviest.component OR size <= reach")
+        .select("bucket", "node", "shared")
     )
 
 
-def _with_shared_counts(states: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The states with `shared` counted among the nodes of `texts`.
+def _prefix_buckets(
+    texts: DataFrame, states: DataFrame, threshold: Fraction, minhash: MinHash
+) -> DataFrame:
+    """Members of one bucket per shingle, such that any two similar nodes meet in one.
 
-    Documents that merely quote the same passage fill large buckets and never merge. This rules them
-    out at a cost that is linear in their text.
+    Two nodes need only meet at the rarest shingle that they share, and can then have no more in
+    common than that and their less rare ones. So a node joins the buckets of its rarest shingles
+    alone (Xiao, Wang, Lin and Yu, 2008). Documents that merely quote one passage, or that are heavy
+    edits of one text, fill large MinHash buckets but hardly any of these.
     """
     shingles = (
-        texts.join(states, "node")
-        .select("node", "component", "text")
-        .mapInArrow(partial(_shingle, minhash), "node BIGINT, component BIGINT, all ARRAY<BIGINT>")
-        .select("node", "component", F.explode("all").alias("shingle"))
+        texts.join(states.drop("weight"), "node")
+        .select("node", "size", "component", "text")
+        .mapInArrow(partial(_shingle, minhash), _SHINGLED)
+        .select("node", "size", "component", F.explode("shingles").alias("bucket"))
+    )
+    spread = shingles.groupBy("bucket").agg(
+        F.count("*").alias("nodes"), F.expr("min(component) != max(component) AS is_shared")
+    )
+    shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "bucket"))
+    return (
+        lookup(shingles, spread.where("is_shared"), "bucket", "inner")
+        .withColumn("shared", shared.cast("long"))
+        .where(_similar(F.col("shared"), F.col("size") + F.col("shared"), threshold))
+        .select("bucket", "node", "shared")
     )
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared"))
-    counts = lookup(shingles, spread.where("is_shared"), "shingle", "semi").groupBy("node").count()
-    states = states.join(counts, "node", "left")
-    return measured(states.withColumn("shared", F.coalesce("count", F.lit(0))).drop("count"))
 
 
 def _similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -226,7 +269,7 @@ def _shingle(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for batch in bounded_slices(batches, "text"):
         sets = minhash.shingle_sets(batch["text"])
         lists = list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]))
-        yield batch.drop_columns("text").append_column("all", lists)
+        yield batch.drop_columns("text").append_column("shingles", lists)
 
 
 def _compare(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

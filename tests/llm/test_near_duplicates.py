@@ -47,7 +47,8 @@ def test_signatures_estimate_similarity_however_many_bins_are_empty(words):
     assert np.mean([a == b for a, b in signatures]) == pytest.approx(2 / 3, abs=0.02)
 
 
-def test_links_that_miss_the_centre_of_their_bucket_are_found(spark):
+def test_links_that_miss_the_centre_of_their_bucket_are_found(spark, monkeypatch):
+    monkeypatch.setattr("loadwright.llm.near_duplicates.CENTRES_PER_LANE", 2)
     draw, base, passage = random.Random(1), prose(1, 300).split(), prose(2, 80)
     edited = [[w if draw.random() > 0.017 else f"e{n}" for w in base] for n in range(120)]
     quoting = [f"{passage} {prose(100 + n, draw.randint(5, 40))}" for n in range(120)]
