@@ -80,8 +80,9 @@ class CoverTree:
 class DualTreeSearch:
     """Walks a tree of queries and a tree of data together.
 
-    `floors` has, for each query, a score that its k-th best is known to reach. The walk raises them.
-    A pair of nodes is pruned if no score in it can reach the lowest floor of the node of queries.
+    `floors` has, for each query, a score that its k-th best is known to reach. The walk raises
+    them. A pair of nodes is pruned if no score in it can reach the lowest floor of the node of
+    queries.
     """
 
     def __init__(
@@ -102,7 +103,8 @@ class DualTreeSearch:
             is_wider = self.data.radius[nodes] >= self.queries.radius[group]
             opened = (self.data.child_count[nodes] > 0) & (is_leaf | is_wider)
             if opened.any():
-                pending.append((group, np.append(nodes[~opened], self.data.children(nodes[opened]))))
+                children = self.data.children(nodes[opened])
+                pending.append((group, np.append(nodes[~opened], children)))
             elif nodes.size and not is_leaf:
                 pending += [(child, nodes) for child in self.queries.children(group)[:, None]]
             elif nodes.size:

@@ -1,9 +1,9 @@
 """Order MinHash: fingerprints that are alike where texts have a small edit distance.
 
 Plain MinHash sees a set of k-mers, so it cannot tell a text from a reordered or repeated one. Here
-equal k-mers are numbered by occurrence, and each slot of the signature hashes its few minimal k-mers
-in the order in which the text has them (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive
-hashing for the edit distance", 2019).
+equal k-mers are numbered by occurrence, and each slot of the signature hashes its few minimal
+k-mers in the order in which the text has them (Marçais, DeBlasio, Pandey and Kingsford,
+"Locality-sensitive hashing for the edit distance", 2019).
 
 Everything is a column expression, so a fingerprint costs no shuffle. An *entry* is a BIGINT with a
 32-bit hash above a position: sorting entries sorts by hash, and equal hashes by position.

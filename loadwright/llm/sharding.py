@@ -48,7 +48,7 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the rows of `assign_shards` as Parquet to a new `path`, one folder per shard.
 
-    A shard's files hold its rows in the order of their slots, when read in the order of their names.
+    Read in the order of their names, a shard's files give its rows in the order of their slots.
     """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

@@ -48,8 +48,8 @@ def top_inner_products(
     id. If both hold integers, the scores are exact BIGINTs, clamped to that type; else DOUBLEs.
 
     Rows take no part if their id or vector is null, or if a component is null or not finite. A
-    shorter vector counts as padded with zeros. A repeated vector takes one rank per row, and queries
-    that share an id share one ranking.
+    shorter vector counts as padded with zeros. A repeated vector takes one rank per row, and
+    queries that share an id share one ranking.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

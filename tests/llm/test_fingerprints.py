@@ -49,7 +49,7 @@ def test_likeness_falls_with_the_edit_distance(spark):
 
 def test_order_and_repetition_count_although_the_set_is_the_same(spark):
     words = prose(1, 2000).split()
-    texts = [" ".join(some) for some in (words, words[1000:] + words[:1000], words[::-1], words * 3)]
+    texts = list(map(" ".join, (words, words[1000:] + words[:1000], words[::-1], words * 3)))
     method = OrderMinHash(kmer_length=1, slots=512)
     _, swapped, backwards, repeated = likenesses(spark, texts[0], texts, method)
     assert 0.4 < swapped < 0.6 and backwards < 0.05 and 0.05 < repeated < 0.2
