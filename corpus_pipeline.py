@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a deduplicated, weighted training mix.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns that they were given. No rows in gives no rows out.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns that they were given. No rows in gives no rows out.
 """
 
 from __future__ import annotations
