@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize_counted
 
 # A slice has about SLICE_ROWS rows, or more where that would take over MAX_CUTS cuts.
 SLICE_ROWS = 200_000
@@ -83,8 +83,8 @@ def running(
     `order` must tell the rows of a key apart; nulls come first. No keys make all rows one group.
     Wide rows call for fewer `slice_rows` than the default, SLICE_ROWS.
     """
-    rows = materialize(rows)
-    cuts = _sample_cuts(rows, keys, order, slice_rows or SLICE_ROWS)
+    rows, row_count = materialize_counted(rows)
+    cuts = _sample_cuts(rows, keys, order, max(slice_rows or SLICE_ROWS, row_count // MAX_CUTS))
     sliced = _with_slices(rows, [*keys, *order], cuts)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within_slice = {
