@@ -3,17 +3,23 @@
 A corpus has one n-gram per word. As rows they would take some 30 bytes each in a shuffle, and most
 of the time would go into handling rows. So a task packs all that it has for one shard into a block,
 at about 6 bytes a record, and Spark shuffles the blocks.
+
+With thousands of shards a task would have only a few records for each. A block is then made for a
+whole `span` of shards, and `relay` deals out the blocks of each span further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import cycle, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
 from loadwright.llm.arrays import run_starts
 
@@ -24,50 +30,62 @@ SMALL = 2**22
 
 RECORDS_AT_ONCE = 2**19
 
-_CODEC = "zstd"
+# The most blocks into which a task cuts its records.
+FAN_OUT = 256
+
+BLOCKS = "shard INT, span INT, block BINARY"
 
 
-def pack(columns: Columns) -> bytes:
+def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """The block of some INT64 columns of equal length.
 
-    Each column becomes 32-bit numbers, whose first bytes, second bytes and so on are compressed
-    apart, since they differ in how predictable they are.
+    Each column becomes 32-bit numbers and a list of large values. Their first bytes, second bytes
+    and so on are compressed apart, since they differ in how predictable they are.
     """
-    parts = []
-    for numbers, large in map(_narrowed, columns):
-        planes = numbers.view(np.uint8).reshape(-1, 4).T.copy()
-        parts += [*(pa.compress(plane, _CODEC, asbytes=True) for plane in planes), large.tobytes()]
-    header = np.array([len(parts), len(columns[0]), *map(len, parts)], "<u4")
-    return b"".join([header.tobytes(), *parts])
+    arrays = [array for column in columns for array in _narrowed(column)]
+    header = np.array([len(arrays), *map(len, arrays)], "<u4")
+    compressor = compressor or zstandard.ZstdCompressor(level=1)
+    stream = compressor.compressobj(header.nbytes + sum(array.nbytes for array in arrays))
+    parts = [stream.compress(header)]
+    for array in filter(len, arrays):
+        for plane in array.view(np.uint8).reshape(len(array), -1).T.copy():
+            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
     """The columns that `pack` was given."""
-    part_count, rows = np.frombuffer(block, "<u4", 2).tolist()
-    bounds = np.cumsum([8 + 4 * part_count, *np.frombuffer(block, "<u4", part_count, 8).tolist()])
-    parts = [memoryview(block)[start:stop] for start, stop in pairwise(bounds)]
-    columns = []
-    for *planes, large in zip(*[iter(parts)] * 5):
-        numbers = np.zeros((rows, 8), np.uint8)
-        for nth, plane in enumerate(planes):
-            numbers[:, nth] = np.frombuffer(pa.decompress(plane, rows, _CODEC), np.uint8)
-        column = numbers.view("<i8").ravel()
+    data = np.frombuffer(zstandard.decompress(block), np.uint8)
+    start = 4 + 4 * int(data[:4].view("<u4")[0])
+    arrays = []
+    for length, width in zip(data[4:start].view("<u4").tolist(), cycle([4, 8])):
+        values = np.zeros((length, 8), np.uint8)
+        for nth in range(width):
+            values[:, nth], start = data[start : start + length], start + length
+        arrays.append(values.view("<i8").ravel())
+    for column, large in zip(arrays[0::2], arrays[1::2]):
         listed = np.flatnonzero(column >= SMALL)
-        column[listed] = np.frombuffer(large, "<i8")[column[listed] - SMALL]
-        columns.append(column)
-    return columns
+        column[listed] = large[column[listed] - SMALL]
+    return arrays[0::2]
+
+
+def deal(columns: Columns, shards: np.ndarray, shard_count: int, **labels: int) -> pa.RecordBatch:
+    """Rows of BLOCKS, followed by `labels`, that take each record towards its shard."""
+    return _dealt(columns, shards, _spans(shard_count)[0], labels)
+
+
+def relay(blocks: DataFrame, shard_count: int) -> DataFrame:
+    """What tasks have made with `deal`, as blocks that are each for a single shard."""
+    keys = blocks.drop("block").columns
+    for span in _spans(shard_count)[1:]:
+        gathered = blocks.hint("rebalance", "shard").sortWithinPartitions(*keys)
+        blocks = gathered.mapInArrow(partial(_deal_further, keys, span), blocks.schema)
+    return blocks
 
 
-def deal(columns: Columns, shards: np.ndarray) -> dict[str, pa.Array]:
-    """The columns `shard` and `block` of one block per shard, with the records meant for it."""
-    order = sort_order([shards])
-    columns, starts = [column[order] for column in columns], run_starts(shards[order])
-    spans = pairwise([*starts, len(order)])
-    blocks = [pack([column[start:stop] for column in columns]) for start, stop in spans]
-    return {
-        "shard": pa.array(shards[order[starts]], pa.int32()),
-        "block": pa.array(blocks, pa.binary()),
-    }
+def passed_on(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that a task was given, in the same Arrow schema as those that it makes."""
+    return (pa.record_batch(batch.columns, batch.column_names) for batch in batches)
 
 
 def groups(
@@ -82,33 +100,86 @@ def groups(
     return ((key, map(itemgetter(1), run)) for key, run in groupby(runs, itemgetter(0)))
 
 
-def records(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns in the `block` cells of some rows, about RECORDS_AT_ONCE records at a time."""
+def records(
+    batches: Iterable[pa.RecordBatch], at_once: int = RECORDS_AT_ONCE
+) -> Iterator[list[np.ndarray]]:
+    """The columns in the `block` cells of some rows, about `at_once` records at a time."""
     blocks = (unpack(cell.as_py()) for batch in batches for cell in batch["block"])
     for first in blocks:
         gathered, count = [first], len(first[0])
-        while count < RECORDS_AT_ONCE and (block := next(blocks, None)):
+        while count < at_once and (block := next(blocks, None)):
             gathered.append(block)
             count += len(block[0])
-        yield [np.concatenate(parts) for parts in zip(*gathered)]
+        gathered = [np.concatenate(parts) for parts in zip(*gathered)]
+        yield gathered
 
 
 def sort_order(columns: Columns) -> np.ndarray:
-    """A stable order in which records that agree in their first columns are adjacent."""
-    positions = np.arange(len(columns[0]), dtype=np.uint64)
-    order = positions.view(np.int64)
-    for column in reversed(columns):
-        keys = np.sort((_narrowed(column)[0][order].astype(np.uint64) << 32) | positions)
-        order = order[(keys & 0xFFFFFFFF).view(np.int64)]
+    """A stable order in which records that agree in their first columns are adjacent.
+
+    It is a radix sort, since NumPy sorts 16-bit digits many times as fast as whole numbers.
+    """
+    order = np.arange(len(columns[0]))
+    for numbers, _ in map(_narrowed, reversed(columns)):
+        for digits in filter(np.any, numbers.view("<u2").reshape(-1, 2).T.copy()):
+            order = order[digits[order].argsort(kind="stable")]
     return order
 
 
 def sum_by_key(keys: Columns, values: np.ndarray) -> list[np.ndarray]:
-    """The distinct records of `keys` in `sort_order`, and as last column the sum of each's values."""
+    """The distinct records of `keys` in `sort_order`, with their summed values last."""
     order = sort_order(keys)
-    keys = [key[order] for key in keys]
-    starts = run_starts(*keys)
-    return [*(key[starts] for key in keys), np.add.reduceat(values[order], starts)]
+    starts = run_starts(*(key[order] for key in keys))
+    firsts = order[starts]
+    return [*(key[firsts] for key in keys), np.add.reduceat(values[order], starts)]
+
+
+def summed_records(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    """`sum_by_key` over the blocks of some rows. Only the distinct keys have to fit in memory."""
+    summed = []
+    for more in records(batches, 2 * RECORDS_AT_ONCE):
+        *keys, values = map(np.concatenate, zip(summed, more)) if summed else more
+        summed = sum_by_key(keys, values)
+    return summed
+
+
+def _spans(shard_count: int) -> list[int]:
+    """The number of shards that a block is for on each leg of its way."""
+    spans = [1]
+    while spans[0] * FAN_OUT < shard_count:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _dealt(columns: Columns, shards: np.ndarray, span: int, labels: dict) -> pa.RecordBatch:
+    """One block for each span of shards. Unless that is one shard, its records name theirs."""
+    firsts = shards // span * span
+    order = sort_order([firsts])
+    starts = run_starts(firsts[order])
+    columns = columns if span == 1 else [*columns, shards]
+    compressor = zstandard.ZstdCompressor(level=1)
+    chosen = np.split(order, starts)[1:]
+    blocks = [pack([column[some] for column in columns], compressor) for some in chosen]
+    repeated = partial(np.full, len(starts), dtype=np.int32)
+    return pa.record_batch(
+        {
+            "shard": firsts[order[starts]].astype(np.int32),
+            "span": repeated(span),
+            "block": pa.array(blocks, pa.binary()),
+            **{name: repeated(value) for name, value in labels.items()},
+        }
+    )
+
+
+def _deal_further(
+    keys: list[str], span: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (_, wider_span, *labels), rows in groups(batches, *keys):
+        if wider_span <= span:
+            yield from passed_on(rows)
+        else:
+            for *columns, shards in records(rows):
+                yield _dealt(columns, shards, span, dict(zip(keys[2:], labels)))
 
 
 def _narrowed(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

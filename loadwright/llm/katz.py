@@ -9,10 +9,10 @@ lowest order up, since a backoff weight needs the probabilities of the order bel
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.arrays import bounded_slices, list_array
-from loadwright.llm.blocks import deal, groups, pack, records, sum_by_key
+from loadwright.llm.blocks import (
+    BLOCKS,
+    deal,
+    groups,
+    pack,
+    records,
+    relay,
+    sum_by_key,
+    summed_records,
+)
 from loadwright.llm.ngram_tables import (
     MAX_DISCOUNTED,
     NgramTable,
@@ -32,6 +41,7 @@ from loadwright.llm.ngram_tables import (
     normalise,
 )
 from loadwright.llm.vocabulary import BOUNDARY, CHUNK_BYTES, Vocabulary, count_tokens
+from loadwright.session import DROP_SHUFFLES, settings
 from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import materialize
 
@@ -41,8 +51,17 @@ Batches = Iterable[pa.RecordBatch]
 # so many split contexts per shard, which bounds what is collected of them.
 _PARTS_PER_SHARD = 4
 
-_BLOCKS = "shard INT, block BINARY"
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark hands over rows in batches too small to be cut into blocks one by one.
+_BATCHES_AT_ONCE = 50
+
+_SHARD = "shard INT, block BINARY"
+
+STEP_SETTINGS = DROP_SHUFFLES | {
+    # A task reads a whole shard to answer its questions, so it should get a shard's worth of them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+    # Anything beyond the chunk in hand would only wait in memory, on both sides of the pipe.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 
 @dataclass(frozen=True)
@@ -63,14 +82,14 @@ def fit_katz(
     """Count the n-grams of every `text`, and store the model under `path`, a new shared folder.
 
     A null text is an empty one, which has only its end token. Repeated rows count each time. With
-    no rows every token is unknown. `shard_tokens` bounds a task's memory and `ranked_tokens` what is
-    broadcast; neither changes a probability.
+    no rows every token is unknown. `shard_tokens` bounds a task's memory and `ranked_tokens` what
+    is broadcast; neither changes a probability.
     """
     if order < 1 or ranked_tokens < 1:
         raise ValueError("order and ranked_tokens must be at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
     root = Folder(spark, path).path
-    with freeing_shuffles(spark):
+    with settings(spark, STEP_SETTINGS):
         token_counts = materialize(count_tokens(texts))
         vocabulary = Vocabulary.of(token_counts, ranked_tokens)
         shards = max(-(-vocabulary.tokens // shard_tokens), spark.sparkContext.defaultParallelism)
@@ -82,28 +101,22 @@ def fit_katz(
             split = pd.DataFrame({"parts": pd.Series(frequent) // part_tokens + 1})
             table = NgramTable(length, f"{root}/order-{length}", shards, split)
             source, count = (texts, _count_ngrams) if tables else (token_counts, _deal_tokens)
-            counted = source.mapInArrow(partial(count, vocabulary, table), _BLOCKS)
+            counted = source.mapInArrow(partial(count, vocabulary, table), BLOCKS)
             table, frequent = _store_counts(table, counted, part_tokens)
             tables.append(_store_weights(spark, table, tables[-1] if tables else None))
     return KatzModel(vocabulary, tuple(tables))
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each job in the block as soon as that job ends."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+def to_readers(questions: DataFrame, table: NgramTable) -> DataFrame:
+    """Shuffle blocks by shard, with several tasks for one that a frequent n-gram has swollen."""
+    return relay(questions, table.shards).hint("rebalance", 2 * table.shards, "shard")
 
 
 def _store_counts(
     table: NgramTable, counted: DataFrame, part_tokens: int
 ) -> tuple[NgramTable, dict[int, int]]:
-    """Add up and store the counts. Returns the table with its discounts, and the frequent n-grams."""
-    schema = f"{_BLOCKS}, histogram ARRAY<BIGINT>, frequent ARRAY<STRUCT<key BIGINT, count BIGINT>>"
+    """Store the summed counts. Returns the table with its discounts, and the frequent n-grams."""
+    schema = f"{_SHARD}, histogram ARRAY<BIGINT>, frequent ARRAY<STRUCT<key BIGINT, count BIGINT>>"
     merged = _to_shards(counted, table).mapInArrow(partial(_merge_counts, part_tokens), schema)
     stored = _store(merged, f"{table.path}/counts")
     bars = stored.agg(*(F.sum(F.col("histogram")[n]) for n in range(MAX_DISCOUNTED + 2))).first()
@@ -118,13 +131,13 @@ def _store_weights(spark: SparkSession, table: NgramTable, lower: NgramTable | N
     """
     shards = spark.range(table.shards, numPartitions=table.shards)
     if lower is None:
-        answers = shards.mapInArrow(_answer_nothing, _BLOCKS)
+        answers = shards.mapInArrow(_answer_nothing, _SHARD)
     else:
-        questions = shards.mapInArrow(partial(_ask_for_suffixes, table, lower), _BLOCKS)
-        questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = _to_shards(questions.mapInArrow(partial(_answer, lower), _BLOCKS), table)
+        questions = shards.mapInArrow(partial(_ask_for_suffixes, table, lower), BLOCKS)
+        questions = to_readers(questions, lower).sortWithinPartitions("shard")
+        answers = _to_shards(questions.mapInArrow(partial(_answer, lower), BLOCKS), table)
     sums = "key BIGINT, count BIGINT, freed DOUBLE, lower DOUBLE"
-    weighed = answers.mapInArrow(partial(_weigh, table), f"{_BLOCKS}, split ARRAY<STRUCT<{sums}>>")
+    weighed = answers.mapInArrow(partial(_weigh, table), f"{_SHARD}, split ARRAY<STRUCT<{sums}>>")
     parts = _store(weighed, f"{table.path}/weights").select(F.inline("split")).toArrow().to_pandas()
     whole = parts.groupby("key").sum().reindex(table.split.index, fill_value=0)
     return replace(table, split=table.split.join(normalise(whole)))
@@ -132,7 +145,7 @@ def _store_weights(spark: SparkSession, table: NgramTable, lower: NgramTable | N
 
 def _to_shards(blocks: DataFrame, table: NgramTable) -> DataFrame:
     """One task per shard, with all of that shard's blocks."""
-    return blocks.repartitionById(table.shards, "shard")
+    return relay(blocks, table.shards).repartitionById(table.shards, "shard")
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
@@ -142,37 +155,35 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _deal_tokens(vocabulary: Vocabulary, table: NgramTable, batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
         ids = vocabulary.ids(batch["hash"].to_numpy())
-        yield pa.record_batch(deal([ids, batch["count"].to_numpy()], table.shard_of([ids])))
+        yield deal([ids, batch["count"].to_numpy()], table.shard_of([ids]), table.shards)
 
 
 def _count_ngrams(vocabulary: Vocabulary, table: NgramTable, batches: Batches) -> Batches:
-    for batch in bounded_slices(batches, "text", size=CHUNK_BYTES):
-        ngrams, _ = vocabulary.ngrams(batch["text"], table.order)
-        counted = sum_by_key(ngrams, np.ones(len(ngrams[0]), np.int64))
-        yield pa.record_batch(deal(counted, table.shard_of(counted[:-1])))
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns, lengths = vocabulary.ngrams(batch["text"], table.order)
+        columns = sum_by_key(columns, np.ones(lengths.sum(), np.int64))
+        return deal(columns, table.shard_of(columns[:-1]), table.shards)
+
+    return map(count, bounded_slices(batches, "text", size=CHUNK_BYTES))
 
 
 def _merge_counts(part_tokens: int, batches: Batches) -> Batches:
     for (shard,), rows in groups(batches, "shard"):
-        merged = []
-        for more in records(rows):
-            *ngrams, counts = map(np.concatenate, zip(*merged, more))
-            merged = [sum_by_key(ngrams, counts)]
-        *ngrams, counts = merged[0]
+        *ngrams, counts = merged = summed_records(rows)
         histogram = np.bincount(counts[counts <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2)
         is_frequent = counts > part_tokens
         keys = ngram_keys([column[is_frequent] for column in ngrams])
         frequent = pd.DataFrame({"count": counts[is_frequent]}, keys)
-        yield _shard_row(shard, pack(merged[0]), histogram=[histogram], frequent=_listed(frequent))
+        yield _shard_row(shard, pack(merged), histogram=[histogram], frequent=_listed(frequent))
 
 
 def _ask_for_suffixes(table: NgramTable, lower: NgramTable, batches: Batches) -> Batches:
     for shard in _shard_numbers(batches):
         ngrams, counts = table.counts(shard)
         reply_to = [np.full(len(counts), shard), contexts_of(ngrams)[1]]
-        yield pa.record_batch(deal([*reply_to, *ngrams[1:]], lower.shard_of(ngrams[1:])))
+        yield deal([*reply_to, *ngrams[1:]], lower.shard_of(ngrams[1:]), lower.shards)
 
 
 def _answer(lower: NgramTable, batches: Batches) -> Batches:
@@ -180,7 +191,7 @@ def _answer(lower: NgramTable, batches: Batches) -> Batches:
         look_up = lower.reader(shard)
         for origins, contexts, *suffixes in records(rows):
             _, probabilities = look_up(suffixes)
-            yield pa.record_batch(deal([contexts, probabilities.view(np.int64)], origins))
+            yield deal([contexts, probabilities.view(np.int64)], origins, lower.shards)
 
 
 def _answer_nothing(batches: Batches) -> Batches:

@@ -4,6 +4,9 @@ Each token's n-gram is sent to its shard of the highest order. If it was seen, i
 is added to its text's score. If not, the log backoff weight is added, and the n-gram goes on, less
 its first token, to the next lower order. So the recursion takes one shuffle per order, each smaller
 than the last, and the model itself never moves: a task reads the shard that its n-grams are for.
+
+A message is a block for one `shard` in one `step`. It holds either questions, which are records of
+a text's number and an n-gram, or terms: a text's number, a measure and a value to add to it.
 """
 
 from __future__ import annotations
@@ -15,33 +18,38 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadwright.llm.arrays import bounded_slices, run_starts
-from loadwright.llm.blocks import Columns, deal, groups, records
-from loadwright.llm.katz import Batches, KatzModel, freeing_shuffles
+from loadwright.llm.blocks import (
+    BLOCKS,
+    Columns,
+    deal,
+    groups,
+    passed_on,
+    records,
+    relay,
+    summed_records,
+)
+from loadwright.llm.katz import STEP_SETTINGS, Batches, KatzModel, to_readers
+from loadwright.llm.ngram_tables import ngram_keys
 from loadwright.llm.vocabulary import CHUNK_BYTES
 from loadwright.operators.joins import union_all
+from loadwright.session import settings
 from loadwright.storage.scratch import materialize
 
-# A message is either terms to add to one text's sums, or a block of questions for one shard.
-_MESSAGE = pa.schema(
-    {
-        "step": pa.int32(),
-        "shard": pa.int32(),
-        "block": pa.binary(),
-        "text_number": pa.int64(),
-        "doc_id": pa.int64(),
-        "n_tokens": pa.int64(),
-        "n_known": pa.int64(),
-        "log_counts": pa.float64(),
-        "score": pa.float64(),
-    }
-)
+_MESSAGE = f"{BLOCKS}, step INT"
 
 # The `step` of a question for a probability is its order. These two are the other steps.
 _COUNT, _SUM = 0, -1
 
+_MEASURES = ("doc_id", "n_tokens", "n_known", "log_counts", "log_probability")
+
+# Logarithms travel as whole multiples of 1 / _UNIT, so that no order of arrival changes their sum.
+_UNIT = 2**32
+
+# The terms of so many consecutive texts go to one shard.
+_TEXTS_TOGETHER = 4096
+
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score` of its whole text.
@@ -53,33 +61,43 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     # Sorted rows get the same numbers when a lost task runs again.
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     texts = texts.sortWithinPartitions("doc_id", "text")
-    texts = texts.withColumn("text_number", F.monotonically_increasing_id())
-    schema = from_arrow_schema(_MESSAGE)
-    messages, terms = texts.mapInArrow(partial(_ask, model), schema), []
-    with freeing_shuffles(documents.sparkSession):
+    texts = texts.withColumn("number", F.monotonically_increasing_id())
+    messages, terms = texts.mapInArrow(partial(_ask, model), _MESSAGE), []
+    with settings(documents.sparkSession, STEP_SETTINGS):
         for table in reversed(model.tables):
-            # Rebalancing lets several tasks share a shard that a frequent n-gram has swollen.
-            messages = messages.hint("rebalance", "shard").sortWithinPartitions("step", "shard")
-            answered = materialize(messages.mapInArrow(partial(_step, model, table.order), schema))
+            messages = to_readers(messages, table).sortWithinPartitions("step", "shard")
+            step = partial(_step, model, table.order)
+            answered = materialize(messages.mapInArrow(step, _MESSAGE))
             terms.append(answered.where(F.col("step") == _SUM))
             messages = answered.where(F.col("step") != _SUM)
 
-    summed = ("n_tokens", "n_known", "log_counts", "score")
-    sums = union_all(terms).groupBy("text_number")
-    sums = sums.agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in summed))
-    smoothed_total = model.vocabulary.tokens + model.vocabulary.size + 1
-    base_score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(smoothed_total))
-    return sums.select("doc_id", "n_tokens", "n_known", base_score.alias("base_score"), "score")
+    by_shard = relay(union_all(terms), model.tables[0].shards)
+    by_shard = by_shard.repartition("shard").sortWithinPartitions("shard")
+    sums = by_shard.mapInArrow(_add_terms, "number BIGINT, measure BIGINT, value BIGINT")
+    sums = sums.groupBy("number").agg(
+        *(F.expr(f"max(IF(measure = {n}, value, NULL)) AS {m}") for n, m in enumerate(_MEASURES))
+    )
+    log_total = F.log10(F.lit(model.vocabulary.tokens + model.vocabulary.size + 1))
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") / _UNIT - F.col("n_tokens") * log_total).alias("base_score"),
+        (F.col("log_probability") / _UNIT).alias("score"),
+    )
 
 
 def _ask(model: KatzModel, batches: Batches) -> Batches:
     for batch in bounded_slices(batches, "text", size=CHUNK_BYTES):
+        numbers, named = batch["number"].to_numpy(), batch.drop_columns("text").drop_null()
         ngrams, lengths = model.vocabulary.ngrams(batch["text"], len(model.tables))
-        texts = np.repeat(batch["text_number"].to_numpy(), lengths)
+        yield _terms(model, "doc_id", named["number"].to_numpy(), named["doc_id"].to_numpy())
+        yield _terms(model, "n_tokens", numbers, lengths)
+
+        texts, counts = np.repeat(numbers, lengths), model.vocabulary.frequent_counts(ngrams[-1])
         yield _questions(model, len(model.tables), texts, ngrams)
-        counts = model.vocabulary.frequent_counts(ngrams[-1])
         yield _questions(model, _COUNT, texts[counts == 0], [ngrams[-1][counts == 0]])
-        yield _message(_SUM, **_count_terms(texts, counts), doc_id=batch["doc_id"], n_tokens=lengths)
+        yield from _count_terms(model, texts, counts)
 
 
 def _step(model: KatzModel, order: int, batches: Batches) -> Batches:
@@ -90,14 +108,14 @@ def _step(model: KatzModel, order: int, batches: Batches) -> Batches:
         elif step == _COUNT and order == 1:
             yield from _count(model, shard, rows)
         else:
-            yield from (batch.cast(_MESSAGE) for batch in rows)
+            yield from passed_on(rows)
 
 
 def _back_off(model: KatzModel, order: int, shard: int, rows: Batches) -> Batches:
     look_up = model.tables[order - 1].reader(shard)
     for texts, *ngrams in records(rows):
         found, factors = look_up(ngrams)
-        yield _message(_SUM, **_terms(texts, score=np.log10(factors)))
+        yield _terms(model, "log_probability", texts, np.log10(factors) * _UNIT)
         if order > 1:
             yield _questions(model, order - 1, texts[~found], [ids[~found] for ids in ngrams[1:]])
 
@@ -106,26 +124,29 @@ def _count(model: KatzModel, shard: int, rows: Batches) -> Batches:
     (known,), counts = model.tables[0].counts(shard)
     counts = pd.Series(counts, known)
     for texts, ids in records(rows):
-        yield _message(_SUM, **_count_terms(texts, counts.reindex(ids, fill_value=0).to_numpy()))
+        yield from _count_terms(model, texts, counts.reindex(ids, fill_value=0).to_numpy())
 
 
-def _questions(model: KatzModel, step: int, texts: np.ndarray, ngrams: Columns) -> pa.RecordBatch:
-    return _message(step, **deal([texts, *ngrams], model.tables[len(ngrams) - 1].shard_of(ngrams)))
+def _add_terms(batches: Batches) -> Batches:
+    for _, rows in groups(batches, "shard"):
+        yield pa.record_batch(summed_records(rows), ["number", "measure", "value"])
 
 
-def _count_terms(texts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    return _terms(texts, n_known=np.sign(counts), log_counts=np.log10(counts + 1))
+def _questions(model: KatzModel, step: int, texts: np.ndarray, ngrams: Columns) -> pa.RecordBatch:
+    table = model.tables[len(ngrams) - 1]
+    return deal([texts, *ngrams], table.shard_of(ngrams), table.shards, step=step)
 
 
-def _terms(texts: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
-    """The sums of some values over each run of one text. Their `shard` serves only to spread them."""
-    starts = run_starts(texts)
-    sums = {name: np.add.reduceat(column, starts) for name, column in values.items()}
-    return {"text_number": texts[starts], "shard": texts[starts].astype(np.int32), **sums}
+def _count_terms(model: KatzModel, texts: np.ndarray, counts: np.ndarray) -> Batches:
+    yield _terms(model, "n_known", texts, np.sign(counts))
+    yield _terms(model, "log_counts", texts, np.log10(counts + 1) * _UNIT)
 
 
-def _message(step: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    count = len(columns["shard"])
-    columns["step"] = np.full(count, step, np.int32)
-    filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _MESSAGE]
-    return pa.record_batch(filled, schema=_MESSAGE)
+def _terms(model: KatzModel, measure: str, texts: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One term for each run of a text, with the rounded sum of its values."""
+    starts = run_starts(texts)
+    texts, measures = texts[starts], np.full(len(starts), _MEASURES.index(measure))
+    sums = np.add.reduceat(values, starts).round().astype(np.int64)
+    shard_count = model.tables[0].shards
+    shards = ngram_keys([texts // _TEXTS_TOGETHER]) % shard_count
+    return deal([texts, measures, sums], shards, shard_count, step=_SUM)

@@ -31,7 +31,7 @@ class NgramTable:
     """The table of one order.
 
     Attributes:
-        split: By `context_keys`, the number of `parts`, `total` and `backoff` of the split contexts.
+        split: By `context_keys`, the `parts`, `total` and `backoff` of each split context.
         discounts: The share that each count keeps; the last entry is for all greater counts.
     """
 
@@ -43,7 +43,7 @@ class NgramTable:
 
     def shard_of(self, ngrams: Columns) -> np.ndarray:
         contexts = context_keys(ngrams)
-        parts = self.split["parts"].reindex(contexts, fill_value=1).to_numpy()
+        parts = self._of_split("parts", contexts, 1)
         return (contexts % self.shards + ngram_keys(ngrams[-1:]) % parts) % self.shards
 
     def counts(self, shard: int) -> tuple[Columns, np.ndarray]:
@@ -63,9 +63,9 @@ class NgramTable:
         ngrams, counts = self.counts(shard)
         contexts, context_of = contexts_of(ngrams)
         totals, backoffs = self._read("weights", shard, 2)
-        weights = pd.DataFrame({"total": totals, "backoff": backoffs.view(np.float64)}, contexts)
-        weights = self.split[weights.columns].combine_first(weights)
-        probabilities = self.discounted(counts) / weights["total"][contexts].to_numpy()[context_of]
+        totals = self._of_split("total", contexts, totals)
+        probabilities = self.discounted(counts) / totals[context_of]
+        backoffs = pd.Series(backoffs.view(np.float64), contexts)
         seen = pd.Index(ngram_keys(ngrams))
 
         def look_up(asked: Columns) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +73,17 @@ class NgramTable:
             found, factors = places >= 0, np.empty(len(places))
             factors[found] = probabilities[places[found]]
             unseen = context_keys([column[~found] for column in asked])
-            factors[~found] = weights["backoff"].reindex(unseen, fill_value=1.0)
+            stored = backoffs.reindex(unseen, fill_value=1.0).to_numpy()
+            factors[~found] = self._of_split("backoff", unseen, stored)
             return found, factors
 
         return look_up
 
+    def _of_split(self, name: str, contexts: np.ndarray, others: np.ndarray | int) -> np.ndarray:
+        """A column of `split` for those contexts that are split, and `others` for the rest."""
+        places = self.split.index.get_indexer(contexts)
+        return np.where(places >= 0, self.split[name].to_numpy()[places], others)
+
     def _read(self, name: str, shard: int, width: int) -> list[np.ndarray]:
         files, folder = file_system(f"{self.path}/{name}/shard={shard}")
         if files.get_file_info(folder).type != FileType.NotFound:

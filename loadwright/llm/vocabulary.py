@@ -39,13 +39,28 @@ class Vocabulary:
 
     @classmethod
     def of(cls, token_counts: DataFrame, ranked: int) -> Vocabulary:
-        """From the rows of `count_tokens`, of which at most `ranked` are collected."""
-        by_rank = token_counts.orderBy(F.col("hash") != BOUNDARY, F.desc("count"), "hash")
-        top = by_rank.limit(ranked).toArrow()
+        """From the rows of `count_tokens`, of which the `ranked` most frequent are collected.
+
+        So is the number of tokens with each count. N tokens have under sqrt(2 N) distinct counts.
+        """
+        sizes = token_counts.groupBy("count").agg(F.count("*").alias("size")).toArrow().to_pandas()
+        sizes = sizes.sort_values("count", ascending=False)
+        sizes["room"] = ranked - sizes["size"].cumsum() + sizes["size"]
+        is_frequent = F.lit(True)
+        for count, size, room in sizes.query("room < size").head(1).itertuples(index=False):
+            is_frequent = F.expr(f"count >= {count} + int(pmod(hash, {size}) >= {room})")
+
+        top = token_counts.withColumn("is_word", F.col("hash") != BOUNDARY)
+        top = top.where(is_frequent | ~F.col("is_word")).toArrow()
+        order = [("is_word", "ascending"), ("count", "descending"), ("hash", "ascending")]
+        top = top.sort_by(order)[:ranked]
         frequent = pd.Series(top["count"].to_numpy(), top["hash"].to_numpy())
-        size, tokens = token_counts.agg(F.count("*"), F.sum("count")).first()
-        shared = token_counts.sparkSession.sparkContext.broadcast(frequent)
-        return cls(shared, size, tokens or 0, int(frequent.iloc[:1].sum()))
+        return cls(
+            token_counts.sparkSession.sparkContext.broadcast(frequent),
+            size=int(sizes["size"].sum()),
+            tokens=int(sizes["size"] @ sizes["count"]),
+            texts=int(frequent.iloc[:1].sum()),
+        )
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self.frequent.value.index.get_indexer(hashes)

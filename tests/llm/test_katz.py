@@ -81,7 +81,8 @@ def test_query_scores_as_the_textbook_model_does(spark, corpus):
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_split_contexts_and_unranked_tokens_change_no_score(spark, tmp_path, order):
+def test_splits_relays_and_unranked_tokens_change_no_score(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr("loadwright.llm.blocks.FAN_OUT", 3)
     taught, rows = zipf_texts(1, 300), list(enumerate(zipf_texts(1, 30) + zipf_texts(2, 100)))
     lessons = documents(spark, list(enumerate(taught)))
     model = fit_katz(lessons, str(tmp_path / "model"), order, shard_tokens=400, ranked_tokens=20)
