@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.arrays import ranges, utf8
 from loadwright.llm.columns import unpack_row, whole_row
 from loadwright.llm.gru import PADDING, Network
+from loadwright.operators.joins import measured
 
 UNDETERMINED = "und"
 
@@ -113,13 +114,20 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_excerpts(labelled: DataFrame, training: Training) -> DataFrame:
-    """(`lang`, `excerpt`) from a random place in random texts, taking the languages in turn."""
-    draw = F.xxhash64(F.lit(training.seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
+    """(`lang`, `excerpt`) from a random place in distinct random texts, language by language.
+
+    Each language is first thinned to about twice what is wanted, so no task has to rank it all.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    usable = usable.select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("draw"))
+    sizes = measured(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("draw"), places) + 1, _EXCERPT_CHARACTERS)
     return (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        usable.join(sizes, "lang")
+        .where(F.pmod("draw", "texts") < 2 * training.examples_per_language)
+        .select("lang", "draw", excerpt.alias("excerpt"))
+        .distinct()
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= training.examples_per_language)
         .orderBy("turn", "lang")
