@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from loadwright.llm.arrays import bounded_slices, hash_rows, hash_spans, is_space, mix, utf8
 from loadwright.llm.columns import document_key, indices, let, unpack_row, whole_row
 from loadwright.operators.joins import lookup
+from loadwright.session import DROP_SHUFFLES, settings
+from loadwright.storage.scratch import materialize
 
 # One random number per byte value. Each step shifts the 32-bit hash by 2, so it spans 16 bytes.
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -71,11 +73,13 @@ def remove_repeated_passages(
             _total_length(_passages(F.collect_list(span), min_bytes)).alias("repeated"),
         )
     )
+    with settings(documents.sparkSession, DROP_SHUFFLES):
+        passages = materialize(passages.where("repeated > 0"))
 
     rows = documents.select(whole_row(), document_key().alias("document"))
     text, removed = F.col("row.text"), F.coalesce("removed", F.array())
     return unpack_row(
-        lookup(rows, passages, "document"),
+        rows.join(passages, "document", "left"),
         text=F.when(F.size(removed) > 0, _without(text, removed)).otherwise(text),
         removed_spans=removed,
         removed_bytes=_total_length(removed),
@@ -89,7 +93,7 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarra
     A text is cut where the gear hash is lower than anywhere else within `radius` bytes (Bjørner,
     Blass and Gurevich, 2010). Unlike a test of hash bits, that needs no least and greatest chunk
     size, which would make each cut depend on the last. The start of a word beats any other place,
-    and a character is never split.
+    and a character is never split. A word that is repeated over and over is cut at every copy.
     """
     gap = max(radius, _GEAR_BYTES)
     spaced = np.insert(data, np.repeat(bounds, gap), 0x20)
@@ -102,8 +106,9 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarra
     ranks = (hashes >> 1) | ((~np.roll(spaces, 1)).astype(np.uint32) << 31)
     ranks[spaces | (spaced & 0xC0 == 0x80)] = _NEVER
     least = _sliding_minimum(ranks, radius)
-    inner = ranks[radius:-radius]
-    cuts = np.flatnonzero((inner < least[: -radius - 1]) & (inner <= least[radius + 1 :])) + radius
+    before, own, after = least[: -radius - 1], ranks[radius:-radius], least[radius + 1 :]
+    is_tied_word = (own == before) & (own < 2**31)
+    cuts = np.flatnonzero(((own < before) | is_tied_word) & (own <= after)) + radius
 
     gaps_before = np.searchsorted(bounds + gap * np.arange(len(bounds)), cuts, side="right")
     is_start = np.zeros(len(data) + 1, bool)

@@ -33,11 +33,12 @@ def in_one_pass(texts):
 
 
 def test_query_removes_what_one_pass_does_and_finds_all_long_repeats(spark, corpus):
-    rows, texts = texts_without_repeated_passages(spark, corpus.dir).collect(), corpus.column("text")
+    rows = texts_without_repeated_passages(spark, corpus.dir).collect()
+    texts = corpus.column("text")
     assert_same([row[:4] for row in rows], in_one_pass(texts))
 
     split = {doc_id: text.split(" ") for doc_id, text in texts.items()}
-    runs = {(hash(tuple(w[at : at + 51])), i) for i, w in split.items() for at in range(len(w) - 50)}
+    runs = {(hash(tuple(w[n : n + 51])), i) for i, w in split.items() for n in range(len(w) - 50)}
     holders = [sorted(i for _, i in some) for some in grouped(runs, lambda run: run[0]).values()]
     later = {doc_id for ids in holders for doc_id in ids[1:]}
     assert later and later <= {row.doc_id for row in rows if row.removed_bytes}
@@ -55,6 +56,10 @@ def test_chunks_do_not_depend_on_the_other_texts_in_a_batch():
     assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]
 
 
+def test_a_word_repeated_over_and_over_falls_into_equal_chunks():
+    assert Counter(chunks_of(prose(1, 9) + " again" * 100))[b"again "] > 90
+
+
 def test_shifted_passages_go_and_short_repeats_stay(spark):
     passages, phrase = [prose(-n, 51, line_words=99) for n in range(1, 41)], prose(999, 12)
     quotes = [*passages, *passages, *[phrase] * 40]
@@ -66,7 +71,8 @@ def test_shifted_passages_go_and_short_repeats_stay(spark):
 
 
 def test_odd_rows(spark):
-    cleaned = remove_repeated_passages(with_clashing_columns(documents(spark, odd_rows()))).collect()
+    odd = with_clashing_columns(documents(spark, odd_rows()))
+    cleaned = remove_repeated_passages(odd).collect()
     expected = [(doc_id, "" if doc_id == 2 else text) for doc_id, text, *_ in odd_rows()]
     assert_same([row[:2] for row in cleaned], expected)
     assert_extras_kept(cleaned)
