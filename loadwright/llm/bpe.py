@@ -24,7 +24,7 @@ from loadwright.operators.joins import union_all
 from loadwright.storage.scratch import materialize
 
 # The most bytes that are encoded in one piece.
-LEAF_BYTES = 2**16
+LEAF_BYTES = 2**15
 
 # What a byte-level tokenizer cuts a text into before it merges bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,10 +119,10 @@ def encode(
 ) -> DataFrame:
     """(`doc_id`, `token_ids`) for each row, by tree concatenation.
 
-    A text of over `leaf_bytes` is halved, wherever its middle falls, until the parts are that short.
-    These leaves are spread over the cluster and encoded. Then neighbours are joined level by level
-    with `ByteTokenizer.concatenate`, which gives exactly the ids of the whole text. A shorter text
-    is its own leaf and is not moved.
+    A text of over `leaf_bytes` is halved, wherever its middle falls, until the parts are that
+    short. These leaves are spread over the cluster and encoded. Then neighbours are joined level by
+    level with `ByteTokenizer.concatenate`, which gives exactly the ids of the whole text. A shorter
+    text is its own leaf and is not moved.
 
     Null and empty texts have no ids. Rows with null or repeated ids are each encoded on their own.
     """
