@@ -35,6 +35,9 @@ FAN_OUT = 256
 
 BLOCKS = "shard INT, span INT, block BINARY"
 
+# Below this many values, compressing each byte position apart costs more time than it saves room.
+_FEW_VALUES = 512
+
 
 def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """The block of some INT64 columns of equal length.
@@ -44,11 +47,12 @@ def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -
     """
     arrays = [array for column in columns for array in _narrowed(column)]
     header = np.array([len(arrays), *map(len, arrays)], "<u4")
-    compressor = compressor or zstandard.ZstdCompressor(level=1)
+    compressor = compressor or _compressor()
     stream = compressor.compressobj(header.nbytes + sum(array.nbytes for array in arrays))
     parts = [stream.compress(header)]
     for array in filter(len, arrays):
-        for plane in array.view(np.uint8).reshape(len(array), -1).T.copy():
+        planes = array.view(np.uint8).reshape(len(array), -1).T.copy()
+        for plane in planes if len(array) >= _FEW_VALUES else [planes]:
             parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
@@ -122,16 +126,16 @@ def sort_order(columns: Columns) -> np.ndarray:
     order = np.arange(len(columns[0]))
     for numbers, _ in map(_narrowed, reversed(columns)):
         for digits in filter(np.any, numbers.view("<u2").reshape(-1, 2).T.copy()):
-            order = order[digits[order].argsort(kind="stable")]
+            order = order.take(digits.take(order).argsort(kind="stable"))
     return order
 
 
 def sum_by_key(keys: Columns, values: np.ndarray) -> list[np.ndarray]:
     """The distinct records of `keys` in `sort_order`, with their summed values last."""
     order = sort_order(keys)
-    starts = run_starts(*(key[order] for key in keys))
-    firsts = order[starts]
-    return [*(key[firsts] for key in keys), np.add.reduceat(values[order], starts)]
+    keys = [key.take(order) for key in keys]
+    starts = run_starts(*keys)
+    return [*(key.take(starts) for key in keys), np.add.reduceat(values.take(order), starts)]
 
 
 def summed_records(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
@@ -153,13 +157,13 @@ def _spans(shard_count: int) -> list[int]:
 
 def _dealt(columns: Columns, shards: np.ndarray, span: int, labels: dict) -> pa.RecordBatch:
     """One block for each span of shards. Unless that is one shard, its records name theirs."""
-    firsts = shards // span * span
+    firsts = shards if span == 1 else shards // span * span
     order = sort_order([firsts])
     starts = run_starts(firsts[order])
-    columns = columns if span == 1 else [*columns, shards]
-    compressor = zstandard.ZstdCompressor(level=1)
+    table = np.stack(columns if span == 1 else [*columns, shards], axis=1)
+    compressor = _compressor()
     chosen = np.split(order, starts)[1:]
-    blocks = [pack([column[some] for column in columns], compressor) for some in chosen]
+    blocks = [pack(table.take(some, axis=0).T.copy(), compressor) for some in chosen]
     repeated = partial(np.full, len(starts), dtype=np.int32)
     return pa.record_batch(
         {
@@ -186,6 +190,12 @@ def _narrowed(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A column as 32-bit numbers, and the large values that those from SMALL on stand for."""
     numbers = column.astype("<u4")
     listed = np.flatnonzero(column.view(np.uint64) >= SMALL)
-    places, large = pd.factorize(column[listed])
+    places, large = pd.factorize(column[listed]) if listed.size else (listed, listed)
     numbers[listed] = SMALL + places
     return numbers, large
+
+
+def _compressor() -> zstandard.ZstdCompressor:
+    """The bytes of token ids are skewed but hardly repeat, so the search for matches is brief."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=10)
+    return zstandard.ZstdCompressor(compression_params=settings)

@@ -9,6 +9,7 @@ lowest order up, since a backoff weight needs the probabilities of the order bel
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -43,7 +44,6 @@ from loadwright.llm.ngram_tables import (
 from loadwright.llm.vocabulary import BOUNDARY, CHUNK_BYTES, Vocabulary, count_tokens
 from loadwright.session import DROP_SHUFFLES, settings
 from loadwright.storage.folders import Folder
-from loadwright.storage.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -54,6 +54,9 @@ _PARTS_PER_SHARD = 4
 # Spark hands over rows in batches too small to be cut into blocks one by one.
 _BATCHES_AT_ONCE = 50
 
+# Written last, with all of a model that is not in its tables.
+_SUMMARY = "model.json"
+
 _SHARD = "shard INT, block BINARY"
 
 STEP_SETTINGS = DROP_SHUFFLES | {
@@ -88,25 +91,44 @@ def fit_katz(
     if order < 1 or ranked_tokens < 1:
         raise ValueError("order and ranked_tokens must be at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
-    root = Folder(spark, path).path
+    root = Folder(spark, path)
     with settings(spark, STEP_SETTINGS):
-        token_counts = materialize(count_tokens(texts))
+        count_tokens(texts).write.parquet(f"{root.path}/tokens")
+        token_counts = spark.read.parquet(f"{root.path}/tokens")
         vocabulary = Vocabulary.of(token_counts, ranked_tokens)
-        shards = max(-(-vocabulary.tokens // shard_tokens), spark.sparkContext.defaultParallelism)
+        token_shards, shards = (
+            max(-(-size // shard_tokens), spark.sparkContext.defaultParallelism)
+            for size in (vocabulary.size, vocabulary.tokens)
+        )
         part_tokens = vocabulary.tokens // (shards * _PARTS_PER_SHARD) + 1
         tables, frequent = [], {}
         for length in range(1, order + 1):
             (opening,) = context_keys([np.array([BOUNDARY])] * length)
             frequent[opening] = vocabulary.texts if tables else vocabulary.tokens
             split = pd.DataFrame({"parts": pd.Series(frequent) // part_tokens + 1})
-            table = NgramTable(length, f"{root}/order-{length}", shards, split)
+            folder = f"{root.path}/order-{length}"
+            table = NgramTable(length, folder, shards if tables else token_shards, split)
             source, count = (texts, _count_ngrams) if tables else (token_counts, _deal_tokens)
             counted = source.mapInArrow(partial(count, vocabulary, table), BLOCKS)
             table, frequent = _store_counts(table, counted, part_tokens)
             tables.append(_store_weights(spark, table, tables[-1] if tables else None))
+    orders = [(t.shards, t.split.to_dict("split"), t.discounts.tolist()) for t in tables]
+    root.write_text(_SUMMARY, json.dumps({"ranked_tokens": ranked_tokens, "orders": orders}))
     return KatzModel(vocabulary, tuple(tables))
 
 
+def open_katz(spark: SparkSession, path: str) -> KatzModel:
+    """The model that `fit_katz` has stored under `path`."""
+    root = Folder(spark, path)
+    summary = json.loads(root.read_text(_SUMMARY))
+    tables = (
+        NgramTable(n, f"{root.path}/order-{n}", shards, pd.DataFrame(**split), np.array(discounts))
+        for n, (shards, split, discounts) in enumerate(summary["orders"], start=1)
+    )
+    token_counts = spark.read.parquet(f"{root.path}/tokens")
+    return KatzModel(Vocabulary.of(token_counts, summary["ranked_tokens"]), tuple(tables))
+
+
 def to_readers(questions: DataFrame, table: NgramTable) -> DataFrame:
     """Shuffle blocks by shard, with several tasks for one that a frequent n-gram has swollen."""
     return relay(questions, table.shards).hint("rebalance", 2 * table.shards, "shard")
@@ -131,11 +153,13 @@ def _store_weights(spark: SparkSession, table: NgramTable, lower: NgramTable | N
     """
     shards = spark.range(table.shards, numPartitions=table.shards)
     if lower is None:
-        answers = shards.mapInArrow(_answer_nothing, _SHARD)
+        # Below the unigrams, the unknown token has all the probability and a seen one has none.
+        nothing = F.lit(pack([np.empty(0, np.int64)] * 2))
+        answers = shards.select(F.col("id").cast("int").alias("shard"), nothing.alias("block"))
     else:
         questions = shards.mapInArrow(partial(_ask_for_suffixes, table, lower), BLOCKS)
         questions = to_readers(questions, lower).sortWithinPartitions("shard")
-        answers = _to_shards(questions.mapInArrow(partial(_answer, lower), BLOCKS), table)
+        answers = _to_shards(questions.mapInArrow(partial(_answer, table, lower), BLOCKS), table)
     sums = "key BIGINT, count BIGINT, freed DOUBLE, lower DOUBLE"
     weighed = answers.mapInArrow(partial(_weigh, table), f"{_SHARD}, split ARRAY<STRUCT<{sums}>>")
     parts = _store(weighed, f"{table.path}/weights").select(F.inline("split")).toArrow().to_pandas()
@@ -186,18 +210,12 @@ def _ask_for_suffixes(table: NgramTable, lower: NgramTable, batches: Batches) ->
         yield deal([*reply_to, *ngrams[1:]], lower.shard_of(ngrams[1:]), lower.shards)
 
 
-def _answer(lower: NgramTable, batches: Batches) -> Batches:
+def _answer(table: NgramTable, lower: NgramTable, batches: Batches) -> Batches:
     for (shard,), rows in groups(batches, "shard"):
         look_up = lower.reader(shard)
         for origins, contexts, *suffixes in records(rows):
             _, probabilities = look_up(suffixes)
-            yield deal([contexts, probabilities.view(np.int64)], origins, lower.shards)
-
-
-def _answer_nothing(batches: Batches) -> Batches:
-    """Below the unigrams, the unknown token has all the probability and a seen one has none."""
-    for shard in _shard_numbers(batches):
-        yield _shard_row(shard, pack([np.empty(0, np.int64)] * 2))
+            yield deal([contexts, probabilities.view(np.int64)], origins, table.shards)
 
 
 def _weigh(table: NgramTable, batches: Batches) -> Batches:

@@ -65,13 +65,13 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     messages, terms = texts.mapInArrow(partial(_ask, model), _MESSAGE), []
     with settings(documents.sparkSession, STEP_SETTINGS):
         for table in reversed(model.tables):
-            messages = to_readers(messages, table).sortWithinPartitions("step", "shard")
+            messages = to_readers(messages, model.tables[-1]).sortWithinPartitions("step", "shard")
             step = partial(_step, model, table.order)
             answered = materialize(messages.mapInArrow(step, _MESSAGE))
             terms.append(answered.where(F.col("step") == _SUM))
             messages = answered.where(F.col("step") != _SUM)
 
-    by_shard = relay(union_all(terms), model.tables[0].shards)
+    by_shard = relay(union_all(terms), model.tables[-1].shards)
     by_shard = by_shard.repartition("shard").sortWithinPartitions("shard")
     sums = by_shard.mapInArrow(_add_terms, "number BIGINT, measure BIGINT, value BIGINT")
     sums = sums.groupBy("number").agg(
@@ -147,6 +147,6 @@ def _terms(model: KatzModel, measure: str, texts: np.ndarray, values: np.ndarray
     starts = run_starts(texts)
     texts, measures = texts[starts], np.full(len(starts), _MEASURES.index(measure))
     sums = np.add.reduceat(values, starts).round().astype(np.int64)
-    shard_count = model.tables[0].shards
+    shard_count = model.tables[-1].shards
     shards = ngram_keys([texts // _TEXTS_TOGETHER]) % shard_count
     return deal([texts, measures, sums], shards, shard_count, step=_SUM)

@@ -43,8 +43,11 @@ class NgramTable:
 
     def shard_of(self, ngrams: Columns) -> np.ndarray:
         contexts = context_keys(ngrams)
-        parts = self._of_split("parts", contexts, 1)
-        return (contexts % self.shards + ngram_keys(ngrams[-1:]) % parts) % self.shards
+        shards, places = contexts % self.shards, self.split.index.get_indexer(contexts)
+        split = np.flatnonzero(places >= 0)
+        parts = ngram_keys([ngrams[-1][split]]) % self.split["parts"].to_numpy()[places[split]]
+        shards[split] = (shards[split] + parts) % self.shards
+        return shards
 
     def counts(self, shard: int) -> tuple[Columns, np.ndarray]:
         """The n-grams of a shard and their counts."""

@@ -1,5 +1,6 @@
 import math
 import random
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from loadwright.llm.blocks import pack, unpack
-from loadwright.llm.katz import fit_katz
+from loadwright.llm.katz import fit_katz, open_katz
 from loadwright.llm.lm_scoring import score_texts
 from loadwright.llm.queries import katz_scores
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns, words_of
@@ -108,6 +109,15 @@ def test_stored_probabilities_add_up_to_one_after_any_context(spark, tmp_path):
         assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1, abs=1e-12)
 
 
+def test_a_model_can_be_copied_and_opened_again(spark, tmp_path):
+    taught, rows = zipf_texts(1, 100), list(enumerate(zipf_texts(2, 30)))
+    fit_katz(documents(spark, list(enumerate(taught))), str(tmp_path / "a"), 2, ranked_tokens=60)
+    shutil.copytree(tmp_path / "a", tmp_path / "b c")
+    found = score_texts(documents(spark, rows), open_katz(spark, str(tmp_path / "b c")))
+    expected = TextbookKatz(taught, 2)
+    assert_same(found, [(doc_id, *expected.scores(text)) for doc_id, text in rows])
+
+
 def test_odd_rows(spark, tmp_path):
     odd = with_clashing_columns(documents(spark, odd_rows()))
     expected = TextbookKatz([text for _, text, *_ in odd_rows()], 3)
