@@ -81,7 +81,8 @@ def add_fingerprints(documents: DataFrame, method: OrderMinHash = OrderMinHash()
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of slots in which two signatures agree: 1 for equal texts, near 0 for unrelated."""
-    return F.size(F.filter(left, lambda value, slot: value == right[slot])) / F.size(left)
+    agreements = F.zip_with(left, right, lambda a, b: a == b)
+    return let(agreements, lambda slots: F.size(F.array_remove(slots, False)) / F.size(slots))
 
 
 def as_hex(signature: Column) -> Column:

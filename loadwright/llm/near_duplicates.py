@@ -26,7 +26,7 @@ from loadwright.operators.graphs import components
 from loadwright.operators.joins import forget_partitioning, lookup, measured
 from loadwright.storage.scratch import materialize, materialize_counted
 
-# A bucket that stays open gets this many centres per lane, and each round multiplies its lanes.
+# A bucket that stays open gets this many centres per lane, and each pass multiplies its lanes.
 CENTRES_PER_LANE = 256
 _LANE_GROWTH = 8
 
