@@ -30,6 +30,7 @@ LEAF_BYTES = 2**15
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ENCODED = "doc_id BIGINT, token_ids ARRAY<INT>"
+_DECODED = f"{_ENCODED}, text STRING"
 
 # `node` counts the `nodes` that a text still has, from 0. `text_number` is unique to a row.
 _NODE = "text_number BIGINT, doc_id BIGINT, node BIGINT, nodes BIGINT"
@@ -126,33 +127,55 @@ def encode(
 
     Null and empty texts have no ids. Rows with null or repeated ids are each encoded on their own.
     """
+    short, long = _by_length(documents, leaf_bytes)
+    encoded = short.mapInArrow(partial(_encode_texts, tokenizer), _ENCODED)
+    return union_all([encoded, *_encode_as_trees(long, tokenizer, leaf_bytes)])
+
+
+def decode(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
+    """(`doc_id`, `token_ids`, `text`) for each row of ids. Special tokens give their strings.
+
+    Null and unknown ids are skipped, so a null array gives the empty text.
+    """
+    encoded = encoded.selectExpr("CAST(doc_id AS BIGINT)", "CAST(token_ids AS ARRAY<INT>)")
+    return encoded.mapInArrow(partial(_decode_ids, tokenizer), _DECODED)
+
+
+def round_trip(
+    documents: DataFrame, tokenizer: ByteTokenizer, leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
+    """`decode` of `encode`, but with one Python worker per task where those two would take two."""
+
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_ids(tokenizer, _encode_texts(tokenizer, batches))
+
+    short, long = _by_length(documents, leaf_bytes)
+    decoded = [decode(roots, tokenizer) for roots in _encode_as_trees(long, tokenizer, leaf_bytes)]
+    return union_all([short.mapInArrow(there_and_back, _DECODED), *decoded])
+
+
+def _by_length(documents: DataFrame, leaf_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ids and texts that fit in one leaf, and all the others."""
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    encode_texts = partial(_encode_texts, tokenizer)
-    finished = [texts.where(~is_long).mapInArrow(encode_texts, _ENCODED)]
+    return texts.where(~is_long), texts.where(is_long)
 
-    long_texts = texts.where(is_long).select(F.monotonically_increasing_id().alias("number"), "*")
-    leaves = materialize(
-        long_texts.mapInArrow(partial(_halve, leaf_bytes), f"{_NODE}, text STRING")
-    )
+
+def _encode_as_trees(
+    texts: DataFrame, tokenizer: ByteTokenizer, leaf_bytes: int
+) -> Iterator[DataFrame]:
+    """For each level of joins, the encoded texts that it completes."""
+    texts = texts.select(F.monotonically_increasing_id().alias("number"), "*")
+    leaves = materialize(texts.mapInArrow(partial(_halve, leaf_bytes), f"{_NODE}, text STRING"))
     most_leaves = leaves.agg(F.max("nodes")).first()[0] or 1
     schema = f"{_NODE}, token_ids ARRAY<INT>"
-    level = leaves.repartition("text_number", "node").mapInArrow(encode_texts, schema)
+    leaves = leaves.repartition("text_number", "node")
+    level = leaves.mapInArrow(partial(_encode_texts, tokenizer), schema)
     for _ in range(most_leaves.bit_length() - 1):
         siblings = level.where("nodes > 1").repartition("text_number", F.expr("node div 2"))
         siblings = siblings.sortWithinPartitions("text_number", "node")
         level = materialize(siblings.mapInArrow(partial(_join_siblings, tokenizer), schema))
-        finished.append(level.where("nodes = 1").select("doc_id", "token_ids"))
-    return union_all(finished)
-
-
-def decode(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
-    """(`doc_id`, `token_ids`, `text`) for each row of ids. Special tokens give their strings.
-
-    Null and unknown ids are skipped, so a null array gives the empty text.
-    """
-    encoded = encoded.selectExpr("CAST(doc_id AS BIGINT)", "CAST(token_ids AS ARRAY<INT>)")
-    return encoded.mapInArrow(partial(_decode_ids, tokenizer), f"{_ENCODED}, text STRING")
+        yield level.where("nodes = 1").select("doc_id", "token_ids")
 
 
 def _halve(leaf_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

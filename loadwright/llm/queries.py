@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.bpe import ByteTokenizer, decode, encode
+from loadwright.llm.bpe import ByteTokenizer, round_trip
 from loadwright.llm.columns import text_or_empty, word_count
 from loadwright.llm.katz import fit_katz
 from loadwright.llm.language_id import fit_language_model, identify_language
@@ -181,7 +181,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens in every text, with digests of its ids and of their decoding."""
     tokenizer = ByteTokenizer.from_file(TOKENIZER_FILE)
     ids = F.col("token_ids")
-    return decode(encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return round_trip(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from loadwright.llm.bpe import ByteTokenizer, decode, encode
+from loadwright.llm.bpe import ByteTokenizer, decode, encode, round_trip
 from loadwright.llm.queries import TOKENIZER_FILE, token_digests
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import assert_same
@@ -65,6 +65,7 @@ def test_deep_trees_and_odd_rows_encode_exactly_and_decode_back(spark, tokenizer
     encoded = encode(with_clashing_columns(documents(spark, rows)), tokenizer, leaf_bytes=3000)
     expected = [(doc_id, ids_of(library, text), text or "") for doc_id, text in rows]
     assert_same(decode(encoded, tokenizer), expected)
+    assert_same(round_trip(documents(spark, rows), tokenizer), expected)
 
 
 def test_a_million_line_breaks_in_a_row(spark, tokenizer, library):
