@@ -21,7 +21,7 @@ from loadwright.llm.sharding import assign_shards
 from loadwright.llm.substring_dedup import remove_repeated_passages
 from loadwright.llm.tables import read_documents, read_embeddings
 from loadwright.llm.vector_search import is_finite, top_inner_products
-from loadwright.storage.scratch import scratch_folder
+from loadwright.storage.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -171,7 +171,7 @@ def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataF
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` from each document for a mix as large as the corpus."""
     sized = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
-    planned = plan_mix(sized, repeating_weights(SOURCE_WEIGHTS), F.col("size"))
+    planned = plan_mix(materialize(sized), repeating_weights(SOURCE_WEIGHTS), F.col("size"))
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
