@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.bpe import ByteTokenizer, encode
+from loadwright.llm.bpe import ByteTokenizer, round_trip
 from loadwright.llm.columns import WORD, unpack_row, whole_row
 from loadwright.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from loadwright.llm.line_dedup import remove_repeated_lines
@@ -58,8 +58,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(`doc_id`, `token_ids`, `n_tokens`) for each row of the mix. A null text has no tokens."""
-    encoded = encode(docs, ByteTokenizer.from_file(TOKENIZER_FILE))
+    """For each row of the mix: `doc_id`, `token_ids`, the `text` they decode to, and `n_tokens`.
+
+    A null text has no tokens, and so comes back empty.
+    """
+    encoded = round_trip(docs, ByteTokenizer.from_file(TOKENIZER_FILE))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
