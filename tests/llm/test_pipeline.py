@@ -28,6 +28,7 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     tokenizer, texts = ByteTokenizer.from_file(TOKENIZER_FILE), clean | rare | {23: front(23, 18)}
     assert all(tokenizer.decode(np.array(row.token_ids)) == texts[row.doc_id] for row in found)
+    assert all(row.text == texts[row.doc_id] for row in found)
     copies = Counter(row.doc_id for row in found)
     assert [copies.pop(doc_id) for doc_id in rare] == [3, 3]
     assert set(copies.values()) == {1} and len(copies) in (18, 19)
