@@ -32,8 +32,9 @@ logger = logging.getLogger(__name__)
 BUCKETS_SETTING = "spark.loadwright.buckets"
 
 # A table gets the least power of two in this range that keeps its buckets within BUCKET_BYTES.
+# One task joins or groups a whole bucket, which takes some 15 times its compressed size in memory.
 BUCKET_RANGE = (4, 2**16)
-BUCKET_BYTES = 2**27
+BUCKET_BYTES = 2**24
 
 # Each part of a bucketed table holds an empty file of this name, followed by its number of buckets.
 _BUCKETS_NOTE = "_buckets_"
