@@ -281,10 +281,12 @@ def follow_deliveries(run: Run) -> DataFrame:
 def follow_duplicates(run: Run) -> DataFrame:
     """Keep the duplicate profile of a column current while its table in the data folder grows."""
     name = f"{run.table.name}_{run.options.column}_profile"
-    return watch_duplicates(run.warehouse, run.stream(run.table), run.options.column, name)
+    with run.stream_for_state(run.table) as rows:
+        return watch_duplicates(run.warehouse, rows, run.options.column, name)
 
 
 @command("table", "folder", "--data")
 def follow_export(run: Run) -> None:
     """Export the rows that a table in the data folder gains, sending none twice."""
-    export_distinct(run.stream(run.table), run.options.folder)
+    with run.stream_for_state(run.table) as rows:
+        export_distinct(rows, run.options.folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from loadwright.sources.text_files import Delivered, TextFiles
 from loadwright.specs import FileLayout, TableSpec
 from loadwright.storage.results import ResultStore
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming.runner import stream_table
+from loadwright.streaming.runner import stream_for_state, stream_table
 from loadwright.tickets import EVENTS_FILE, FOREIGN_KEYS, LAYOUTS
 
 
@@ -131,6 +132,10 @@ class Run:
         """A table of the data folder, as a stream of its files."""
         return stream_table(self.spark, self.options.data, table)
 
+    def stream_for_state(self, table: TableSpec) -> AbstractContextManager[DataFrame]:
+        """A `stream` in batches that suit a job with state per key."""
+        return stream_for_state(self.spark, self.options.data, table)
+
     def archives(self) -> DataFrame:
         """The archives, whether they are given as ZIP files or as a table."""
         if _is_table(self.options.archives):

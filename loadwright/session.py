@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +59,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def at_least_tasks(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Cut file scans and shuffles into `count` tasks for a block, unless they already get more."""
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+    }
+    too_low = [key for key, value in defaults.items() if int(spark.conf.get(key, value)) < count]
+    return settings(spark, dict.fromkeys(too_low, str(count)))
+
+
 def run_statement(spark: SparkSession, statement: str, database: str | None = None) -> DataFrame:
     """`spark.sql`, with unqualified names looked up in `database` instead of the current one."""
     if database is None:

@@ -11,7 +11,7 @@ from loadwright.sources.tables import LOAD_ERRORS, TABLE_REGISTRY, read_table
 from loadwright.specs import TableSpec, columns, required
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.distinct import sightings, tallied, unseen
-from loadwright.streaming.runner import follow_once, stream_table
+from loadwright.streaming.runner import follow_once, stream_for_state
 from loadwright.tickets import LISTINGS
 
 _PROFILE_COLUMNS = (
@@ -47,13 +47,13 @@ def watch_duplicates(warehouse: Warehouse, rows: DataFrame, key: str, name: str)
     """
     profile = TableSpec(name, _PROFILE_COLUMNS)
 
-    def publish(batch: DataFrame, label: str) -> None:
-        updated = _updated_profile(warehouse.read(profile), batch)
+    def publish(changes: DataFrame, label: str) -> None:
+        updated = _updated_profile(warehouse.read(profile), changes)
         warehouse.commit(replace={profile: updated}, labels=[label])
 
     # Each row counts under its key and also under null, which so holds the total of all rows.
     keys = rows.dropna(subset=key).select(F.explode(F.array(key, F.lit(None))).alias("key"))
-    follow_once(warehouse, name, sightings(keys), publish, "update")
+    follow_once(warehouse, name, sightings(keys), publish, "update", _profile_changes)
     if not warehouse.has_rows(profile):
         no_rows = constant_rows(warehouse.spark, [(0, 0, None, None)], *profile.names)
         warehouse.commit(replace={profile: no_rows})
@@ -67,9 +67,9 @@ def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -
     of the earlier ones. Returns the view.
     """
 
-    def commit(batch: DataFrame, label: str) -> None:
+    def commit(new_errors: DataFrame, label: str) -> None:
         added = (
-            with_table_names(unseen(batch), registry)
+            with_table_names(new_errors, registry)
             .groupBy("table_name", F.window("starttime", "1 hour", "15 minutes"), "query")
             .count()
             .select("table_name", "window.start", "window.end", "query", "count")
@@ -79,14 +79,14 @@ def watch_errors(warehouse: Warehouse, errors: DataFrame, registry: DataFrame) -
     warehouse.create(WINDOW_LOADS)
     warehouse.create_view("error_windows", _ERROR_WINDOWS)
     identities = trimmed(errors).select("tbl", "query", "starttime", "input", "line_number")
-    follow_once(warehouse, "error_windows", sightings(identities), commit, "update")
+    follow_once(warehouse, "error_windows", sightings(identities), commit, "update", unseen)
     return warehouse.sql("TABLE error_windows")
 
 
 def stream_duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the duplicate profile of listing ids current, to notice double loads early."""
-    listings = stream_table(spark, data_dir, LISTINGS)
-    return watch_duplicates(Warehouse.temporary(spark), listings, "listid", "listid_profile")
+    with stream_for_state(spark, data_dir, LISTINGS) as listings:
+        return watch_duplicates(Warehouse.temporary(spark), listings, "listid", "listid_profile")
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,18 +94,22 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns per table name and window the distinct errors and loads, late rows included.
     """
-    errors = stream_table(spark, data_dir, LOAD_ERRORS)
     registry = read_table(spark, data_dir, TABLE_REGISTRY)
-    return watch_errors(Warehouse.temporary(spark), errors, registry)
+    with stream_for_state(spark, data_dir, LOAD_ERRORS) as errors:
+        return watch_errors(Warehouse.temporary(spark), errors, registry)
 
 
-def _updated_profile(published: DataFrame, batch: DataFrame) -> DataFrame:
-    """The profile after a batch of `sightings`, from the one before it, if there is one."""
-    changes = tallied(batch).selectExpr(
+def _profile_changes(batch: DataFrame) -> DataFrame:
+    """The ids that a batch of `sightings` brings or first repeats, and the rows so far."""
+    return tallied(batch).selectExpr(
         "count_if(key IS NOT NULL AND _earlier = 0) AS id_count",
         "count_if(key IS NOT NULL AND _earlier < 2 AND _total >= 2) AS duplicate_id_count",
         "max(_total) FILTER (WHERE key IS NULL) AS total_row_count",
     )
+
+
+def _updated_profile(published: DataFrame, changes: DataFrame) -> DataFrame:
+    """The profile after a batch's `changes`, from the one before it, if there is one."""
     totals = changes.unionByName(published.select(*changes.columns)).agg(
         F.sum("id_count").alias("id_count"),
         F.sum("duplicate_id_count").alias("duplicate_id_count"),

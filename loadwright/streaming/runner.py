@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.session import settings
+from loadwright.session import at_least_tasks, settings
 from loadwright.sources.lines import only_files
 from loadwright.sources.tables import table_path
 from loadwright.specs import TableSpec
-from loadwright.storage.folders import unglobbed
+from loadwright.storage.folders import Folder, unglobbed
 from loadwright.storage.scratch import materialize, scratch_scope
 from loadwright.storage.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 2**30
 
+# The task of a state partition holds its share of a batch in memory, at some 25 times this size.
+BATCH_BYTES_PER_STATE_PARTITION = 2**23
+
 # A stream keeps its state partitions for good, and a cluster's executors may not have arrived yet.
 MIN_CLUSTER_PARTITIONS = 200
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: TableSpec, batch_bytes: int | None = None
+) -> DataFrame:
     """A table of a data folder as a stream of its Parquet files, in batches of bounded size."""
     path = table_path(data_dir, table)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # A file is new if it has not been seen, however old its modification time.
     reader = reader.option("maxFileAge", "36500d")
@@ -35,6 +42,20 @@ def stream_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFr
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+@contextmanager
+def stream_for_state(spark: SparkSession, data_dir: str, table: TableSpec) -> Iterator[DataFrame]:
+    """A `stream_table` for a job that keeps state per key. The job has to run inside the block.
+
+    A backlog comes in as many batches as the state partitions need. A batch takes whole files, so
+    a new stream starts with enough partitions for the largest one.
+    """
+    with settings(spark, _state_defaults(spark)):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = _largest_file(spark, table_path(data_dir, table)) / BATCH_BYTES_PER_STATE_PARTITION
+        with at_least_tasks(spark, max(partitions, math.ceil(needed))):
+            yield stream_table(spark, data_dir, table, partitions * BATCH_BYTES_PER_STATE_PARTITION)
+
+
 def catch_up(
     stream: DataFrame,
     checkpoint: str,
@@ -86,12 +107,16 @@ def follow_once(
     changes: DataFrame,
     commit: Callable[[DataFrame, str], object],
     output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Have `commit` write each batch of a stream once, under the label that it is given."""
+    """Have `commit` write each batch of a stream once, under the label that it is given.
+
+    With `condense`, it gets what that makes of the batch, which the stream's own tasks compute.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # A repeated batch is still computed, for that is what brings a stream's state up to date.
-        rows = materialize(batch, warehouse.spark)
+        rows = materialize(condense(batch) if condense else batch, warehouse.spark)
         if not warehouse.has_committed(f"{name}_{number}"):
             commit(rows, f"{name}_{number}")
 
@@ -103,6 +128,14 @@ def checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root.path}/_streams/{name}"
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes of the largest file at or under a path, or 0. No content is read."""
+    if not Folder(spark, path).exists():
+        return 0
+    files = spark.read.format("binaryFile").load(unglobbed(path), recursiveFileLookup=True)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise, keep state on disk and in one partition per core.
 

@@ -12,7 +12,7 @@ from loadwright.storage.folders import Folder
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.distinct import sightings, unseen
-from loadwright.streaming.runner import catch_up, follow_once, stream_table
+from loadwright.streaming.runner import catch_up, follow_once, stream_for_state, stream_table
 from loadwright.tickets import LISTINGS, SALES
 
 QUICK_SALES = TableSpec(
@@ -110,8 +110,9 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
 
 def stream_export_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export sales as they are appended, sending no row twice, and read the export back."""
-    sales, folder = stream_table(spark, data_dir, SALES), scratch_folder(spark, "export")
-    export_distinct(sales, folder)
+    folder = scratch_folder(spark, "export")
+    with stream_for_state(spark, data_dir, SALES) as sales:
+        export_distinct(sales, folder)
     return read_export(spark, folder, sales.schema).drop("batch")
 
 

@@ -1,10 +1,16 @@
 """More data makes more tasks, and not larger ones."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from loadwright.plans.tables.layout import sales_with_listings
 from loadwright.session import settings
+from loadwright.storage.warehouse import Warehouse
+from loadwright.streaming import monitors, runner
 from loadwright.tickets import LISTINGS, SALES
+from tests.support import assert_same, write_table
 from tests.test_skew import NO_BROADCASTS
 
 
@@ -24,3 +30,29 @@ def test_a_task_joins_little_more_than_a_million_listings(spark, warehouse):
         pairs, most = tasks.agg(F.sum("count"), F.max("count")).first()
     assert pairs == 84_000
     assert most < 12_000
+
+
+@pytest.mark.parametrize(
+    ("files_per_partition", "batches", "partitions"), [(0.6, 2, 4), (0.18, 3, 6)]
+)
+def test_batches_fit_the_state_partitions(
+    spark, warehouse, monkeypatch, tmp_path, files_per_partition, batches, partitions
+):
+    files = [tmp_path / f"listings.parquet/{n}.parquet" for n in range(3)]
+    for n, file in enumerate(files):
+        write_table(file, LISTINGS, [(listid,) for listid in range(40 * n, 40 * n + 50)])
+    share = int(files_per_partition * files[0].stat().st_size)
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_STATE_PARTITION", share, raising=False)
+    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+
+    assert_same(monitors.stream_duplicate_key_profile(spark, str(tmp_path)), [(130, 20, 150, 40)])
+    checkpoint = Path(runner.checkpoint_of(warehouse, "listid_profile").removeprefix("file:"))
+    assert warehouse.last_commit == batches
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_stream_with_state_may_start_before_its_first_file(spark, tmp_path):
+    assert_same(monitors.stream_duplicate_key_profile(spark, str(tmp_path)), [(0, 0, None, None)])
+    (tmp_path / "listings.parquet").mkdir()
+    assert_same(monitors.stream_duplicate_key_profile(spark, str(tmp_path)), [(0, 0, None, None)])
