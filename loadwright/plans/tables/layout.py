@@ -48,7 +48,11 @@ def compact(warehouse: Warehouse, table: TableSpec, newest_by: str) -> DataFrame
 
     The other rows go to the side table in the same commit. Returns the kept rows, each with the
     number of `removed_rows` that had its id.
+
+    One task sorts a whole bucket, so a table that has outgrown its buckets is repacked first.
     """
+    if warehouse.has_outgrown_buckets(table):
+        repack(warehouse, table)
     key = table.id_column
     # Exact copies differ only in where they are stored, so that decides which of them stays.
     stored = warehouse.read(table).selectExpr(

@@ -163,6 +163,13 @@ class Warehouse:
         enough = 2 ** (size // BUCKET_BYTES).bit_length()
         return self._wanted_buckets or min(max(enough, least), most)
 
+    def has_outgrown_buckets(self, table: TableSpec) -> bool:
+        """Whether the table's buckets are over twice as large as meant, and could be more."""
+        size, buckets = self.stored_bytes(table), self.buckets(table)
+        if buckets is None:
+            return False
+        return size > 2 * buckets * BUCKET_BYTES and self.buckets_for(size) > buckets
+
     def colocated_with(self, table: TableSpec) -> list[TableSpec]:
         """The other tables, created or read through this object, with its distribution key."""
         others = (other for other in self._writable if other.name != table.name)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.plans.tables.layout import sales_with_listings
+from loadwright.plans.tables.layout import compact, removed_rows_table, sales_with_listings
 from loadwright.session import settings
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming import monitors, runner
@@ -56,3 +56,18 @@ def test_a_stream_with_state_may_start_before_its_first_file(spark, tmp_path):
     assert_same(monitors.stream_duplicate_key_profile(spark, str(tmp_path)), [(0, 0, None, None)])
     (tmp_path / "listings.parquet").mkdir()
     assert_same(monitors.stream_duplicate_key_profile(spark, str(tmp_path)), [(0, 0, None, None)])
+
+
+def test_compaction_gives_more_buckets_to_a_table_that_has_grown(spark, warehouse, monkeypatch):
+    warehouse.commit(append={table: with_listids(spark, table, 10) for table in (LISTINGS, SALES)})
+    warehouse.commit(append={LISTINGS: with_listids(spark, LISTINGS, 2000)})
+    assert warehouse.buckets(LISTINGS) == 4
+    a_tenth = warehouse.stored_bytes(LISTINGS) // 10
+    monkeypatch.setattr("loadwright.storage.warehouse.BUCKET_BYTES", a_tenth)
+
+    kept = compact(warehouse, LISTINGS, newest_by="listtime")
+    assert warehouse.buckets(LISTINGS) == warehouse.buckets(SALES) == 16
+    assert_same(kept.select("listid", "removed_rows"), [(n, int(n < 10)) for n in range(2000)])
+    assert_same(warehouse.read(LISTINGS), with_listids(spark, LISTINGS, 2000))
+    assert_same(warehouse.read(removed_rows_table(LISTINGS)), with_listids(spark, LISTINGS, 10))
+    assert_same(warehouse.read(SALES), with_listids(spark, SALES, 10))
