@@ -136,10 +136,12 @@ class Load:
         append: Changes | None = None,
         replace: Changes | None = None,
         record: str = "true",
+        buckets: int | None = None,
     ) -> None:
         """Commit changes made from these files, together with their history and their rejects.
 
-        The SQL condition `record` can limit that to some of the outcomes.
+        The SQL condition `record` can limit that to some of the outcomes. With `buckets`, the
+        replaced tables get that many.
         """
         recorded = dataclasses.replace(self, outcomes=self.outcomes.where(record))
         audit = {LOAD_HISTORY: recorded.outcomes}
@@ -147,7 +149,7 @@ class Load:
             audit[ERROR_LOG] = recorded.rejects()
         tables = [layout.table for layout in self.layouts]
         warehouse.create(*tables, ERROR_LOG)
-        commit_and_register(warehouse, tables, {**(append or {}), **audit}, replace)
+        commit_and_register(warehouse, tables, {**(append or {}), **audit}, replace, buckets)
 
     def append_to(self, warehouse: Warehouse) -> None:
         """Append the loaded rows to their tables. Without files, nothing is committed."""

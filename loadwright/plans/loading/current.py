@@ -3,7 +3,8 @@
 Every row carries the file and line that it came from, and the one that arrived last wins. A small
 merge only appends its rows, and the view `current_<table>` picks the winners when it is read. Once
 the appended rows reach a share of the table, the merge rewrites it with the winners alone. So the
-cost of a merge follows the size of its batch, not that of the table.
+cost of a merge follows the size of its batch, not that of the table. Each rewrite also gives the
+table as many buckets as it now needs, since one task sorts a whole bucket.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.loader import ARRIVAL_ORDER, validate_new
 from loadwright.operators.versions import greatest_rows, last_rows
+from loadwright.session import at_least_tasks
 from loadwright.specs import FileLayout, columns
 from loadwright.storage.warehouse import Warehouse
 
@@ -43,7 +45,9 @@ class CurrentTable:
         if not self.warehouse.has_rows(self.versions):
             no_lineage = dict.fromkeys(ARRIVAL_ORDER, F.lit(None))
             first_rows = greatest_rows(rows).withColumns(no_lineage)
-            self.warehouse.commit(replace={self.versions: first_rows})
+            buckets = self.warehouse.buckets_with(self.versions, rows)
+            with at_least_tasks(self.warehouse.spark, buckets):
+                self.warehouse.commit(replace={self.versions: first_rows}, buckets=buckets)
 
     def merge(self, landed: DataFrame) -> None:
         """Validate the files not tried yet and merge their rows, all in one commit."""
@@ -51,11 +55,13 @@ class CurrentTable:
         if not load.file_count:
             return
         delivered = load.rows(self.layout, *ARRIVAL_ORDER)
-        if self._is_due_for_rewrite(load.row_counts[self.layout.table.name]):
-            everything = self.warehouse.read(self.versions).unionByName(delivered)
-            load.commit(self.warehouse, replace={self.versions: self._winners(everything)})
-        else:
-            load.commit(self.warehouse, append={self.versions: self._winners(delivered)})
+        buckets = self.warehouse.buckets_with(self.versions, delivered)
+        with at_least_tasks(self.warehouse.spark, buckets):
+            if self._is_due_for_rewrite(load.row_counts[self.layout.table.name]):
+                winners = self._winners(self.warehouse.read(self.versions).unionByName(delivered))
+                load.commit(self.warehouse, replace={self.versions: winners}, buckets=buckets)
+            else:
+                load.commit(self.warehouse, append={self.versions: self._winners(delivered)})
 
     def read(self) -> DataFrame:
         """One row per id, with the `landed_at`, `file_id` and `line_number` of its last change."""

@@ -15,6 +15,7 @@ def commit_and_register(
     tables: Iterable[TableSpec],
     append: Changes,
     replace: Changes | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Commit changes, and with them a registry entry for each of `tables` that has none yet."""
     by_label = {f"registered_{table.name}": table for table in tables}
@@ -22,4 +23,4 @@ def commit_and_register(
     if new:
         entries = [(table.table_id, table.name) for table in new.values()]
         append = {**append, TABLE_REGISTRY: constant_rows(warehouse.spark, entries, "id", "name")}
-    warehouse.commit(append, replace, labels=new)
+    warehouse.commit(append, replace, labels=new, buckets=buckets)

@@ -163,6 +163,12 @@ class Warehouse:
         enough = 2 ** (size // BUCKET_BYTES).bit_length()
         return self._wanted_buckets or min(max(enough, least), most)
 
+    def buckets_with(self, table: TableSpec, rows: DataFrame) -> int:
+        """The number of buckets for rewriting a table with further `rows`. It never goes down."""
+        buckets = self._bucket_counts({table: rows})[table]
+        size = self.stored_bytes(table) + source_bytes(rows)
+        return max(buckets, self.buckets_for(size)) if size > buckets * BUCKET_BYTES else buckets
+
     def has_outgrown_buckets(self, table: TableSpec) -> bool:
         """Whether the table's buckets are over twice as large as meant, and could be more."""
         size, buckets = self.stored_bytes(table), self.buckets(table)

@@ -5,12 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.plans.loading.current import CurrentTable
 from loadwright.plans.tables.layout import compact, removed_rows_table, sales_with_listings
+from loadwright.plans.trial import reopened
 from loadwright.session import settings
+from loadwright.sources.tables import LANDED_FILES
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming import monitors, runner
-from loadwright.tickets import LISTINGS, SALES
-from tests.support import assert_same, write_table
+from loadwright.tickets import LISTINGS, LISTINGS_FILE, SALES
+from tests.support import assert_same, frame, landed_row, write_table
 from tests.test_skew import NO_BROADCASTS
 
 
@@ -71,3 +74,28 @@ def test_compaction_gives_more_buckets_to_a_table_that_has_grown(spark, warehous
     assert_same(warehouse.read(LISTINGS), with_listids(spark, LISTINGS, 2000))
     assert_same(warehouse.read(removed_rows_table(LISTINGS)), with_listids(spark, LISTINGS, 10))
     assert_same(warehouse.read(SALES), with_listids(spark, SALES, 10))
+
+
+def test_a_merge_that_grows_its_table_gets_more_buckets_and_tasks(spark, warehouse, monkeypatch):
+    current = CurrentTable(warehouse, LISTINGS_FILE)
+    current.start_from(with_listids(spark, LISTINGS, 10))
+    assert warehouse.buckets(current.versions) == 4
+    a_quarter = warehouse.stored_bytes(current.versions) // 4
+    monkeypatch.setattr("loadwright.storage.warehouse.BUCKET_BYTES", a_quarter)
+    commit, shuffle_tasks = warehouse.commit, []
+
+    def watched_commit(*changes, **options):
+        shuffle_tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return commit(*changes, **options)
+
+    monkeypatch.setattr(warehouse, "commit", watched_commit)
+    records = [f"{n}|1|1|1|1|1.00|1.00|2008-01-01 00:00:00" for n in range(5, 2000)]
+    current.merge(frame(spark, LANDED_FILES, [landed_row(7, LISTINGS_FILE, *records)]))
+
+    assert warehouse.buckets(current.versions) > 8
+    assert shuffle_tasks == [warehouse.buckets(current.versions)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    expected = [(n, 7 if n >= 5 else None) for n in range(2000)]
+    assert_same(current.read().select("listid", "file_id"), expected)
+    restarted = CurrentTable(reopened(warehouse), LISTINGS_FILE)
+    assert restarted.read().where("listid IN (1, 7, 1999)").count() == 3
