@@ -50,6 +50,11 @@ WAITING_SALES = TableSpec(
 
 _DEADLINE = "listtime + INTERVAL 1 HOUR"
 
+# In a batch, each side has nulls in the columns of the other. Spark passes no filter on a
+# TIMESTAMP_NTZ to Parquet, so it takes the id for a scan to skip the other side's files.
+_IS_LISTING = "listtime IS NOT NULL AND salesid IS NULL"
+_IS_SALE = "saletime IS NOT NULL AND sellerid IS NULL"
+
 
 def export_distinct(rows: DataFrame, folder: str) -> None:
     """Export each distinct row of a stream once, as `<folder>/batch=<n>/`.
@@ -83,8 +88,8 @@ def match_quick_sales(warehouse: Warehouse, listings: DataFrame, sales: DataFram
         return rows_with_keys(warehouse.read(table), arrivals.select("slot"))
 
     def commit(batch: DataFrame, label: str) -> None:
-        new_listings = batch.where("listtime IS NOT NULL").select(*WAITING_LISTINGS.names)
-        new_sales = batch.where("saletime IS NOT NULL").select(*WAITING_SALES.names)
+        new_listings = batch.where(_IS_LISTING).select(*WAITING_LISTINGS.names)
+        new_sales = batch.where(_IS_SALE).select(*WAITING_SALES.names)
         sides = [(new_listings, new_sales)]
         if warehouse.has_rows(WAITING_LISTINGS):
             old_sales = waiting_for(new_listings, WAITING_SALES)

@@ -1,6 +1,7 @@
 """Streams give the same result when rows come in shuffled waves and every batch is replayed."""
 
 import random
+from datetime import timedelta
 from hashlib import sha256
 from pathlib import Path
 from urllib.parse import quote_plus
@@ -8,6 +9,7 @@ from urllib.parse import quote_plus
 import pytest
 
 from loadwright.expected import expected_sql
+from loadwright.operators.joins import balanced_join
 from loadwright.operators.loader import ERROR_LOG
 from loadwright.plans.loading.current import CurrentTable
 from loadwright.sources.tables import (
@@ -22,7 +24,7 @@ from loadwright.storage.exports import read_export
 from loadwright.streaming import intake, loads, monitors, sales
 from loadwright.streaming.runner import stream_table
 from loadwright.tickets import LISTINGS, LISTINGS_FILE, SALES, SALES_FILE
-from tests.support import assert_same, write_table
+from tests.support import NEW_YEAR, assert_same, rows_scanned, write_table
 from tests.test_archive_queries import staged_files
 
 WAVES = 4
@@ -120,3 +122,40 @@ def test_distinct_export(spark, data, in_waves, tmp_path):
 def test_quick_sales(data, warehouse, in_waves):
     in_waves(lambda *streams: sales.match_quick_sales(warehouse, *streams), LISTINGS, SALES)
     assert_same(warehouse.read(sales.QUICK_SALES), stated(data, "stream_quick_sales"))
+
+
+def write_market(folder, listed, sold):
+    """Write listings of (listid, sellerid, listtime) and sales of (salesid, listid, saletime)."""
+    listings = [(listid, seller, 1, 1, 1, None, None, time) for listid, seller, time in listed]
+    write_table(folder / "listings.parquet", LISTINGS, listings)
+    rows = [(salesid, listid, 1, 1, 1, 1, 1, None, None, time) for salesid, listid, time in sold]
+    write_table(folder / "ticket_sales.parquet", SALES, rows)
+
+
+def test_quick_sales_read_each_side_of_a_batch_without_the_other(spark, monkeypatch, tmp_path):
+    scanned = []
+
+    def counting_join(left, right, *keys):
+        scanned.append((rows_scanned(left), rows_scanned(right)))
+        return balanced_join(left, right, *keys)
+
+    monkeypatch.setattr(sales, "balanced_join", counting_join)
+    write_market(tmp_path, *([(n, n, NEW_YEAR) for n in range(count)] for count in (30, 20)))
+    assert sales.stream_quick_sales(spark, str(tmp_path)).count() == 20
+    assert scanned == [(30, 20)]
+
+
+def test_quick_sales_with_nulls_and_repeats(spark, tmp_path):
+    listed, sold = NEW_YEAR - timedelta(minutes=30), NEW_YEAR + timedelta(minutes=30)
+    write_market(
+        tmp_path,
+        [(1, None, listed), (2, 7, listed), (2, 7, listed), (3, 7, None), (None, 7, listed)],
+        [(None, 1, sold), (5, 2, sold), (5, 2, sold), (6, 2, None), (8, 3, sold), (9, None, sold)],
+    )
+    expected = [(1, None, None, None, listed, sold), *[(2, 5, 7, None, listed, sold)] * 4]
+    assert_same(sales.stream_quick_sales(spark, str(tmp_path)), expected)
+
+
+def test_quick_sales_without_any_sale(spark, tmp_path):
+    write_market(tmp_path, [(1, 7, NEW_YEAR)], [])
+    assert sales.stream_quick_sales(spark, str(tmp_path)).isEmpty()
