Handle sibling cover tree nodes together in nearest_embeddings

Symptom: The cover tree top-k search behind nearest_embeddings took far more Python CPU than its arithmetic needs.
Evidence: 213 of 503 CPU seconds a GB were Python. A block of 4,000 vectors had 2,952 nodes, and building and searching each ran a series of small NumPy calls per node, converting the data block anew for every leaf of queries.
Fix: Siblings are measured together when the tree is built. Sibling leaves of queries walk as a group with their own bounds and are scored in tiles, and a node too small to repay its bounds is scored whole. Trees and results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 163 -> 153 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 77 -> 46 MB; at 6 GB of input CPU 2858 -> 502 s, shuffle 1.10 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.12 GB, longest task 215 -> 20 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 171 -> 151 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 44 MB.

@@ -8,7 +8,6 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +17,13 @@ from loadwright.llm.arrays import offsets, ranges, run_starts
 BASE = 1.3
 LEAF_POINTS = 64
 
+# A bound costs far more than a score in a matrix product. A node is scored whole if the bounds on
+# its children would stand for fewer scores than this each.
+SCORES_PER_BOUND = 32
+
+# The data points that are scored at once, which bounds the memory that their scores take.
+TILE_POINTS = 1024
+
 # The relative error that bounds allow for rounding.
 SLACK = 1e-9
 
@@ -47,18 +53,26 @@ class CoverTree:
         """Index at least one point, level by level."""
         floats, order = points.astype(np.float64), np.arange(len(points))
         norms = np.linalg.norm(floats, axis=1)
-        spans, nodes = [(0, len(points))], []
-        for start, stop in spans:
-            members = order[start:stop]
-            around_centre = floats[members] - floats[members[0]]
-            radius, first_child = np.linalg.norm(around_centre, axis=1).max(), len(spans)
-            if stop - start > LEAF_POINTS and 0 < radius < np.inf:
-                by_child, sizes = _cover(around_centre / radius)
-                members[:] = members[by_child]
-                spans += pairwise(start + offsets(sizes))
-            child_count = len(spans) - first_child
-            nodes.append((start, stop, radius, norms[members].max(), first_child, child_count))
-        return cls(ids[order], points[order], norms[order], *map(np.array, zip(*nodes)))
+        # A family is the children of one node, given by the positions between which they lie.
+        families, nodes, node_count = [np.array([0, len(points)])], [], 1
+        for bounds in families:
+            members, firsts = order[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+            sizes = np.diff(bounds)
+            around_centre = floats[members]
+            around_centre -= np.repeat(around_centre[firsts], sizes, axis=0)
+            radius = np.maximum.reduceat(np.linalg.norm(around_centre, axis=1), firsts)
+            greatest_norm = np.maximum.reduceat(norms[members], firsts)
+            child_count = np.zeros_like(sizes)
+            for node in np.flatnonzero((sizes > LEAF_POINTS) & (radius > 0) & (radius < np.inf)):
+                own = slice(firsts[node], firsts[node] + sizes[node])
+                by_child, child_sizes = _cover(around_centre[own] / radius[node])
+                members[own] = members[own][by_child]
+                families.append(bounds[node] + offsets(child_sizes))
+                child_count[node] = len(child_sizes)
+            first_child = node_count + offsets(child_count)[:-1]
+            node_count += child_count.sum()
+            nodes.append((bounds[:-1], bounds[1:], radius, greatest_norm, first_child, child_count))
+        return cls(ids[order], points[order], norms[order], *map(np.concatenate, zip(*nodes)))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> CoverTree:
@@ -72,9 +86,19 @@ class CoverTree:
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.child_count[nodes])
 
+    def sizes(self, nodes: np.ndarray) -> np.ndarray:
+        return self.stop[nodes] - self.start[nodes]
+
     def rows(self, nodes: np.ndarray) -> np.ndarray:
         """The positions of the points under some nodes."""
-        return ranges(self.start[nodes], self.stop[nodes] - self.start[nodes])
+        return ranges(self.start[nodes], self.sizes(nodes))
+
+    def groups(self, nodes: np.ndarray) -> list[np.ndarray]:
+        """Each inner node by itself, and the leaves in groups of about LEAF_POINTS points."""
+        is_leaf = self.child_count[nodes] == 0
+        leaves = nodes[is_leaf]
+        starts = run_starts(offsets(self.sizes(leaves))[:-1] // LEAF_POINTS)
+        return [*nodes[~is_leaf, None], *np.split(leaves, starts)[1:]]
 
 
 class DualTreeSearch:
@@ -82,79 +106,122 @@ class DualTreeSearch:
 
     `floors` has, for each query, a score that its k-th best is known to reach. The walk raises
     them. A pair of nodes is pruned if no score in it can reach the lowest floor of the node of
-    queries.
+    queries. In many dimensions most leaves hold a point or two, so sibling leaves of queries take
+    their steps as a group, each with its own bound.
     """
 
     def __init__(
         self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool, floors: np.ndarray
     ) -> None:
-        self.queries, self.data, self.k, self.skip_own_id = queries, data, k, skip_own_id
+        self.queries, self.data, self.k = queries, data, k
         self.floors = floors.copy()
         self.scored_pairs = 0
         self._greatest_score = queries.greatest_norm[0] * data.greatest_norm[0]
+        self._data_floats = data.points.astype(np.float64, copy=False)
+        self._may_be_own = np.isin(data.ids, queries.ids) & skip_own_id
 
     def run(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query ids, data ids, scores) of each query's best k, as far as they reach its floor."""
+        queries, data = self.queries, self.data
         pending = [(np.array([0]), np.array([0]))]
         while pending:
             group, nodes = pending.pop()
             nodes = self._survivors(group, nodes)
-            is_leaf = self.queries.child_count[group] == 0
-            is_wider = self.data.radius[nodes] >= self.queries.radius[group]
-            opened = (self.data.child_count[nodes] > 0) & (is_leaf | is_wider)
+            is_leaf = not queries.child_count[group].any()
+            is_wider = data.radius[nodes] >= queries.radius[group].max()
+            opened = self._is_worth_opening(group, nodes) & (is_leaf | is_wider)
             if opened.any():
-                children = self.data.children(nodes[opened])
-                pending.append((group, np.append(nodes[~opened], children)))
+                pending.append((group, np.append(nodes[~opened], data.children(nodes[opened]))))
             elif nodes.size and not is_leaf:
-                pending += [(child, nodes) for child in self.queries.children(group)[:, None]]
+                pending += [(some, nodes) for some in queries.groups(queries.children(group))]
             elif nodes.size:
-                yield from self._best(self.queries.rows(group), self.data.rows(nodes))
+                yield from self._best(queries.rows(group), data.rows(nodes))
+
+    def _is_worth_opening(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        scores = self.queries.sizes(group).sum() * self.data.sizes(nodes)
+        bounds = len(group) * self.data.child_count[nodes]
+        return (bounds > 0) & (scores >= SCORES_PER_BOUND * bounds)
 
     def _survivors(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The data nodes that may hold one of the best k of some query in a node of queries."""
+        """The data nodes that may hold one of the best k of some query in a group of nodes."""
         queries, data = self.queries, self.data
         centre, centres = queries.start[group], data.start[nodes]
-        reach, reaches = queries.radius[group], data.radius[nodes]
-        products = data.points[centres].astype(np.float64) @ queries.points[centre[0]]
+        reach, reaches = queries.radius[group, None], data.radius[nodes]
+        norm, norms = queries.norms[centre, None], data.norms[centres]
+        products = queries.points[centre].astype(np.float64) @ self._data_floats[centres].T
         ceilings = np.minimum(
-            products + reach * data.norms[centres] + reaches * (queries.norms[centre] + reach),
-            queries.greatest_norm[group] * data.greatest_norm[nodes],
+            products + reach * norms + reaches * (norm + reach),
+            queries.greatest_norm[group, None] * data.greatest_norm[nodes],
         )
         # Centres are data points, so the most promising ones raise the floors before any pruning.
         rows = queries.rows(group)
-        self._score(rows, centres[np.argsort(-products)[: 4 * self.k]])
-        return nodes[ceilings + SLACK * self._greatest_score >= self.floors[rows].min()]
+        promising = centres[np.argsort(-products.max(axis=0))[: 4 * self.k]]
+        self._raise_floors(rows, _kth_best(self.k, *self._score(rows, promising)))
+        lowest = np.minimum.reduceat(self.floors[rows], offsets(queries.sizes(group))[:-1])
+        return nodes[(ceilings + SLACK * self._greatest_score >= lowest[:, None]).any(axis=0)]
 
     def _best(self, query_rows: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
-        for first in range(0, len(query_rows), LEAF_POINTS):
-            some = query_rows[first : first + LEAF_POINTS]
-            scores, contenders = self._score(some, rows)
-            query, row = np.nonzero(contenders)
-            ids, scores = self.data.ids[rows[row]], scores[query, row]
-            best_first = np.lexsort((~ids, scores, -query))[::-1]
+        for some in _pieces(query_rows, LEAF_POINTS):
+            found = (self._contenders(some, tile) for tile in _pieces(rows, TILE_POINTS))
+            query, ids, scores = _top(self.k, *map(np.concatenate, zip(*found)))
             starts = run_starts(query)
-            best = best_first[ranges(starts, np.diff(starts, append=len(query)).clip(max=self.k))]
-            yield self.queries.ids[some[query[best]]], ids[best], scores[best]
+            kth = starts[np.diff(starts, append=len(query)) == self.k] + self.k - 1
+            self._raise_floors(query[kth], scores[kth])
+            yield self.queries.ids[query], ids, scores.astype(self.queries.points.dtype)
+
+    def _contenders(self, query_rows: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(query rows, data ids, scores) of a few pairs a query, among which are its best k."""
+        scores, reaching = self._score(query_rows, rows)
+        # Sorting a few contenders later is cheaper than selecting among all scores now.
+        is_crowded = np.count_nonzero(reaching) > 2 * self.k * len(query_rows)
+        if is_crowded:
+            self._raise_floors(query_rows, _kth_best(self.k, scores, reaching))
+            reaching &= scores >= self.floors[query_rows, None]
+        query, row = np.divmod(np.flatnonzero(reaching), len(rows))
+        pairs = query_rows[query], self.data.ids[rows[row]], scores[query, row]
+        return _top(self.k, *pairs) if is_crowded else pairs
 
     def _score(self, query_rows: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score distinct data points and raise the floors. Also says which scores reach them."""
-        scores = self._products(self.queries.points[query_rows], self.data.points[rows])
+        """Score distinct data points, and say which scores count and reach their floors."""
+        scores = self._products(query_rows, rows)
         self.scored_pairs += scores.size
-        is_own = (self.queries.ids[query_rows, None] == self.data.ids[rows]) & self.skip_own_id
-        counted = np.where(is_own, -np.inf, scores)
-        if len(rows) >= self.k:
-            kth = np.partition(counted, -self.k, axis=1)[:, -self.k] - SLACK * self._greatest_score
-            self.floors[query_rows] = np.maximum(self.floors[query_rows], kth)
-        return scores, (counted >= self.floors[query_rows, None]) & ~is_own
-
-    def _products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        reaching = scores >= self.floors[query_rows, None]
+        shared = np.flatnonzero(self._may_be_own[rows])
+        reaching[:, shared] &= self.queries.ids[query_rows, None] != self.data.ids[rows[shared]]
+        return scores, reaching
+
+    def _raise_floors(self, query_rows: np.ndarray, kth_best: np.ndarray) -> None:
+        reached = kth_best - SLACK * self._greatest_score
+        self.floors[query_rows] = np.maximum(self.floors[query_rows], reached)
+
+    def _products(self, query_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """All inner products. Those of integers are exact, up to the limits of a BIGINT."""
+        left = self.queries.points[query_rows]
         if left.dtype.kind == "f" or self._greatest_score < 2**52:
-            return (left.astype(np.float64) @ right.astype(np.float64).T).astype(left.dtype)
-        exact = left.astype(object) @ right.astype(object).T
+            return left.astype(np.float64) @ self._data_floats[rows].T
+        exact = left.astype(object) @ self.data.points[rows].astype(object).T
         return exact.clip(_BIGINT.min, _BIGINT.max).astype(np.int64)
 
 
+def _kth_best(k: int, scores: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The k-th greatest of the `counted` scores in each row; minus infinity if there are fewer."""
+    if scores.shape[1] < k:
+        return np.full(len(scores), -np.inf)
+    return np.partition(np.where(counted, scores, -np.inf), -k, axis=1)[:, -k]
+
+
+def _top(k: int, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best k pairs of each query, in that order. Ties go to the smaller id."""
+    best_first = np.lexsort((~ids, scores, -query))[::-1]
+    starts = run_starts(query[best_first])
+    best = best_first[ranges(starts, np.diff(starts, append=len(query)).clip(max=k))]
+    return query[best], ids[best], scores[best]
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))
+
+
 def _cover(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cover points of the unit ball with balls of radius 1 / BASE, the first at the origin.
 

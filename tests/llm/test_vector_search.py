@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -51,6 +53,30 @@ def test_most_pairs_are_pruned_where_the_data_has_structure():
     assert search.scored_pairs < 0.15 * 8000 * 2000
 
 
+def test_queries_that_are_leaves_of_their_own_are_scored_together():
+    points = np.random.default_rng(1).integers(-100, 100, (640, 256))
+    tree = CoverTree.build(np.arange(640), points)
+    assert np.count_nonzero(tree.child_count == 0) > 600
+    search = DualTreeSearch(tree, tree, 3, True, np.full(640, -np.inf))
+    with mock.patch.object(search, "_products", wraps=search._products) as products:
+        assert sum(len(query_ids) for query_ids, _, _ in search.run()) == 3 * 640
+    assert products.call_count < 64
+
+
+@pytest.mark.parametrize("dimensions", [2, 40])
+@pytest.mark.parametrize("k", [1, 5, 700])
+def test_search_with_repeated_ids_zero_vectors_and_a_frequent_vector(dimensions, k):
+    random = np.random.default_rng(1)
+    ids, points = random.integers(0, 900, 1500), random.integers(-9, 9, (1500, dimensions))
+    points[::3], points[1::50] = points[0], 0
+    asked, data = CoverTree.build(ids[::11], points[::11]), CoverTree.build(ids, points)
+    search = DualTreeSearch(asked, data, k, True, np.full(len(asked.ids), -np.inf))
+    found = zip(*(np.concatenate(column).tolist() for column in zip(*search.run())))
+    rows = list(zip(ids.tolist(), points.tolist()))
+    expected = [(query, i, score) for query, _, i, score in by_brute_force(rows[::11], rows, k)]
+    assert sorted(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("kind", ["BIGINT", "DOUBLE"])
 def test_many_blocks_with_ties_and_a_frequent_vector(spark, kind):
     points = np.round(clustered(900, 3) / 10)
