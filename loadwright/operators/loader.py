@@ -36,7 +36,7 @@ from loadwright.sources.tables import LOAD_ERRORS
 from loadwright.sources.text_files import TextFiles, numbered
 from loadwright.specs import FileLayout, TableSpec, required
 from loadwright.storage.registry import commit_and_register
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize, materialize_apart
 from loadwright.storage.warehouse import Changes, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -164,7 +164,7 @@ def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Check the lines and keep them in scratch space, with `sound`, `bin` and `field_count`.
 
     The bin of a sound record is the index of its layout, and all rejects share one of their own.
-    Records of several layouts are stored bin by bin, so that Parquet skips the bins not asked for.
+    Records are stored bin by bin, so that a scan skips the bins not asked for.
     """
 
     def field_count(layout: FileLayout) -> str:
@@ -178,7 +178,10 @@ def store_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
         f"{case(bins)} AS bin",
         f"{per_layout(layouts, field_count)} AS field_count",
     )
-    return materialize(records.sortWithinPartitions("bin") if len(layouts) > 1 else records)
+    if len(layouts) > 1:
+        return materialize(records.sortWithinPartitions("bin"))
+    # Sound records, rejects and empty lines are few enough kinds to be parted without a sort.
+    return materialize_apart(records, "bin", value_count=3)
 
 
 def tally(files: DataFrame, records: DataFrame, layouts: Layouts, *extra: str) -> DataFrame:

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.session import settings
 from loadwright.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,6 +60,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def materialize_apart(rows: DataFrame, column: str, value_count: int) -> DataFrame:
+    """`materialize`, with a folder for each of the few values that an integer column has.
+
+    A filter on the column, which comes last, then opens only the files that it needs.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    # A task that stays below this many open files writes its rows as they come, without a sort.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(value_count + 1)}):
+        rows.write.options(**_SHORT_LIVED).partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> Folder:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
