Store cover trees in the smallest integer types for nearest_embeddings

Symptom: nearest_embeddings spent JVM time writing, shuffling and handing over trees that were mostly padding.
Evidence: Trees made up 25 of the 36 MB shuffled. They held quantized components, ids and positions as 64-bit integers, and a tree of queries moves once for every block that it meets.
Fix: Each integer array is saved in the smallest NumPy type that holds its values, and is widened again on loading.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 163 -> 153 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 77 -> 46 MB; at 6 GB of input CPU 2858 -> 502 s, shuffle 1.10 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.12 GB, longest task 215 -> 20 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 171 -> 151 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 44 MB.

@@ -76,11 +76,12 @@ class CoverTree:
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> CoverTree:
-        return cls(**np.load(io.BytesIO(stored)))
+        arrays = np.load(io.BytesIO(stored))
+        return cls(**{name: _widened(values) for name, values in arrays.items()})
 
     def to_bytes(self) -> bytes:
         stored = io.BytesIO()
-        np.savez(stored, **vars(self))
+        np.savez(stored, **{name: _narrowed(values) for name, values in vars(self).items()})
         return stored.getvalue()
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
@@ -203,6 +204,19 @@ class DualTreeSearch:
         return exact.clip(_BIGINT.min, _BIGINT.max).astype(np.int64)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest type that holds them all. Quantized vectors need a byte or two."""
+    if values.dtype.kind == "i":
+        for limits in map(np.iinfo, (np.int8, np.int16, np.int32)):
+            if limits.min <= values.min(initial=0) and values.max(initial=0) <= limits.max:
+                return values.astype(limits.dtype)
+    return values
+
+
+def _widened(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.int64, copy=False) if values.dtype.kind == "i" else values
+
+
 def _kth_best(k: int, scores: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """The k-th greatest of the `counted` scores in each row; minus infinity if there are fewer."""
     if scores.shape[1] < k:

@@ -43,6 +43,21 @@ def test_children_nest_cover_and_keep_apart():
         assert (gaps[np.triu_indices(len(centres), 1)] > scale).all()
 
 
+def test_a_tree_of_small_integers_is_stored_small():
+    points = np.random.default_rng(1).integers(-256, 256, (500, 64))
+    assert len(CoverTree.build(np.arange(500), points).to_bytes()) < points.nbytes / 2
+
+
+@pytest.mark.parametrize(
+    "vector", [[], [-128, 127], [128], [-129], [2**15], [2**31], [-(2**63), 2**63 - 1], [0.1]]
+)
+def test_a_stored_tree_comes_back_unchanged(vector):
+    points = np.array([vector, vector], None if vector else np.int64)
+    tree = CoverTree.build(np.array([-1, 2**40]), points)
+    for name, values in vars(CoverTree.from_bytes(tree.to_bytes())).items():
+        np.testing.assert_array_equal(values, getattr(tree, name), strict=True)
+
+
 def test_most_pairs_are_pruned_where_the_data_has_structure():
     points = clustered(8000, 5)
     data, asked = (CoverTree.build(np.arange(n), points[:n]) for n in (8000, 2000))
